@@ -1,0 +1,102 @@
+"""Jobs that check the sources, the replies and the evidence that replies cite."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chartloom.analysis import audits, evidence, grading, monitoring, validity
+from chartloom.inference.offline import offline_grader
+from chartloom.inference.service import service_or_dry_run
+from chartloom.operators.codes import current_codes
+from chartloom.sources.inputs import Inputs
+from chartloom.sources.tables import Store
+
+
+def source_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the source rows with missing, padded, repeated or contradictory values."""
+    inputs = Inputs(spark, data_dir)
+    return audits.check_sources(inputs.batches, inputs.truth)
+
+
+def batch_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which charts have gaps, doubled or conflicting batches, or batches that came out of order."""
+    return audits.audit_sequences(Inputs(spark, data_dir).batches)
+
+
+def truth_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the expected codes that skew the scores by being empty, mistyped, unknown or listed twice."""
+    inputs = Inputs(spark, data_dir)
+    return audits.audit_labels(inputs.truth, inputs.catalog)
+
+
+def evaluation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show at which stage each experiment loses labelled patients, whom its scores then leave out."""
+    inputs = Inputs(spark, data_dir)
+    return monitoring.coverage(inputs.batches, inputs.truth, inputs.calls_to_parse, inputs.experiments)
+
+
+def response_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often each experiment's replies stray from the requested format."""
+    return monitoring.compliance(Inputs(spark, data_dir).calls_to_parse)
+
+
+def token_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up each experiment's tokens per day, and those that bought nothing usable."""
+    return monitoring.daily_token_usage(Inputs(spark, data_dir).calls_to_parse)
+
+
+def code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each experiment's mix of codes moves between months, and name the code that rose most."""
+    return monitoring.monthly_drift(current_codes(Inputs(spark, data_dir).calls_to_parse))
+
+
+def approx_patients_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many distinct patients were given each code, by month and in all."""
+    return monitoring.estimate_patients_per_code(current_codes(Inputs(spark, data_dir).calls_to_parse))
+
+
+def invalid_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the extracted codes that could not be billed: malformed, unknown, too general or retired."""
+    inputs = Inputs(spark, data_dir)
+    return validity.find_invalid(current_codes(inputs.calls_to_parse), inputs.catalog)
+
+
+def suggest_code_repairs(spark: SparkSession, data_dir: str, *, max_distance: int = 2) -> DataFrame:
+    """Offer the closest billable spelling for each extracted code that isn't in the catalog."""
+    inputs = Inputs(spark, data_dir)
+    return validity.suggest_repairs(current_codes(inputs.calls_to_parse), inputs.catalog, max_distance)
+
+
+def clinical_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the single events in the batch texts by patient and evidence id."""
+    return evidence.chart_events(Inputs(spark, data_dir).batches_to_search)
+
+
+def evidence_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every citation that a current reply gives for one of its codes."""
+    return evidence.cited_evidence(current_codes(Inputs(spark, data_dir).calls_to_parse, ["citations"]))
+
+
+def evidence_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look each citation up in the charts, to expose those that are invented, misplaced or misdescribed."""
+    inputs = Inputs(spark, data_dir)
+    citations = evidence.cited_evidence(current_codes(inputs.calls_to_parse, ["citations"]))
+    return evidence.ground_citations(citations, evidence.chart_events(inputs.batches_to_search))
+
+
+def missed_documented_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find billable codes that stood in a prompt's text but not in its reply; this needs no labels."""
+    inputs = Inputs(spark, data_dir)
+    return evidence.overlooked_codes(inputs.batches_to_search, inputs.calls_to_parse, inputs.catalog)
+
+
+def judge_justifications(
+    spark: SparkSession, data_dir: str, *, model_name: str = "grader", concurrency: int = 32, output: str | None = None
+) -> DataFrame:
+    """Have the configured model service grade each code against the chart entries it cites, and store the grades.
+
+    Without a configured service this is a dry run, answered by offline rules and marked so in graded_by.
+    """
+    inputs = Inputs(spark, data_dir)
+    grader, backend = service_or_dry_run(spark, grading.grader(model_name), offline_grader, concurrency)
+    codes = current_codes(inputs.calls_to_parse, ["justification", "citations"])
+    grades = grading.grade_codes(codes, evidence.chart_events(inputs.batches_to_search), grader, backend)
+    return Store(spark, output).table("justification_grades").replace(grades)

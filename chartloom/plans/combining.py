@@ -1,0 +1,53 @@
+"""Jobs that compare experiments, or combine their codes."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chartloom.analysis import code_sets, comparison, consensus, evidence
+from chartloom.operators.codes import current_codes
+from chartloom.plans.defaults import BASELINE_EXPERIMENT
+from chartloom.plans.diagnosing import code_outcomes
+from chartloom.sources.inputs import Inputs
+
+
+def experiment_comparison(spark: SparkSession, data_dir: str, *, baseline: str = BASELINE_EXPERIMENT) -> DataFrame:
+    """Set each experiment against the baseline patient by patient, with the standard error of the difference."""
+    return comparison.against_baseline(code_outcomes(spark, data_dir), baseline)
+
+
+def code_regressions(spark: SparkSession, data_dir: str, *, baseline: str = BASELINE_EXPERIMENT) -> DataFrame:
+    """List the codes that each experiment fixed, broke, added or removed relative to the baseline."""
+    return comparison.changed_codes(code_outcomes(spark, data_dir), baseline)
+
+
+def experiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much every two experiments' codes overlap; this needs no labels."""
+    return comparison.agreement(current_codes(Inputs(spark, data_dir).calls_to_parse))
+
+
+def repeat_call_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure whether a model repeats its codes when it answers the same request again."""
+    return comparison.repeat_stability(Inputs(spark, data_dir).calls_to_parse)
+
+
+def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the codes that most experiments agree on for a patient, and mark those that were expected."""
+    inputs = Inputs(spark, data_dir)
+    return consensus.majority_vote(current_codes(inputs.calls_to_parse), inputs.truth)
+
+
+def weighted_consensus(spark: SparkSession, data_dir: str, *, iterations: int = 10) -> DataFrame:
+    """Rate each patient's codes by a vote that trusts experiments as far as they agree with the rest."""
+    return consensus.weighted_vote(current_codes(Inputs(spark, data_dir).calls_to_parse), iterations)
+
+
+def patient_problem_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the codes from all of a patient's batch groups into one list, with descriptions and dates."""
+    inputs = Inputs(spark, data_dir)
+    return evidence.problem_lists(current_codes(inputs.calls_to_parse, ["justification", "citations"]), inputs.catalog)
+
+
+def frequent_code_sets(spark: SparkSession, data_dir: str, *, experiment_id: str = BASELINE_EXPERIMENT) -> DataFrame:
+    """Find the sets of two to four codes that an experiment often gives to the same patient."""
+    calls = Inputs(spark, data_dir).calls_to_parse.where(F.col("experiment_id") == experiment_id)
+    return code_sets.frequent_sets(current_codes(calls))

@@ -1,0 +1,70 @@
+"""Jobs that analyse each experiment's errors against cleaned labels."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chartloom.analysis import bootstrap, breakdowns, confusions, hierarchy
+from chartloom.analysis.outcomes import judge_codes
+from chartloom.sources.inputs import Inputs
+
+
+def code_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark every code of every called, labelled patient as right, wrong or missed."""
+    inputs = Inputs(spark, data_dir)
+    return judge_codes(inputs.calls_to_parse, inputs.truth)
+
+
+def production_readiness(
+    spark: SparkSession, data_dir: str, *, target: float = breakdowns.PRODUCTION_TARGET
+) -> DataFrame:
+    """Tell which experiments clear the production target when lost patients count against them."""
+    return breakdowns.readiness(code_outcomes(spark, data_dir), target)
+
+
+def bootstrap_f1_interval(spark: SparkSession, data_dir: str, *, resamples: int = 4000) -> DataFrame:
+    """Give each experiment's micro F1 with a 95% interval, from resampling its patients."""
+    return bootstrap.f1_intervals(code_outcomes(spark, data_dir), resamples)
+
+
+def per_code_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every code separately, and rank the codes by the errors they cause."""
+    return breakdowns.by_code(code_outcomes(spark, data_dir))
+
+
+def category_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score experiments on disease categories alone, forgiving errors in a code's finer digits."""
+    return breakdowns.by_category(code_outcomes(spark, data_dir))
+
+
+def catalog_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score experiments at every entry of the code tree, up to the chapters."""
+    return hierarchy.by_catalog_entry(code_outcomes(spark, data_dir), Inputs(spark, data_dir).catalog)
+
+
+def evidence_threshold_sweep(spark: SparkSession, data_dir: str, *, highest: int = 5) -> DataFrame:
+    """Trade precision against recall by demanding more and more citations per code."""
+    return breakdowns.by_evidence_threshold(code_outcomes(spark, data_dir), highest)
+
+
+def scores_by_chart_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score experiments by decile of chart length, to see whether long charts are coded worse."""
+    return breakdowns.by_chart_size(code_outcomes(spark, data_dir), Inputs(spark, data_dir).batches)
+
+
+def explicit_vs_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the codes that a chart spells out apart from those that had to be deduced."""
+    return breakdowns.by_basis(code_outcomes(spark, data_dir), Inputs(spark, data_dir).batches_to_search)
+
+
+def code_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the wrong codes that tend to appear where a true code is missed."""
+    return confusions.confused_pairs(code_outcomes(spark, data_dir))
+
+
+def confusion_families(spark: SparkSession, data_dir: str, *, min_share: float = 0.1) -> DataFrame:
+    """Gather the codes that get mixed up with one another into families."""
+    return confusions.families(code_confusions(spark, data_dir), min_share)
+
+
+def review_sample(spark: SparkSession, data_dir: str, *, per_stratum: int = 25) -> DataFrame:
+    """Draw the same sample of each experiment's wrong and missed codes every time, for coders to look at."""
+    return breakdowns.sample_errors(code_outcomes(spark, data_dir), per_stratum)

@@ -1,0 +1,116 @@
+"""Jobs that get codes out of charts and replies."""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chartloom.experiment import Experiment
+from chartloom.functions.codes import code_items
+from chartloom.inference import Backend, ReplayBackend, RuleBackend
+from chartloom.inference.offline import offline_coder
+from chartloom.inference.prompts import SENDABLE, coding_requests
+from chartloom.inference.service import service_or_dry_run
+from chartloom.operators.baselines import count_repeats, match_descriptions
+from chartloom.operators.batching import fixed_size_groups, group_batches
+from chartloom.operators.codes import STORED_DETAILS, explode_items, flatten_results, with_experiment_names
+from chartloom.operators.extraction import extract, log_run
+from chartloom.operators.replies import current_replies, parse_replies, result_fields, salvage
+from chartloom.plans.defaults import BASELINE_EXPERIMENT, GROUP_SIZE, GROUPED_EXPERIMENT
+from chartloom.runs import full, outputs
+from chartloom.sources.calls import CALL, REQUEST, distinct_calls
+from chartloom.sources.inputs import Inputs
+from chartloom.sources.tables import Store
+
+
+def extraction_results(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment_id: str = BASELINE_EXPERIMENT,
+    backend: Backend | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Have the model code each patient's whole chart in one call, and store the parsed replies."""
+    inputs = Inputs(spark, data_dir)
+    experiment = replace(inputs.experiment(experiment_id), batch_group_size=None)
+    backend = backend or ReplayBackend(inputs.calls, experiment_id)
+    results = full.store_results(inputs.batches, experiment, backend, Store(spark, output))
+    return results.drop("group_number", "status", "error_message")
+
+
+def live_model_extraction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment_id: str = GROUPED_EXPERIMENT,
+    concurrency: int = 32,
+    output: str | None = None,
+) -> DataFrame:
+    """Send every group's prompt to the configured model service, a bounded number at a time, and store the replies.
+
+    Without a configured service this is a dry run, answered by offline rules and marked so in model_name.
+    """
+    inputs = Inputs(spark, data_dir)
+    experiment, backend = service_or_dry_run(spark, inputs.experiment(experiment_id), offline_coder, concurrency)
+    groups = group_batches(inputs.batches, experiment.batch_group_size).where(SENDABLE)
+    answered = backend.complete(coding_requests(groups, experiment).drop("clinical_text"))
+    replies = answered.select(*REQUEST, "group_number", "model_name", "raw_response", "error_message")
+    return Store(spark, output).table("raw_replies").replace(replies.withColumn("extracted_at", F.current_timestamp()))
+
+
+def call_log(
+    spark: SparkSession, data_dir: str, *, experiment_id: str = BASELINE_EXPERIMENT, output: str | None = None
+) -> DataFrame:
+    """Store a run's variables with its time and the size of its input."""
+    inputs = Inputs(spark, data_dir)
+    entry = log_run(inputs.batches, inputs.experiment(experiment_id))
+    return Store(spark, output).table(outputs.CALL_LOG).replace(entry)
+
+
+def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unwrap and parse every logged call's reply, marking the failed and unparsable ones."""
+    parsed = parse_replies(distinct_calls(Inputs(spark, data_dir).calls))
+    fields = result_fields()
+    return parsed.withColumns(fields).select(*CALL, "status", "llm_response", *fields)
+
+
+def extracted_codes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Store one normalised row for each code in any experiment's current replies, with its reason and evidence."""
+    inputs = Inputs(spark, data_dir)
+    fields = {"items": code_items("body", STORED_DETAILS), "batch_group_summary": result_fields()["batch_group_summary"]}
+    codes = explode_items(with_experiment_names(current_replies(inputs.calls_to_parse, fields), inputs.experiments))
+    stored = codes.selectExpr(
+        "experiment_id",
+        "experiment_name",
+        "patient_id",
+        "batch_group_range",
+        "code_index",
+        "icd10_code",
+        "icd10_code_normalized",
+        *STORED_DETAILS,
+        "batch_group_summary",
+        "model_used",
+        "called_at AS extracted_at",
+    )
+    return Store(spark, output).table(outputs.CODES).replace(stored)
+
+
+def salvage_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover what codes can be read from unparsable replies, instead of calling the model again."""
+    return salvage(Inputs(spark, data_dir).calls_to_parse)
+
+
+def rule_based_extraction(
+    spark: SparkSession, data_dir: str, *, group_size: int = GROUP_SIZE, concurrency: int | None = None
+) -> DataFrame:
+    """Run the extraction with a rule in the model's place that returns the codes spelt out in the text."""
+    groups = fixed_size_groups(Inputs(spark, data_dir).batches, group_size)
+    experiment = Experiment("written_codes", "Codes written in the text", "rule", group_size)
+    return count_repeats(flatten_results(extract(groups, experiment, RuleBackend(concurrency))))
+
+
+def dictionary_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the conditions that charts name in the catalog's own words."""
+    inputs = Inputs(spark, data_dir)
+    return match_descriptions(inputs.batches_to_search, inputs.catalog)

@@ -1,0 +1,57 @@
+"""Jobs that read the tables as streams.
+
+Each catches up with all files that have arrived and returns its stored result. Given the same `output` again, it
+goes on from its saved progress. To keep one running, use `start` on the job from `chartloom.streaming`.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chartloom.plans.defaults import GROUP_SIZE, GROUPED_EXPERIMENT
+from chartloom.sources.inputs import Inputs
+from chartloom.sources.tables import Store
+from chartloom.streaming.batches import patient_written_codes, ready_groups
+from chartloom.streaming.health import failure_bursts, hourly_health
+from chartloom.streaming.replies import live_codes, live_scores
+from chartloom.streaming.turnaround import batch_turnaround
+
+
+def stream_ready_groups(
+    spark: SparkSession, data_dir: str, *, group_size: int = GROUP_SIZE, output: str | None = None
+) -> DataFrame:
+    """Release each run of batches for extraction as soon as its last batch is in."""
+    return ready_groups(Inputs(spark, data_dir).batch_stream(), Store(spark, output), group_size).catch_up()
+
+
+def stream_rule_based_extraction(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Follow which codes each patient's chart spells out, as batches come in."""
+    return patient_written_codes(Inputs(spark, data_dir).batch_stream(), Store(spark, output)).catch_up()
+
+
+def stream_extracted_codes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Follow the codes of every request's current reply, as calls come in."""
+    return live_codes(Inputs(spark, data_dir).call_stream(), Store(spark, output)).catch_up()
+
+
+def stream_experiment_scores(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Follow every experiment's micro scores while it is still running."""
+    inputs = Inputs(spark, data_dir)
+    return live_scores(inputs.call_stream(), inputs.truth, Store(spark, output)).catch_up()
+
+
+def stream_call_health(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Follow failures, unparsable replies and latency by experiment and hour."""
+    return hourly_health(Inputs(spark, data_dir).call_stream(), Store(spark, output)).catch_up()
+
+
+def stream_failure_bursts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Spot a model's outages, as runs of failed calls close together in time."""
+    inputs = Inputs(spark, data_dir)
+    return failure_bursts(inputs.call_stream(), inputs.experiments, Store(spark, output)).catch_up()
+
+
+def stream_batch_turnaround(
+    spark: SparkSession, data_dir: str, *, experiment_id: str = GROUPED_EXPERIMENT, output: str | None = None
+) -> DataFrame:
+    """Follow how long each loaded batch waits to be coded, and which ones aren't within 36 hours."""
+    inputs = Inputs(spark, data_dir)
+    return batch_turnaround(inputs.batch_stream(), inputs.call_stream(), experiment_id, Store(spark, output)).catch_up()

@@ -1,0 +1,29 @@
+"""Jobs that take in the coders' new and corrected labels."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chartloom.analysis.comparison import rescore
+from chartloom.operators.codes import current_codes
+from chartloom.operators.labels import LABEL_COLUMNS, latest_labels, parse_uploads
+from chartloom.runs.labels import apply_uploads, load_uploads
+from chartloom.sources.inputs import Inputs
+from chartloom.sources.tables import Store
+
+
+def load_truth_uploads(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Parse the uploaded CSV lines, storing the good ones as labels and the bad ones in quarantine."""
+    lines = load_uploads(Inputs(spark, data_dir).uploads, Store(spark, output))
+    return lines.select("line_id", "file_name", "line_number", "status", *LABEL_COLUMNS)
+
+
+def merge_truth_uploads(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Merge each patient's latest uploaded labels into a stored copy of the ground truth."""
+    inputs = Inputs(spark, data_dir)
+    return apply_uploads(inputs.read("ground_truth"), inputs.uploads, Store(spark, output))
+
+
+def rescore_after_truth_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the uploaded labels do to each experiment's score, using the replies already paid for."""
+    inputs = Inputs(spark, data_dir)
+    labels = latest_labels(parse_uploads(inputs.uploads))
+    return rescore(current_codes(inputs.calls_to_parse), inputs.read("ground_truth"), labels)

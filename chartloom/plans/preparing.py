@@ -1,0 +1,66 @@
+"""Jobs that stage the sources, group batches into prompts and size a run in advance."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chartloom.inference.prompts import coding_requests
+from chartloom.operators.batching import GROUP, fixed_size_groups, group_batches
+from chartloom.operators.packing import budget_groups
+from chartloom.operators.planning import fit_tokens_per_char, forecast_runs, pending_requests, token_quantiles
+from chartloom.plans.defaults import GROUP_SIZE, GROUPED_EXPERIMENT
+from chartloom.sources.inputs import Inputs
+
+
+def stage_batched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the clinical batches, renamed and sized in tokens, as the view stg_batched_events."""
+    staged = Inputs(spark, data_dir).batches.drop("loaded_at")
+    staged.createOrReplaceTempView("stg_batched_events")
+    return staged
+
+
+def stage_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the expected codes, with each list split into an array, as the view stg_ground_truth."""
+    staged = Inputs(spark, data_dir).truth
+    staged.createOrReplaceTempView("stg_ground_truth")
+    return staged
+
+
+def chunked_batch_groups(spark: SparkSession, data_dir: str, *, group_size: int = GROUP_SIZE) -> DataFrame:
+    """Cut every chart into groups of a fixed number of batches, and join each group's text."""
+    return fixed_size_groups(Inputs(spark, data_dir).batches, group_size)
+
+
+def token_budget_groups(spark: SparkSession, data_dir: str, *, budget_tokens: int = 2000) -> DataFrame:
+    """Pack every chart's consecutive batches into groups that fit a token budget."""
+    return budget_groups(Inputs(spark, data_dir).batches, budget_tokens)
+
+
+def build_prompts(
+    spark: SparkSession, data_dir: str, *, experiment_id: str = GROUPED_EXPERIMENT, group_size: int = GROUP_SIZE
+) -> DataFrame:
+    """Show the messages and call options that an experiment would send for each batch group."""
+    inputs = Inputs(spark, data_dir)
+    requests = coding_requests(group_batches(inputs.batches, group_size), inputs.experiment(experiment_id))
+    return requests.select(*GROUP, "batch_group_range", "messages", "model_name", "max_tokens", "temperature")
+
+
+def pending_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the batch groups for which each experiment has no reply yet."""
+    inputs = Inputs(spark, data_dir)
+    return pending_requests(inputs.batches, inputs.calls, inputs.experiments)
+
+
+def run_size_forecast(spark: SparkSession, data_dir: str, *, prompt_limit_tokens: int = 8000) -> DataFrame:
+    """Forecast how many calls and tokens each experiment would take, and how many prompts would be too long."""
+    inputs = Inputs(spark, data_dir)
+    return forecast_runs(inputs.batches, inputs.experiments, prompt_limit_tokens)
+
+
+def approx_token_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the median and the tail of batch sizes in tokens, as a guide to group sizes and budgets."""
+    return token_quantiles(Inputs(spark, data_dir).batches)
+
+
+def fit_token_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit each model's real tokens per character from the usage that the service has reported."""
+    inputs = Inputs(spark, data_dir)
+    return fit_tokens_per_char(inputs.batches, inputs.calls_to_parse, inputs.experiments)

@@ -1,0 +1,83 @@
+"""Reports over the sources and the recorded calls. For a stored run, give its tables to `operators.reports`."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chartloom.operators import reports
+from chartloom.operators.codes import current_codes, with_experiment_names
+from chartloom.operators.extraction import recorded_chart_results
+from chartloom.operators.scoring import match_codes, score_records, summarize
+from chartloom.plans.defaults import BASELINE_EXPERIMENT
+from chartloom.sources.inputs import Inputs
+
+
+def _matches(inputs: Inputs) -> DataFrame:
+    return match_codes(current_codes(inputs.calls_to_parse), inputs.truth)
+
+
+def report_source_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browse the clinical batches by patient, each with the start of its text."""
+    return reports.list_batches(Inputs(spark, data_dir).batches)
+
+
+def report_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browse the coders' expected codes and notes by patient."""
+    return reports.list_truth(Inputs(spark, data_dir).truth)
+
+
+def report_extraction_summary(
+    spark: SparkSession, data_dir: str, *, experiment_id: str = BASELINE_EXPERIMENT
+) -> DataFrame:
+    """Browse each patient's whole-chart result: how many codes it has, and how its summary begins."""
+    inputs = Inputs(spark, data_dir)
+    results = recorded_chart_results(inputs.batches, inputs.calls, experiment_id)
+    return reports.list_results(with_experiment_names(results, inputs.experiments))
+
+
+def extraction_totals(spark: SparkSession, data_dir: str, *, experiment_id: str = BASELINE_EXPERIMENT) -> DataFrame:
+    """Count the codes and the patients of a whole-chart run."""
+    inputs = Inputs(spark, data_dir)
+    return reports.total_results(recorded_chart_results(inputs.batches, inputs.calls, experiment_id))
+
+
+def report_raw_json(
+    spark: SparkSession, data_dir: str, *, experiment_id: str = BASELINE_EXPERIMENT, count: int = 5
+) -> DataFrame:
+    """Inspect the code JSON and the summary that the model gave for the first few patients."""
+    inputs = Inputs(spark, data_dir)
+    return reports.first_results_as_json(recorded_chart_results(inputs.batches, inputs.calls, experiment_id), count)
+
+
+def report_code_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browse every extracted code with the start of its justification and its number of citations."""
+    calls = Inputs(spark, data_dir).calls_to_parse
+    return reports.list_codes(current_codes(calls, ["justification", "evidence_count"]))
+
+
+def top_codes(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+    """Rank the codes that each experiment gives most often."""
+    return reports.most_frequent_codes(current_codes(Inputs(spark, data_dir).calls_to_parse), count)
+
+
+def report_latest_summaries(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+    """Show the headline scores of the experiments that called the model most recently."""
+    inputs = Inputs(spark, data_dir)
+    summaries = summarize(score_records(_matches(inputs))).drop("evaluated_at")
+    last_calls = inputs.calls.groupBy("experiment_id").agg(F.expr("max(called_at) AS evaluated_at"))
+    dated = with_experiment_names(summaries.join(last_calls, "experiment_id"), inputs.experiments)
+    return reports.latest_summaries(dated, count)
+
+
+def report_record_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browse each experiment's patients from the best F1 to the worst."""
+    return reports.list_records(score_records(_matches(Inputs(spark, data_dir))))
+
+
+def best_worst_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the patient that each experiment coded best, and the one it coded worst."""
+    return reports.extreme_records(score_records(_matches(Inputs(spark, data_dir))))
+
+
+def report_code_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browse each patient's extracted codes next to the expected ones."""
+    return reports.list_matches(_matches(Inputs(spark, data_dir)))

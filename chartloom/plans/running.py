@@ -1,0 +1,219 @@
+"""Jobs that run an experiment and look after its stored tables."""
+
+from collections.abc import Iterable
+from dataclasses import replace
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chartloom.functions.dates import moment
+from chartloom.inference import Backend, ReplayBackend
+from chartloom.operators.batching import GROUP
+from chartloom.operators.codes import current_codes, flatten_results, with_code_list, with_experiment_names
+from chartloom.operators.extraction import OnError
+from chartloom.operators.scoring import TOTALS
+from chartloom.plans.defaults import BASELINE_EXPERIMENT, GROUP_SIZE, GROUPED_EXPERIMENT
+from chartloom.runs import full, history, incremental, outputs, resumable, strict
+from chartloom.sources.inputs import Inputs
+from chartloom.sources.staging import only_patients
+from chartloom.sources.tables import Store
+
+
+def _finished_run(spark: SparkSession, data_dir: str) -> Store:
+    """A new store that holds the six tables of the replayed baseline experiment."""
+    inputs, store = Inputs(spark, data_dir), Store(spark)
+    backend = ReplayBackend(inputs.calls, BASELINE_EXPERIMENT)
+    full.run(inputs.batches, inputs.truth, inputs.experiment(BASELINE_EXPERIMENT), backend, store)
+    return store
+
+
+def run_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment_id: str = BASELINE_EXPERIMENT,
+    experiment_name: str | None = None,
+    model_name: str | None = None,
+    backend: Backend | None = None,
+    on_error: OnError = "record",
+    output: str | None = None,
+) -> DataFrame:
+    """Run one experiment from clinical text to six stored tables, and return its scores.
+
+    The name and model default to those in the experiments table, and the backend to the recorded calls.
+    """
+    inputs = Inputs(spark, data_dir)
+    listed = inputs.experiment(experiment_id)
+    experiment = replace(
+        listed, experiment_name=experiment_name or listed.experiment_name, model_name=model_name or listed.model_name
+    )
+    backend = backend or ReplayBackend(inputs.calls, experiment_id)
+    return full.run(inputs.batches, inputs.truth, experiment, backend, Store(spark, output), on_error)
+
+
+def run_grouped_extraction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment_id: str = GROUPED_EXPERIMENT,
+    group_size: int = GROUP_SIZE,
+    backend: Backend | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Extract codes from small groups of batches, recording failed calls instead of stopping at them."""
+    inputs, store = Inputs(spark, data_dir), Store(spark, output)
+    experiment = replace(inputs.experiment(experiment_id), batch_group_size=group_size)
+    backend = backend or ReplayBackend(inputs.calls, experiment_id)
+    results = full.store_results(inputs.batches, experiment, backend, store)
+    store.table(outputs.CODES).replace(flatten_results(results))
+    return with_code_list(results).select(
+        *GROUP,
+        "batch_group_range",
+        "min_date",
+        "max_date",
+        "status",
+        "error_message",
+        "batch_group_summary",
+        "num_codes_extracted",
+        "codes",
+    )
+
+
+def run_patient_subset(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patients: Iterable[str] | DataFrame = ("1001", "1002", "1003"),
+    experiment_id: str = BASELINE_EXPERIMENT,
+    backend: Backend | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Try an experiment on the whole charts of chosen patients, paying for no one else."""
+    inputs = Inputs(spark, data_dir)
+    patients = patients if isinstance(patients, DataFrame) else list(patients)
+    experiment = replace(inputs.experiment(experiment_id), batch_group_size=None)
+    backend = backend or ReplayBackend(only_patients(inputs.calls, patients), experiment_id)
+    results = full.store_results(only_patients(inputs.batches, patients), experiment, backend, Store(spark, output))
+    return results.select(
+        "patient_id",
+        "experiment_id",
+        "batch_group_range",
+        "min_date",
+        "max_date",
+        "clinical_text",
+        "batch_group_summary",
+        "num_codes_extracted",
+        "model_used",
+    )
+
+
+def run_incremental_extraction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    backfill_before: datetime | None = datetime(2025, 4, 1, 6),
+    experiment_id: str = BASELINE_EXPERIMENT,
+    backend: Backend | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Bring stored results up to date by redoing only patients with new batches, and say what became of each.
+
+    An empty store is first filled from the rows loaded before `backfill_before`, unless that is None.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, output)
+    experiment = replace(inputs.experiment(experiment_id), batch_group_size=None)
+    backend = backend or ReplayBackend(inputs.calls, experiment_id)
+    earlier = incremental.progress(store, experiment_id)
+    if backfill_before and not earlier.runs:
+        backlog = inputs.batches.where(F.col("loaded_at") < moment(backfill_before))
+        earlier = incremental.refresh(backlog, experiment, backend, store)
+    incremental.refresh(inputs.batches, experiment, backend, store)
+    return incremental.results_since(store, experiment_id, earlier).selectExpr(
+        "patient_id",
+        "batch_group_range",
+        "min_date",
+        "max_date",
+        "bigint(length(clinical_text)) AS text_length",
+        "batch_group_summary",
+        "num_codes_extracted",
+        "model_used",
+        "last_action",
+    )
+
+
+def resume_extraction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    waves: int = 3,
+    pause_after: int | None = 1,
+    experiment_id: str = GROUPED_EXPERIMENT,
+    group_size: int = GROUP_SIZE,
+    backend: Backend | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Finish a grouped extraction from whatever its output holds, without sending stored groups again.
+
+    Unless `pause_after` is None, the run first stops after that many waves and then starts afresh, as a drill.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, output)
+    experiment = replace(inputs.experiment(experiment_id), batch_group_size=group_size)
+    backend = backend or ReplayBackend(inputs.calls, experiment_id)
+    if pause_after:
+        resumable.extract_remaining(inputs.batches, experiment, backend, store, waves, stop_after=pause_after)
+    results = resumable.extract_remaining(inputs.batches, experiment, backend, Store(spark, store.path), waves)
+    return with_code_list(results).select(*GROUP, "batch_group_range", "status", "num_codes_extracted", "codes", "attempt")
+
+
+def run_strict_extraction(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Publish the results of those experiments whose every request was answered, and report on all of them."""
+    inputs = Inputs(spark, data_dir)
+    return strict.publish_complete(inputs.calls, inputs.experiments, Store(spark, output))
+
+
+def experiment_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment_id: str = BASELINE_EXPERIMENT,
+    backfill_before: datetime | None = datetime(2025, 5, 1),
+    output: str | None = None,
+) -> DataFrame:
+    """Score one experiment again into the shared history, leaving the other experiments' rows as they are.
+
+    An empty history is first filled from all experiments' calls before `backfill_before`, unless that is None.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, output)
+
+    def record(calls: DataFrame, rerun: list[str]) -> DataFrame:
+        codes = with_experiment_names(current_codes(calls), inputs.experiments)
+        return history.record_scores(codes, inputs.truth, store, rerun)
+
+    if backfill_before and not store.table(history.SUMMARIES).exists():
+        record(inputs.calls_to_parse.where(F.col("called_at") < moment(backfill_before)), [])
+    summaries = record(inputs.calls_to_parse.where(F.col("experiment_id") == experiment_id), [experiment_id])
+    return summaries.select("experiment_id", "experiment_name", "run_number", "total_records", *TOTALS, "micro_f1", "macro_f1")
+
+
+def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the results of a whole-chart run and of a grouped run, and put both through the declared tests."""
+    inputs = Inputs(spark, data_dir)
+
+    def outcomes(experiment_id: str, group_size: int | None) -> DataFrame:
+        store = Store(spark)
+        experiment = replace(inputs.experiment(experiment_id), batch_group_size=group_size)
+        full.store_results(inputs.batches, experiment, ReplayBackend(inputs.calls, experiment_id), store)
+        return outputs.validate(store).select(F.lit(experiment_id).alias("experiment_id"), "*").drop("table_name")
+
+    return outcomes(BASELINE_EXPERIMENT, None).unionByName(outcomes(GROUPED_EXPERIMENT, GROUP_SIZE))
+
+
+def output_table_counts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """List the tables stored in `output` with their row counts; without one, those of a fresh baseline run."""
+    return outputs.count_tables(Store(spark, output) if output else _finished_run(spark, data_dir))
+
+
+def reset_outputs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Drop the six output tables in `output` and say what they held; without one, those of a fresh baseline run."""
+    return outputs.reset(Store(spark, output) if output else _finished_run(spark, data_dir))

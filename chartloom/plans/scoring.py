@@ -1,0 +1,39 @@
+"""Jobs that score all experiments' recorded replies against the ground truth."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chartloom.operators.codes import current_codes, with_experiment_names
+from chartloom.operators.scoring import match_code_sets, patient_code_sets, score_records, summarize
+from chartloom.runs import outputs
+from chartloom.sources.inputs import Inputs
+from chartloom.sources.tables import Store
+
+
+def _named_matches(inputs: Inputs, normalize_expected: bool = False) -> DataFrame:
+    """The code matches of every experiment in the call log, with the experiments' names."""
+    sets = with_experiment_names(patient_code_sets(current_codes(inputs.calls_to_parse)), inputs.experiments)
+    return match_code_sets(sets, inputs.truth, normalize_expected)
+
+
+def code_matches(
+    spark: SparkSession, data_dir: str, *, normalize_expected: bool = False, output: str | None = None
+) -> DataFrame:
+    """Store how many of each patient's extracted codes were expected, were not, and were left out."""
+    matches = _named_matches(Inputs(spark, data_dir), normalize_expected)
+    return Store(spark, output).table(outputs.MATCHES).replace(matches)
+
+
+def record_metrics(
+    spark: SparkSession, data_dir: str, *, normalize_expected: bool = False, output: str | None = None
+) -> DataFrame:
+    """Store precision, recall and F1 for each evaluated patient."""
+    records = score_records(_named_matches(Inputs(spark, data_dir), normalize_expected))
+    return Store(spark, output).table(outputs.RECORDS).replace(records)
+
+
+def experiment_summary(
+    spark: SparkSession, data_dir: str, *, normalize_expected: bool = False, output: str | None = None
+) -> DataFrame:
+    """Store each experiment's totals, micro and macro scores, and the spread of its F1."""
+    summaries = summarize(score_records(_named_matches(Inputs(spark, data_dir), normalize_expected)))
+    return Store(spark, output).table(outputs.SUMMARY).replace(summaries)

@@ -1,0 +1,34 @@
+"""What the jobs return, stated in plain DuckDB SQL with no regard for scale. The tests hold the jobs to these.
+
+Each file is one SELECT over the input tables, and may name other files of this folder as if they were tables. A
+first line "-- Reads x in place of y." has those other files work on the rows of x instead of the input table y.
+"""
+
+import re
+from importlib.resources import files
+
+TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+STAND_IN = re.compile(r"-- Reads (\w+) in place of (\w+)\.")
+
+
+def has_definition(name: str) -> bool:
+    return (files(__name__) / f"{name}.sql").is_file()
+
+
+def _with_sources(name: str) -> dict[str, str]:
+    """A file's text, after those of the files that it draws on."""
+    text = (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    texts = {}
+    for table in filter(has_definition, TABLE_NAME.findall(text)):
+        texts |= _with_sources(table)
+    return texts | {name: text}
+
+
+def definition(name: str) -> str:
+    """One self-contained statement for the file of that name."""
+    texts = _with_sources(name)
+    if swap := STAND_IN.match(texts[name]):
+        stand_in, table = swap.groups()
+        texts = _with_sources(stand_in) | {part: text.replace(table, stand_in) for part, text in texts.items()}
+    tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in texts.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"

@@ -1,0 +1,37 @@
+"""Jobs that train a small model and apply it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chartloom.learning import confidence, suggestions, themes
+from chartloom.operators.codes import current_codes
+from chartloom.plans.defaults import BASELINE_EXPERIMENT
+from chartloom.sources.inputs import Inputs
+
+
+def learned_code_prediction(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """Predict each patient's likeliest codes from the words of their chart, as a cheap rival to the language model."""
+    inputs = Inputs(spark, data_dir)
+    return suggestions.predict_from_text(inputs.batches_to_search, inputs.truth, count)
+
+
+def learned_missing_codes(
+    spark: SparkSession, data_dir: str, *, experiment_id: str = BASELINE_EXPERIMENT, count: int = 3
+) -> DataFrame:
+    """Suggest the codes that an experiment has most likely missed, judging by those it found."""
+    inputs = Inputs(spark, data_dir)
+    codes = current_codes(inputs.calls_to_parse.where(F.col("experiment_id") == experiment_id))
+    return suggestions.suggest_missing(codes, inputs.truth, count)
+
+
+def learned_code_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate for every extracted code the probability that it is right."""
+    inputs = Inputs(spark, data_dir)
+    codes = current_codes(inputs.calls_to_parse, ["evidence_count"])
+    return confidence.estimate_confidence(codes, inputs.batches_to_search, inputs.truth, inputs.catalog)
+
+
+def error_themes(spark: SparkSession, data_dir: str, *, count: int = 8) -> DataFrame:
+    """Group the reasons given for wrong codes into themes, to show what a better prompt should address."""
+    inputs = Inputs(spark, data_dir)
+    return themes.find_themes(current_codes(inputs.calls_to_parse, ["justification"]), inputs.truth, count)
