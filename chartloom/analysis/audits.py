@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.functions.codes import NOT_NORMALIZED
 from chartloom.toolkit.ordering import look_back
 from chartloom.toolkit.scratch import materialize
 
@@ -50,7 +51,9 @@ def check_sources(batches: DataFrame, truth: DataFrame) -> DataFrame:
 def audit_sequences(batches: DataFrame) -> DataFrame:
     """Per patient: repeated rows, gaps in the numbering, numbers with differing texts, and numbers that came late."""
     batch = ["patient_id", "batch_number"]
-    hashed = batches.dropna(subset=batch).selectExpr("*", "nvl2(clinical_text, xxhash64(clinical_text), NULL) AS digest")
+    # Texts are compared by length and hash, so that none has to be shuffled.
+    digest = F.expr("nvl2(clinical_text, xxhash64(clinical_text), NULL)")
+    hashed = batches.dropna(subset=batch).withColumn("digest", digest)
     numbers = hashed.groupBy(*batch).agg(
         F.expr("count(*) AS copies"),
         F.expr("min(loaded_at) AS arrival"),
@@ -74,14 +77,15 @@ def audit_sequences(batches: DataFrame) -> DataFrame:
 
 def audit_labels(truth: DataFrame, catalog: DataFrame) -> DataFrame:
     """The expected codes that are 'empty', 'not_normalized', 'unknown' to the catalog, or 'repeated' in one list."""
-    pieces = truth.where("patient_id IS NOT NULL").selectExpr("*", "posexplode(expected_codes_array) (place, expected_code)")
+    lists = truth.where("patient_id IS NOT NULL")
+    pieces = lists.selectExpr("*", "posexplode(expected_codes_array) AS (place, expected_code)")
     counted = pieces.groupBy("patient_id", "expected_code").agg(
         F.expr("count(*) AS occurrences"),
         F.expr("bool_or(array_position(expected_codes_array, expected_code) <= place) AS repeated"),
     )
-    problem = """CASE
+    problem = f"""CASE
         WHEN expected_code = '' THEN 'empty'
-        WHEN expected_code RLIKE '[^A-Z0-9.]' THEN 'not_normalized'
+        WHEN expected_code RLIKE '{NOT_NORMALIZED}' THEN 'not_normalized'
         WHEN icd10_code IS NULL THEN 'unknown'
         WHEN repeated THEN 'repeated'
     END AS problem"""

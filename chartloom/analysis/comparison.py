@@ -38,7 +38,9 @@ def changed_codes(outcomes: DataFrame, baseline: str) -> DataFrame:
     own = others.join(base.select("patient_id"), "patient_id", "left_semi")
     inherited = others.select(*CASE).distinct().join(base, "patient_id")
     extracted = own.unionByName(inherited).where("outcome != 'fn'").groupBy(*CASE_CODE).agg(
-        F.expr("count(*) AS sides"), F.expr("bool_or(is_baseline) AS lost"), F.expr("bool_or(outcome = 'tp') AS is_true")
+        F.expr("count(*) AS sides"),
+        F.expr("bool_or(is_baseline) AS lost"),
+        F.expr("bool_or(outcome = 'tp') AS is_true"),
     )
     kind = "if(is_true, if(lost, 'broken', 'fixed'), if(lost, 'false_removed', 'false_added')) AS change_kind"
     return extracted.where("sides = 1").selectExpr(*CASE_CODE, kind)
@@ -51,7 +53,8 @@ def agreement(codes: DataFrame) -> DataFrame:
     """
     sets = materialize(patient_code_sets(codes.where("icd10_code_normalized != ''")), "code-sets")
     first, second = (
-        sets.selectExpr("patient_id", f"experiment_id experiment_{side}", f"extracted_codes_array {side}") for side in "ab"
+        sets.selectExpr("patient_id", f"experiment_id AS experiment_{side}", f"extracted_codes_array AS {side}")
+        for side in "ab"
     )
     overlaps = (
         first.join(second, "patient_id")

@@ -22,7 +22,9 @@ def lineages(catalog: DataFrame) -> DataFrame:
         further = paths.selectExpr("icd10_code AS onward", "lineage AS above", "onward AS beyond")
         for _ in range(JUMPS_PER_PASS):
             longer = paths.join(further, "onward", "left")
-            paths = longer.selectExpr("icd10_code", "array_union(lineage, nvl(above, array())) lineage", "beyond onward")
+            paths = longer.selectExpr(
+                "icd10_code", "array_union(lineage, coalesce(above, array())) AS lineage", "beyond AS onward"
+            )
         paths = paths.withColumn("onward", F.expr("if(array_contains(lineage, onward), NULL, onward)"))
         paths = materialize(paths, "lineages")
         if paths.where("onward IS NOT NULL").isEmpty():

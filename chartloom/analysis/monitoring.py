@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.codes import CODES_PATH, code_items
+from chartloom.functions.codes import CODES_FIELD, code_items
 from chartloom.functions.dates import month_label, month_start
-from chartloom.functions.json_values import integer_at, text_at
+from chartloom.functions.json_values import BARE_ARRAY, integer_at, text_at, value_at
+from chartloom.functions.text import OPENING_FENCE
 from chartloom.operators.codes import case_codes
-from chartloom.operators.replies import current_replies, parse_replies
+from chartloom.operators.replies import TEXT_PATHS, current_replies, parse_replies, reply_summary
 from chartloom.sources.calls import CALL, CASE, REQUEST, distinct_calls
 from chartloom.toolkit.scratch import materialize
+from chartloom.toolkit.skew import lookup
 
 # How far a labelled patient can get in an experiment, from least to furthest.
 STAGES = ("no_batches", "not_called", "failed", "unparsable", "no_codes", "evaluated")
@@ -36,7 +38,7 @@ def coverage(batches: DataFrame, truth: DataFrame, calls: DataFrame, experiments
     idle = dict(members.groupBy("idle_stage").count().collect())
 
     replied = current_replies(calls, {"items": F.array_size(code_items("body"))}).selectExpr(
-        *CASE, f"CASE WHEN items > 0 THEN {evaluated} WHEN status = 'parsed' THEN {no_codes} ELSE {unparsable} END stage"
+        *CASE, f"if(items > 0, {evaluated}, if(status = 'parsed', {no_codes}, {unparsable})) AS stage"
     )
     reached = replied.unionByName(calls.selectExpr(*CASE, f"{failed} AS stage"))
     called = reached.groupBy(*CASE).agg(F.expr("max(stage) AS stage")).join(members, "patient_id")
@@ -59,7 +61,7 @@ def compliance(calls: DataFrame) -> DataFrame:
         return (F.isnotnull("body") & broken).cast("int")
 
     def echoes(field: str) -> Column:
-        return text_at("body", f"$.{field}").eqNullSafe(F.col(field))
+        return text_at("body", f"{field}").eqNullSafe(F.col(field))
 
     def judge(item: Column) -> Column:
         reason = F.coalesce(item["justification"], F.lit(""))
@@ -69,12 +71,12 @@ def compliance(calls: DataFrame) -> DataFrame:
             (item["evidence_count"] == 0).alias("no_evidence"),
         )
 
-    lines = F.regexp_count(F.coalesce(text_at("body", "$.batch_group_summary"), F.lit("")), F.lit(r"[^\n]+"))
+    lines = F.regexp_count(F.coalesce(reply_summary(), F.lit("")), F.lit(r"[^\n]+"))
     reply_faults = {
         "unparsable": F.isnull("body").cast("int"),
         "wrong_patient": flag(~echoes("patient_id")),
         "wrong_range": flag(~echoes("batch_group_range")),
-        "codes_not_array": flag(F.isnull(F.try_variant_get("body", CODES_PATH, "array<variant>"))),
+        "codes_not_array": flag(F.isnull(value_at("body", CODES_FIELD, BARE_ARRAY))),
         "bad_summary": flag(~lines.between(*SUMMARY_LINES)),
     }
     items = F.coalesce(F.transform(code_items("body", ["justification", "evidence_count"]), judge), F.array())
@@ -87,14 +89,44 @@ def compliance(calls: DataFrame) -> DataFrame:
     )
 
 
+def wrappings(calls: DataFrame) -> DataFrame:
+    """Per experiment: its replies by where their text sits and whether it is fenced, and how many of them parse."""
+    found_at = (F.when(text_at("envelope", path).isNotNull(), path) for path in TEXT_PATHS)
+    described = parse_replies(calls.where("raw_response IS NOT NULL")).select(
+        "response_id",
+        "experiment_id",
+        "status",
+        F.coalesce(*found_at, F.lit("bare")).alias("text_location"),
+        F.col("llm_response").rlike(OPENING_FENCE).alias("fenced"),
+    )
+    return distinct_calls(described).groupBy("experiment_id", "text_location", "fenced").agg(
+        F.expr("count(*) AS replies"), F.expr("count_if(status = 'parsed') AS parsed")
+    )
+
+
+def recovery(calls: DataFrame) -> DataFrame:
+    """Per experiment and error: the failed calls, their requests, and how many of those were answered afterwards."""
+    narrow = distinct_calls(calls.selectExpr(*CALL, "called_at", "error_message", "raw_response IS NULL AS failed"))
+    kinds = narrow.groupBy(*REQUEST, "failed", "error_message").agg(
+        F.expr("count(*) AS calls"), F.expr("max(called_at) AS last_at")
+    )
+    kinds = materialize(kinds, "call-kinds")
+    replies = kinds.where("NOT failed").groupBy(*REQUEST).agg(F.expr("max(last_at) AS answered_at"))
+    return lookup(kinds.where("failed"), replies, REQUEST).groupBy("experiment_id", "error_message").agg(
+        F.expr("sum(calls) AS failed_calls"),
+        F.expr("count(*) AS requests"),
+        F.expr("count_if(answered_at >= last_at) AS recovered_requests"),
+    )
+
+
 def daily_token_usage(calls: DataFrame) -> DataFrame:
     """Tokens spent per experiment and day, with those wasted on unparsable or superseded replies."""
     usage = parse_replies(calls).select(
         *CALL,
         "called_at",
         "status",
-        integer_at("envelope", "$.usage.prompt_tokens").alias("prompt"),
-        integer_at("envelope", "$.usage.completion_tokens").alias("completion"),
+        integer_at("envelope", "usage.prompt_tokens").alias("prompt"),
+        integer_at("envelope", "usage.completion_tokens").alias("completion"),
     )
     usage = distinct_calls(usage).selectExpr("*", "date(called_at) AS call_date", "prompt + completion AS spent")
     # Folding a request's calls by day leaves few rows to compare, however often it was retried.
@@ -111,7 +143,7 @@ def daily_token_usage(calls: DataFrame) -> DataFrame:
     last_reply = f"max(nvl2(usable, call_date, NULL)) OVER (PARTITION BY {', '.join(REQUEST)})"
     settled = request_days.selectExpr("*", f"if(call_date = {last_reply}, usable, 0) AS used")
     days = settled.groupBy("experiment_id", "call_date").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ("calls", "metered_calls", "prompt_tokens", "completion_tokens")),
+        *(F.sum(name).alias(name) for name in ("calls", "metered_calls", "prompt_tokens", "completion_tokens")),
         F.expr("sum(prompt_tokens + completion_tokens - used) AS wasted_tokens"),
     )
     to_date = "sum(prompt_tokens + completion_tokens) OVER (PARTITION BY experiment_id ORDER BY call_date)"
@@ -145,5 +177,6 @@ def estimate_patients_per_code(codes: DataFrame) -> DataFrame:
         F.expr("count(*) AS occurrences"), F.expr(f"hll_sketch_agg(xxhash64(patient_id), {SKETCH_BITS}) AS sketch")
     )
     return months.selectExpr("*", "explode(array(month, 'all')) AS period").groupBy("icd10_code", "period").agg(
-        F.expr("sum(occurrences) AS occurrences"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_patients")
+        F.expr("sum(occurrences) AS occurrences"),
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_patients"),
     )

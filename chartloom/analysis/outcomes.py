@@ -22,7 +22,8 @@ OUTCOMES = ("tp", "fp", "fn")
 def true_codes(truth: DataFrame) -> DataFrame:
     """Each patient's distinct, normalised, non-empty expected codes, over all their truth rows."""
     pieces = truth.where("patient_id IS NOT NULL").selectExpr("patient_id", "explode(expected_codes_array) AS piece")
-    return pieces.select("patient_id", normalize_code("piece").alias("icd10_code")).where("icd10_code != ''").distinct()
+    codes = pieces.select("patient_id", normalize_code(F.col("piece")).alias("icd10_code"))
+    return codes.where("icd10_code != ''").distinct()
 
 
 def _outcome(extracted: str, true: str) -> Column:

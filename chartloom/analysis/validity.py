@@ -20,7 +20,8 @@ def find_invalid(codes: DataFrame, catalog: DataFrame) -> DataFrame:
     invalid = codes.join(entries, CODE, "left").withColumn("problem", problem).where("problem IS NOT NULL")
     key = ["experiment_id", CODE, "problem"]
     # One pass gives both a row per patient and a row per spelling.
-    counts = invalid.groupingSets([[*key, "patient_id"], [*key, "icd10_code"]], *key, "patient_id", "icd10_code").count()
+    facets = ["patient_id", "icd10_code"]
+    counts = invalid.groupingSets([[*key, facet] for facet in facets], *key, *facets).count()
     return counts.groupBy(*key).agg(
         F.expr("sum(count) FILTER (WHERE icd10_code IS NOT NULL) AS occurrences"),
         F.expr("count(patient_id) AS patients"),
@@ -62,3 +63,10 @@ def suggest_repairs(codes: DataFrame, catalog: DataFrame, max_distance: int = 2)
     return unknown.join(nearest, CODE, "left").selectExpr(
         CODE, "occurrences", "best.suggested_code", "best.edit_distance", "coalesce(best.candidates, 0) AS candidates"
     )
+
+
+def spellings(codes: DataFrame) -> DataFrame:
+    """Every raw spelling that normalising alters, with what it becomes and how widely it is used."""
+    return codes.where(f"icd10_code != {CODE}").groupBy("icd10_code", CODE).agg(
+        F.expr("count(*) AS occurrences"), F.expr("count(DISTINCT experiment_id) AS experiments")
+    )

@@ -1,36 +1,47 @@
 """Expressions over diagnosis codes and the code items of a reply."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartloom.functions.json_values import json_at, length_at, members_at, text_at
+from chartloom.functions.json_values import BARE_ARRAY, json_text, length_or_zero, members_at
 from chartloom.functions.text import ascii_upper
 
-# The shape of an ICD-10 code, and the characters that normalising removes from one.
+# The shape of an ICD-10 code, the characters that normalising removes from one, and all those that it alters.
 CODE_SHAPE = r"[A-Z][0-9]{2}(?:\.[A-Z0-9]{1,4})?"
 NOT_IN_CODE = "[^A-Za-z0-9.]"
+NOT_NORMALIZED = "[^A-Z0-9.]"
 
-# A code standing alone in running text, where only full stops may follow it.
-MENTION = rf"(?<![A-Za-z0-9.])({CODE_SHAPE})\.*+(?![A-Za-z0-9])"
+# A code standing alone in running text, where only full stops may follow it. The lookahead is a quick first test.
+MENTION = rf"(?=[A-Z])(?<![A-Za-z0-9.])({CODE_SHAPE})\.*+(?![A-Za-z0-9])"
 
 CATEGORY_LENGTH = 3
-CODES_PATH = "$.icd10_codes"
-CITATIONS = "array<struct<evidence_id: string, source_type: string, date: string>>"
+CODES_FIELD = "icd10_codes"
 
-# What can be read from a code item besides its code. Jobs name what they need, so nothing else is shuffled.
+
+class Detail(NamedTuple):
+    """How to get a column from a code item: which key to read, as which type, and what to make of it."""
+
+    key: str
+    kind: str
+    finish: Callable[[Column], Column] = lambda value: value
+
+
+# Jobs name the details that they need, so that no others are decoded or shuffled.
 ITEM_DETAILS = {
-    "justification": lambda item: text_at(item, "$.justification"),
-    "evidence_json": lambda item: json_at(item, "$.evidence"),
-    "evidence_count": lambda item: length_at(item, "$.evidence"),
-    "citations": lambda item: F.try_variant_get(item, "$.evidence", CITATIONS),
+    "icd10_code": Detail("code", "string"),
+    "justification": Detail("justification", "string"),
+    "evidence_json": Detail("evidence", "variant", json_text),
+    "evidence_count": Detail("evidence", BARE_ARRAY, length_or_zero),
+    "citations": Detail("evidence", "array<struct<evidence_id: string, source_type: string, date: string>>"),
 }
 
 
-def normalize_code(code: Column | str) -> Column:
+def normalize_code(code: Column) -> Column:
     """The code's ASCII letters, digits and dots, upper-cased. The result may be empty."""
-    return ascii_upper(F.regexp_replace(code, NOT_IN_CODE, ""))
+    return F.when(code.rlike(NOT_NORMALIZED), ascii_upper(F.regexp_replace(code, NOT_IN_CODE, ""))).otherwise(code)
 
 
 def is_well_formed(code: Column) -> Column:
@@ -52,17 +63,20 @@ def split_code_list(codes: Column | str) -> Column:
     return F.split(F.replace(codes, F.lit(" ")), ",")
 
 
-def code_items(value: Column | str, details: Sequence[str] = (), path: str = CODES_PATH) -> Column:
-    """The items at `path` that name a code, as structs of code_index, icd10_code and the chosen `details`."""
+def code_items(body: str, details: Sequence[str] = ()) -> Column:
+    """The items of a parsed reply that name a code, as structs of code_index, icd10_code and the chosen details."""
+    chosen = {name: ITEM_DETAILS[name] for name in ("icd10_code", *details)}
+    kinds = {detail.key: detail.kind for detail in chosen.values()}
+    if len(kinds) < len(chosen):
+        raise ValueError(f"Evidence can be read in one way at a time, not as {', '.join(details)}.")
+    fields = ", ".join(f"{key}: {kind}" for key, kind in kinds.items())
+    items = members_at(body, CODES_FIELD, f"struct<{fields}>")
 
-    def read(item: Column, index: Column) -> Column:
-        return F.struct(
-            index.cast("bigint").alias("code_index"),
-            text_at(item, "$.code").alias("icd10_code"),
-            *(ITEM_DETAILS[name](item).alias(name) for name in details),
-        )
+    def finish(item: Column, index: Column) -> Column:
+        columns = (detail.finish(item[detail.key]).alias(name) for name, detail in chosen.items())
+        return F.struct(index.cast("bigint").alias("code_index"), *columns)
 
-    return F.filter(F.transform(members_at(value, path), read), lambda item: F.trim(item["icd10_code"]) != "")
+    return F.filter(F.transform(items, finish), lambda item: F.trim(item["icd10_code"]) != "")
 
 
 def normalized_set(codes: Column) -> Column:
@@ -70,6 +84,6 @@ def normalized_set(codes: Column) -> Column:
     return F.coalesce(F.sort_array(F.array_distinct(F.transform(codes, normalize_code))), F.array())
 
 
-def code_set(value: Column | str, path: str = CODES_PATH) -> Column:
-    """The distinct normalised codes of the items at `path`, ascending."""
-    return normalized_set(code_items(value, path=path)["icd10_code"])
+def code_set(body: str) -> Column:
+    """The distinct normalised codes of a parsed reply, ascending."""
+    return normalized_set(code_items(body)["icd10_code"])

@@ -1,37 +1,54 @@
-"""Reading fields of parsed JSON (variant values) whose shape can't be trusted. None of these can fail a job."""
+"""Parsing JSON whose shape can't be trusted, and reading its fields. None of this can fail a job."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Any array, read for its length alone.
+BARE_ARRAY = "array<struct<>>"
 
-def value_at(value: Column | str, path: str) -> Column:
-    return F.try_variant_get(value, path, "variant")
 
+def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add `text` as a parsed document for the functions below, or null unless it is exactly one JSON value.
 
-def text_at(value: Column | str, path: str) -> Column:
-    """A string as it is, any other value as compact JSON with sorted keys; null if missing or null."""
-    return F.try_variant_get(value, path, "string")
+    Spark's parser stops after the first value and would accept trailing prose. So the text is parsed inside an
+    array whose second element is its own hash: only a text that is one whole value leaves the hash in place.
+    Producing the result with a generator keeps later filters from repeating the parse.
+    """
+    sealed = rows.withColumn("_text", text).selectExpr("*", "string(xxhash64(_text)) AS _hash")
+    parsed = sealed.selectExpr(
+        "*", "inline(array(struct(try_parse_json(concat('[', _text, ',', _hash, ']')), _hash))) AS (_pair, _seal)"
+    )
+    document = f"if(try_variant_get(_pair, '$[1]', 'string') = _seal, _pair, NULL) AS {name}"
+    return parsed.selectExpr("* EXCEPT (_text, _hash, _pair, _seal)", document)
 
 
-def json_at(value: Column | str, path: str) -> Column:
-    """The value as JSON text; null if missing or null."""
-    return F.nullif(F.to_json(value_at(value, path)), F.lit("null"))
+def value_at(document: str, path: str, kind: str) -> Column:
+    """The value at a path such as "usage.prompt_tokens" as the Spark type `kind`, with null wherever it doesn't fit."""
+    # The value stays in the array that it was parsed in, since taking it out would mean building it again.
+    return F.try_variant_get(document, f"$[0].{path}", kind)
 
 
-def length_at(value: Column | str, path: str) -> Column:
-    """The length of an array; 0 for anything else."""
-    return F.coalesce(F.array_size(F.try_variant_get(value, path, "array<variant>")), F.lit(0)).cast("bigint")
+def text_at(document: str, path: str) -> Column:
+    """A string as it is, any other value as compact JSON with sorted keys; null if missing or null."""
+    return value_at(document, path, "string")
 
 
-def integer_at(value: Column | str, path: str) -> Column:
+def integer_at(document: str, path: str) -> Column:
     """An integer number; null for anything else, digits in quotes included."""
-    is_integer = F.schema_of_variant(value_at(value, path)) == "BIGINT"
-    return F.when(is_integer, F.try_variant_get(value, path, "bigint"))
+    is_integer = F.schema_of_variant(value_at(document, path, "variant")) == "BIGINT"
+    return F.when(is_integer, value_at(document, path, "bigint"))
 
 
-def members_at(value: Column | str, path: str) -> Column:
-    """An array's elements, or an object's values in key order; null for anything else."""
-    return F.coalesce(
-        F.try_variant_get(value, path, "array<variant>"),
-        F.map_values(F.try_variant_get(value, path, "map<string, variant>")),
-    )
+def members_at(document: str, path: str, kind: str) -> Column:
+    """An array's elements, or an object's values in key order, each as `kind`; null for anything else."""
+    values = F.map_values(value_at(document, path, f"map<string, {kind}>"))
+    return F.coalesce(value_at(document, path, f"array<{kind}>"), values)
+
+
+def json_text(value: Column) -> Column:
+    """A variant as JSON text; null if it is missing or null."""
+    return F.when(~F.is_variant_null(value), F.to_json(value))
+
+
+def length_or_zero(array: Column) -> Column:
+    return F.coalesce(F.array_size(array), F.expr("0L"))

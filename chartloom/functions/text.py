@@ -1,15 +1,19 @@
 """Expressions over free text."""
 
-from string import ascii_lowercase, ascii_uppercase, whitespace
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHARS_PER_TOKEN = 4
 
-# A Markdown code fence, and an opening one with its lower-case language tag.
-FENCE = "```"
+# Markdown code fences with the white space around them; the opening one may have a lower-case language tag.
 OPENING_FENCE = r"\A\s*```[a-z]*\s*"
+CLOSING_FENCE = r"(?<!\s)\s*```\s*\z"
+USUAL_CLOSING = "\n```"
+
+# The only characters outside ASCII whose lower case has an ASCII letter.
+ASCII_LOOKALIKES = ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}")
 
 
 def char_count(text: Column | str) -> Column:
@@ -24,8 +28,9 @@ def ascii_upper(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of ASCII letters and digits, lower-cased, in order."""
-    spaced = F.lower(F.regexp_replace(text, "[^A-Za-z0-9 ]+", " "))
-    return F.array_remove(F.split(spaced, " "), "")
+    for character in ASCII_LOOKALIKES:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0)
 
 
 def preview(text: Column | str, length: int) -> Column:
@@ -34,9 +39,11 @@ def preview(text: Column | str, length: int) -> Column:
 
 
 def strip_fences(text: Column) -> Column:
-    """Remove one opening and one closing code fence with the white space around them, where present."""
-    # Trimming finds the closing fence from the end; a pattern would be tried at every position of the text.
-    blank = F.lit(whitespace)
-    trimmed = F.rtrim(text, blank)
-    unclosed = F.rtrim(F.left(trimmed, F.length(trimmed) - len(FENCE)), blank)
-    return F.regexp_replace(F.when(trimmed.endswith(FENCE), unclosed).otherwise(text), OPENING_FENCE, "")
+    """Remove one opening and one closing code fence, where present."""
+    # The closing pattern is tried at every position, which costs as much as parsing; the usual endings avoid it.
+    unclosed = (
+        F.when(text.endswith("}"), text)
+        .when(text.endswith("}" + USUAL_CLOSING), F.left(text, F.length(text) - len(USUAL_CLOSING)))
+        .otherwise(F.regexp_replace(text, CLOSING_FENCE, ""))
+    )
+    return F.regexp_replace(unclosed, OPENING_FENCE, "")

@@ -6,10 +6,11 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartloom.functions.codes import mentions
-from chartloom.inference.clients import ModelClient, answer_chunks
+from chartloom.inference.clients import ANSWER, ModelClient, answer_chunks
 from chartloom.inference.prompts import SENDABLE
 from chartloom.sources.calls import newest_first
 from chartloom.toolkit.ordering import first_per_key
@@ -69,7 +70,7 @@ class ClientBackend:
 
     Calls mostly wait, so each task keeps up to `calls_per_task` of them open. Transient errors are tried
     `attempts` times in all, with pauses that double from `pause_seconds`. A task that is lost repeats its calls;
-    `chartloom.runs.resumable` bounds how much work that can be.
+    `chartloom.runs.resumable` bounds how much work that can be. Answers also carry called_at and latency_ms.
     """
 
     client: ModelClient
@@ -88,5 +89,5 @@ class ClientBackend:
             answer_chunks, client=self.client, threads=threads, attempts=self.attempts, pause=self.pause_seconds
         )
         kept = [field for field in requests.schema if field.name != "messages"]
-        schema = StructType(kept).add("raw_response", "string").add("error_message", "string")
+        schema = StructType([*kept, *from_arrow_schema(ANSWER, prefer_timestamp_ntz=True)])
         return requests.repartition(self.concurrency // threads).mapInArrow(answer, schema)

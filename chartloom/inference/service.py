@@ -13,6 +13,8 @@ from chartloom.inference.offline import OFFLINE_MODEL
 URL_SETTING = "spark.chartloom.model.url"
 KEY_VARIABLE_SETTING = "spark.chartloom.model.keyVariable"
 
+logger = logging.getLogger(__name__)
+
 
 def configured_client(spark: SparkSession) -> ChatClient | None:
     """A client for the endpoint that the session names, if it names one."""
@@ -26,6 +28,6 @@ def service_or_dry_run(
     """The configured service; or else `stand_in`, with the model renamed so that its rows can't pass for real ones."""
     client = configured_client(spark)
     if client is None:
-        logging.getLogger(__name__).warning("%s is not set, so %s answers instead of a model.", URL_SETTING, OFFLINE_MODEL)
+        logger.warning("%s is not set, so %s answers instead of a model.", URL_SETTING, OFFLINE_MODEL)
         experiment, client = replace(experiment, model_name=OFFLINE_MODEL), stand_in
     return experiment, ClientBackend(client, concurrency)

@@ -15,9 +15,11 @@ from chartloom.toolkit.skew import lookup
 
 LABEL = ["patient_id", "icd10_code"]
 
-# A rule must be this sure, and this many times surer than its code's base rate. Smoothing discounts rare features.
-MIN_CONFIDENCE = 0.01
-MIN_LIFT = 2.0
+# A rule must rest on this many patients, be this sure, and be this many times surer than its code's base rate.
+# Smoothing discounts rare features. The values come from cross-validation on training patients.
+MIN_PATIENTS = 2
+MIN_CONFIDENCE = 0.1
+MIN_LIFT = 3
 SMOOTHING = 2
 
 # Weights are whole multiples of this step, so that sums, and with them ranks, don't depend on the order of rows.
@@ -44,12 +46,15 @@ def fit(features: DataFrame, labels: DataFrame, patients: DataFrame) -> Associat
     base_rates = ranked.selectExpr("icd10_code", "position", _weight(f"holders / {population}"))
 
     seen = lookup(features, patients, ["patient_id"], "left_semi")
-    support = materialize(seen.groupBy("feature").agg(F.expr("count(*) AS support")).where("support > 1"), "support")
+    # A feature's lift is at most the inverse of its share of patients, so common features needn't be paired at all.
+    telling = f"support >= {MIN_PATIENTS} AND support * {MIN_LIFT} <= {population}"
+    support = materialize(seen.groupBy("feature").agg(F.expr("count(*) AS support")).where(telling), "support")
     together = lookup(seen, support, ["feature"], "inner").join(labels, "patient_id")
     confident = (
         together.groupBy("feature", "support", "icd10_code")
-        .agg(F.expr(f"count(*) / (support + {SMOOTHING}) AS confidence"))
-        .where(f"confidence >= {MIN_CONFIDENCE}")
+        .count()
+        .selectExpr("*", f"count / (support + {SMOOTHING}) AS confidence")
+        .where(f"count >= {MIN_PATIENTS} AND confidence >= {MIN_CONFIDENCE}")
     )
     rules = lookup(confident, frequencies, ["icd10_code"]).where(f"confidence >= {MIN_LIFT} * holders / {population}")
     return Associations(

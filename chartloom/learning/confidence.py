@@ -49,7 +49,8 @@ def code_signals(codes: DataFrame, batches: DataFrame, catalog: DataFrame) -> Da
 
 def _as_vectors(signals: DataFrame) -> DataFrame:
     hasher = FeatureHasher(numFeatures=EXPERIMENT_SLOTS, inputCols=["experiment_id"], outputCol="experiment")
-    return VectorAssembler(inputCols=[*SIGNALS, "experiment"], outputCol="features").transform(hasher.transform(signals))
+    assembler = VectorAssembler(inputCols=[*SIGNALS, "experiment"], outputCol="features")
+    return assembler.transform(hasher.transform(signals))
 
 
 def estimate_confidence(codes: DataFrame, batches: DataFrame, truth: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from chartloom.analysis.outcomes import true_codes
 from chartloom.functions.codes import mentions
-from chartloom.functions.text import words
 from chartloom.learning.associations import LABEL, fit, rank
 from chartloom.learning.holdout import mark_held_out, training_rows
 from chartloom.operators.codes import case_codes
 from chartloom.toolkit.scratch import materialize
 from chartloom.toolkit.skew import lookup
 
+PLAIN_WORD = "(?<![a-z0-9])[a-z]++(?![0-9])"
+
 
 def chart_terms(batches: DataFrame) -> DataFrame:
-    """Each patient's distinct written-out codes and words. Words with digits are ids or readings, and are left out."""
-    plain_words = F.filter(F.array_distinct(words("clinical_text")), lambda word: ~word.rlike("[0-9]"))
+    """Each patient's distinct written-out codes and words. Words with digits are ids or readings, and don't count."""
+    plain_words = F.regexp_extract_all(F.lower("clinical_text"), F.lit(PLAIN_WORD), 0)
     terms = F.explode(F.concat(plain_words, mentions("clinical_text"))).alias("feature")
     return batches.where("patient_id IS NOT NULL").select("patient_id", terms).distinct()
 

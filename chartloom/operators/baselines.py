@@ -30,15 +30,17 @@ def match_descriptions(batches: DataFrame, catalog: DataFrame) -> DataFrame:
     Each word of a text is looked up among the descriptions' first words, and only hits are compared in full, so
     the work grows with the text and not with the catalog.
     """
-    phrases = catalog.where("billable").select("icd10_code", words("description").alias("words")).where("size(words) > 0")
+    entries = catalog.withColumn("words", words("description")).where("billable AND size(words) > 0")
     phrases = materialize(
-        phrases.selectExpr("icd10_code", "words[0] word", "size(words) length", "array_join(words, ' ') phrase"), "phrases"
+        entries.selectExpr("icd10_code", "words[0] AS word", "size(words) AS length", "array_join(words, ' ') phrase"),
+        "phrases",
     )
     longest = phrases.agg(F.max("length")).first()[0] or 1
     texts = batches.where("patient_id IS NOT NULL").select(
         "patient_id",
         "batch_number",
-        F.inline(F.array(F.struct(F.sha2("clinical_text", 256).alias("text_id"), words("clinical_text").alias("words")))),
+        # A generator, so that a text is hashed and split once rather than for every filter and hit below.
+        F.inline(F.array(F.struct(F.sha2("clinical_text", 256), words("clinical_text")))).alias("text_id", "words"),
     )
     starts = texts.selectExpr("*", "posexplode(words) AS (start, word)").selectExpr(
         "* EXCEPT (words)", f"slice(words, start + 1, {longest}) AS ahead"

@@ -15,7 +15,8 @@ TESTS = {
 
 def _test_column(rows: DataFrame, column: str, tests: Sequence[str]) -> DataFrame:
     values = rows.groupBy(F.col(column).alias("value")).count()
-    totals = values.selectExpr("coalesce(sum(count), 0) AS rows_tested", *(f"{TESTS[test]} AS `{test}`" for test in tests))
+    failures = (f"{TESTS[test]} AS `{test}`" for test in tests)
+    totals = values.selectExpr("coalesce(sum(count), 0) AS rows_tested", *failures)
     return totals.unpivot("rows_tested", list(tests), "test_name", "failures").withColumn("column_name", F.lit(column))
 
 

@@ -5,17 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.codes import code_items, code_set, normalize_code
-from chartloom.operators.replies import current_replies
+from chartloom.functions.codes import CODES_FIELD, code_items, code_set, normalize_code
+from chartloom.functions.json_values import with_json
+from chartloom.operators.replies import current_replies, reply_summary
 from chartloom.sources.calls import CASE
 
-STORED_DETAILS = ("justification", "evidence_json", "evidence_count")
+STORED_DETAILS = ("justification", "evidence_json")
+STORED_ITEM = (
+    "code_index",
+    "icd10_code",
+    "icd10_code_normalized",
+    *STORED_DETAILS,
+    "bigint(coalesce(json_array_length(evidence_json), 0)) AS evidence_count",
+    "batch_group_summary",
+    "model_used",
+    "extracted_at",
+)
 
 
 def explode_items(replies: DataFrame) -> DataFrame:
     """Replace the array column `items` by one row per item, adding icd10_code_normalized. Repeated codes stay."""
-    rows = replies.selectExpr("* EXCEPT (items)", "inline(items)")
-    return rows.withColumn("icd10_code_normalized", normalize_code("icd10_code"))
+    # From a plain inline Spark derives a filter on the array, and would compute the array twice more for it.
+    rows = replies.selectExpr("* EXCEPT (items)", "inline_outer(items)").where("code_index IS NOT NULL")
+    return rows.withColumn("icd10_code_normalized", normalize_code(F.col("icd10_code")))
 
 
 def current_codes(calls: DataFrame, details: Sequence[str] = ()) -> DataFrame:
@@ -35,32 +47,26 @@ def with_experiment_names(rows: DataFrame, experiments: DataFrame) -> DataFrame:
     return rows.join(names, "experiment_id", "left")
 
 
-def _with_stored_codes(results: DataFrame) -> DataFrame:
-    # A generator, so that the filter which Spark derives from a later explode doesn't parse the JSON again.
-    return results.selectExpr("*", "explode(array(try_parse_json(icd10_codes_json))) AS stored_codes")
+def _with_body(results: DataFrame) -> DataFrame:
+    """Parse stored code JSON back into the shape of a reply."""
+    return with_json(results, "body", F.concat(F.lit(f'{{"{CODES_FIELD}":'), "icd10_codes_json", F.lit("}")))
 
 
 def flatten_results(results: DataFrame) -> DataFrame:
     """The code items of stored extraction results, each with its group's dates and summary."""
-    items = _with_stored_codes(results).withColumn("items", code_items("stored_codes", STORED_DETAILS, path="$"))
-    return explode_items(items).select(
-        "experiment_id",
-        "experiment_name",
-        "patient_id",
-        "group_number",
-        "batch_group_range",
-        "min_date",
-        "max_date",
-        "code_index",
-        "icd10_code",
-        "icd10_code_normalized",
-        *STORED_DETAILS,
-        "batch_group_summary",
-        "model_used",
-        "extracted_at",
-    )
+    items = _with_body(results).withColumn("items", code_items("body", STORED_DETAILS))
+    group = ("patient_id", "group_number", "batch_group_range", "min_date", "max_date")
+    return explode_items(items).selectExpr("experiment_id", "experiment_name", *group, *STORED_ITEM)
+
+
+def flatten_calls(calls: DataFrame, experiments: DataFrame) -> DataFrame:
+    """The code items of all current replies in a call log, in the form in which they are stored."""
+    fields = {"items": code_items("body", STORED_DETAILS), "batch_group_summary": reply_summary()}
+    replies = with_experiment_names(current_replies(calls, fields), experiments)
+    codes = explode_items(replies).withColumnRenamed("called_at", "extracted_at")
+    return codes.selectExpr("experiment_id", "experiment_name", "patient_id", "batch_group_range", *STORED_ITEM)
 
 
 def with_code_list(results: DataFrame) -> DataFrame:
     """Add `codes` to stored extraction results: the reply's distinct normalised codes, ascending."""
-    return _with_stored_codes(results).withColumn("codes", code_set("stored_codes", path="$")).drop("stored_codes")
+    return _with_body(results).withColumn("codes", code_set("body")).drop("body")

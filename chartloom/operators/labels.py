@@ -1,6 +1,6 @@
 """New and corrected labels, as coders send them in CSV files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.sources.schemas import SOURCE_COLUMNS
@@ -13,6 +13,12 @@ LABEL_COLUMNS = list(SOURCE_COLUMNS["ground_truth"])
 # quietly repair a stray or unclosed quote, and so accept a wrong label.
 FIELD = '("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 RECORD = rf"\A{','.join([FIELD] * len(LABEL_COLUMNS))}\z"
+OUTER_QUOTES = r'\A"|"\z'
+
+
+def _field(place: int) -> Column:
+    inside = F.regexp_replace(F.regexp_extract("line_text", RECORD, place), OUTER_QUOTES, "")
+    return F.nullif(F.replace(inside, F.lit('""'), F.lit('"')), F.lit(""))
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -20,19 +26,16 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
     `status` is 'malformed' unless the line has exactly these fields, else 'no_member' without an id, else 'ok'.
     """
-    lines = uploads.where("line_number > 1")
-    raw = lines.withColumns({name: F.regexp_extract("line_text", RECORD, i) for i, name in enumerate(LABEL_COLUMNS, 1)})
-    unquoted = raw.withColumns(
-        {name: F.expr(rf"""nullif(replace(regexp_replace({name}, r'\A"|"\z', ''), '""', '"'), '')""") for name in LABEL_COLUMNS}
-    )
-    status = F.when(~F.col("line_text").rlike(RECORD), "malformed").otherwise(F.expr("nvl2(member_id, 'ok', 'no_member')"))
-    return unquoted.withColumn("status", status)
+    fields = {name: _field(place) for place, name in enumerate(LABEL_COLUMNS, 1)}
+    status = F.when(F.col("line_text").rlike(RECORD), F.expr("nvl2(member_id, 'ok', 'no_member')"))
+    return uploads.where("line_number > 1").withColumns(fields).withColumn("status", status.otherwise("malformed"))
 
 
 def latest_labels(lines: DataFrame) -> DataFrame:
     """Each member's most recently uploaded accepted line."""
     order = [F.desc("uploaded_at"), F.desc("line_id")]
-    return first_per_key(lines.where("status = 'ok'"), ["member_id"], order, 1, "recency").select(*LABEL_COLUMNS, "line_id")
+    latest = first_per_key(lines.where("status = 'ok'"), ["member_id"], order, 1, "recency")
+    return latest.select(*LABEL_COLUMNS, "line_id")
 
 
 def merge_labels(ground_truth: DataFrame, labels: DataFrame) -> DataFrame:

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from chartloom.functions.ranges import range_label
 from chartloom.functions.text import CHARS_PER_TOKEN, char_count
 from chartloom.operators.batching import GROUP, chart_order
-from chartloom.toolkit.ordering import ordered_slices
-from chartloom.toolkit.scratch import materialize
+from chartloom.toolkit.ordering import ordered_slices, with_slice_facts
 from chartloom.toolkit.shipping import ship_module
-from chartloom.toolkit.skew import lookup, split_hot
+from chartloom.toolkit.skew import split_hot
 
 ship_module(__name__)
 
@@ -93,8 +92,7 @@ def _in_started_slices(hot: DataFrame, order: list, budget: int) -> DataFrame:
     starts = reports.groupBy("patient_id").applyInPandas(
         _chain_reports, "patient_id string, _slice int, start_group bigint, start_room bigint"
     )
-    started = lookup(sliced, materialize(starts, "slice-starts"), SLICE)
-    return started.repartition(*SLICE).sortWithinPartitions("_place")
+    return with_slice_facts(sliced, starts, ["patient_id"]).sortWithinPartitions("_place")
 
 
 def budget_groups(batches: DataFrame, budget_tokens: int) -> DataFrame:

@@ -98,15 +98,17 @@ def _chars_sent(calls: DataFrame, batches: DataFrame) -> DataFrame:
     batch = ["patient_id", "batch_number"]
     loads = batches.dropna(subset=[*batch, "text_length"]).groupBy(*batch, F.expr("loaded_at AS happened_at"))
     loads = materialize(loads.agg(F.expr("sum(text_length) AS text_length")), "loads")
-    asked = join_covered(calls, loads.select(*batch).distinct()).selectExpr(*batch, "called_at happened_at", "response_id")
+    covered = join_covered(calls, loads.select(*batch).distinct())
+    asked = covered.selectExpr(*batch, "called_at AS happened_at", "response_id")
     timeline = materialize(loads.unionByName(asked, allowMissingColumns=True), "timeline")
-    totals = look_back(timeline, batch, ["happened_at", F.asc_nulls_first("response_id")], sums={"chars": "text_length"})
+    loads_first = ["happened_at", F.asc_nulls_first("response_id")]
+    totals = look_back(timeline, batch, loads_first, sums={"chars": "text_length"})
     return totals.where("response_id IS NOT NULL").groupBy("response_id").agg(F.expr("sum(chars) AS chars"))
 
 
 def fit_tokens_per_char(batches: DataFrame, calls: DataFrame, experiments: DataFrame) -> DataFrame:
     """Per model, the least-squares line of reported prompt tokens on the characters of chart text sent."""
-    metered = with_envelope(calls).select(*CALL, "called_at", integer_at("envelope", "$.usage.prompt_tokens").alias("y"))
+    metered = with_envelope(calls).select(*CALL, "called_at", integer_at("envelope", "usage.prompt_tokens").alias("y"))
     models = experiments.select("experiment_id", "model_name")
     observed = materialize(distinct_calls(metered.where("y IS NOT NULL")).join(models, "experiment_id"), "metered")
     pairs = observed.join(_chars_sent(observed, batches), "response_id", "left").selectExpr("*", "nvl(chars, 0) AS x")

@@ -5,35 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.codes import CODES_PATH, code_items, normalized_set
-from chartloom.functions.json_values import json_at, length_at, text_at, value_at
+from chartloom.functions.codes import CODES_FIELD, code_items, normalized_set
+from chartloom.functions.json_values import BARE_ARRAY, json_text, length_or_zero, text_at, value_at, with_json
 from chartloom.functions.text import strip_fences
 from chartloom.sources.calls import CALL, REQUEST, distinct_calls, newest_first
 from chartloom.toolkit.ordering import first_per_key
 
 # Where a service's envelope may hold the reply's text, in order of preference.
-TEXT_PATHS = ("$.choices[0].messages", "$.choices[0].message")
+TEXT_PATHS = ("choices[0].messages", "choices[0].message")
 
 # What is left to read in a broken reply: the outermost braces, or single code fields.
 OUTER_OBJECT = r"(?s)\A[^{]*+(\{.*\})"
 CODE_FIELD = r'"code"\s*:\s*"([^"\\]*)"'
 
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add `text` parsed as exactly one JSON value, or null if it is anything else.
-
-    Spark's parser stops after the first value and would accept trailing prose. So the text is parsed inside an
-    array whose second element is its own hash: only a text that is one whole value leaves the hash in place.
-    Producing the result with a generator keeps later filters from repeating the parse.
-    """
-    sealed = rows.withColumn("_text", text).selectExpr("*", "string(xxhash64(_text)) AS _hash")
-    parsed = sealed.selectExpr(
-        "*", "inline(array(struct(try_parse_json(concat('[', _text, ',', _hash, ']')), _hash))) AS (_pair, _seal)"
-    )
-    value = F.when(text_at("_pair", "$[1]") == F.col("_seal"), value_at("_pair", "$[0]"))
-    return parsed.withColumn(name, value).drop("_text", "_hash", "_pair", "_seal")
-
-
 def with_envelope(calls: DataFrame) -> DataFrame:
     """Add `envelope`, the parsed raw_response."""
     return with_json(calls, "envelope", F.col("raw_response"))
@@ -52,12 +37,16 @@ def parse_replies(calls: DataFrame) -> DataFrame:
     )
 
 
+def reply_summary() -> Column:
+    return text_at("body", "batch_group_summary")
+
+
 def result_fields() -> dict[str, Column]:
     """What is stored of a parsed body. The count includes blank and repeated items."""
     return {
-        "icd10_codes_json": json_at("body", CODES_PATH),
-        "batch_group_summary": text_at("body", "$.batch_group_summary"),
-        "num_codes_extracted": length_at("body", CODES_PATH),
+        "icd10_codes_json": json_text(value_at("body", CODES_FIELD, "variant")),
+        "batch_group_summary": reply_summary(),
+        "num_codes_extracted": length_or_zero(value_at("body", CODES_FIELD, BARE_ARRAY)),
     }
 
 

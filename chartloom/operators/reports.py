@@ -35,7 +35,9 @@ def list_truth(truth: DataFrame) -> DataFrame:
 def list_results(results: DataFrame) -> DataFrame:
     """Every extraction result with its code count and a preview of its summary, by patient."""
     shown = preview("batch_group_summary", SUMMARY_PREVIEW).alias("summary_preview")
-    listed = results.select("patient_id", "batch_group_range", "num_codes_extracted", shown, "model_used", "extracted_at")
+    listed = results.select(
+        "patient_id", "batch_group_range", "num_codes_extracted", shown, "model_used", "extracted_at"
+    )
     return listed.orderBy(_by_patient())
 
 

@@ -38,6 +38,16 @@ def response_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.compliance(Inputs(spark, data_dir).calls_to_parse)
 
 
+def reply_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each experiment's replies come wrapped and fenced, to notice when a service changes its format."""
+    return monitoring.wrappings(Inputs(spark, data_dir).calls_to_parse)
+
+
+def failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which errors a later call tends to overcome, and so which are worth retrying."""
+    return monitoring.recovery(Inputs(spark, data_dir).calls)
+
+
 def token_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up each experiment's tokens per day, and those that bought nothing usable."""
     return monitoring.daily_token_usage(Inputs(spark, data_dir).calls_to_parse)
@@ -59,6 +69,11 @@ def invalid_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return validity.find_invalid(current_codes(inputs.calls_to_parse), inputs.catalog)
 
 
+def code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spellings that normalising changes, to check that it makes no code into another."""
+    return validity.spellings(current_codes(Inputs(spark, data_dir).calls_to_parse))
+
+
 def suggest_code_repairs(spark: SparkSession, data_dir: str, *, max_distance: int = 2) -> DataFrame:
     """Offer the closest billable spelling for each extracted code that isn't in the catalog."""
     inputs = Inputs(spark, data_dir)

@@ -3,22 +3,19 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartloom.experiment import Experiment
-from chartloom.functions.codes import code_items
 from chartloom.inference import Backend, ReplayBackend, RuleBackend
 from chartloom.inference.offline import offline_coder
-from chartloom.inference.prompts import SENDABLE, coding_requests
 from chartloom.inference.service import service_or_dry_run
 from chartloom.operators.baselines import count_repeats, match_descriptions
-from chartloom.operators.batching import fixed_size_groups, group_batches
-from chartloom.operators.codes import STORED_DETAILS, explode_items, flatten_results, with_experiment_names
+from chartloom.operators.batching import fixed_size_groups
+from chartloom.operators.codes import flatten_calls, flatten_results
 from chartloom.operators.extraction import extract, log_run
-from chartloom.operators.replies import current_replies, parse_replies, result_fields, salvage
+from chartloom.operators.replies import parse_replies, result_fields, salvage
 from chartloom.plans.defaults import BASELINE_EXPERIMENT, GROUP_SIZE, GROUPED_EXPERIMENT
-from chartloom.runs import full, outputs
-from chartloom.sources.calls import CALL, REQUEST, distinct_calls
+from chartloom.runs import full, outputs, recording
+from chartloom.sources.calls import CALL, distinct_calls
 from chartloom.sources.inputs import Inputs
 from chartloom.sources.tables import Store
 
@@ -49,14 +46,12 @@ def live_model_extraction(
 ) -> DataFrame:
     """Send every group's prompt to the configured model service, a bounded number at a time, and store the replies.
 
+    The calls are added to a table with the columns of the call log, so they can be replayed and analysed later.
     Without a configured service this is a dry run, answered by offline rules and marked so in model_name.
     """
     inputs = Inputs(spark, data_dir)
     experiment, backend = service_or_dry_run(spark, inputs.experiment(experiment_id), offline_coder, concurrency)
-    groups = group_batches(inputs.batches, experiment.batch_group_size).where(SENDABLE)
-    answered = backend.complete(coding_requests(groups, experiment).drop("clinical_text"))
-    replies = answered.select(*REQUEST, "group_number", "model_name", "raw_response", "error_message")
-    return Store(spark, output).table("raw_replies").replace(replies.withColumn("extracted_at", F.current_timestamp()))
+    return recording.record_calls(inputs.batches, experiment, backend, Store(spark, output))
 
 
 def call_log(
@@ -78,22 +73,7 @@ def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def extracted_codes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store one normalised row for each code in any experiment's current replies, with its reason and evidence."""
     inputs = Inputs(spark, data_dir)
-    fields = {"items": code_items("body", STORED_DETAILS), "batch_group_summary": result_fields()["batch_group_summary"]}
-    codes = explode_items(with_experiment_names(current_replies(inputs.calls_to_parse, fields), inputs.experiments))
-    stored = codes.selectExpr(
-        "experiment_id",
-        "experiment_name",
-        "patient_id",
-        "batch_group_range",
-        "code_index",
-        "icd10_code",
-        "icd10_code_normalized",
-        *STORED_DETAILS,
-        "batch_group_summary",
-        "model_used",
-        "called_at AS extracted_at",
-    )
-    return Store(spark, output).table(outputs.CODES).replace(stored)
+    return Store(spark, output).table(outputs.CODES).replace(flatten_calls(inputs.calls_to_parse, inputs.experiments))
 
 
 def salvage_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,19 @@ from chartloom.plans import (
     training,
 )
 
-TOPICS = (running, preparing, extracting, scoring, reporting, labelling, auditing, diagnosing, combining, training, following)
+TOPICS = (
+    running,
+    preparing,
+    extracting,
+    scoring,
+    reporting,
+    labelling,
+    auditing,
+    diagnosing,
+    combining,
+    training,
+    following,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

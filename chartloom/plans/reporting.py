@@ -1,4 +1,7 @@
-"""Reports over the sources and the recorded calls. For a stored run, give its tables to `operators.reports`."""
+"""Reports for people who inspect the sources and the results.
+
+Given `output`, a report on results reads the run stored there. Otherwise it works them out from the recorded calls.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +11,31 @@ from chartloom.operators.codes import current_codes, with_experiment_names
 from chartloom.operators.extraction import recorded_chart_results
 from chartloom.operators.scoring import match_codes, score_records, summarize
 from chartloom.plans.defaults import BASELINE_EXPERIMENT
+from chartloom.runs.outputs import CODES, MATCHES, RECORDS, RESULTS, SUMMARY
 from chartloom.sources.inputs import Inputs
+from chartloom.sources.tables import Store
+
+
+def _stored(inputs: Inputs, output: str, name: str) -> DataFrame:
+    return Store(inputs.spark, output).table(name).read()
+
+
+def _results(inputs: Inputs, output: str | None) -> DataFrame:
+    if output:
+        return _stored(inputs, output, RESULTS)
+    return recorded_chart_results(inputs.batches, inputs.calls, BASELINE_EXPERIMENT)
+
+
+def _codes(inputs: Inputs, output: str | None, *details: str) -> DataFrame:
+    return _stored(inputs, output, CODES) if output else current_codes(inputs.calls_to_parse, details)
 
 
-def _matches(inputs: Inputs) -> DataFrame:
-    return match_codes(current_codes(inputs.calls_to_parse), inputs.truth)
+def _matches(inputs: Inputs, output: str | None) -> DataFrame:
+    return _stored(inputs, output, MATCHES) if output else match_codes(_codes(inputs, None), inputs.truth)
+
+
+def _records(inputs: Inputs, output: str | None) -> DataFrame:
+    return _stored(inputs, output, RECORDS) if output else score_records(_matches(inputs, None))
 
 
 def report_source_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,59 +48,56 @@ def report_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.list_truth(Inputs(spark, data_dir).truth)
 
 
-def report_extraction_summary(
-    spark: SparkSession, data_dir: str, *, experiment_id: str = BASELINE_EXPERIMENT
-) -> DataFrame:
-    """Browse each patient's whole-chart result: how many codes it has, and how its summary begins."""
+def report_extraction_summary(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Browse each patient's result: how many codes it has, and how its summary begins."""
     inputs = Inputs(spark, data_dir)
-    results = recorded_chart_results(inputs.batches, inputs.calls, experiment_id)
-    return reports.list_results(with_experiment_names(results, inputs.experiments))
+    results = _results(inputs, output)
+    return reports.list_results(results if output else with_experiment_names(results, inputs.experiments))
 
 
-def extraction_totals(spark: SparkSession, data_dir: str, *, experiment_id: str = BASELINE_EXPERIMENT) -> DataFrame:
-    """Count the codes and the patients of a whole-chart run."""
-    inputs = Inputs(spark, data_dir)
-    return reports.total_results(recorded_chart_results(inputs.batches, inputs.calls, experiment_id))
+def extraction_totals(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Count the codes and the patients of a run."""
+    return reports.total_results(_results(Inputs(spark, data_dir), output))
 
 
-def report_raw_json(
-    spark: SparkSession, data_dir: str, *, experiment_id: str = BASELINE_EXPERIMENT, count: int = 5
-) -> DataFrame:
+def report_raw_json(spark: SparkSession, data_dir: str, *, count: int = 5, output: str | None = None) -> DataFrame:
     """Inspect the code JSON and the summary that the model gave for the first few patients."""
-    inputs = Inputs(spark, data_dir)
-    return reports.first_results_as_json(recorded_chart_results(inputs.batches, inputs.calls, experiment_id), count)
+    return reports.first_results_as_json(_results(Inputs(spark, data_dir), output), count)
 
 
-def report_code_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_code_details(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Browse every extracted code with the start of its justification and its number of citations."""
-    calls = Inputs(spark, data_dir).calls_to_parse
-    return reports.list_codes(current_codes(calls, ["justification", "evidence_count"]))
+    return reports.list_codes(_codes(Inputs(spark, data_dir), output, "justification", "evidence_count"))
 
 
-def top_codes(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def top_codes(spark: SparkSession, data_dir: str, *, count: int = 10, output: str | None = None) -> DataFrame:
     """Rank the codes that each experiment gives most often."""
-    return reports.most_frequent_codes(current_codes(Inputs(spark, data_dir).calls_to_parse), count)
+    return reports.most_frequent_codes(_codes(Inputs(spark, data_dir), output), count)
 
 
-def report_latest_summaries(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """Show the headline scores of the experiments that called the model most recently."""
+def report_latest_summaries(
+    spark: SparkSession, data_dir: str, *, count: int = 10, output: str | None = None
+) -> DataFrame:
+    """Show the headline scores of the newest experiments; recorded ones date from their last call."""
     inputs = Inputs(spark, data_dir)
-    summaries = summarize(score_records(_matches(inputs))).drop("evaluated_at")
+    if output:
+        return reports.latest_summaries(_stored(inputs, output, SUMMARY), count)
+    summaries = summarize(_records(inputs, None)).drop("evaluated_at")
     last_calls = inputs.calls.groupBy("experiment_id").agg(F.expr("max(called_at) AS evaluated_at"))
     dated = with_experiment_names(summaries.join(last_calls, "experiment_id"), inputs.experiments)
     return reports.latest_summaries(dated, count)
 
 
-def report_record_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_record_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Browse each experiment's patients from the best F1 to the worst."""
-    return reports.list_records(score_records(_matches(Inputs(spark, data_dir))))
+    return reports.list_records(_records(Inputs(spark, data_dir), output))
 
 
-def best_worst_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_worst_records(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Name the patient that each experiment coded best, and the one it coded worst."""
-    return reports.extreme_records(score_records(_matches(Inputs(spark, data_dir))))
+    return reports.extreme_records(_records(Inputs(spark, data_dir), output))
 
 
-def report_code_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_code_comparison(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Browse each patient's extracted codes next to the expected ones."""
-    return reports.list_matches(_matches(Inputs(spark, data_dir)))
+    return reports.list_matches(_matches(Inputs(spark, data_dir), output))

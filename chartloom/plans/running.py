@@ -41,13 +41,11 @@ def run_experiment(
 ) -> DataFrame:
     """Run one experiment from clinical text to six stored tables, and return its scores.
 
-    The name and model default to those in the experiments table, and the backend to the recorded calls.
+    Whatever isn't given comes from the experiments table; an id that it lacks needs at least a model. The backend
+    defaults to the recorded calls.
     """
     inputs = Inputs(spark, data_dir)
-    listed = inputs.experiment(experiment_id)
-    experiment = replace(
-        listed, experiment_name=experiment_name or listed.experiment_name, model_name=model_name or listed.model_name
-    )
+    experiment = inputs.experiment(experiment_id, experiment_name, model_name)
     backend = backend or ReplayBackend(inputs.calls, experiment_id)
     return full.run(inputs.batches, inputs.truth, experiment, backend, Store(spark, output), on_error)
 
@@ -163,7 +161,9 @@ def resume_extraction(
     if pause_after:
         resumable.extract_remaining(inputs.batches, experiment, backend, store, waves, stop_after=pause_after)
     results = resumable.extract_remaining(inputs.batches, experiment, backend, Store(spark, store.path), waves)
-    return with_code_list(results).select(*GROUP, "batch_group_range", "status", "num_codes_extracted", "codes", "attempt")
+    return with_code_list(results).select(
+        *GROUP, "batch_group_range", "status", "num_codes_extracted", "codes", "attempt"
+    )
 
 
 def run_strict_extraction(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -193,11 +193,16 @@ def experiment_history(
     if backfill_before and not store.table(history.SUMMARIES).exists():
         record(inputs.calls_to_parse.where(F.col("called_at") < moment(backfill_before)), [])
     summaries = record(inputs.calls_to_parse.where(F.col("experiment_id") == experiment_id), [experiment_id])
-    return summaries.select("experiment_id", "experiment_name", "run_number", "total_records", *TOTALS, "micro_f1", "macro_f1")
+    return summaries.select(
+        "experiment_id", "experiment_name", "run_number", "total_records", *TOTALS, "micro_f1", "macro_f1"
+    )
 
 
 def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the results of a whole-chart run and of a grouped run, and put both through the declared tests."""
+    """Store the results of a whole-chart run and of a grouped run, and put both through the declared tests.
+
+    `chartloom.runs.outputs.validate` tests a run that is already stored.
+    """
     inputs = Inputs(spark, data_dir)
 
     def outcomes(experiment_id: str, group_size: int | None) -> DataFrame:

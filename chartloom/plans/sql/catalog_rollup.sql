@@ -1,6 +1,7 @@
 WITH RECURSIVE above AS (
     SELECT icd10_code, icd10_code AS entry, parent_code FROM code_catalog
-    UNION SELECT a.icd10_code, c.icd10_code, c.parent_code FROM above a JOIN code_catalog c ON c.icd10_code = a.parent_code
+    UNION
+    SELECT a.icd10_code, c.icd10_code, c.parent_code FROM above a JOIN code_catalog c ON c.icd10_code = a.parent_code
 ), widened AS (
     SELECT experiment_id, patient_id, entry, bool_or(outcome != 'fn') AS given, bool_or(outcome != 'fp') AS expected
     FROM code_outcomes JOIN above USING (icd10_code) GROUP BY ALL

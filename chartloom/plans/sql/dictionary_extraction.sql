@@ -1,5 +1,6 @@
 WITH texts AS MATERIALIZED (
-    SELECT member_id, batch_number, lower(regexp_replace(' ' || b.batched_events || ' ', '[^A-Za-z0-9]+', ' ', 'g')) AS text
+    SELECT member_id, batch_number,
+        lower(regexp_replace(' ' || b.batched_events || ' ', '[^A-Za-z0-9]+', ' ', 'g')) AS text
     FROM batched_events b WHERE member_id IS NOT NULL
 ), phrases AS MATERIALIZED (
     SELECT icd10_code, lower(regexp_replace(' ' || description || ' ', '[^A-Za-z0-9]+', ' ', 'g')) AS phrase

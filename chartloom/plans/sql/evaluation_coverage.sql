@@ -3,7 +3,8 @@ WITH members AS (
 ), staged AS (
     SELECT experiment_id,
         CASE
-            WHEN (experiment_id, member_id) IN (SELECT (experiment_id, patient_id) FROM extracted_codes) THEN 'evaluated'
+            WHEN (experiment_id, member_id) IN (SELECT (experiment_id, patient_id) FROM extracted_codes)
+                THEN 'evaluated'
             WHEN (experiment_id, member_id, 'parsed') IN (SELECT (experiment_id, patient_id, status) FROM current_calls)
                 THEN 'no_codes'
             WHEN (experiment_id, member_id) IN (SELECT (experiment_id, patient_id) FROM current_calls) THEN 'unparsable'

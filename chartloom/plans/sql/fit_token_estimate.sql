@@ -2,7 +2,8 @@ WITH observed AS (
     SELECT model_name, response_id, prompt_tokens AS y, coalesce(sum(length(b.batched_events)), 0) AS x
     FROM parsed_calls
     JOIN experiments USING (experiment_id)
-    LEFT JOIN batched_events b ON member_id = patient_id AND loaded_at <= called_at AND batch_number BETWEEN low AND high
+    LEFT JOIN batched_events b
+        ON member_id = patient_id AND loaded_at <= called_at AND batch_number BETWEEN low AND high
     WHERE prompt_tokens IS NOT NULL
     GROUP BY ALL
 )

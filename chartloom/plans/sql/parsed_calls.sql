@@ -3,7 +3,8 @@ WITH enveloped AS (
     SELECT DISTINCT *, TRY_CAST(raw_response AS JSON) AS envelope FROM llm_responses
 ), unwrapped AS (
     SELECT *,
-        coalesce(envelope ->> '$.choices[0].messages', envelope ->> '$.choices[0].message', raw_response) AS llm_response,
+        coalesce(envelope ->> '$.choices[0].messages', envelope ->> '$.choices[0].message', raw_response)
+            AS llm_response,
         TRY_CAST(regexp_replace(regexp_replace(llm_response, '^\s*```[a-z]*\s*', ''), '\s*```\s*$', '') AS JSON) AS lax
     FROM enveloped
 ), repeated_keys AS (

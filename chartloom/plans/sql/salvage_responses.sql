@@ -12,7 +12,7 @@ WITH rejected AS (
     FROM rejected WHERE lax IS NOT NULL AND response_id NOT IN (SELECT response_id FROM repeated_keys)
 )
 SELECT r.response_id, experiment_id, patient_id, batch_group_range,
-    CASE WHEN w.response_id IS NOT NULL THEN 'object' WHEN len(fragments) > 0 THEN 'fragments' ELSE 'none' END AS method,
+    if(w.response_id IS NOT NULL, 'object', if(len(fragments) > 0, 'fragments', 'none')) AS method,
     list_sort(list_distinct([
         nullif(upper(regexp_replace(code, '[^A-Za-z0-9.]', '', 'g')), '')
         FOR code IN if(w.response_id IS NULL, fragments, coalesce(listed, []))

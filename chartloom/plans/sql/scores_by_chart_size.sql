@@ -1,6 +1,7 @@
 WITH deciles AS (
     SELECT patient_id,
-        10 * (row_number() OVER (ORDER BY coalesce(sum(text_length), 0), patient_id) - 1) // count(*) OVER () + 1 AS decile
+        10 * (row_number() OVER (ORDER BY coalesce(sum(text_length), 0), patient_id) - 1) // count(*) OVER () + 1
+            AS decile
     FROM stage_batched_events WHERE patient_id IS NOT NULL GROUP BY patient_id
 )
 SELECT experiment_id, coalesce(decile, 0) AS size_decile, count(*) AS cases,

@@ -10,5 +10,6 @@ WITH calls AS (
     FROM calls GROUP BY ALL
 )
 SELECT *,
-    sum(prompt_tokens + completion_tokens) OVER (PARTITION BY experiment_id ORDER BY call_date)::BIGINT AS tokens_to_date
+    sum(prompt_tokens + completion_tokens) OVER (PARTITION BY experiment_id ORDER BY call_date)::BIGINT
+        AS tokens_to_date
 FROM days

@@ -42,8 +42,9 @@ def refresh(batches: DataFrame, experiment: Experiment, backend: Backend, store:
     """Regroup and extract the whole charts of patients with rows loaded since the last run, and upsert them."""
     table = store.table(RESULTS, keys=CASE)
     before = progress(store, experiment.experiment_id)
-    fresh = batches.where(F.col("loaded_at") > moment(before.loaded_through)) if before.runs else batches
-    newest = fresh.agg(F.max("loaded_at")).first()[0]
+    loaded_at = F.col("loaded_at").cast("timestamp_ntz")
+    fresh = batches.where(loaded_at > moment(before.loaded_through)) if before.runs else batches
+    newest = fresh.agg(F.max(loaded_at)).first()[0]
     if newest is None and table.exists():
         return before
 

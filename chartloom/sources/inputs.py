@@ -1,6 +1,6 @@
 """The input tables of a data folder, each stored as `<name>.parquet` (a file or a folder of files)."""
 
-from dataclasses import fields
+from dataclasses import fields, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +50,18 @@ class Inputs:
     def call_stream(self) -> DataFrame:
         return self.stream("llm_responses")
 
-    def experiment(self, experiment_id: str) -> Experiment:
-        """The variables that the experiments table holds for one id."""
+    def experiment(self, experiment_id: str, name: str | None = None, model_name: str | None = None) -> Experiment:
+        """The variables that the experiments table holds for an id, under another name or model if one is given.
+
+        With a model the id may be new; such an experiment has the library's own wording.
+        """
         chosen = self.experiments.where(F.col("experiment_id") == experiment_id)
         row = chosen.select(*(field.name for field in fields(Experiment))).first()
-        if row is None:
+        if row is None and model_name is None:
             raise LookupError(f"There is no experiment {experiment_id!r} in {self.data_dir}.")
-        return Experiment(**row.asDict())
+        listed = Experiment(**row.asDict()) if row else Experiment(experiment_id, experiment_id, model_name)
+        changes = {"experiment_name": name, "model_name": model_name}
+        return replace(listed, **{field: value for field, value in changes.items() if value is not None})
 
     @cached_property
     def batches(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.dates import moment, period_number
@@ -35,16 +35,17 @@ def hourly_health(calls: DataFrame, store: Store) -> StreamJob:
 
 
 def _join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge each model's spans that are at most `gap` apart. A merged span keeps its counts only if nothing joined it."""
-    in_order = "OVER (PARTITION BY model_name ORDER BY first_failure_at, last_failure_at ROWS BETWEEN UNBOUNDED PRECEDING"
-    reached = F.expr(f"max(last_failure_at) {in_order} AND 1 PRECEDING)")
+    """Merge each model's spans that are at most `gap` apart. A span keeps its counts only if nothing joined it."""
+    in_order = Window.partitionBy("model_name").orderBy("first_failure_at", "last_failure_at")
+    reached = F.max("last_failure_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("first_failure_at") - reached > gap, F.lit(True))
-    burst = "count_if(opens) OVER (PARTITION BY model_name ORDER BY first_failure_at) AS burst"
-    return spans.withColumn("opens", opens).selectExpr("*", burst).groupBy("model_name", "burst").agg(
+    numbered = spans.withColumn("opens", opens).withColumn("burst", F.count_if("opens").over(in_order))
+    merged = numbered.groupBy("model_name", "burst").agg(
         F.expr("min(first_failure_at) AS first_failure_at"),
         F.expr("max(last_failure_at) AS last_failure_at"),
         *(F.expr(f"if(count(*) = 1, max({name}), NULL) AS {name}") for name in ("failed_calls", "patients")),
-    ).drop("burst")
+    )
+    return merged.drop("burst")
 
 
 def failure_bursts(
@@ -78,4 +79,7 @@ def failure_bursts(
         )
         bursts.replace(spans.where("failed_calls IS NOT NULL").unionByName(counted))
 
-    return StreamJob("failure_bursts", store, failures, apply, lambda: bursts.read().where(f"failed_calls >= {min_calls}"))
+    def read() -> DataFrame:
+        return bursts.read().where(f"failed_calls >= {min_calls}")
+
+    return StreamJob("failure_bursts", store, failures, apply, read)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.toolkit.scratch import materialize
-from chartloom.toolkit.skew import lookup, split_hot
+from chartloom.toolkit.skew import lookup, shuffle_width, split_hot
 
 Order = Sequence[Column | str]
 Step = Callable[[DataFrame], DataFrame]
@@ -31,13 +31,19 @@ def ordered_slices(rows: DataFrame, order: Order) -> DataFrame:
     Equal rows are told apart by a serial number, so even a mass of copies is spread. Numbering sorted rows and
     writing the outcome keeps all three columns stable when tasks are retried.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_width(rows)
     numbered = rows.sortWithinPartitions(*rows.columns).withColumn("_serial", F.monotonically_increasing_id())
     ordered = numbered.repartitionByRange(slices, *order, "_serial").sortWithinPartitions(*order, "_serial")
     placed = ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     return materialize(placed.drop("_serial"), "slices")
 
 
+def with_slice_facts(sliced: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join one row of `facts` per key and slice to the sliced rows, and give each slice a task of its own."""
+    joined = lookup(sliced, materialize(facts, "slice-facts"), [*keys, "_slice"])
+    return joined.repartitionById(shuffle_width(sliced), "_slice")
+
+
 def _look_back(
     rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, str], minimums: Mapping[str, str]
 ) -> DataFrame:
@@ -62,7 +68,7 @@ def _look_back_in_slices(
     carried = _look_back(
         totals, keys, ["_slice"], {carry[name]: name for name in sums}, {carry[name]: name for name in minimums}
     )
-    joined = lookup(sliced, materialize(carried.select(*piece, *carry.values()), "carried"), piece)
+    joined = with_slice_facts(sliced, carried.select(*piece, *carry.values()), keys)
     combined = _look_back(joined, piece, ["_place"], sums, minimums).withColumns(
         {name: F.col(name) + F.col(carry[name]) for name in sums}
         | {name: F.least(name, carry[name]) for name in minimums}

@@ -14,6 +14,11 @@ HOT_KEY_ROWS = 10_000
 MAX_COLLECTED_ROWS = 10_000
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def collect_few(rows: DataFrame, what: str) -> list[Row]:
     """Collect a result that is small by design, and fail rather than cut it short if it is not."""
     found = rows.take(MAX_COLLECTED_ROWS + 1)
@@ -46,11 +51,12 @@ def split_hot(rows: DataFrame, keys: Sequence[str], weight: Column | None = None
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` with few rows per key. Null keys match each other.
 
-    The keys are packed into one column. Both sides then get a shuffle of their own even when `table` was just
-    grouped by those keys, and only such a join can be split by adaptive execution.
+    Adaptive execution splits a hot key only if both sides are shuffled for the join itself. With null-safe keys
+    they always are, even when `table` was just grouped by the same columns.
     """
-    packed = F.struct(*keys)
-    return rows.withColumn("_key", packed).join(table.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
+    return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
 def left_join_many(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,4 +72,4 @@ def left_join_many(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) ->
     rows = materialize(rows, "join-rows")
     wanted = materialize(rows.join(hot.select(*keys).distinct(), keys, "left_semi"), "hot-join-rows")
     others = rows.join(wanted.select(*keys), keys, "left_anti")
-    return others.join(ordinary, keys, "left").unionByName(wanted.join(hot, keys))
+    return others.join(ordinary, keys, "left").unionByName(wanted.join(hot.repartition(shuffle_width(hot)), keys))
