@@ -63,7 +63,7 @@ def _item(rng):
     citations = [citation() for _ in range(rng.randrange(7))]
     item = {
         "code": pick(CODES) if rng.random() < 0.75 else pick(ODD_CODES),
-        "justification": pick(["Stated in a note.", "Deduced from a lab.", "A. B! C?\nD.", "1.5 mg. A. B.", "", None, 7]),
+        "justification": pick(["Stated in a note.", "Deduced from labs.", "A. B! C?\nD.", "1.5 mg. A.", "", None, 7]),
         "evidence": pick([citations, citations, citations, None, "see chart", {"evidence_id": "EV1"}]),
     }
     return item if rng.random() < 0.9 else pick([None, "A01", 3, {"Code": "A01"}, [item]])
@@ -86,7 +86,8 @@ def _raw_response(rng, patient, span):
     else:
         text = pick([text, f"```json\n{text}\n```", f" \n``` {text}```\t", f"{text}\n```"])
     usage = {"prompt_tokens": pick([rng.randrange(900)] * 5 + ["7", 1.5]), "completion_tokens": pick([11, 0, 40, None])}
-    envelopes = [{"choices": [choice], "usage": usage} for choice in ({"messages": text}, {"messages": None, "message": text})]
+    choices = ({"messages": text}, {"messages": None, "message": text})
+    envelopes = [{"choices": [choice], "usage": usage} for choice in choices]
     return pick([text, *map(json.dumps, envelopes * 3), '{"choices":[]}'])
 
 
@@ -98,7 +99,7 @@ def _calls(rng, batches):
         whole = f"{min(numbers)}-{max(numbers)}"
         for _ in range(rng.choice([2, 25, 45])):
             experiment = rng.choice(["default", "default", "exp_001", "exp_001", "exp_002", "unlisted"])
-            span = rng.choice([whole] * 4 + ["1-8", "1-8", "9-16", "2-2", "8-1", "all", "1-8\n", "1-99999999999999999999"])
+            span = rng.choice([whole] * 4 + ["1-8", "1-8", "9-16", "2-2", "8-1", "all", "1-8\n", f"1-{10**20}"])
             raw = None if rng.random() < 0.3 else _raw_response(rng, patient, span)
             details = {
                 "latency_ms": rng.choice([None, 5, 900]),
@@ -121,10 +122,11 @@ def _truth(rng):
 
 def _uploads(rng):
     members = ["1001", '"1003"', "1012", " 1001", "new", "", '""']
-    rests = [',"A01, B20",x', ",A01,", ',,"a ""b"", c"', ',"D40",\\', ",A01", ",a,b,c", ',"A01,x', ',A"1,x', ',"A01" ,x']
+    rests = [',"A01, B20",x', ",A01,", ',,"a ""b"", c"', ',"D40",\\']
+    rests += [",A01", ",a,b,c", ',"A01,x', ',A"1,x', ',"A01" ,x']
     lines = ["member_id,expected_icd10_codes,notes", "", *(rng.choice(members) + rng.choice(rests) for _ in range(50))]
     return [
-        {"line_id": i, "file_name": "a.csv", "uploaded_at": rng.choice(MOMENTS), "line_number": i + 1, "line_text": text}
+        dict(line_id=i, file_name="a.csv", uploaded_at=rng.choice(MOMENTS), line_number=i + 1, line_text=text)
         for i, text in enumerate(lines)
     ]
 

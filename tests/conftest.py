@@ -11,6 +11,7 @@ from tests.support import setting, write_tables
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="the folder under TEST_DATA_DIR that jobs are compared on")
+    parser.addoption("--odd-seed", type=int, default=1, help="the seed of the generated tables of odd rows")
 
 
 @pytest.fixture(scope="session")
@@ -40,8 +41,19 @@ def sample_dir(data_root, request):
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+def awkward_rows(request):
+    return awkward_tables(request.config.getoption("--odd-seed"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward_rows):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, awkward_rows):
+    """Nothing but the experiments."""
+    return write_tables(tmp_path_factory.mktemp("empty"), experiments=awkward_rows["experiments"])
 
 
 @pytest.fixture

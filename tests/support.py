@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chartloom.plans.sql import definition
-from chartloom.sources.schemas import SOURCE_COLUMNS
+from chartloom.sources.schemas import SOURCE_COLUMNS, source_schema
 from chartloom.sources.staging import stage_batches, stage_truth
 
 ARROW_TYPES = {
@@ -56,7 +56,7 @@ def arrow_table(name, rows):
 
 
 def source(spark, name, rows):
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), source_schema(name))
 
 
 def batches_of(spark, *rows):
@@ -117,7 +117,8 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
     for found, wanted in zip(in_order(actual), in_order(expected)):
         assert list(found) == list(wanted)
-        assert found == {k: pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for k, v in wanted.items()}
+        floats = {k: pytest.approx(v, rel=1e-9, abs=1e-9) for k, v in wanted.items() if isinstance(v, float)}
+        assert found == wanted | floats
 
 
 @contextmanager

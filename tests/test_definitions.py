@@ -23,3 +23,11 @@ def test_on_sample_tables(spark, sample_dir, name):
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_odd_rows_and_hot_keys(spark, awkward_dir, many_hot_keys, name):
     check(spark, awkward_dir, name)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty_dir, name):
+    if name in DEFINED:
+        check(spark, empty_dir, name)
+    else:
+        assert JOBS[name](spark, empty_dir).collect() == []
