@@ -7,7 +7,7 @@ from chartloom.functions.scores import COUNTS, MICRO_SCORES, RECORD_SCORES, perc
 from chartloom.functions.text import preview
 from chartloom.operators.scoring import TOTALS
 from chartloom.sources.calls import CASE, REQUEST
-from chartloom.toolkit.ordering import first_per_key
+from chartloom.toolkit.ordering import first_per_key, sort_evenly
 
 # How many characters of each long text a listing shows.
 CLINICAL_PREVIEW = 200
@@ -23,13 +23,13 @@ def list_batches(batches: DataFrame) -> DataFrame:
     """Every batch with a preview of its text, by patient."""
     shown = preview("clinical_text", CLINICAL_PREVIEW).alias("clinical_preview")
     listed = batches.select("patient_id", "batch_number", shown, "min_event_date", "max_event_date", "text_length")
-    return listed.orderBy(_by_patient())
+    return sort_evenly(listed, _by_patient(), F.asc_nulls_last("batch_number"))
 
 
 def list_truth(truth: DataFrame) -> DataFrame:
     """Every truth row as the coders wrote it, by patient."""
     listed = truth.selectExpr("patient_id", "expected_codes AS expected_icd10_codes", "condition_notes AS notes")
-    return listed.orderBy(_by_patient())
+    return sort_evenly(listed, _by_patient())
 
 
 def list_results(results: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def list_results(results: DataFrame) -> DataFrame:
     listed = results.select(
         "patient_id", "batch_group_range", "num_codes_extracted", shown, "model_used", "extracted_at"
     )
-    return listed.orderBy(_by_patient())
+    return sort_evenly(listed, _by_patient())
 
 
 def total_results(results: DataFrame) -> DataFrame:
@@ -88,7 +88,8 @@ def latest_summaries(summaries: DataFrame, count: int = 10) -> DataFrame:
 def list_records(records: DataFrame) -> DataFrame:
     """Each experiment's records from best to worst F1, with scores to two decimals."""
     rounded = (f"round({score}, 2) AS {score}" for score in RECORD_SCORES)
-    ordered = records.orderBy("experiment_id", F.desc("f1_score"), "patient_id")
+    shown = records.drop("extracted_codes_array", "expected_codes_array")
+    ordered = sort_evenly(shown, "experiment_id", F.desc("f1_score"), "patient_id")
     return ordered.selectExpr(*CASE, "num_extracted", "num_expected", *COUNTS, *rounded, "condition_notes")
 
 
@@ -107,4 +108,4 @@ def extreme_records(records: DataFrame) -> DataFrame:
 
 def list_matches(matches: DataFrame) -> DataFrame:
     """Extracted and expected codes side by side, by experiment and patient."""
-    return matches.select(*CASE, "extracted_codes_array", "expected_codes_array", *COUNTS).orderBy(*CASE)
+    return sort_evenly(matches.select(*CASE, "extracted_codes_array", "expected_codes_array", *COUNTS), *CASE)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartloom.toolkit.files import Location
+from chartloom.toolkit.files import PARQUET_OPTIONS, Location
 from chartloom.toolkit.scratch import new_folder
 from chartloom.toolkit.skew import lookup
 
@@ -40,7 +40,7 @@ class Table:
         return bool(self.folders())
 
     def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now, oldest first. Older ones can be expired at will."""
+        """The Parquet folders that make up the table now, oldest first."""
         current = []
         for version in reversed(self._versions()):
             folder, kind = f"{self.path}/{version[0]}", version[2]
@@ -52,6 +52,12 @@ class Table:
                 break
         return current
 
+    def superseded(self) -> list[str]:
+        """The folders before the current ones, which housekeeping may remove, oldest first, once no one reads them."""
+        current = self.folders()
+        stored = [f"{self.path}/{version[0]}" for version in self._versions()]
+        return stored[: stored.index(current[0])] if current else stored[:-1]
+
     def next_version(self) -> int:
         """The number that the next write will get, counting from 1."""
         return max((int(version[1]) for version in self._versions()), default=0) + 1
@@ -97,7 +103,7 @@ class Table:
         return self._change(rows, clearing).where("NOT _cleared").drop("_version", "_cleared")
 
     def drop(self) -> None:
-        """End the table, if there is one. Files from earlier runs are left to the storage's retention rules."""
+        """End the table, if there is one. Only files written through this object are removed with it."""
         if self.exists():
             Location(self.spark, f"{self.path}/{self.next_version():010d}-drop/_SUCCESS").touch()
         while self._written:
@@ -127,7 +133,7 @@ class Table:
                 rows = rows.unionByName(cleared, allowMissingColumns=True)
             rows = rows.select("*", F.lit(number).alias("_version", metadata={"keys": self.keys}))
         folder = f"{self.path}/{number:010d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        rows.write.options(**PARQUET_OPTIONS).parquet(folder)
         self._written[folder] = rows.schema
         return folder
 

@@ -1,7 +1,9 @@
 """Jobs that watch the model service through the streamed call log."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +22,21 @@ BURSTS = (
 SPAN = ["model_name", "first_failure_at", "last_failure_at"]
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each chunk of rows. A stream's own deduplication would send them all to one task."""
+
+    def distinct(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield from pa.table(chunk).group_by(chunk.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def hourly_health(calls: DataFrame, store: Store) -> StreamJob:
     """Keep the number of calls, failures and unparsable replies, and their latency, per experiment and hour."""
     parsed = parse_replies(calls).select("response_id", "experiment_id", "called_at", "status", "latency_ms")
     hour = F.expr("CAST(date(called_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(called_at)) AS window_start")
-    hours = distinct_calls(parsed).groupBy("experiment_id", hour).agg(
+    hours = distinct_calls(_thin_out_copies(parsed)).groupBy("experiment_id", hour).agg(
         F.expr("count(*) AS calls"),
         F.expr("count_if(status = 'failed') AS failed_calls"),
         F.expr("count_if(status = 'unparsable') AS unparsable_calls"),

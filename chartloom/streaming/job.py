@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chartloom.sources.tables import Store
+from chartloom.toolkit.scratch import working_scope
 
 # Without a watermark no state is ever evicted, so it belongs on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
@@ -47,9 +48,14 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new data at an interval such as "5 minutes", or by default until all present data is done."""
+
+        def deliver(delivery: DataFrame, _: int) -> None:
+            with working_scope():
+                self.apply(delivery)
+
         writer = (
             self.changes.writeStream.outputMode("update")
-            .foreachBatch(lambda delivery, _: self.apply(delivery))
+            .foreachBatch(deliver)
             .option("checkpointLocation", f"{self.store.path}/_progress/{self.name}")
         )
         with _defaults(self.changes.sparkSession, STATE_SETTINGS):

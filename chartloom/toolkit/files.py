@@ -2,6 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+PARQUET_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # A single text can be hundreds of megabytes, so the writer mustn't wait for a hundred rows to look at sizes.
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 class Location:
     """A file or folder, addressed as Spark's readers and writers address it."""

@@ -25,15 +25,26 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int
     return ranked.where(f"{rank} <= {count}").withColumn(rank, F.expr(f"bigint({rank})"))
 
 
+def _with_serial(rows: DataFrame) -> DataFrame:
+    """Add `_serial`, which tells equal rows apart so that even a mass of copies can be cut into ranges.
+
+    Rows are numbered in sorted order, so a retried task gives the same numbers.
+    """
+    return rows.sortWithinPartitions(*rows.columns).withColumn("_serial", F.monotonically_increasing_id())
+
+
+def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Like `orderBy`, but rows that tie on the order may go to different tasks."""
+    return _with_serial(rows).orderBy(*order, "_serial").drop("_serial")
+
+
 def ordered_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort `rows` into slices of similar size: `_slice` numbers them, and `_place` rises from row to row.
 
-    Equal rows are told apart by a serial number, so even a mass of copies is spread. Numbering sorted rows and
-    writing the outcome keeps all three columns stable when tasks are retried.
+    The slices' borders come from a sample, so the outcome is written down to keep it the same for all readers.
     """
-    slices = shuffle_width(rows)
-    numbered = rows.sortWithinPartitions(*rows.columns).withColumn("_serial", F.monotonically_increasing_id())
-    ordered = numbered.repartitionByRange(slices, *order, "_serial").sortWithinPartitions(*order, "_serial")
+    order = [*order, "_serial"]
+    ordered = _with_serial(rows).repartitionByRange(shuffle_width(rows), *order).sortWithinPartitions(*order)
     placed = ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     return materialize(placed.drop("_serial"), "slices")
 

@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.toolkit.files import Location
+from chartloom.toolkit.files import PARQUET_OPTIONS, Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tables_in_scope: ContextVar[list[Location] | None] = ContextVar("tables_in_scope", default=None)
+
 
 @cache
 def _local_folder() -> str:
@@ -31,14 +36,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/chartloom/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_scope() -> Iterator[None]:
+    """Remove the working tables made inside the block when it ends, as a long-running application must."""
+    made: list[Location] = []
+    token = _tables_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for table in made:
+            table.remove()
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a working table and return it read back.
 
     Unlike a cache the table outlives lost executors, and later steps get column pruning and its true size for
-    choosing joins. It is removed when the application ends.
+    choosing joins. It lasts until the enclosing `working_scope` ends, or else the application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path, partitionBy=partition_by)
-    Location(spark, path).remove_at_exit()
+    rows.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
+    table, scope = Location(spark, path), _tables_in_scope.get()
+    if scope is None:
+        table.remove_at_exit()
+    else:
+        scope.append(table)
     return spark.read.schema(rows.schema).parquet(path)

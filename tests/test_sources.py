@@ -54,6 +54,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, store):
     before = store.table("t").replace(frame(spark, ("a", 1)))
     after = store.table("t").replace(before.selectExpr("key", "value + 1 AS value"))
     assert (tuples(before), tuples(after)) == ([("a", 1)], [("a", 2)])
+    assert [Path(folder).name for folder in store.table("t").superseded()] == ["0000000001-full"]
 
 
 @pytest.mark.parametrize("max_changes", [64, 1])

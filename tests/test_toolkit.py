@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chartloom.toolkit import scratch, skew
 from chartloom.toolkit.components import connected_components
-from chartloom.toolkit.ordering import look_back, ordered_slices, with_overall_position
+from chartloom.toolkit.files import Location
+from chartloom.toolkit.ordering import look_back, ordered_slices, sort_evenly, with_overall_position
 from tests.support import setting, tuples
 
 FEW = settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -29,6 +30,14 @@ def test_look_back_matches_a_scan(spark, pairs):
     assert tuples(result, "place", "total", "least") == expected
 
 
+def test_sorting_spreads_ties(spark):
+    rows = spark.range(8000).selectExpr("least(id, 5) AS key")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        parts = sort_evenly(rows, "key").rdd.glom().collect()
+    assert [row.key for part in parts for row in part] == [0, 1, 2, 3, 4] + [5] * 7995
+    assert max(map(len, parts)) < 2000
+
+
 def test_overall_positions_have_no_gaps(spark):
     ranked = with_overall_position(spark.range(500), [F.desc("id")])
     assert tuples(ranked, "id", "position") == [(n, 499 - n) for n in range(500)]
@@ -76,6 +85,14 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_removes_just_the_tables_made_in_it(spark):
+    outside = scratch.materialize(spark.range(3), "numbers")
+    with scratch.working_scope():
+        inside = scratch.materialize(outside, "numbers").inputFiles()
+    assert outside.count() == 3
+    assert not any(Location(spark, path).exists() for path in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.chartloom.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
