@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.codes import NOT_NORMALIZED
+from chartloom.operators.coverage import BATCH
 from chartloom.toolkit.ordering import look_back
 from chartloom.toolkit.scratch import materialize
 
@@ -37,8 +38,7 @@ def _failure_report(counts: DataFrame, table_name: str) -> DataFrame:
 
 def check_sources(batches: DataFrame, truth: DataFrame) -> DataFrame:
     """Count the rows of both sources that have missing, repeated or inconsistent values; one row per check."""
-    batch = ["patient_id", "batch_number"]
-    per_batch = _failures_per_key(batches, batch, BATCH_CHECKS).drop(*batch)
+    per_batch = _failures_per_key(batches, BATCH, BATCH_CHECKS).drop(*BATCH)
     charted = batches.selectExpr("patient_id", "true AS charted").distinct()
     per_member = (
         _failures_per_key(truth, ["patient_id"], TRUTH_CHECKS)
@@ -50,11 +50,10 @@ def check_sources(batches: DataFrame, truth: DataFrame) -> DataFrame:
 
 def audit_sequences(batches: DataFrame) -> DataFrame:
     """Per patient: repeated rows, gaps in the numbering, numbers with differing texts, and numbers that came late."""
-    batch = ["patient_id", "batch_number"]
     # Texts are compared by length and hash, so that none has to be shuffled.
     digest = F.expr("nvl2(clinical_text, xxhash64(clinical_text), NULL)")
-    hashed = batches.dropna(subset=batch).withColumn("digest", digest)
-    numbers = hashed.groupBy(*batch).agg(
+    hashed = batches.dropna(subset=BATCH).withColumn("digest", digest)
+    numbers = hashed.groupBy(*BATCH).agg(
         F.expr("count(*) AS copies"),
         F.expr("min(loaded_at) AS arrival"),
         F.expr("min(digest) != max(digest) OR min(text_length) != max(text_length) AS conflicting"),

@@ -12,6 +12,7 @@ from chartloom.operators.scoring import match_code_sets, patient_code_sets, scor
 from chartloom.sources.calls import CALL, CASE, REQUEST, distinct_calls
 from chartloom.sources.staging import stage_truth
 from chartloom.toolkit.scratch import materialize
+from chartloom.toolkit.skew import lookup
 
 
 def against_baseline(outcomes: DataFrame, baseline: str) -> DataFrame:
@@ -72,15 +73,18 @@ def agreement(codes: DataFrame) -> DataFrame:
 
 def repeat_stability(calls: DataFrame) -> DataFrame:
     """Per experiment, how far the parsed replies to one and the same request share their codes."""
-    parsed = parse_replies(calls).where("status = 'parsed'").select(*CALL, code_set("body").alias("codes"))
+    # Few requests are called twice, and only those are parsed.
+    requests = calls.groupBy(*REQUEST).agg(F.expr("min(response_id) < max(response_id) AS repeated"))
+    repeats = lookup(calls, materialize(requests.where("repeated"), "repeated-requests"), REQUEST, "left_semi")
+    parsed = parse_replies(repeats).where("status = 'parsed'").select(*CALL, code_set("body").alias("codes"))
     # Every call is given the empty code once, so that code's count is the number of calls, and is always the highest.
     marked = distinct_calls(parsed).selectExpr(*REQUEST, "explode(array_union(codes, array(''))) AS code")
     per_code = marked.groupBy(*REQUEST, "code").agg(F.expr("count(*) AS calls"))
     per_count = per_code.groupBy(*REQUEST, "calls").agg(F.expr("count_if(code != '') AS codes"))
-    requests = per_count.groupBy(*REQUEST).agg(
+    overlaps = per_count.groupBy(*REQUEST).agg(
         F.expr("max(calls) AS calls"), F.expr("coalesce(try_divide(max_by(codes, calls), sum(codes)), 1) AS overlap")
     )
-    return requests.where("calls > 1").groupBy("experiment_id").agg(
+    return overlaps.where("calls > 1").groupBy("experiment_id").agg(
         F.expr("count(*) AS repeated_requests"),
         F.expr("sum(calls) AS calls"),
         F.expr("count_if(overlap = 1) AS stable_requests"),

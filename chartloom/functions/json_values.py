@@ -50,5 +50,11 @@ def json_text(value: Column) -> Column:
     return F.when(~F.is_variant_null(value), F.to_json(value))
 
 
+def json_at(document: str, path: str) -> Column:
+    """The value as JSON text; null if missing or null. An array is printed in place, which saves copying it."""
+    is_array = value_at(document, path, BARE_ARRAY).isNotNull()
+    return F.when(is_array, text_at(document, path)).otherwise(json_text(value_at(document, path, "variant")))
+
+
 def length_or_zero(array: Column) -> Column:
     return F.coalesce(F.array_size(array), F.expr("0L"))

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.ranges import range_ends
-from chartloom.toolkit.skew import lookup
+from chartloom.toolkit.skew import lookup, split_hot
+
+BATCH = ["patient_id", "batch_number"]
+
+# A generous guess at how many requests cover one batch, and so at how many pairs each of its loads makes.
+REQUESTS_PER_BATCH = 200
 
 # Cells hold 2**shift batch numbers. A range takes the finest grid on which it spans about 2**SPAN_BITS cells at most.
 FINEST_SHIFT = 3
@@ -12,6 +17,11 @@ SHIFT_STEP = 4
 SPAN_BITS = 8
 
 
+def split_often_resent(loads: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Set aside the loads of batches that came so often that they shouldn't meet their requests pair by pair."""
+    return split_hot(loads, BATCH, weight=F.lit(REQUESTS_PER_BATCH))
+
+
 def join_covered(requests: DataFrame, batches: DataFrame) -> DataFrame:
     """Pair each request with its patient's rows of `batches` whose batch_number lies in its batch_group_range.
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.experiment import Experiment
+from chartloom.functions.codes import code_items
 from chartloom.inference import Backend, ReplayBackend
 from chartloom.inference.prompts import SENDABLE, coding_requests
-from chartloom.operators.batching import chart_outlines
+from chartloom.operators.codes import explode_items
 from chartloom.operators.replies import parse_replies, result_fields
+from chartloom.sources.calls import REQUEST
 
 OnError = Literal["record", "raise"]
 
@@ -67,13 +69,19 @@ def extract(groups: DataFrame, experiment: Experiment, backend: Backend, on_erro
     return _read_answers(answered, experiment).select(*RESULT_COLUMNS)
 
 
-def recorded_chart_results(batches: DataFrame, calls: DataFrame, experiment_id: str) -> DataFrame:
-    """Each patient's recorded reply to their whole chart as it stands now, found without reading clinical text."""
-    requests = chart_outlines(batches).withColumn("experiment_id", F.lit(experiment_id))
+def recorded_results(outlines: DataFrame, calls: DataFrame, experiment_id: str) -> DataFrame:
+    """The parsed recorded reply to each patient and range of `outlines`. Unlike `extract` this needs no text."""
+    requests = outlines.withColumn("experiment_id", F.lit(experiment_id))
     parsed = parse_replies(ReplayBackend(calls, experiment_id).complete(requests))
     return parsed.withColumns({**result_fields(), "extracted_at": F.current_timestamp()}).drop("envelope", "body")
 
 
+def extract_codes(groups: DataFrame, experiment: Experiment, backend: Backend) -> DataFrame:
+    """Ask the backend about each group and return just the code items, for when no results need be kept."""
+    parsed = parse_replies(backend.complete(coding_requests(groups, experiment)))
+    return explode_items(parsed.select(*REQUEST, "group_number", code_items("body").alias("items")))
+
+
 def log_run(batches: DataFrame, experiment: Experiment) -> DataFrame:
     """One row with a run's variables, time and input size. num_patients_processed counts batch rows."""
     per_patient = batches.groupBy("patient_id").count()

@@ -9,7 +9,7 @@ from chartloom.functions.ranges import range_label
 from chartloom.functions.text import CHARS_PER_TOKEN
 from chartloom.inference.prompts import SENDABLE
 from chartloom.operators.batching import chart_order
-from chartloom.operators.coverage import join_covered
+from chartloom.operators.coverage import BATCH, join_covered, split_often_resent
 from chartloom.operators.replies import with_envelope
 from chartloom.sources.calls import CALL, CASE, REQUEST, distinct_calls
 from chartloom.toolkit.ordering import look_back, with_position
@@ -90,20 +90,24 @@ def token_quantiles(batches: DataFrame) -> DataFrame:
 
 
 def _chars_sent(calls: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per response_id, the characters in its range that had been loaded by the time of the call.
-
-    Calls and loads of one batch number share a timeline with a running total, so a batch that is resent often
-    and asked about often never meets its calls pair by pair.
-    """
-    batch = ["patient_id", "batch_number"]
-    loads = batches.dropna(subset=[*batch, "text_length"]).groupBy(*batch, F.expr("loaded_at AS happened_at"))
-    loads = materialize(loads.agg(F.expr("sum(text_length) AS text_length")), "loads")
-    covered = join_covered(calls, loads.select(*batch).distinct())
-    asked = covered.selectExpr(*batch, "called_at AS happened_at", "response_id")
-    timeline = materialize(loads.unionByName(asked, allowMissingColumns=True), "timeline")
+    """Per response_id, the characters in its range that had been loaded by the time of the call."""
+    loads = batches.dropna(subset=BATCH).select(*BATCH, "loaded_at", F.expr("text_length AS chars"))
+    ordinary, resent = split_often_resent(loads)
+    sent = join_covered(calls, ordinary).where("loaded_at <= called_at").select("response_id", "chars")
+    if resent is not None:
+        sent = sent.unionByName(_chars_so_far(calls, resent))
+    return sent.groupBy("response_id").agg(F.expr("sum(chars) AS chars"))
+
+
+def _chars_so_far(calls: DataFrame, loads: DataFrame) -> DataFrame:
+    """For each call and batch in its range: the running total of the batch's loads, read off a shared timeline."""
+    covered = join_covered(calls, loads.select(*BATCH).distinct())
+    asked = covered.selectExpr(*BATCH, "called_at AS happened_at", "response_id")
+    loaded = loads.groupBy(*BATCH, F.expr("loaded_at AS happened_at")).agg(F.expr("sum(chars) AS added"))
+    timeline = materialize(loaded.unionByName(asked, allowMissingColumns=True), "timeline")
     loads_first = ["happened_at", F.asc_nulls_first("response_id")]
-    totals = look_back(timeline, batch, loads_first, sums={"chars": "text_length"})
-    return totals.where("response_id IS NOT NULL").groupBy("response_id").agg(F.expr("sum(chars) AS chars"))
+    totals = look_back(timeline, BATCH, loads_first, sums={"chars": "added"})
+    return totals.where("response_id IS NOT NULL").select("response_id", "chars")
 
 
 def fit_tokens_per_char(batches: DataFrame, calls: DataFrame, experiments: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.codes import CODES_FIELD, code_items, normalized_set
-from chartloom.functions.json_values import BARE_ARRAY, json_text, length_or_zero, text_at, value_at, with_json
+from chartloom.functions.json_values import BARE_ARRAY, json_at, length_or_zero, text_at, value_at, with_json
 from chartloom.functions.text import strip_fences
 from chartloom.sources.calls import CALL, REQUEST, distinct_calls, newest_first
 from chartloom.toolkit.ordering import first_per_key
@@ -44,7 +44,7 @@ def reply_summary() -> Column:
 def result_fields() -> dict[str, Column]:
     """What is stored of a parsed body. The count includes blank and repeated items."""
     return {
-        "icd10_codes_json": json_text(value_at("body", CODES_FIELD, "variant")),
+        "icd10_codes_json": json_at("body", CODES_FIELD),
         "batch_group_summary": reply_summary(),
         "num_codes_extracted": length_or_zero(value_at("body", CODES_FIELD, BARE_ARRAY)),
     }

@@ -19,6 +19,11 @@ def _by_patient() -> Column:
     return F.asc_nulls_last("patient_id")
 
 
+def first_by_patient(rows: DataFrame, count: int) -> DataFrame:
+    """The rows with the lowest patient ids, nulls last."""
+    return rows.orderBy(_by_patient()).limit(count)
+
+
 def list_batches(batches: DataFrame) -> DataFrame:
     """Every batch with a preview of its text, by patient."""
     shown = preview("clinical_text", CLINICAL_PREVIEW).alias("clinical_preview")
@@ -50,7 +55,7 @@ def total_results(results: DataFrame) -> DataFrame:
 def first_results_as_json(results: DataFrame, count: int = 5) -> DataFrame:
     """The code JSON and summary of the first results by patient; missing codes read as an empty list."""
     shown = results.selectExpr("patient_id", "nvl(icd10_codes_json, '[]') AS icd10_codes_json", "batch_group_summary")
-    return shown.orderBy(_by_patient()).limit(count)
+    return first_by_patient(shown, count)
 
 
 def list_codes(codes: DataFrame) -> DataFrame:

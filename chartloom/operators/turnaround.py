@@ -6,33 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.dates import seconds_between
-from chartloom.operators.coverage import join_covered
+from chartloom.operators.coverage import BATCH, join_covered, split_often_resent
 from chartloom.toolkit.ordering import look_back
 from chartloom.toolkit.scratch import materialize
 
-BATCH = ["patient_id", "batch_number"]
 LOAD = [*BATCH, "loaded_at"]
+REPLY = "struct(called_at, response_id) AS reply"
 
 
-def first_answers(loads: DataFrame, replies: DataFrame, deadline: timedelta) -> DataFrame:
-    """For each distinct LOAD, the first of the `replies` that covers its batch within the deadline, if any.
-
-    This is an as-of join: loads and replies of one batch number share a timeline that is read backwards, so they
-    never meet pair by pair.
-    """
-    covering = join_covered(replies, loads.select(*BATCH).distinct()).selectExpr(
-        *BATCH, "called_at AS happened_at", "struct(called_at, response_id) AS reply"
-    )
+def _next_replies(loads: DataFrame, replies: DataFrame) -> DataFrame:
+    """An as-of join: loads and replies of one batch share a timeline, which is read backwards."""
+    covering = join_covered(replies, loads.select(*BATCH).distinct()).selectExpr(*BATCH, "called_at happened_at", REPLY)
     arrivals = loads.selectExpr(*BATCH, "loaded_at AS happened_at").distinct()
     timeline = materialize(arrivals.unionByName(covering, allowMissingColumns=True), "timeline")
     backwards = [F.desc("happened_at"), F.isnull("reply")]
     answered = look_back(timeline, BATCH, backwards, minimums={"next_reply": "reply"}).where("reply IS NULL")
-    loaded_at, reply = F.col("happened_at"), F.col("next_reply")
-    timely = F.when(reply["called_at"] - loaded_at <= deadline, reply)
-    return answered.select(
-        *BATCH,
-        loaded_at.alias("loaded_at"),
-        timely["response_id"].alias("response_id"),
-        timely["called_at"].alias("answered_at"),
-        seconds_between(loaded_at, timely["called_at"]).alias("wait_seconds"),
-    )
+    return answered.selectExpr(*BATCH, "happened_at AS loaded_at", "next_reply AS reply")
+
+
+def first_answers(loads: DataFrame, replies: DataFrame, deadline: timedelta) -> DataFrame:
+    """For each distinct LOAD, the first of the `replies` that covers its batch within the deadline, if any."""
+    ordinary, resent = split_often_resent(loads)
+    offers = join_covered(replies, ordinary).selectExpr(*LOAD, REPLY)
+    if resent is not None:
+        offers = offers.unionByName(_next_replies(resent, replies))
+    loaded_at, answered_at = F.col("loaded_at"), F.col("reply.called_at")
+    timely = offers.where((answered_at - loaded_at).between(timedelta(0), deadline))
+    firsts = loads.unionByName(timely, allowMissingColumns=True).groupBy(*LOAD).agg(F.expr("min(reply) AS reply"))
+    wait = seconds_between(loaded_at, answered_at)
+    return firsts.select(*LOAD, "reply.response_id", answered_at.alias("answered_at"), wait.alias("wait_seconds"))

@@ -10,8 +10,8 @@ from chartloom.inference.offline import offline_coder
 from chartloom.inference.service import service_or_dry_run
 from chartloom.operators.baselines import count_repeats, match_descriptions
 from chartloom.operators.batching import fixed_size_groups
-from chartloom.operators.codes import flatten_calls, flatten_results
-from chartloom.operators.extraction import extract, log_run
+from chartloom.operators.codes import flatten_calls
+from chartloom.operators.extraction import extract_codes, log_run
 from chartloom.operators.replies import parse_replies, result_fields, salvage
 from chartloom.plans.defaults import BASELINE_EXPERIMENT, GROUP_SIZE, GROUPED_EXPERIMENT
 from chartloom.runs import full, outputs, recording
@@ -87,7 +87,7 @@ def rule_based_extraction(
     """Run the extraction with a rule in the model's place that returns the codes spelt out in the text."""
     groups = fixed_size_groups(Inputs(spark, data_dir).batches, group_size)
     experiment = Experiment("written_codes", "Codes written in the text", "rule", group_size)
-    return count_repeats(flatten_results(extract(groups, experiment, RuleBackend(concurrency))))
+    return count_repeats(extract_codes(groups, experiment, RuleBackend(concurrency)))
 
 
 def dictionary_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

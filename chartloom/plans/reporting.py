@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.operators import reports
+from chartloom.operators.batching import chart_outlines
 from chartloom.operators.codes import current_codes, with_experiment_names
-from chartloom.operators.extraction import recorded_chart_results
+from chartloom.operators.extraction import recorded_results
 from chartloom.operators.scoring import match_codes, score_records, summarize
 from chartloom.plans.defaults import BASELINE_EXPERIMENT
 from chartloom.runs.outputs import CODES, MATCHES, RECORDS, RESULTS, SUMMARY
 from chartloom.sources.inputs import Inputs
+from chartloom.sources.staging import only_patients
 from chartloom.sources.tables import Store
 
 
@@ -23,7 +25,7 @@ def _stored(inputs: Inputs, output: str, name: str) -> DataFrame:
 def _results(inputs: Inputs, output: str | None) -> DataFrame:
     if output:
         return _stored(inputs, output, RESULTS)
-    return recorded_chart_results(inputs.batches, inputs.calls, BASELINE_EXPERIMENT)
+    return recorded_results(chart_outlines(inputs.batches), inputs.calls, BASELINE_EXPERIMENT)
 
 
 def _codes(inputs: Inputs, output: str | None, *details: str) -> DataFrame:
@@ -62,7 +64,13 @@ def extraction_totals(spark: SparkSession, data_dir: str, *, output: str | None
 
 def report_raw_json(spark: SparkSession, data_dir: str, *, count: int = 5, output: str | None = None) -> DataFrame:
     """Inspect the code JSON and the summary that the model gave for the first few patients."""
-    return reports.first_results_as_json(_results(Inputs(spark, data_dir), output), count)
+    inputs = Inputs(spark, data_dir)
+    if output:
+        return reports.first_results_as_json(_stored(inputs, output, RESULTS), count)
+    # Choosing the patients first leaves all other replies unparsed.
+    charts = reports.first_by_patient(chart_outlines(inputs.batches), count)
+    results = recorded_results(charts, only_patients(inputs.calls, charts), BASELINE_EXPERIMENT)
+    return reports.first_results_as_json(results, count)
 
 
 def report_code_details(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

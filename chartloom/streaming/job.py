@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartloom.sources.tables import Store
 from chartloom.toolkit.scratch import working_scope
+from chartloom.toolkit.skew import SHUFFLE_SETTING, shuffle_width
 
 # Without a watermark no state is ever evicted, so it belongs on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
@@ -58,7 +59,7 @@ class StreamJob:
             .foreachBatch(deliver)
             .option("checkpointLocation", f"{self.store.path}/_progress/{self.name}")
         )
-        with _defaults(self.changes.sparkSession, STATE_SETTINGS):
+        with _defaults(self.changes.sparkSession, STATE_SETTINGS | {SHUFFLE_SETTING: str(shuffle_width(self.changes))}):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> DataFrame:

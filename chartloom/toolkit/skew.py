@@ -5,18 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from chartloom.toolkit.scratch import materialize
+from chartloom.toolkit.scratch import is_single_machine, materialize
 
 # Session setting: a key with more rows than this is spread over many tasks.
 HOT_KEY_SETTING = "spark.chartloom.hotKeyRows"
 HOT_KEY_ROWS = 10_000
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 MAX_COLLECTED_ROWS = 10_000
 
 
 def shuffle_width(rows: DataFrame) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to spread rows over: as the session says, or on a single machine one per core by default."""
+    spark = rows.sparkSession
+    if spark.conf.get(SHUFFLE_SETTING, None) is None and is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def collect_few(rows: DataFrame, what: str) -> list[Row]:
