@@ -40,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
-        command.add_argument("data_dir", help="the folder with the input tables")
+        command.add_argument("data_dir", help="the folder with the input tables, or catalog:DATABASE")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
         for keyword in _keywords(job):

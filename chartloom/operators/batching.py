@@ -80,20 +80,14 @@ def whole_chart_groups(batches: DataFrame, max_group_bytes: int = MAX_GROUP_BYTE
     rows = batches.select("patient_id", *BATCH_COLUMNS)
     ordinary, heavy = split_hot(rows, ["patient_id"], weight=1 + text_bytes / BYTES_PER_ROW_OF_LOAD)
 
-    def join_in_pieces(placed: DataFrame) -> DataFrame:
-        numbered = placed.selectExpr(
-            "*", f"bytes_before div {max_group_bytes} AS group_number", f"bytes_before div {PIECE_BYTES} AS piece"
-        )
-        return _merge_spans(_merge_spans(_as_spans(numbered), [*GROUP, "piece"], by_number), GROUP, "piece")
-
     # Collecting texts before the shuffle would not make them any smaller.
     charts = _merge_spans(_as_spans(ordinary.repartition("patient_id")), ["patient_id"], by_number)
     charts = charts.withColumn("group_number", F.expr("bigint(0)"))
     if heavy is not None:
-        sized = heavy.withColumn("bytes", text_bytes)
-        charts = charts.unionByName(
-            look_back(sized, ["patient_id"], chart_order(), sums={"bytes_before": "bytes"}, then=join_in_pieces)
-        )
+        placed = look_back(heavy.withColumn("bytes", text_bytes), ["patient_id"], chart_order(), sums={"at": "bytes"})
+        cut = placed.selectExpr("*", f"at div {max_group_bytes} AS group_number", f"at div {PIECE_BYTES} AS piece")
+        pieces = _merge_spans(_as_spans(cut), [*GROUP, "piece"], by_number)
+        charts = charts.unionByName(_merge_spans(pieces, GROUP, "piece"))
     return _as_groups(charts)
 
 

@@ -1,4 +1,4 @@
-"""The input tables of a data folder, each stored as `<name>.parquet` (a file or a folder of files)."""
+"""The input tables: each `<name>.parquet` (a file or a folder of files) in a data folder, or tables of a catalog."""
 
 from dataclasses import fields, replace
 from functools import cached_property
@@ -11,6 +11,7 @@ from chartloom.sources.schemas import SOURCE_COLUMNS, source_schema
 from chartloom.sources.staging import stage_batches, stage_truth
 from chartloom.toolkit.files import Location
 
+CATALOG_PREFIX = "catalog:"
 FILES_PER_DELIVERY = 10_000
 
 
@@ -18,6 +19,19 @@ class MissingColumnsError(ValueError):
     """An input table lacks declared columns, which Spark would otherwise fill with nulls."""
 
 
+def _require_columns(table: DataFrame, name: str) -> None:
+    found = {column.lower() for column in table.columns}
+    missing = [column for column in SOURCE_COLUMNS[name] if column not in found]
+    if missing:
+        raise MissingColumnsError(f"{name} lacks the columns {', '.join(missing)}.")
+
+
+def conform(table: DataFrame, name: str) -> DataFrame:
+    """The declared columns of the input `name`, in their declared types, from a table that is stored in any way."""
+    _require_columns(table, name)
+    return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in SOURCE_COLUMNS[name].items()))
+
+
 def _on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores. Larger inputs are left where they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -25,7 +39,10 @@ def _on_all_cores(scan: DataFrame) -> DataFrame:
 
 
 class Inputs:
-    """Reads each input table with its declared schema, on first use."""
+    """Reads each input table with its declared schema, on first use.
+
+    `data_dir` is a folder, or names a database of Spark's catalog as "catalog:<database>".
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, files_per_delivery: int = FILES_PER_DELIVERY):
         self.spark = spark
@@ -33,16 +50,20 @@ class Inputs:
         self.files_per_delivery = files_per_delivery
 
     def read(self, name: str) -> DataFrame:
+        if table := self._catalog_table(name):
+            return conform(self.spark.read.table(table), name)
         return self.spark.read.schema(source_schema(name)).parquet(self._checked_path(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, including those added later."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_delivery)
+        if table := self._catalog_table(name):
+            return conform(reader.table(table), name)
         path = self._checked_path(name)
         if Location(self.spark, path).is_file():
             # A file stream takes folders and patterns only, so a single file is named by a pattern.
             path = f"{self.data_dir}/{{{name}}}.parquet"
-        reader = self.spark.readStream.schema(source_schema(name))
-        return reader.option("maxFilesPerTrigger", self.files_per_delivery).parquet(path)
+        return reader.schema(source_schema(name)).parquet(path)
 
     def batch_stream(self) -> DataFrame:
         return stage_batches(self.stream("batched_events"))
@@ -100,10 +121,11 @@ class Inputs:
     def catalog(self) -> DataFrame:
         return self.read("code_catalog")
 
+    def _catalog_table(self, name: str) -> str | None:
+        in_catalog = self.data_dir.startswith(CATALOG_PREFIX)
+        return f"{self.data_dir.removeprefix(CATALOG_PREFIX)}.{name}" if in_catalog else None
+
     def _checked_path(self, name: str) -> str:
         path = f"{self.data_dir}/{name}.parquet"
-        found = {column.lower() for column in self.spark.read.parquet(path).columns}
-        missing = [column for column in SOURCE_COLUMNS[name] if column not in found]
-        if missing:
-            raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}.")
+        _require_columns(self.spark.read.parquet(path), name)
         return path

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,18 +20,21 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_settings_lock = Lock()
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those settings that the session leaves open, for the duration of the block."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in open_settings:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+    with _settings_lock:
+        open_settings = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in open_settings:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in open_settings:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)

@@ -39,7 +39,7 @@ def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def ordered_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort `rows` into slices of similar size: `_slice` numbers them, and `_place` rises from row to row.
+    """Sort `rows` into slices of similar size: `_slice` numbers them, and within each `_place` counts up by one.
 
     The slices' borders come from a sample, so the outcome is written down to keep it the same for all readers.
     """
@@ -87,6 +87,16 @@ def _look_back_in_slices(
     return combined.drop("_slice", "_place", *carry.values())
 
 
+def _position_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """`_place` already counts the rows within a slice, so an offset per key and slice is all that is missing."""
+    sliced = ordered_slices(rows, [*keys, *order])
+    piece = [*keys, "_slice"]
+    sizes = sliced.groupBy(*piece).agg(F.expr("count(*) AS _rows"), F.expr("min(_place) AS _first"))
+    offsets = _look_back(sizes, keys, ["_slice"], {"_before": "_rows"}, {})
+    joined = lookup(sliced, materialize(offsets.selectExpr(*piece, "_before - _first AS _offset"), "offsets"), piece)
+    return joined.selectExpr("* EXCEPT (_slice, _place, _offset)", "_place + _offset AS position")
+
+
 def look_back(
     rows: DataFrame,
     keys: Sequence[str],
@@ -94,27 +104,29 @@ def look_back(
     *,
     sums: Mapping[str, str] | None = None,
     minimums: Mapping[str, str] | None = None,
-    then: Step = _unchanged,
 ) -> DataFrame:
     """Add sums and minimums over the rows that come before each row within its key.
 
     `sums` and `minimums` map new column names to existing ones. Ordinary keys use a plain window; hot keys are
-    sliced. `then` is applied to either part before they are united, so that it can reuse the window's shuffle.
-    `rows` is read more than once and should be a scan.
+    sliced. `rows` is read more than once and should be a scan.
     """
     sums, minimums = sums or {}, minimums or {}
     ordinary, hot = split_hot(rows, keys)
-    result = then(_look_back(ordinary, keys, order, sums, minimums))
-    return result if hot is None else result.unionByName(then(_look_back_in_slices(hot, keys, order, sums, minimums)))
+    result = _look_back(ordinary, keys, order, sums, minimums)
+    return result if hot is None else result.unionByName(_look_back_in_slices(hot, keys, order, sums, minimums))
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Order, then: Step = _unchanged) -> DataFrame:
-    """Add `position`, each row's place within its key, from 0. See `look_back`."""
-    counted = rows.withColumn("_one", F.lit(1))
-    return look_back(counted, keys, order, sums={"position": "_one"}, then=lambda part: then(part.drop("_one")))
+    """Add `position`, each row's place within its key, from 0; otherwise like `look_back`.
+
+    `then` is applied to ordinary and hot keys before they are united, so that it can reuse the window's shuffle.
+    """
+    ordinary, hot = split_hot(rows, keys)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    result = then(ordinary.withColumn("position", number.cast("bigint") - 1))
+    return result if hot is None else result.unionByName(then(_position_in_slices(hot, keys, order)))
 
 
 def with_overall_position(rows: DataFrame, order: Order) -> DataFrame:
     """Add `position`, each row's place among all rows, from 0."""
-    counted = rows.withColumn("_one", F.lit(1))
-    return _look_back_in_slices(counted, ["_one"], order, {"position": "_one"}, {}).drop("_one")
+    return _position_in_slices(rows.withColumn("_all", F.lit(True)), ["_all"], order).drop("_all")

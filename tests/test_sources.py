@@ -1,12 +1,18 @@
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from chartloom import Inputs, Store
+from chartloom.operators.labels import latest_labels, parse_uploads
+from chartloom.plans.following import stream_rule_based_extraction
 from chartloom.plans.preparing import stage_batched_events, stage_ground_truth
 from chartloom.sources import tables
 from chartloom.sources.inputs import MissingColumnsError
+from chartloom.sources.label_files import read_label_files
+from chartloom.sources.schemas import SOURCE_COLUMNS
 from tests.support import arrow_table, label, tuples
 
 
@@ -20,6 +26,29 @@ def test_a_missing_column_stops_the_read(spark, tmp_path):
         Inputs(spark, tmp_path).read("ground_truth")
 
 
+def test_catalog_tables_are_read_and_streamed_in_their_declared_types(spark, tmp_path):
+    row = "1001 AS MEMBER_ID, 1 AS BATCH_NUMBER, 'Has A01.' AS BATCHED_EVENTS, '2025-01-01' AS LOADED_AT, 0 AS EXTRA"
+    stored = spark.sql(f"SELECT {row}, date(NULL) AS MIN_EVENT_DATE, date(NULL) AS MAX_EVENT_DATE")
+    stored.write.saveAsTable("default.batched_events", path=str(tmp_path / "events"))
+    assert dict(Inputs(spark, "catalog:default").read("batched_events").dtypes) == SOURCE_COLUMNS["batched_events"]
+    streamed = stream_rule_based_extraction(spark, "catalog:default")
+    assert tuples(streamed, "patient_id", "icd10_code") == [("1001", "A01")]
+
+
+def test_label_files_become_numbered_lines(spark, tmp_path):
+    header = "member_id,expected_icd10_codes,notes"
+    for name, text, hour in (("b.csv", f"{header}\r\np,A01,\r\n\r\nq,A01,\r\n", 1), ("a.csv", f"{header}\np,B20,", 2)):
+        (tmp_path / name).write_bytes(text.encode())
+        os.utime(tmp_path / name, (0, hour * 3600))
+    uploads = read_label_files(spark, str(tmp_path))
+    assert tuples(uploads)[2:5] == [
+        (3, "b.csv", datetime(1970, 1, 1, 1), 3, ""),
+        (4, "b.csv", datetime(1970, 1, 1, 1), 4, "q,A01,"),
+        (5, "a.csv", datetime(1970, 1, 1, 2), 1, header),
+    ]
+    assert tuples(latest_labels(parse_uploads(uploads))) == [("p", "B20", None, 6), ("q", "A01", None, 4)]
+
+
 def test_an_unlisted_experiment_needs_a_model(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     with pytest.raises(LookupError):
