@@ -1,33 +1,42 @@
 """Every job that has a SQL definition returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chartloom.plans.registry import JOBS
 from chartloom.plans.sql import has_definition
-from tests.support import assert_same_rows, defined_rows, records
+from chartloom.toolkit.skew import HOT_KEY_ROWS, HOT_KEY_SETTING
+from tests.support import assert_same_rows, defined_rows, records, setting
 
 DEFINED = [name for name in JOBS if has_definition(name)]
 
+# The tables to compare on, and how many rows make a key hot there.
+HOT_KEY_LIMITS = {"sample": HOT_KEY_ROWS, "awkward": 3, "empty": HOT_KEY_ROWS}
+
 
-def check(spark, data_dir, name):
+def both_results(spark, data_dir, name):
     result = JOBS[name](spark, data_dir)
     run_dependent = [column for column, kind in result.dtypes if kind == "timestamp" or column == "attempt"]
-    assert_same_rows(records(result.drop(*run_dependent)), defined_rows(data_dir, name))
+    return records(result.drop(*run_dependent)), defined_rows(data_dir, name)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, sample_dir, name)
+@pytest.fixture(scope="module", params=HOT_KEY_LIMITS)
+def started_jobs(request, spark):
+    """The selected jobs, run side by side: on small tables a single one leaves most cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    chosen = (item.callspec.params for item in request.session.items if "started_jobs" in item.fixturenames)
+    names = [params["name"] for params in chosen if params["started_jobs"] == request.param]
+    with setting(spark, HOT_KEY_SETTING, HOT_KEY_LIMITS[request.param]), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(both_results, spark, data_dir, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_and_hot_keys(spark, awkward_dir, many_hot_keys, name):
-    check(spark, awkward_dir, name)
+def test_rows_equal_the_definition(started_jobs, name):
+    assert_same_rows(*started_jobs[name].result())
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in DEFINED:
-        check(spark, empty_dir, name)
-    else:
-        assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
+def test_other_jobs_make_nothing_of_empty_tables(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []
