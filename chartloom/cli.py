@@ -43,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder with the input tables, or catalog:DATABASE")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
+        command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         for keyword in _keywords(job):
             settings = {"default": keyword.default, "type": _converter(keyword.default), "help": "default: %(default)s"}
             settings |= SPECIAL_OPTIONS.get(keyword.name, {})
@@ -67,9 +68,10 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return job(spark, arguments.data_dir, **options)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    result = run_job(SparkSession.getActiveSession() or build_session(), arguments)
+    settings = dict(each.split("=", 1) for each in arguments.conf)
+    result = run_job(spark or build_session(settings=settings), arguments)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

@@ -36,7 +36,8 @@ def _cluster(reasons: DataFrame, count: int) -> tuple[DataFrame, list[list[str]]
         return reasons.withColumn("theme", F.lit(NO_THEME)), []
     vectors = encoder.transform(worded.where(F.arrays_overlap("words", F.lit(vocabulary))))
     vectors = materialize(vectors.select("justification", "features"), "justification-vectors")
-    model = KMeans(k=count, seed=SEED, maxIter=10, predictionCol="theme").fit(vectors)
+    # The block solver fails when there are fewer distinct wordings than themes.
+    model = KMeans(k=count, seed=SEED, maxIter=10, solver="row", predictionCol="theme").fit(vectors)
     terms = [
         [vocabulary[word] for word in np.argsort(-centre)[:TERMS_PER_THEME] if centre[word] > 0]
         for centre in model.clusterCenters()

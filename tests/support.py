@@ -72,10 +72,11 @@ def calls_of(spark, *rows):
 
 
 def add_file(folder, name, rows):
-    """Deliver one more file of a table."""
+    """Deliver one more file of a table; it gets its name only when whole, since a stream may be watching."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), table / "_incoming")
+    (table / "_incoming").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def write_tables(folder, **tables):

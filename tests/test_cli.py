@@ -15,12 +15,12 @@ def test_options_take_the_type_of_their_default():
 
 def test_run_then_report(spark, awkward_dir, store, tmp_path, capsys):
     options = ["--experiment-id", "mine", "--model-name", "rule", "--backend", "rules", "--output", store.path]
-    main(["run_experiment", awkward_dir, *options])
+    main(["run_experiment", awkward_dir, *options], spark)
     assert "mine" in capsys.readouterr().out
-    main(["top_codes", awkward_dir, "--count", "2", "--output", store.path, "--save", str(tmp_path / "top")])
+    main(["top_codes", awkward_dir, "--count", "2", "--output", store.path, "--save", str(tmp_path / "top")], spark)
     assert [row.experiment_id for row in spark.read.parquet(str(tmp_path / "top")).collect()] == ["mine", "mine"]
 
 
 def test_the_service_backend_needs_an_endpoint(spark, awkward_dir):
     with pytest.raises(SystemExit, match="model.url"):
-        main(["run_experiment", awkward_dir, "--backend", "service"])
+        main(["run_experiment", awkward_dir, "--backend", "service"], spark)

@@ -116,3 +116,10 @@ def test_themes_gather_like_justifications_of_wrong_codes(spark, tmp_path):
         (["C33"], 60, ["family", "history"]),
         (["D40"], 60, []),
     ]
+
+
+def test_every_wrong_item_falls_in_one_theme(spark, awkward_dir):
+    truth = code_sets(defined_rows(awkward_dir, "true_codes"))
+    items = [(row["patient_id"], row["icd10_code_normalized"]) for row in defined_rows(awkward_dir, "extracted_codes")]
+    wrong = [code for patient, code in items if code and truth[patient] and code not in truth[patient]]
+    assert sum(row.wrong_codes for row in error_themes(spark, awkward_dir).collect()) == len(wrong) > 0

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from chartloom import Inputs, Store
 from chartloom.plans import following
+from chartloom.sources import tables
 from chartloom.streaming.batches import patient_written_codes, ready_groups
 from chartloom.streaming.health import failure_bursts, hourly_health
 from chartloom.streaming.job import STATE_SETTINGS
@@ -63,3 +64,20 @@ def test_an_unparsable_newer_reply_withdraws_the_older_codes(spark, store, tmp_p
     assert job(spark, data, output=store.path).count() == 1
     add_file(data, "llm_responses", [call("p", "No codes today.")])
     assert job(spark, data, output=store.path).count() == 0
+
+
+@pytest.mark.parametrize("name", ["stream_extracted_codes", "stream_failure_bursts"])
+def test_a_running_job_picks_up_new_files_and_survives_compaction(
+    spark, store, tmp_path, awkward_rows, monkeypatch, name
+):
+    monkeypatch.setattr(tables, "MAX_CHANGES", 1)
+    data = write_tables(tmp_path / "data", experiments=awkward_rows["experiments"])
+    job = BUILDERS[name](Inputs(spark, data), store)
+    query = job.start(every="100 milliseconds")
+    try:
+        for part in range(3):
+            add_file(data, "llm_responses", awkward_rows["llm_responses"][part::3])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(records(job.read()), defined_rows(data, name))
