@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartloom.analysis import code_sets, comparison, consensus, evidence
 from chartloom.operators.codes import current_codes
 from chartloom.plans.defaults import BASELINE_EXPERIMENT
-from chartloom.plans.diagnosing import code_outcomes
+from chartloom.plans.diagnosing.jobs import code_outcomes
 from chartloom.sources.inputs import Inputs
 
 

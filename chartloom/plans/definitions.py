@@ -1,7 +1,7 @@
 """What the jobs return, stated in plain DuckDB SQL with no regard for scale. The tests hold the jobs to these.
 
-Each file is one SELECT over the input tables, and may name other files of this folder as if they were tables. A
-first line "-- Reads x in place of y." has those other files work on the rows of x instead of the input table y.
+Each .sql file lies beside its job. It is one SELECT over the input tables, and may name other files as if they were
+tables. A first line "-- Reads x in place of y." has those files work on the rows of x instead of the input table y.
 """
 
 import re
@@ -10,14 +10,22 @@ from importlib.resources import files
 TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 STAND_IN = re.compile(r"-- Reads (\w+) in place of (\w+)\.")
 
+SQL_FILES = {
+    file.name.removesuffix(".sql"): file
+    for topic in files(__package__).iterdir()
+    if topic.is_dir()
+    for file in topic.iterdir()
+    if file.name.endswith(".sql")
+}
+
 
 def has_definition(name: str) -> bool:
-    return (files(__name__) / f"{name}.sql").is_file()
+    return name in SQL_FILES
 
 
 def _with_sources(name: str) -> dict[str, str]:
     """A file's text, after those of the files that it draws on."""
-    text = (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    text = SQL_FILES[name].read_text(encoding="utf-8")
     texts = {}
     for table in filter(has_definition, TABLE_NAME.findall(text)):
         texts |= _with_sources(table)

@@ -5,19 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from chartloom.plans import (
-    auditing,
-    combining,
-    diagnosing,
-    extracting,
-    following,
-    labelling,
-    preparing,
-    reporting,
-    running,
-    scoring,
-    training,
-)
+from chartloom.plans.auditing import jobs as auditing
+from chartloom.plans.combining import jobs as combining
+from chartloom.plans.diagnosing import jobs as diagnosing
+from chartloom.plans.extracting import jobs as extracting
+from chartloom.plans.following import jobs as following
+from chartloom.plans.labelling import jobs as labelling
+from chartloom.plans.preparing import jobs as preparing
+from chartloom.plans.reporting import jobs as reporting
+from chartloom.plans.running import jobs as running
+from chartloom.plans.scoring import jobs as scoring
+from chartloom.plans.training import jobs as training
 
 TOPICS = (
     running,

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from chartloom.plans.sql import definition
+from chartloom.plans.definitions import definition
 from chartloom.sources.schemas import SOURCE_COLUMNS, source_schema
 from chartloom.sources.staging import stage_batches, stage_truth
 

@@ -4,8 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from chartloom.plans.definitions import has_definition
 from chartloom.plans.registry import JOBS
-from chartloom.plans.sql import has_definition
 from chartloom.toolkit.skew import HOT_KEY_ROWS, HOT_KEY_SETTING
 from tests.support import assert_same_rows, defined_rows, records, setting
 

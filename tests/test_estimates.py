@@ -12,10 +12,10 @@ from chartloom.analysis.bootstrap import f1_intervals
 from chartloom.analysis.code_sets import frequent_sets
 from chartloom.analysis.hierarchy import lineages
 from chartloom.analysis.monitoring import estimate_patients_per_code
-from chartloom.plans.auditing import approx_patients_per_code
-from chartloom.plans.combining import weighted_consensus
-from chartloom.plans.diagnosing import bootstrap_f1_interval, code_outcomes
-from chartloom.plans.preparing import approx_token_quantiles
+from chartloom.plans.auditing.jobs import approx_patients_per_code
+from chartloom.plans.combining.jobs import weighted_consensus
+from chartloom.plans.diagnosing.jobs import bootstrap_f1_interval, code_outcomes
+from chartloom.plans.preparing.jobs import approx_token_quantiles
 from tests.support import defined_rows, run_sql, source, tuples
 
 CODES = "experiment_id string, patient_id string, icd10_code_normalized string"

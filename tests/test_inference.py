@@ -16,8 +16,8 @@ from chartloom.inference.service import URL_SETTING, service_or_dry_run
 from chartloom.operators.batching import whole_chart_groups
 from chartloom.operators.codes import current_codes, with_code_list
 from chartloom.operators.extraction import extract
-from chartloom.plans.auditing import judge_justifications
-from chartloom.plans.extracting import live_model_extraction
+from chartloom.plans.auditing.jobs import judge_justifications
+from chartloom.plans.extracting.jobs import live_model_extraction
 from chartloom.runs.recording import CALLS
 from tests.support import batch, batches_of, call, calls_of, defined_rows, reply, setting, tuples, write_tables
 

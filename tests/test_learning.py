@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from chartloom.plans.training import (
+from chartloom.plans.training.jobs import (
     error_themes,
     learned_code_confidence,
     learned_code_prediction,

@@ -12,9 +12,9 @@ import pytest
 from chartloom import Experiment, Inputs, Store
 from chartloom.inference import ClientBackend, ReplayBackend, RuleBackend
 from chartloom.operators.codes import current_codes
-from chartloom.plans import reporting
-from chartloom.plans.labelling import load_truth_uploads, merge_truth_uploads
-from chartloom.plans.running import resume_extraction, run_patient_subset
+from chartloom.plans.labelling.jobs import load_truth_uploads, merge_truth_uploads
+from chartloom.plans.reporting import jobs as reporting
+from chartloom.plans.running.jobs import resume_extraction, run_patient_subset
 from chartloom.runs import full, history, incremental, labels, outputs, resumable, strict
 from tests.support import START, batch, batches_of, call, calls_of, label, reply, truth_of, tuples
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.scores import COUNTS, MICRO_SCORES, RECORD_SCORES, percent_text, rounded_ratio
 from chartloom.operators.codes import current_codes
 from chartloom.operators.scoring import TOTALS, match_codes, score_records, summarize
-from chartloom.plans import reporting
+from chartloom.plans.reporting import jobs as reporting
 from tests.support import call, calls_of, label, records, reply, truth_of, tuples
 
 # Extracted codes, the patient's truth rows, and the counts of each record: expected, TP, FP and FN.

@@ -7,8 +7,8 @@ import pytest
 
 from chartloom import Inputs, Store
 from chartloom.operators.labels import latest_labels, parse_uploads
-from chartloom.plans.following import stream_rule_based_extraction
-from chartloom.plans.preparing import stage_batched_events, stage_ground_truth
+from chartloom.plans.following.jobs import stream_rule_based_extraction
+from chartloom.plans.preparing.jobs import stage_batched_events, stage_ground_truth
 from chartloom.sources import tables
 from chartloom.sources.inputs import MissingColumnsError
 from chartloom.sources.label_files import read_label_files

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chartloom import Inputs, Store
-from chartloom.plans import following
+from chartloom.plans.following import jobs as following
 from chartloom.sources import tables
 from chartloom.streaming.batches import patient_written_codes, ready_groups
 from chartloom.streaming.health import failure_bursts, hourly_health
