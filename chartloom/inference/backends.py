@@ -70,7 +70,7 @@ class ClientBackend:
 
     Calls mostly wait, so each task keeps up to `calls_per_task` of them open. Transient errors are tried
     `attempts` times in all, with pauses that double from `pause_seconds`. A task that is lost repeats its calls;
-    `chartloom.runs.resumable` bounds how much work that can be. Answers also carry called_at and latency_ms.
+    `chartloom.runs.waves` bounds how much work that can be. Answers also carry called_at and latency_ms.
     """
 
     client: ModelClient

@@ -42,6 +42,7 @@ def live_model_extraction(
     *,
     experiment_id: str = GROUPED_EXPERIMENT,
     concurrency: int = 32,
+    waves: int = 2,
     output: str | None = None,
 ) -> DataFrame:
     """Send every group's prompt to the configured model service, a bounded number at a time, and store the replies.
@@ -51,7 +52,7 @@ def live_model_extraction(
     """
     inputs = Inputs(spark, data_dir)
     experiment, backend = service_or_dry_run(spark, inputs.experiment(experiment_id), offline_coder, concurrency)
-    return recording.record_calls(inputs.batches, experiment, backend, Store(spark, output))
+    return recording.record_calls(inputs.batches, experiment, backend, Store(spark, output), waves)
 
 
 def call_log(

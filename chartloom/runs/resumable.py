@@ -7,9 +7,9 @@ from chartloom.experiment import Experiment
 from chartloom.inference import Backend
 from chartloom.operators.batching import GROUP, group_batches
 from chartloom.operators.extraction import extract
+from chartloom.runs.waves import in_waves
 from chartloom.sources.tables import Store
-from chartloom.toolkit.scratch import materialize
-from chartloom.toolkit.skew import collect_few, lookup
+from chartloom.toolkit.skew import lookup
 
 RESULTS = "resumable_results"
 
@@ -24,9 +24,8 @@ def extract_remaining(
 ) -> DataFrame:
     """Extract the groups that have no stored result yet, and return all of the experiment's results.
 
-    The groups are dealt into `waves` of similar size, each stored whole or not at all, so a crash loses the calls
-    of one wave at most. `stop_after` ends the run after that many waves, as when a budget is spent. Stored
-    failures count as done. `attempt` numbers the starts that stored anything.
+    Each of the `waves` is stored whole or not at all. `stop_after` ends the run after that many of them, as when a
+    budget is spent. Stored failures count as done. `attempt` numbers the starts that stored anything.
     """
     table = store.table(RESULTS, keys=["experiment_id", *GROUP])
     groups = group_batches(batches, experiment.batch_group_size)
@@ -38,13 +37,7 @@ def extract_remaining(
         same_group = [*GROUP, "batch_group_range"]
         groups = lookup(groups, stored.select(*same_group), same_group, "left_anti")
 
-    def store_wave(wave: DataFrame) -> None:
-        table.upsert(extract(wave, experiment, backend).withColumn("attempt", F.lit(attempt).cast("bigint")))
-
-    remaining = materialize(groups.withColumn("wave", F.pmod(F.xxhash64(*GROUP), F.lit(waves))), "waves", "wave")
-    numbers = sorted(row[0] for row in collect_few(remaining.select("wave").distinct(), "waves"))
-    for number in numbers[:stop_after]:
-        store_wave(remaining.where(f"wave = {number}"))
-    if not table.exists():
-        store_wave(remaining.limit(0))
+    for wave in in_waves(groups, waves)[:stop_after]:
+        if not (wave.isEmpty() and table.exists()):
+            table.upsert(extract(wave, experiment, backend).withColumn("attempt", F.lit(attempt).cast("bigint")))
     return table.read().where(own)

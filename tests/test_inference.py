@@ -123,10 +123,8 @@ def test_a_configured_service_is_preferred_to_the_dry_run(spark):
 
 
 def test_recorded_calls_can_be_analysed_like_any_call_log(spark, sample_dir, store):
-    for _ in range(2):
-        calls = live_model_extraction(spark, sample_dir, output=store.path)
-    log = store.table(CALLS).read()
-    assert log.select("response_id").distinct().count() == 2 * calls.count()
+    log = live_model_extraction(spark, sample_dir, output=store.path)
+    assert log.select("response_id").distinct().count() == store.table(CALLS).read().count()
     assert tuples(log.select("model_name").distinct()) == [(OFFLINE_MODEL,)]
     key = ("patient_id", "batch_group_range", "icd10_code")
     written = sorted(tuple(row[column] for column in key) for row in defined_rows(sample_dir, "rule_based_extraction"))

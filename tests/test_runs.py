@@ -15,7 +15,7 @@ from chartloom.operators.codes import current_codes
 from chartloom.plans.labelling.jobs import load_truth_uploads, merge_truth_uploads
 from chartloom.plans.reporting import jobs as reporting
 from chartloom.plans.running.jobs import resume_extraction, run_patient_subset
-from chartloom.runs import full, history, incremental, labels, outputs, resumable, strict
+from chartloom.runs import full, history, incremental, labels, outputs, recording, resumable, strict
 from tests.support import START, batch, batches_of, call, calls_of, label, reply, truth_of, tuples
 
 EXPERIMENT = Experiment("trial", "Coder's trial", "model-a")
@@ -136,6 +136,20 @@ def test_a_restart_sends_only_what_was_not_stored_whole(spark, store, spy):
     assert spy.new_calls() == []
 
 
+def test_recording_again_retries_only_failed_requests(store, spy, charts):
+    def overloaded(request):
+        if "A01" in request["messages"][1]["content"]:
+            raise ValueError("busy")
+        return "{}"
+
+    recording.record_calls(charts, EXPERIMENT, ClientBackend(overloaded), store, waves=2)
+    for expected in (["p 1-2"], []):
+        log = recording.record_calls(charts, EXPERIMENT, spy.backend, store, waves=2)
+        assert spy.new_calls() == expected
+    assert tuples(log, "patient_id", "error_message") == [("p", "ValueError: busy"), ("p", None), ("q", None)]
+    assert log.select("response_id").distinct().count() == 3
+
+
 def test_the_resume_drill_stores_rows_in_two_attempts(spark, sample_dir):
     assert tuples(resume_extraction(spark, sample_dir).select("attempt").distinct()) == [(1,), (2,)]
 
