@@ -76,11 +76,11 @@ def audit_sequences(batches: DataFrame) -> DataFrame:
 
 def audit_labels(truth: DataFrame, catalog: DataFrame) -> DataFrame:
     """The expected codes that are 'empty', 'not_normalized', 'unknown' to the catalog, or 'repeated' in one list."""
-    lists = truth.where("patient_id IS NOT NULL")
-    pieces = lists.selectExpr("*", "posexplode(expected_codes_array) AS (place, expected_code)")
+    # In a sorted list, a repeated code follows itself.
+    lists = truth.where("patient_id IS NOT NULL").selectExpr("patient_id", "sort_array(expected_codes_array) AS listed")
+    pieces = lists.selectExpr("*", "posexplode(listed) AS (place, expected_code)")
     counted = pieces.groupBy("patient_id", "expected_code").agg(
-        F.expr("count(*) AS occurrences"),
-        F.expr("bool_or(array_position(expected_codes_array, expected_code) <= place) AS repeated"),
+        F.expr("count(*) AS occurrences"), F.expr("bool_or(get(listed, place - 1) = expected_code) AS repeated")
     )
     problem = f"""CASE
         WHEN expected_code = '' THEN 'empty'

@@ -7,9 +7,7 @@ from chartloom.functions.codes import category
 from chartloom.sources.calls import CASE
 from chartloom.toolkit.components import connected_components
 from chartloom.toolkit.scratch import materialize
-from chartloom.toolkit.skew import lookup
-
-MISSED_CODES_PER_TILE = 32
+from chartloom.toolkit.skew import lookup, tiled_join
 
 
 def confused_pairs(outcomes: DataFrame, min_patients: int = 2) -> DataFrame:
@@ -22,17 +20,12 @@ def confused_pairs(outcomes: DataFrame, min_patients: int = 2) -> DataFrame:
     error = ["icd10_code", "outcome"]
     totals = errors.groupBy(*error).agg(F.expr("count(*) AS cases"), F.expr("count(DISTINCT patient_id) AS patients"))
     common = materialize(totals.where(f"patients >= {min_patients}"), "common-errors")
-    cases = lookup(errors, common, error, "left_semi").groupBy(*CASE).agg(
-        F.expr("sort_array(collect_list(if(outcome = 'fn', icd10_code, NULL))) AS missed"),
-        F.expr("collect_list(if(outcome = 'fp', icd10_code, NULL)) AS given"),
-    )
-    tiles = (
-        cases.where("size(missed) > 0 AND size(given) > 0")
-        .selectExpr("*", f"explode(sequence(1, size(missed), {MISSED_CODES_PER_TILE})) AS tile")
-        .withColumn("missed", F.expr(f"slice(missed, tile, {MISSED_CODES_PER_TILE})"))
-        .repartition(*CASE, "tile")
+    candidates = lookup(errors, common, error, "left_semi")
+    pairs = tiled_join(
+        candidates.where("outcome = 'fp'").selectExpr(*CASE, "icd10_code AS given_code"),
+        candidates.where("outcome = 'fn'").selectExpr(*CASE, "icd10_code AS missed_code"),
+        CASE,
     )
-    pairs = tiles.selectExpr("*", "explode(missed) AS missed_code").selectExpr("*", "explode(given) AS given_code")
     counted = pairs.groupBy("missed_code", "given_code").agg(
         F.expr("count(*) AS cases"), F.expr("count(DISTINCT patient_id) AS patients")
     )

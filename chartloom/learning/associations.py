@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chartloom.toolkit.ordering import first_per_key, with_overall_position
 from chartloom.toolkit.scratch import materialize
-from chartloom.toolkit.skew import lookup
+from chartloom.toolkit.skew import lookup, tiled_join
 
 LABEL = ["patient_id", "icd10_code"]
 
@@ -49,7 +49,8 @@ def fit(features: DataFrame, labels: DataFrame, patients: DataFrame) -> Associat
     # A feature's lift is at most the inverse of its share of patients, so common features needn't be paired at all.
     telling = f"support >= {MIN_PATIENTS} AND support * {MIN_LIFT} <= {population}"
     support = materialize(seen.groupBy("feature").agg(F.expr("count(*) AS support")).where(telling), "support")
-    together = lookup(seen, support, ["feature"], "inner").join(labels, "patient_id")
+    learnable = lookup(labels, frequencies.where(f"holders >= {MIN_PATIENTS}"), ["icd10_code"], "left_semi")
+    together = tiled_join(lookup(features, support, ["feature"], "inner"), learnable, ["patient_id"])
     confident = (
         together.groupBy("feature", "support", "icd10_code")
         .count()

@@ -13,6 +13,7 @@ HOT_KEY_ROWS = 10_000
 
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 MAX_COLLECTED_ROWS = 10_000
+PARTNERS_PER_TILE = 32
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -63,6 +64,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def tiled_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join in which a key may have many rows on both sides, of which the `partners` are distinct.
+
+    Such a key is small going in and huge coming out, which adaptive execution doesn't notice. So its partners are
+    dealt into tiles, and each tile meets the key's rows on a task of its own.
+    """
+    counts = partners.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {PARTNERS_PER_TILE}) AS _tiles"))
+    counts = materialize(counts, "tile-counts")
+    dealt = lookup(partners, counts, keys).withColumn("_tile", F.pmod(F.xxhash64(*partners.columns), F.col("_tiles")))
+    copied = lookup(rows, counts, keys, "inner").withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))"))
+    tile = [*keys, "_tile"]
+    return copied.repartition(shuffle_width(rows), *tile).join(dealt, tile).drop("_tile", "_tiles")
+
+
 def left_join_many(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join in which a key may be hot among the `partners`.
 

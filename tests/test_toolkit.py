@@ -59,6 +59,14 @@ def test_hot_keys_are_split_off_by_filter_or_by_join(spark, many_hot_keys, monke
     assert tuples(hot) == [("a",)] * 4 + [(None,)] * 5
 
 
+def test_a_tiled_join_gives_every_pair_once_and_spreads_them(spark):
+    rows = spark.range(12).selectExpr("if(id < 10, 'hot', string(id)) AS key", "id AS a")
+    partners = spark.range(1001).selectExpr("if(id < 1000, 'hot', '10') AS key", "id AS b")
+    pairs = skew.tiled_join(rows, partners, ["key"])
+    assert tuples(pairs) == tuples(rows.join(partners, "key"))
+    assert max(row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()) < 4000
+
+
 def test_collect_few_fails_rather_than_truncates(spark):
     with pytest.raises(ValueError, match="at most"):
         skew.collect_few(spark.range(skew.MAX_COLLECTED_ROWS + 1), "numbers")
