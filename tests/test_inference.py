@@ -4,6 +4,7 @@ import io
 import json
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 
 import pytest
@@ -106,6 +107,14 @@ def test_the_chat_client_posts_json_and_lifts_the_content(monkeypatch):
     assert posts[0].get_header("Authorization") == "Bearer made-up-key"
 
 
+def test_the_chat_client_works_inside_tasks(groups):
+    # A data URL answers every request with its own content, and needs no server.
+    answer = json.dumps({"choices": [{"message": {"role": "assistant", "content": reply("A01")}}]})
+    backend = ClientBackend(ChatClient(f"data:application/json,{urllib.parse.quote(answer)}"))
+    results = with_code_list(extract(groups, EXPERIMENT, backend))
+    assert tuples(results, "patient_id", "codes")[:2] == [("p", ["A01"]), ("q", ["A01"])]
+
+
 @pytest.mark.parametrize(("status", "error"), [(429, TransientError), (400, urllib.error.HTTPError)])
 def test_the_chat_client_tells_transient_from_lasting_errors(monkeypatch, status, error):
     def refuse(post, timeout):

@@ -84,6 +84,11 @@ def test_an_object_of_items_is_read_in_key_order(spark):
     assert tuples(current_codes(calls), "code_index", "icd10_code") == [(0, "B20"), (2, "A01")]
 
 
+def test_other_values_hold_no_items(spark):
+    calls = calls_of(spark, *(call(text, f'{{"icd10_codes": {text}}}') for text in ("null", '"A01"', "7", "[]", "{}")))
+    assert current_codes(calls).collect() == []
+
+
 def test_only_arrays_count_as_evidence(spark):
     items = [{"code": "A"}] + [{"code": "A", "evidence": value} for value in (None, "text", {"a": 1}, [1, None])]
     calls = calls_of(spark, call("p", json.dumps({"icd10_codes": items})))

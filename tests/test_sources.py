@@ -13,7 +13,7 @@ from chartloom.sources import tables
 from chartloom.sources.inputs import MissingColumnsError
 from chartloom.sources.label_files import read_label_files
 from chartloom.sources.schemas import SOURCE_COLUMNS
-from tests.support import arrow_table, label, tuples
+from tests.support import arrow_table, label, truth_of, tuples
 
 
 def frame(spark, *rows):
@@ -57,6 +57,15 @@ def test_an_unlisted_experiment_needs_a_model(spark, awkward_dir):
     assert inputs.experiment("exp_001", name="Renamed").batch_group_size == 8
 
 
+def test_staged_lists_lose_nothing_but_spaces(spark):
+    truth = truth_of(spark, label("a", "e11. 9, A,\tA,"), label("b", ""), label("c", None))
+    assert tuples(truth, "patient_id", "expected_codes_array", "num_expected_codes") == [
+        ("a", ["e11.9", "A", "\tA", ""], 4),
+        ("b", [""], 1),
+        ("c", None, None),
+    ]
+
+
 def test_staging_offers_views(spark, awkward_dir):
     assert stage_batched_events(spark, awkward_dir).count() == spark.table("stg_batched_events").count()
     assert stage_ground_truth(spark, awkward_dir).count() == spark.table("stg_ground_truth").count()
