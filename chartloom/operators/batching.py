@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.ranges import range_label
 from chartloom.toolkit.ordering import look_back, with_position
-from chartloom.toolkit.skew import split_hot
+from chartloom.toolkit.scratch import materialize
+from chartloom.toolkit.skew import lookup, split_hot
 
 # What stands between two batch texts in a prompt.
 BATCH_SEPARATOR = "\n\n---BATCH SEPARATOR---\n\n"
@@ -16,10 +17,15 @@ BATCH_SEPARATOR = "\n\n---BATCH SEPARATOR---\n\n"
 GROUP = ["patient_id", "group_number"]
 GROUP_COLUMNS = [*GROUP, "batch_count", "batch_group_range", "min_date", "max_date", "clinical_text"]
 BATCH_COLUMNS = ["batch_number", "clinical_text", "min_event_date", "max_event_date"]
+BY_NUMBER = "batch_number IS NULL, batch_number"
 
 # A Spark row ends at 2 GiB, and a request holds its text twice: on its own and inside the prompt.
-MAX_GROUP_BYTES = 512 * 2**20
+MAX_CHART_BYTES = 512 * 2**20
+
+# About 65,000 tokens, which a model can still read.
 PIECE_BYTES = 2**18
+
+# In deciding which charts are heavy, this much text weighs as much as another row.
 BYTES_PER_ROW_OF_LOAD = 4096
 
 
@@ -69,26 +75,31 @@ def fixed_size_groups(batches: DataFrame, size: int) -> DataFrame:
     return _as_groups(with_position(rows, ["patient_id"], chart_order(), then=cut))
 
 
-def whole_chart_groups(batches: DataFrame, max_group_bytes: int = MAX_GROUP_BYTES) -> DataFrame:
+def _heavy_charts(heavy: DataFrame, max_chart_bytes: int) -> DataFrame:
+    """Sort and join heavy charts piece by piece on many tasks, so that only the finished pieces have to meet."""
+    heavy = materialize(heavy, "heavy-charts")
+    verdicts = heavy.groupBy("patient_id").agg(F.expr(f"sum(bytes) <= {max_chart_bytes} AS fits"))
+    placed = look_back(heavy, ["patient_id"], chart_order(), sums={"bytes_before": "bytes"})
+    cut = placed.withColumn("piece", F.expr(f"bytes_before div {PIECE_BYTES}"))
+    pieces = _merge_spans(_as_spans(cut), ["patient_id", "piece"], BY_NUMBER)
+    judged = lookup(pieces, materialize(verdicts, "chart-fits"), ["patient_id"])
+    return _merge_spans(judged.withColumn("group_number", F.expr("if(fits, 0, piece)")), GROUP, "piece")
+
+
+def whole_chart_groups(batches: DataFrame, max_chart_bytes: int = MAX_CHART_BYTES) -> DataFrame:
     """Join each chart into one group, number 0.
 
-    Heavy charts are sorted and joined piece by piece on many tasks, and only the finished pieces meet. A chart
-    too large for one Spark value continues in further groups after every `max_group_bytes`, losing no text.
+    A chart above `max_chart_bytes` can't be one Spark value. It loses no text, but stays in consecutive groups of
+    about PIECE_BYTES.
     """
-    by_number = "batch_number IS NULL, batch_number"
-    text_bytes = F.expr(f"bigint(coalesce(octet_length(clinical_text), 0)) + {len(BATCH_SEPARATOR)}")
-    rows = batches.select("patient_id", *BATCH_COLUMNS)
-    ordinary, heavy = split_hot(rows, ["patient_id"], weight=1 + text_bytes / BYTES_PER_ROW_OF_LOAD)
+    text_bytes = f"bigint(coalesce(octet_length(clinical_text), 0)) + {len(BATCH_SEPARATOR)} AS bytes"
+    rows = batches.selectExpr("patient_id", *BATCH_COLUMNS, text_bytes)
+    ordinary, heavy = split_hot(rows, ["patient_id"], weight=F.expr(f"1 + bytes / {BYTES_PER_ROW_OF_LOAD}"))
 
     # Collecting texts before the shuffle would not make them any smaller.
-    charts = _merge_spans(_as_spans(ordinary.repartition("patient_id")), ["patient_id"], by_number)
+    charts = _merge_spans(_as_spans(ordinary.repartition("patient_id")), ["patient_id"], BY_NUMBER)
     charts = charts.withColumn("group_number", F.expr("bigint(0)"))
-    if heavy is not None:
-        placed = look_back(heavy.withColumn("bytes", text_bytes), ["patient_id"], chart_order(), sums={"at": "bytes"})
-        cut = placed.selectExpr("*", f"at div {max_group_bytes} AS group_number", f"at div {PIECE_BYTES} AS piece")
-        pieces = _merge_spans(_as_spans(cut), [*GROUP, "piece"], by_number)
-        charts = charts.unionByName(_merge_spans(pieces, GROUP, "piece"))
-    return _as_groups(charts)
+    return _as_groups(charts if heavy is None else charts.unionByName(_heavy_charts(heavy, max_chart_bytes)))
 
 
 def group_batches(batches: DataFrame, size: int | None) -> DataFrame:

@@ -33,7 +33,7 @@ def conform(table: DataFrame, name: str) -> DataFrame:
 
 
 def _on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores. Larger inputs are left where they are."""
+    """Deal out a scan so small that it would leave most cores idle. Larger inputs are left where they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 

@@ -37,10 +37,11 @@ def test_a_heavy_chart_joined_in_pieces_reads_the_same(spark, many_hot_keys, mon
     assert tuples(charts, "clinical_text") == [(BATCH_SEPARATOR.join(text for text in texts if text is not None),)]
 
 
-def test_a_chart_too_large_for_one_value_continues_without_loss(spark, many_hot_keys):
+def test_a_chart_too_large_for_one_value_continues_without_loss(spark, many_hot_keys, monkeypatch):
+    monkeypatch.setattr(batching, "PIECE_BYTES", 300)
     texts = [f"text {n}" for n in range(40)]
     batches = batches_of(spark, *(batch("p", n, text) for n, text in enumerate(texts)))
-    parts = tuples(whole_chart_groups(batches, max_group_bytes=300), "group_number", "clinical_text")
+    parts = tuples(whole_chart_groups(batches, max_chart_bytes=300), "group_number", "clinical_text")
     assert len(parts) == 5
     assert BATCH_SEPARATOR.join(text for _, text in parts) == BATCH_SEPARATOR.join(texts)
 
