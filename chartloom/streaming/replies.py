@@ -4,20 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.codes import code_items, code_set
-from chartloom.functions.scores import MICRO_SCORES
+from chartloom.functions.scores import COUNTS, MICRO_SCORES, rounded_ratio, scores
 from chartloom.operators.codes import explode_items
 from chartloom.operators.replies import parse_replies
-from chartloom.operators.scoring import TOTALS, match_codes, score_records, summarize
+from chartloom.operators.scoring import TOTALS, match_codes
 from chartloom.sources.calls import CASE, REQUEST
 from chartloom.sources.tables import Store
 from chartloom.streaming.job import StreamJob
 from chartloom.toolkit.scratch import materialize
 
-LIVE_SCORES = {
-    "experiment_id": "string",
-    **dict.fromkeys(("total_records", *TOTALS), "bigint"),
-    **dict.fromkeys(MICRO_SCORES, "double"),
-}
+SUMS = ("total_records", *TOTALS)
+LEDGER = ", ".join([*(f"{name} string" for name in CASE), *(f"{name} bigint" for name in SUMS)])
 
 
 def _winning_replies(calls: DataFrame, name: str, content: Column) -> DataFrame:
@@ -45,21 +42,31 @@ def live_codes(calls: DataFrame, store: Store) -> StreamJob:
     return StreamJob("live_codes", store, winners, apply, table.read)
 
 
+def _balance(entries: DataFrame, keys: list[str]) -> DataFrame:
+    return entries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in SUMS))
+
+
+def _experiment_scores(entries: DataFrame) -> DataFrame:
+    scored = _balance(entries, ["experiment_id"]).where("total_records > 0")
+    return scored.withColumns(scores(MICRO_SCORES, TOTALS, rounded_ratio))
+
+
 def live_scores(calls: DataFrame, truth: DataFrame, store: Store) -> StreamJob:
     """Keep every experiment's totals and micro scores, against a static truth table.
 
-    A delivery scores only its own cases again, from all their current replies, which withdraws whatever the
-    superseded ones contributed. The totals are then summed from the stored per-patient counts.
+    A delivery scores only its own cases again, and books the difference from their earlier counts in a ledger.
+    That withdraws whatever superseded replies contributed, and books nothing new when a delivery is repeated.
     """
     requests = store.table("live_request_codes", REQUEST)
-    records = store.table("live_records", CASE)
-    totals = store.table("live_scores", schema=", ".join(f"{name} {kind}" for name, kind in LIVE_SCORES.items()))
+    ledger = store.table("live_score_ledger", schema=LEDGER)
+    totals = store.table("live_scores", schema=_experiment_scores(ledger.read()).schema)
 
     def apply(delivery: DataFrame) -> None:
         cases = requests.upsert(delivery).select(*CASE).distinct()
         codes = requests.read(among=cases).selectExpr(*CASE, "explode(codes) AS icd10_code_normalized")
-        scored = score_records(match_codes(codes, truth))
-        records.upsert(scored.drop("extracted_codes_array", "expected_codes_array", "condition_notes"), clearing=cases)
-        totals.replace(summarize(records.read()).select(*LIVE_SCORES))
+        earned = match_codes(codes, truth).selectExpr(*CASE, "1L", *COUNTS).toDF(*CASE, *SUMS)
+        withdrawn = ledger.read(among=cases).withColumns({name: -F.col(name) for name in SUMS})
+        ledger.append(_balance(earned.unionByName(withdrawn), CASE))
+        totals.replace(_experiment_scores(ledger.read()))
 
     return StreamJob("live_scores", store, _winning_replies(calls, "codes", code_set("body")), apply, totals.read)
