@@ -50,7 +50,8 @@ def refresh(batches: DataFrame, experiment: Experiment, backend: Backend, store:
 
     if before.runs:
         changed = materialize(fresh.select("patient_id").distinct(), "changed-patients")
-        batches = lookup(batches, changed, ["patient_id"], "left_semi")
+        # Grouping reads its input more than once, which shouldn't mean searching the whole source again.
+        batches = materialize(lookup(batches, changed, ["patient_id"], "left_semi"), "changed-charts")
     results = extract(group_batches(batches, experiment.batch_group_size), experiment, backend)
     if before.runs:
         known = table.read(among=changed).selectExpr(*CASE, "'updated' AS last_action").distinct()

@@ -65,8 +65,8 @@ class Table:
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; later writes don't alter the returned frame.
 
-        `among` has some of the key columns. It limits the result to matching rows before versions are compared,
-        so that a lookup of few keys doesn't shuffle the table.
+        `among` limits the result to rows that match one of its own; in a table with keys, its columns must be
+        among them. It applies before versions are compared, so a lookup of few keys doesn't shuffle the table.
         """
         folders = self.folders()
         if not folders:
