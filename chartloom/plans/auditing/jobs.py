@@ -108,7 +108,8 @@ def judge_justifications(
 ) -> DataFrame:
     """Have the configured model service grade each code against the chart entries it cites, and store the grades.
 
-    Without a configured service this is a dry run, answered by offline rules and marked so in graded_by.
+    `model_name` is the grading model's name at that service. Without a configured service this is a dry run,
+    answered by offline rules and marked so in graded_by.
     """
     inputs = Inputs(spark, data_dir)
     grader, backend = service_or_dry_run(spark, grading.grader(model_name), offline_grader, concurrency)
