@@ -10,6 +10,7 @@ from chartloom.experiment import Experiment
 from chartloom.sources.schemas import SOURCE_COLUMNS, source_schema
 from chartloom.sources.staging import stage_batches, stage_truth
 from chartloom.toolkit.files import Location
+from chartloom.toolkit.skew import on_all_cores
 
 CATALOG_PREFIX = "catalog:"
 FILES_PER_DELIVERY = 10_000
@@ -32,12 +33,6 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in SOURCE_COLUMNS[name].items()))
 
 
-def _on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan so small that it would leave most cores idle. Larger inputs are left where they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 class Inputs:
     """Reads each input table with its declared schema, on first use.
 
@@ -92,7 +87,7 @@ class Inputs:
     @cached_property
     def batches_to_search(self) -> DataFrame:
         """`batches`, laid out for jobs that run patterns over every text."""
-        return _on_all_cores(self.batches)
+        return on_all_cores(self.batches)
 
     @cached_property
     def truth(self) -> DataFrame:
@@ -107,7 +102,7 @@ class Inputs:
     @cached_property
     def calls_to_parse(self) -> DataFrame:
         """`calls`, laid out for jobs that parse every reply."""
-        return _on_all_cores(self.calls)
+        return on_all_cores(self.calls)
 
     @cached_property
     def uploads(self) -> DataFrame:

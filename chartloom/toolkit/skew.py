@@ -24,6 +24,12 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(spark.conf.get(SHUFFLE_SETTING))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan so small that it would leave most cores idle. Larger inputs are left where they are."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def collect_few(rows: DataFrame, what: str) -> list[Row]:
     """Collect a result that is small by design, and fail rather than cut it short if it is not."""
     found = rows.take(MAX_COLLECTED_ROWS + 1)
