@@ -23,12 +23,12 @@ from chartloom.toolkit.scratch import materialize
 # A sentence ends at a line's end or after its closing mark; an endless one is cut every 400 characters.
 SENTENCE = r"(?m)\S.{0,398}?(?:[.!?](?=\s)|$)|\S.{399}"
 
-# How many times likelier an insult is to be met in toxic text than in clean text.
+# How many times likelier an insult, and a subsequence that insults share, is to be met in toxic text than in clean.
 INSULT_LIFT = 50
-# The log-likelihood ratio from which a word or a subsequence counts as singled out.
-CONVINCING = 9.0
+SUBSEQUENCE_LIFT = 20
 # A word with this share of singled-out subsequences needs no further evidence than to be commoner in toxic text.
 TELLING_SHARE = 0.1
+SIGHTINGS_PER_DOCUMENT = 3
 MINING_PASSES = 3
 MOST_WITNESSES = 1000
 NEGATIVES_PER_PASS = 700
@@ -54,31 +54,48 @@ class ToxicityModel:
 FLAGS_NOTHING = ToxicityModel(np.zeros(0, int), np.zeros(0))
 
 
-def _sightings(sentences: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The distinct words, and after how many different words each was seen in clean (row 0) and toxic sentences.
+def _sightings(sentences: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, and how often each was seen independently in clean (row 0) and in toxic sentences.
 
-    Counting contexts instead of occurrences keeps boilerplate and near copies from making their words look telling.
+    That is after how many different words, but no more than a few times per document. Neither the words of boilerplate
+    and near copies nor a word that one text repeats can thus look telling.
     """
-    owners, words = split_words(sentences)
+    owners, words = split_words(sentences["sentence"].combine_chunks())
     codes, size = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
+    cells = sentences["label"].to_numpy()[owners] * size + codes
+
+    def distinct(contexts: np.ndarray) -> np.ndarray:
+        pairs = np.sort(contexts * 2 * size + cells)
+        return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % max(2 * size, 1), minlength=2 * size)
+
     previous = np.where(np.diff(owners, prepend=-1) == 0, np.roll(codes, 1), size)
-    contexts = np.sort((previous * 2 + toxic[owners]) * size + codes)
-    distinct = contexts[np.diff(contexts, prepend=-1) > 0]
-    return words.dictionary, np.bincount(distinct % max(2 * size, 1), minlength=2 * size).reshape(2, size)
+    documents = np.unique(sentences["document"].to_numpy(), return_inverse=True)[1][owners]
+    seen = np.minimum(distinct(previous), SIGHTINGS_PER_DOCUMENT * distinct(documents))
+    return words.dictionary, seen.reshape(2, size)
 
 
-def _witnesses(words: pa.Array, seen: np.ndarray) -> np.ndarray:
-    """The words that their own counts, helped by those of their subsequences, single out; most often seen first."""
+def _evidence(seen: np.ndarray, lift: float) -> np.ndarray:
+    """Each word's log-likelihood ratio for being `lift` times likelier in toxic sentences, against being neutral."""
     base = seen[1].sum() / seen.sum()
-    per_sighting = np.log(np.array([1, INSULT_LIFT]) / (1 - base + base * INSULT_LIFT))
-    evidence = per_sighting @ seen
+    return np.log(np.array([1, lift]) / (1 - base + base * lift)) @ seen
+
+
+def _witnesses(words: pa.Array, seen: np.ndarray) -> np.ndarray:
+    """The words that their own counts, helped by those of their subsequences, single out; most often seen first.
+
+    The more words there are, the more evidence it takes to stand out from chance. A subsequence needs the evidence of
+    several words.
+    """
+    convincing = 0.9 * np.log(len(words))
+    shared = np.minimum(_evidence(seen, SUBSEQUENCE_LIFT), convincing / 3)
     pooled, telling = np.zeros(1 << HASH_BITS), np.zeros(len(words))
     for indices, hashes, _ in feature_blocks(words):
-        np.add.at(pooled, hashes.ravel(), np.tile(np.minimum(evidence[indices], CONVINCING / 3), len(hashes)))
+        hashes = np.sort(hashes, axis=0).astype(np.int32)
+        np.add.at(pooled, hashes.ravel(), (shared[indices] * (np.diff(hashes, axis=0, prepend=-1) > 0)).ravel())
+    singled_out = pooled > convincing
     for indices, hashes, _ in feature_blocks(words):
-        telling[indices] = (pooled > CONVINCING).take(hashes).mean(axis=0)
-    needed = CONVINCING * np.maximum(1 - telling / TELLING_SHARE, 0)
-    found = np.flatnonzero(evidence > needed)
+        telling[indices] = singled_out.take(hashes).mean(axis=0)
+    found = np.flatnonzero(_evidence(seen, INSULT_LIFT) > convincing * np.maximum(1 - telling / TELLING_SHARE, 0))
     return found[np.argsort(-seen[1, found], kind="stable")][:MOST_WITNESSES]
 
 
@@ -90,19 +107,21 @@ def _disguised(word: str) -> list[str]:
 def _machine(examples: pa.Array, positive: np.ndarray, costs: np.ndarray, landmarks: pa.Array) -> ToxicityModel:
     """Solve the machine on Nyström features, and fold its landmarks into one weight per subsequence."""
     basis = nystrom_basis(kernel(landmarks, landmarks))
-    weights, bias = fit_svm(kernel(examples, landmarks) @ basis, positive, costs)
+    # A last, weighty example without features says that a word which resembles no landmark is clean.
+    features = np.vstack([kernel(examples, landmarks) @ basis, np.zeros(basis.shape[1])])
+    weights, bias = fit_svm(features, np.append(positive, False), np.append(costs, costs.sum()))
     owners, hashes, values = sparse_features(landmarks)
     hashes, places = np.unique(hashes, return_inverse=True)
     return ToxicityModel(hashes, np.bincount(places, values * (basis @ weights)[owners]), bias)
 
 
-def fit_sentences(sentences: pa.Array, toxic: np.ndarray, landmarks: int = 640) -> ToxicityModel:
-    """Train the machine, uncalibrated, on sentences and their 0 or 1 labels.
+def fit_sentences(sentences: pa.Table, landmarks: int = 640) -> ToxicityModel:
+    """Train the machine, uncalibrated, on rows of a `sentence`, its `label` of 0 or 1 and the `document` it is from.
 
     Clean words are too many to solve for at once, so each pass adds those that the machine so far rates highest. The
     landmarks are the commonest witnesses and the clean words closest to the margin.
     """
-    words, seen = _sightings(sentences, toxic)
+    words, seen = _sightings(sentences)
     witnesses = _witnesses(words, seen) if seen.any(axis=1).all() else []
     if not len(witnesses):
         return FLAGS_NOTHING
@@ -129,7 +148,7 @@ def fit_sentences(sentences: pa.Array, toxic: np.ndarray, landmarks: int = 640)
 
 
 def _flags(text: Column, model: ToxicityModel) -> Column:
-    """Two measures of the flagged words in a whole text: the logarithms of their number and of their share."""
+    """Two measures of the flagged words in a whole text: their number and their share, both damped."""
 
     def start():
         direction = model.direction()
@@ -162,9 +181,12 @@ def fit_toxicity(
     # Repeated ids may bring more texts than were asked for, so the bound is applied again.
     sample = materialize(sample_evenly(joined, "text", dict.fromkeys(counts, 1), sample_size), "toxicity-sample")
 
-    split = sample.select(F.explode(F.regexp_extract_all("text", F.lit(SENTENCE), 0)).alias("sentence"), "label")
-    sentences = split.distinct().orderBy(draw("sentence"), "sentence", "label").limit(most_sentences).toArrow()
-    model = fit_sentences(sentences["sentence"].combine_chunks(), sentences["label"].to_numpy(), landmarks)
+    split = sample.withColumn("document", F.xxhash64("text")).select(
+        "document", "label", F.explode(F.regexp_extract_all("text", F.lit(SENTENCE), 0)).alias("sentence")
+    )
+    sentences = split.groupBy("sentence", "label").agg(F.min("document").alias("document"))
+    bounded = sentences.orderBy(draw("sentence"), "sentence", "label").limit(most_sentences)
+    model = fit_sentences(bounded.toArrow(), landmarks)
 
     measured = sample.select("label", _flags(F.col("text"), model).alias("flags")).select("label", "flags.*")
     points = np.array(sorted(measured.collect())).reshape(-1, 3)
