@@ -21,31 +21,44 @@ SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
 class Pattern(NamedTuple):
-    """A regular expression for one part of a credential. Matches whose `group` is under `least` characters fail."""
+    """A regular expression for one part of a credential. Matches whose `group` is under `least` characters fail.
+
+    `hint` is a quicker expression that is found in every text with a match; the others aren't searched further.
+    """
 
     kind: str
     role: str
     regex: str
+    hint: str = ""
     strong: bool = False
     group: int = 0
     least: int = 1
 
 
 IS = r"""["']?\x20*[:=]\x20*["']?"""
-ADDRESS = r"""[^\s"'<>,;]"""
+VALUE = r"""[^\s"'<>,;]"""
+ASSIGNED = r"""(?i)[:=](?<=(?:pass|password|passwd|passphrase|pwd|pin|secret|token|key|["'\x20])[:=])"""
+LONG_RUN = r"[\w+/]{20}"
+SERVICES = r"(?:postgres(?:ql)?|mysql|mongodb(?:\+srv)?|redis|amqps?|s?ftp|ssh|s3)://|https?://api\."
+MIXED = "".join(rf"(?=[\w+/]*[{characters}])" for characters in ("A-Z", "a-z", "0-9"))
+
 PATTERNS = (
-    Pattern("assign", "secret", rf"(?i)(password|passwd|secret|token|api_?key){IS}([A-Za-z0-9+/_.=-]+)", True, 2, 6),
-    Pattern("access", "identifier", r"AKIA[A-Z0-9]{16,}", strong=True),
-    Pattern("hex", "secret", r"[0-9a-f]{24,}", strong=True),
-    Pattern("account", "identifier", rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|(?:client|key|app)_?id){IS}[\w.@-]{{3,}}"),
-    Pattern("passphrase", "secret", rf"(?i)(?<![a-z])(?:pass(?:phrase)?|pwd|pin){IS}{ADDRESS}{{4,}}"),
-    Pattern("key", "secret", r"(?<![\w+/])(?=[\w+/]{32})(?=[\w+/]*[A-Z])(?=[\w+/]*[a-z])(?=[\w+/]*\d)[\w+/]+={0,2}"),
-    Pattern("server", "endpoint", rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){IS}{ADDRESS}{{3,}}"),
     Pattern(
-        "service",
-        "endpoint",
-        rf"(?:(?:postgres(?:ql)?|mysql|mongodb(?:\+srv)?|redis|amqps?|s?ftp|ssh|s3)://|https?://api\.){ADDRESS}+",
+        "assign",
+        "secret",
+        rf"(?i)(password|passwd|secret|token|api_?key){IS}([A-Za-z0-9+/_.=-]+)",
+        ASSIGNED,
+        strong=True,
+        group=2,
+        least=6,
     ),
+    Pattern("access", "identifier", r"AKIA[A-Z0-9]{16,}", LONG_RUN, strong=True),
+    Pattern("hex", "secret", r"[0-9a-f]{24,}", LONG_RUN, strong=True),
+    Pattern("account", "identifier", rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|(?:client|key)_?id){IS}[\w.@-]{{3,}}"),
+    Pattern("passphrase", "secret", rf"(?i)(?<![a-z])(?:pass(?:phrase)?|pwd|pin){IS}{VALUE}{{4,}}", ASSIGNED),
+    Pattern("key", "secret", rf"(?<![\w+/])(?=[\w+/]{{32}}){MIXED}[\w+/]+={{0,2}}", LONG_RUN),
+    Pattern("server", "endpoint", rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){IS}{VALUE}{{3,}}"),
+    Pattern("service", "endpoint", rf"(?:{SERVICES}){VALUE}+"),
 )
 PARAGRAPH_BREAK = Pattern("break", "break", r"\n[\x20\t\r]*\n")
 
@@ -53,19 +66,27 @@ PARAGRAPH_BREAK = Pattern("break", "break", r"\n[\x20\t\r]*\n")
 COMPLEMENTS = (("secret", "identifier"), ("secret", "endpoint"), ("identifier", "secret"), ("endpoint", "secret"))
 
 
+def _may_hold_secret(text: Column, patterns: Sequence[Pattern]) -> Column:
+    """Whether anything could be reported, which takes a strong match or a weak secret."""
+    by_hint: dict[str, list[Column]] = {}
+    for pattern in patterns:
+        if pattern.strong or pattern.role == "secret":
+            by_hint.setdefault(pattern.hint, []).append(text.rlike(pattern.regex))
+    return reduce(or_, (text.rlike(hint) & reduce(or_, searches) for hint, searches in by_hint.items()))
+
+
 def _matches(pattern: Pattern) -> Column:
     """A pattern's matches in `text`, each with its length and the distance from the end of the one before."""
-    found = F.regexp_extract_all("text", F.lit(pattern.regex), 0)
-    measured = F.regexp_extract_all("text", F.lit(pattern.regex), pattern.group)
+    groups = (F.regexp_extract_all("text", F.lit(pattern.regex), n).alias(f"group_{n}") for n in {0, pattern.group})
     return F.transform(
-        F.arrays_zip(F.split("text", pattern.regex).alias("gap"), found.alias("found"), measured.alias("measured")),
+        F.arrays_zip(F.split("text", pattern.regex).alias("gap"), *groups),
         lambda each: F.struct(
             F.lit(pattern.kind).alias("kind"),
             F.lit(pattern.role).alias("role"),
             F.lit(pattern.strong).alias("strong"),
-            F.length(each.found).alias("size"),
-            (F.length(each.gap) + F.length(each.found)).alias("advance"),
-            (F.length(each.measured) >= pattern.least).alias("passes"),
+            F.length(each.group_0).alias("size"),
+            (F.length(each.gap) + F.length(each.group_0)).alias("advance"),
+            (F.length(each[f"group_{pattern.group}"]) >= pattern.least).alias("passes"),
         ),
     )
 
@@ -125,10 +146,10 @@ def find_secrets(
     `secret_spans` is replaced. Only texts that hold a possible secret are shuffled.
     """
     body = or_empty(text)
-    suspect = reduce(or_, (body.rlike(each.regex) for each in patterns if each.strong or each.role == "secret"))
+    suspect = _may_hold_secret(body, patterns)
     suspects = materialize(docs.where(suspect), "secret-suspects")
     digest = F.unhex(F.sha2(body, 256))
-    texts = suspects.select(digest.alias("digest"), body.alias("text")).dropDuplicates(["digest"])
+    texts = suspects.select(digest.alias("digest"), body.alias("text")).distinct()
     nothing = F.array().cast(SPANS_TYPE)
     searched = with_match(suspects, digest, _spans(texts, patterns, reach))
     searched = searched.withColumn("secret_spans", F.coalesce("secret_spans", nothing))
