@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.ranges import range_label
-from chartloom.toolkit.ordering import look_back, with_position
-from chartloom.toolkit.scratch import materialize
-from chartloom.toolkit.skew import lookup, split_hot
+from chartloom.toolkit.ordering import ordered_slices, with_position
+from chartloom.toolkit.skew import split_hot
 
 # What stands between two batch texts in a prompt.
 BATCH_SEPARATOR = "\n\n---BATCH SEPARATOR---\n\n"
@@ -20,13 +19,9 @@ BATCH_COLUMNS = ["batch_number", "clinical_text", "min_event_date", "max_event_d
 BY_NUMBER = "batch_number IS NULL, batch_number"
 
 # A Spark row ends at 2 GiB, and a request holds its text twice: on its own and inside the prompt.
-MAX_CHART_BYTES = 512 * 2**20
-
-# About 65,000 tokens, which a model can still read.
-PIECE_BYTES = 2**18
-
-# In deciding which charts are heavy, this much text weighs as much as another row.
-BYTES_PER_ROW_OF_LOAD = 4096
+MAX_CHART_BYTES = 1020 * 2**20
+TOO_LARGE = "The chart of patient %s is too large for one request. Give the experiment a batch_group_size."
+TEXT_BYTES = f"bigint(octet_length(clinical_text)) + {len(BATCH_SEPARATOR)}"
 
 
 def chart_order(columns: list[str] = BATCH_COLUMNS) -> list[Column]:
@@ -75,31 +70,30 @@ def fixed_size_groups(batches: DataFrame, size: int) -> DataFrame:
     return _as_groups(with_position(rows, ["patient_id"], chart_order(), then=cut))
 
 
-def _heavy_charts(heavy: DataFrame, max_chart_bytes: int) -> DataFrame:
-    """Sort and join heavy charts piece by piece on many tasks, so that only the finished pieces have to meet."""
-    heavy = materialize(heavy, "heavy-charts")
-    verdicts = heavy.groupBy("patient_id").agg(F.expr(f"sum(bytes) <= {max_chart_bytes} AS fits"))
-    placed = look_back(heavy, ["patient_id"], chart_order(), sums={"bytes_before": "bytes"})
-    cut = placed.withColumn("piece", F.expr(f"bytes_before div {PIECE_BYTES}"))
-    pieces = _merge_spans(_as_spans(cut), ["patient_id", "piece"], BY_NUMBER)
-    judged = lookup(pieces, materialize(verdicts, "chart-fits"), ["patient_id"])
-    return _merge_spans(judged.withColumn("group_number", F.expr("if(fits, 0, piece)")), GROUP, "piece")
+def _long_charts(rows: DataFrame) -> DataFrame:
+    """Sort and join long charts slice by slice on many tasks, so that only the finished slices have to meet."""
+    sliced = ordered_slices(rows.withColumn("bytes", F.expr(TEXT_BYTES)), ["patient_id", *chart_order()])
+    sizes = sliced.groupBy("patient_id").agg(F.expr("sum(bytes) AS bytes"))
+    if oversized := sizes.where(f"bytes > {MAX_CHART_BYTES}").first():
+        raise ValueError(TOO_LARGE % oversized.patient_id)
+    pieces = _merge_spans(_as_spans(sliced), ["patient_id", "_slice"], "_place")
+    return _merge_spans(pieces, ["patient_id"], "_slice")
 
 
-def whole_chart_groups(batches: DataFrame, max_chart_bytes: int = MAX_CHART_BYTES) -> DataFrame:
+def whole_chart_groups(batches: DataFrame) -> DataFrame:
     """Join each chart into one group, number 0.
 
-    A chart above `max_chart_bytes` can't be one Spark value. It loses no text, but stays in consecutive groups of
-    about PIECE_BYTES.
+    A chart that Spark can't hold in one request is an error that names its patient; it is never split unasked.
     """
-    text_bytes = f"bigint(coalesce(octet_length(clinical_text), 0)) + {len(BATCH_SEPARATOR)} AS bytes"
-    rows = batches.selectExpr("patient_id", *BATCH_COLUMNS, text_bytes)
-    ordinary, heavy = split_hot(rows, ["patient_id"], weight=F.expr(f"1 + bytes / {BYTES_PER_ROW_OF_LOAD}"))
-
+    ordinary, long = split_hot(batches.select("patient_id", *BATCH_COLUMNS), ["patient_id"])
     # Collecting texts before the shuffle would not make them any smaller.
     charts = _merge_spans(_as_spans(ordinary.repartition("patient_id")), ["patient_id"], BY_NUMBER)
-    charts = charts.withColumn("group_number", F.expr("bigint(0)"))
-    return _as_groups(charts if heavy is None else charts.unionByName(_heavy_charts(heavy, max_chart_bytes)))
+    refusal = F.raise_error(F.format_string(TOO_LARGE, "patient_id"))
+    fitting = F.when(F.expr(f"{TEXT_BYTES} > {MAX_CHART_BYTES}"), refusal).otherwise(F.col("clinical_text"))
+    charts = charts.withColumn("clinical_text", fitting)
+    if long is not None:
+        charts = charts.unionByName(_long_charts(long))
+    return _as_groups(charts.withColumn("group_number", F.expr("bigint(0)")))
 
 
 def group_batches(batches: DataFrame, size: int | None) -> DataFrame:

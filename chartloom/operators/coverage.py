@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.ranges import range_ends
-from chartloom.toolkit.skew import lookup, split_hot
+from chartloom.toolkit.skew import lookup, shuffle_width, split_hot
 
 BATCH = ["patient_id", "batch_number"]
 
@@ -19,15 +19,16 @@ SPAN_BITS = 8
 
 def split_often_resent(loads: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Set aside the loads of batches that came so often that they shouldn't meet their requests pair by pair."""
-    return split_hot(loads, BATCH, weight=F.lit(REQUESTS_PER_BATCH))
+    return split_hot(loads, BATCH, weight=REQUESTS_PER_BATCH)
 
 
-def join_covered(requests: DataFrame, batches: DataFrame) -> DataFrame:
+def join_covered(requests: DataFrame, batches: DataFrame, spread: bool = False) -> DataFrame:
     """Pair each request with its patient's rows of `batches` whose batch_number lies in its batch_group_range.
 
     Joining on the patient alone would compare every request of a long chart with every batch, in one task. So
     batch numbers are cut into cells that join as well. Wide ranges use coarser grids, and a batch is offered
-    only on the grids that its patient's requests use.
+    only on the grids that its patient's requests use. `spread` deals the cells out to all tasks, for inputs so small
+    that Spark would merge their partitions although they make many pairs.
     """
     excess_bits = f"greatest(length(bin(high - low)) - {FINEST_SHIFT + SPAN_BITS}, 0)"
     ranges = (
@@ -42,5 +43,8 @@ def join_covered(requests: DataFrame, batches: DataFrame) -> DataFrame:
         .withColumn("cell", F.expr("shiftright(batch_number, shift)"))
     )
     cells = ranges.withColumn("cell", F.expr("explode(sequence(shiftright(low, shift), shiftright(high, shift)))"))
-    pairs = cells.join(offered, ["patient_id", "shift", "cell"]).where("batch_number BETWEEN low AND high")
+    cell = ["patient_id", "shift", "cell"]
+    if spread:
+        cells, offered = (side.repartition(shuffle_width(side), *cell) for side in (cells, offered))
+    pairs = cells.join(offered, cell).where("batch_number BETWEEN low AND high")
     return pairs.drop("low", "high", "shift", "shifts", "cell")

@@ -38,25 +38,32 @@ def collect_few(rows: DataFrame, what: str) -> list[Row]:
     return found
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> tuple[DataFrame, DataFrame | None]:
+def _is_among(column: str, values: set) -> Column:
+    """A test that is never null, and that a scan can apply."""
+    listed = F.col(column).isNotNull() & F.col(column).isin(sorted(values - {None}))
+    return listed | F.col(column).isNull() if None in values else listed
+
+
+def split_hot(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of ordinary keys from those of hot keys; the second part is None if no key is hot.
 
-    A row counts as `weight` rows, 1 by default. This runs a counting job at once, so `rows` should be cheap to
-    compute again, as a scan is. A short list of hot keys becomes a filter, a long one a join.
+    A row counts as `weight` rows. This counts the keys at once, reading no other column, so `rows` should be cheap to
+    compute again, as a scan is. A short list of hot keys becomes a filter that reaches the scan, a long one a join.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     digest = F.xxhash64(*keys)
-    loads = rows.groupBy(digest.alias("_digest")).agg(F.sum(F.lit(1) if weight is None else weight).alias("load"))
-    hot = loads.where(f"load > {limit}").select("_digest")
-    listed = [row[0] for row in hot.take(MAX_COLLECTED_ROWS + 1)]
+    hot = rows.groupBy(*keys).count().where(f"count * {weight} > {limit}").drop("count")
+    listed = hot.select(keys[0], digest).take(MAX_COLLECTED_ROWS + 1)
     if not listed:
         return rows, None
-    if len(listed) <= MAX_COLLECTED_ROWS:
-        is_hot = digest.isin(listed)
-        return rows.where(~is_hot), rows.where(is_hot)
-    hot = materialize(hot, "hot-keys")
-    is_hot = digest == F.col("_digest")
-    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+    if len(listed) > MAX_COLLECTED_ROWS:
+        hot = materialize(hot, "hot-keys")
+        return lookup(rows, hot, keys, "left_anti"), lookup(rows, hot, keys, "left_semi")
+    leading, digests = zip(*listed)
+    is_hot = _is_among(keys[0], set(leading))
+    if len(keys) > 1:
+        is_hot &= digest.isin(*digests)
+    return rows.where(~is_hot), rows.where(is_hot)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
+from urllib.parse import quote
 
 import duckdb
 import pyarrow as pa
@@ -35,6 +36,17 @@ def label(member_id, codes, notes=None):
     return {"member_id": member_id, "expected_icd10_codes": codes, "notes": notes}
 
 
+def experiment(experiment_id, batch_group_size=None):
+    values = (experiment_id, experiment_id, "model", batch_group_size, "sys.", "in", "ex", 100, 0.0, START)
+    return dict(zip(SOURCE_COLUMNS["experiments"], values))
+
+
+def chat_service(**message):
+    """A chat reply made up for the tests, and a data URL that answers every request with it and needs no server."""
+    answer = json.dumps({"choices": [{"message": {"role": "assistant"} | message}], "usage": {"prompt_tokens": 5}})
+    return answer, f"data:application/json,{quote(answer)}"
+
+
 def reply(*codes):
     return json.dumps({"icd10_codes": [{"code": code} for code in codes]})
 

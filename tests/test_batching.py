@@ -11,8 +11,10 @@ from chartloom.operators.baselines import match_descriptions, written_codes
 from chartloom.operators.batching import BATCH_SEPARATOR, fixed_size_groups, group_batches, whole_chart_groups
 from chartloom.operators.coverage import join_covered
 from chartloom.operators.packing import budget_groups
+from chartloom.plans.extracting.jobs import extraction_results
+from chartloom.plans.reporting.jobs import extraction_totals
 from chartloom.toolkit.skew import HOT_KEY_SETTING
-from tests.support import batch, batches_of, setting, source, tuples
+from tests.support import batch, batches_of, call, experiment, reply, setting, source, tuples, write_tables
 
 FEW = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
@@ -30,20 +32,26 @@ def test_null_texts_are_skipped_and_empty_ones_kept(spark, size):
     assert tuples(groups, "patient_id", "clinical_text") == [("p", BATCH_SEPARATOR.join(["a", "", "last"])), ("q", "")]
 
 
-def test_a_heavy_chart_joined_in_pieces_reads_the_same(spark, many_hot_keys, monkeypatch):
-    monkeypatch.setattr(batching, "PIECE_BYTES", 60)
+def test_a_heavy_chart_joined_in_slices_reads_the_same(spark, many_hot_keys):
     texts = [None] * 9 + [f"text {n}" for n in range(30)] + [None] * 9 + [""] * 4
     charts = whole_chart_groups(batches_of(spark, *(batch("p", n, text) for n, text in enumerate(texts))))
     assert tuples(charts, "clinical_text") == [(BATCH_SEPARATOR.join(text for text in texts if text is not None),)]
 
 
-def test_a_chart_too_large_for_one_value_continues_without_loss(spark, many_hot_keys, monkeypatch):
-    monkeypatch.setattr(batching, "PIECE_BYTES", 300)
-    texts = [f"text {n}" for n in range(40)]
-    batches = batches_of(spark, *(batch("p", n, text) for n, text in enumerate(texts)))
-    parts = tuples(whole_chart_groups(batches, max_chart_bytes=300), "group_number", "clinical_text")
-    assert len(parts) == 5
-    assert BATCH_SEPARATOR.join(text for _, text in parts) == BATCH_SEPARATOR.join(texts)
+def test_a_heavy_chart_stays_one_row_and_keeps_its_reply(spark, many_hot_keys, tmp_path):
+    charts, calls = [batch("p", n, "text") for n in range(1, 10)], [call("p", reply("A01"), "1-9")]
+    data = write_tables(tmp_path, batched_events=charts, llm_responses=calls, experiments=[experiment("default")])
+    results = extraction_results(spark, data)
+    assert tuples(results, "patient_id", "batch_group_range", "num_codes_extracted") == [("p", "1-9", 1)]
+    assert tuples(extraction_totals(spark, data)) == [(1, 1)]
+
+
+@pytest.mark.parametrize("batches", [2, 40], ids=["ordinary", "hot"])
+def test_a_chart_too_large_for_one_request_is_refused_by_name(spark, many_hot_keys, monkeypatch, batches):
+    monkeypatch.setattr(batching, "MAX_CHART_BYTES", 300)
+    rows = batches_of(spark, batch("small", 1, "x"), *(batch("large", n, "x" * 200) for n in range(batches)))
+    with pytest.raises(Exception, match="patient large .* batch_group_size"):
+        whole_chart_groups(rows).collect()
 
 
 @FEW
