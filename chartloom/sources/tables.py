@@ -7,8 +7,9 @@ reader is never disturbed by a writer. Each table expects one writer at a time.
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,75 +18,65 @@ from chartloom.toolkit.scratch import new_folder
 from chartloom.toolkit.skew import lookup
 
 # A version holds the whole table ("full"), rows on top of the versions before it ("change"), or ends it ("drop").
-VERSION_NAME = re.compile(r"(\d{10})-(full|change|drop)")
-MAX_CHANGES = 64
+# A change that is named "from" an earlier number stands in for all the changes since that one.
+VERSION_NAME = re.compile(r"(\d{10})-(full|change|drop)(?:-from-(\d{10}))?")
+CHANGES_PER_MERGE = 8
+BUCKETS = 32
+
+
+class Version(NamedTuple):
+    folder: str
+    number: int
+    kind: str
+    first: int
 
 
 class Table:
     """One stored table.
 
-    With `keys` it can be upserted. With `schema` it reads as empty before the first write.
+    With `keys` it can be upserted. With `schema` it reads as empty before the first write. With `bucket_by` each
+    version is partitioned by a hash of that column, and a lookup opens only the partitions of the values it seeks.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), schema: StructType | str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.keys = list(keys)
-        self.schema = schema
+        self.keys: list[str] = []
+        self.schema: StructType | str | None = None
+        self.bucket_by: str | None = None
         self._written: dict[str, StructType] = {}
 
     def exists(self) -> bool:
-        return bool(self.folders())
+        return bool(self._current())
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now, oldest first."""
-        current = []
-        for version in reversed(self._versions()):
-            folder, kind = f"{self.path}/{version[0]}", version[2]
-            if not Location(self.spark, f"{folder}/_SUCCESS").exists():
-                continue
-            if kind != "drop":
-                current.insert(0, folder)
-            if kind != "change":
-                break
-        return current
+        return [version.folder for version in self._current()]
 
     def superseded(self) -> list[str]:
-        """The folders before the current ones, which housekeeping may remove, oldest first, once no one reads them."""
+        """The folders that no longer count, which housekeeping may remove, oldest first, once no one reads them."""
         current = self.folders()
-        stored = [f"{self.path}/{version[0]}" for version in self._versions()]
-        return stored[: stored.index(current[0])] if current else stored[:-1]
+        return [version.folder for version in self._versions()[:-1] if version.folder not in current]
 
     def next_version(self) -> int:
-        """The number that the next write will get, counting from 1."""
-        return max((int(version[1]) for version in self._versions()), default=0) + 1
+        """A number above those of all writes so far, counting from 1."""
+        return max((version.number for version in self._versions()), default=0) + 1
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
+    def read(self, among: DataFrame | None = None, after: int = 0) -> DataFrame:
         """The current rows; later writes don't alter the returned frame.
 
         `among` limits the result to rows that match one of its own; in a table with keys, its columns must be
         among them. It applies before versions are compared, so a lookup of few keys doesn't shuffle the table.
+        `after` leaves the versions up to that number unopened, for a caller that wants none of their rows.
         """
-        folders = self.folders()
-        if not folders:
-            if self.schema is None:
-                raise FileNotFoundError(f"There is no table at {self.path}.")
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._scan(folders, among)
-        if "_version" not in rows.columns:
-            return rows
-        if len(folders) > 1:
-            keys = rows.schema["_version"].metadata["keys"]
-            newest = self._scan(folders[1:], among).groupBy(*keys).agg(F.max("_version").alias("_newest"))
-            rows = lookup(rows, newest, keys).where("_newest IS NULL OR _version = _newest")
-        return rows.where("NOT _cleared").drop("_version", "_newest", "_cleared")
+        versions = [version for version in self._current() if version.number > after]
+        if not versions and self.schema is None:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        return _visible(self._latest([version.folder for version in versions], among))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them read back."""
-        self._write(rows, "full")
-        return self.read()
+        return _visible(self._scan([self._write(rows, "full")]))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table without keys, and return just them read back."""
@@ -100,44 +91,109 @@ class Table:
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys; use append.")
-        return self._change(rows, clearing).where("NOT _cleared").drop("_version", "_cleared")
+        if clearing is not None:
+            cleared = clearing.select(*self.keys).withColumn("_cleared", F.lit(True))
+            rows = rows.withColumn("_cleared", F.lit(False)).unionByName(cleared, allowMissingColumns=True)
+        return self._change(rows)
+
+    def retire(self) -> None:
+        """Remove the superseded folders that were written through this object, sparing the last few for readers."""
+        if len(self._written) > CHANGES_PER_MERGE:
+            self._remove([folder for folder in self.superseded() if folder in self._written][:-CHANGES_PER_MERGE])
 
     def drop(self) -> None:
         """End the table, if there is one. Only files written through this object are removed with it."""
         if self.exists():
             Location(self.spark, f"{self.path}/{self.next_version():010d}-drop/_SUCCESS").touch()
-        while self._written:
-            folder, _ = self._written.popitem()
+        self._remove(list(self._written))
+
+    def _remove(self, own_folders: list[str]) -> None:
+        for folder in own_folders:
+            del self._written[folder]
             Location(self.spark, folder).remove()
 
-    def _versions(self) -> list[re.Match]:
-        names = Location(self.spark, self.path).children()
-        return [version for name in names if (version := VERSION_NAME.fullmatch(name))]
+    def _versions(self) -> list[Version]:
+        names = filter(None, map(VERSION_NAME.fullmatch, Location(self.spark, self.path).children()))
+        return [Version(f"{self.path}/{name[0]}", int(name[1]), name[2], int(name[3] or name[1])) for name in names]
+
+    def _current(self) -> list[Version]:
+        current: list[Version] = []
+        for version in reversed(self._versions()):
+            merged = current and version.number >= current[0].first
+            if merged or not Location(self.spark, f"{version.folder}/_SUCCESS").exists():
+                continue
+            if version.kind != "drop":
+                current.insert(0, version)
+            if version.kind != "change":
+                break
+        return current
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(BUCKETS))
 
     def _scan(self, folders: list[str], among: DataFrame | None = None) -> DataFrame:
-        known = self._written.get(folders[-1])
-        rows = (self.spark.read.schema(known) if known else self.spark.read).parquet(*folders)
+        known = self._written.get(folders[-1]) if folders else None
+        if self.bucket_by and folders:
+            buckets = range(BUCKETS)
+            if among is not None and self.bucket_by in among.columns:
+                buckets = [row[0] for row in among.select(self._bucket()).distinct().collect()]
+            names = {f"_bucket={bucket}" for bucket in buckets}
+            stored = ((folder, name) for folder in folders for name in Location(self.spark, folder).children())
+            folders = [f"{folder}/{name}" for folder, name in stored if name in names]
+        if not folders:
+            return self.spark.createDataFrame([], known or self.schema).limit(0)
+        rows = (self.spark.read.schema(known) if known else self.spark.read).parquet(*folders, recursiveFileLookup=True)
         return rows if among is None else lookup(rows, among, among.columns, "left_semi")
 
-    def _change(self, rows: DataFrame, clearing: DataFrame | None = None) -> DataFrame:
-        if len(self.folders()) > MAX_CHANGES:
-            self.replace(self.read())
-        return self._scan([self._write(rows, "change", clearing)])
+    def _latest(self, folders: list[str], among: DataFrame | None = None) -> DataFrame:
+        """The rows of the folders, and in a table with keys only those of the last folder that has their key."""
+        rows = self._scan(folders, among)
+        if len(folders) < 2 or "_version" not in rows.columns:
+            return rows
+        keys = rows.schema["_version"].metadata["keys"]
+        oldest = int(VERSION_NAME.match(folders[0].rpartition("/")[2])[1])
+        newest = rows.where(f"_version > {oldest}").groupBy(*keys).agg(F.max("_version").alias("_newest"))
+        return lookup(rows, newest, keys).where("_newest IS NULL OR _version = _newest").drop("_newest")
 
-    def _write(self, rows: DataFrame, kind: str, clearing: DataFrame | None = None) -> str:
+    def _change(self, rows: DataFrame) -> DataFrame:
+        self._merge_recent_changes()
+        return _visible(self._scan([self._write(rows, "change")]))
+
+    def _merge_recent_changes(self) -> None:
+        """Fold the newest changes into one, but never rewrite a change that is larger than all after it together.
+
+        A row is thus rewritten only as its folder doubles, and the folders grow with the logarithm of the table.
+        """
+        changes = [version for version in self._current() if version.kind == "change"]
+        if len(changes) < CHANGES_PER_MERGE:
+            return
+        sizes = [Location(self.spark, version.folder).size() for version in changes]
+        for start in range(len(changes) - CHANGES_PER_MERGE + 1):
+            if sizes[start] <= sum(sizes[start + 1 :]):
+                merged = self._latest([version.folder for version in changes[start:]])
+                self._write(merged, f"change-from-{changes[start].first:010d}")
+                return
+
+    def _write(self, rows: DataFrame, kind: str) -> str:
         number = self.next_version()
         if self.keys:
-            rows = rows.withColumn("_cleared", F.lit(False))
-            if clearing is not None:
-                cleared = clearing.select(*self.keys).withColumn("_cleared", F.lit(True))
-                rows = rows.unionByName(cleared, allowMissingColumns=True)
-            rows = rows.select("*", F.lit(number).alias("_version", metadata={"keys": self.keys}))
+            cleared = F.col("_cleared") if "_cleared" in rows.columns else F.lit(False).alias("_cleared")
+            version = F.lit(number).alias("_version", metadata={"keys": self.keys})
+            rows = rows.select(*rows.drop("_cleared", "_version").columns, cleared, version)
+        writer = rows.write
+        if self.bucket_by:
+            bucketed = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            writer = bucketed.write.partitionBy("_bucket")
         folder = f"{self.path}/{number:010d}-{kind}"
-        rows.write.options(**PARQUET_OPTIONS).parquet(folder)
+        writer.options(**PARQUET_OPTIONS).parquet(folder)
         self._written[folder] = rows.schema
         return folder
 
 
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _cleared").drop("_cleared", "_version") if "_cleared" in rows.columns else rows
+
+
 class Store:
     """A folder of tables. Without `path`, a new one in the cluster's shared folder."""
 
@@ -146,13 +202,21 @@ class Store:
         self.path = str(path).rstrip("/") if path else new_folder(spark, "output")
         self._tables: dict[str, Table] = {}
 
-    def table(self, name: str, keys: Sequence[str] = (), schema: StructType | str | None = None) -> Table:
+    def table(
+        self, name: str, keys: Sequence[str] = (), schema: StructType | str | None = None, bucket_by: str | None = None
+    ) -> Table:
         """The table of that name, whether or not it has been written yet. Readers need give only the name."""
         table = self._tables.setdefault(name, Table(self.spark, f"{self.path}/{name}"))
         table.keys = list(keys) or table.keys
         table.schema = schema or table.schema
+        table.bucket_by = bucket_by or table.bucket_by
         return table
 
+    def retire(self) -> None:
+        """Remove what this object wrote and later superseded, as a long-running writer must."""
+        for table in self._tables.values():
+            table.retire()
+
     def names(self) -> list[str]:
         """The sorted names of the tables that exist."""
         return [name for name in Location(self.spark, self.path).children() if self.table(name).exists()]

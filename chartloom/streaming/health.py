@@ -1,17 +1,14 @@
 """Jobs that watch the model service through the streamed call log."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.dates import moment, period_number
 from chartloom.operators.replies import parse_replies
-from chartloom.sources.calls import distinct_calls
 from chartloom.sources.tables import Store
-from chartloom.streaming.job import StreamJob, upserting_job
+from chartloom.streaming.job import StreamJob
 from chartloom.toolkit.scratch import materialize
 from chartloom.toolkit.skew import lookup
 
@@ -19,31 +16,36 @@ BURSTS = (
     "model_name string, first_failure_at timestamp_ntz, last_failure_at timestamp_ntz,"
     " failed_calls bigint, patients bigint"
 )
+HOUR = ["experiment_id", "window_start"]
 SPAN = ["model_name", "first_failure_at", "last_failure_at"]
 
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each chunk of rows. A stream's own deduplication would send them all to one task."""
-
-    def distinct(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield from pa.table(chunk).group_by(chunk.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
-def hourly_health(calls: DataFrame, store: Store) -> StreamJob:
-    """Keep the number of calls, failures and unparsable replies, and their latency, per experiment and hour."""
-    parsed = parse_replies(calls).select("response_id", "experiment_id", "called_at", "status", "latency_ms")
-    hour = F.expr("CAST(date(called_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(called_at)) AS window_start")
-    hours = distinct_calls(_thin_out_copies(parsed)).groupBy("experiment_id", hour).agg(
+def _hourly(calls: DataFrame) -> DataFrame:
+    return calls.distinct().groupBy(*HOUR).agg(
         F.expr("count(*) AS calls"),
         F.expr("count_if(status = 'failed') AS failed_calls"),
         F.expr("count_if(status = 'unparsable') AS unparsable_calls"),
         F.expr("avg(latency_ms) AS mean_latency_ms"),
         F.expr("max(latency_ms) AS max_latency_ms"),
     )
-    return upserting_job("call_health", store, hours, ["experiment_id", "window_start"])
+
+
+def hourly_health(calls: DataFrame, store: Store) -> StreamJob:
+    """Keep the number of calls, failures and unparsable replies, and their latency, per experiment and hour.
+
+    Calls are logged without their texts, and a delivery counts just its own hours again. Unlike a stream's own
+    deduplication, this drops a mass of copies before they are shuffled, and keeps no state for every call.
+    """
+    hour = F.expr("CAST(date(called_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(called_at)) AS window_start")
+    outcomes = parse_replies(calls).select("experiment_id", hour, "response_id", "status", "latency_ms")
+    log = store.table("call_outcomes", schema=outcomes.schema, bucket_by="window_start")
+    hours = store.table("call_health", HOUR, _hourly(outcomes).schema)
+
+    def apply(delivery: DataFrame) -> None:
+        touched = materialize(log.append(delivery.distinct()).select(*HOUR).distinct(), "hours")
+        hours.upsert(_hourly(log.read(among=touched)))
+
+    return StreamJob("call_health", store, outcomes, apply, hours.read)
 
 
 def _join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:

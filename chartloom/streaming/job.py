@@ -57,6 +57,7 @@ class StreamJob:
         def deliver(delivery: DataFrame, _: int) -> None:
             with working_scope():
                 self.apply(delivery)
+            self.store.retire()
 
         writer = (
             self.changes.writeStream.outputMode("update")

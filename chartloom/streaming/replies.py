@@ -14,7 +14,7 @@ from chartloom.streaming.job import StreamJob
 from chartloom.toolkit.scratch import materialize
 
 SUMS = ("total_records", *TOTALS)
-LEDGER = ", ".join([*(f"{name} string" for name in CASE), *(f"{name} bigint" for name in SUMS)])
+BALANCES = ", ".join(f"{name} bigint" for name in (*SUMS, "entry"))
 
 
 def _winning_replies(calls: DataFrame, name: str, content: Column) -> DataFrame:
@@ -42,13 +42,9 @@ def live_codes(calls: DataFrame, store: Store) -> StreamJob:
     return StreamJob("live_codes", store, winners, apply, table.read)
 
 
-def _balance(entries: DataFrame, keys: list[str]) -> DataFrame:
-    return entries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in SUMS))
-
-
-def _experiment_scores(entries: DataFrame) -> DataFrame:
-    scored = _balance(entries, ["experiment_id"]).where("total_records > 0")
-    return scored.withColumns(scores(MICRO_SCORES, TOTALS, rounded_ratio))
+def _balance(entries: DataFrame, keys: list[str], entry: int) -> DataFrame:
+    sums = entries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in SUMS))
+    return sums.withColumn("entry", F.lit(entry).cast("bigint"))
 
 
 def live_scores(calls: DataFrame, truth: DataFrame, store: Store) -> StreamJob:
@@ -56,17 +52,33 @@ def live_scores(calls: DataFrame, truth: DataFrame, store: Store) -> StreamJob:
 
     A delivery scores only its own cases again, and books the difference from their earlier counts in a ledger.
     That withdraws whatever superseded replies contributed, and books nothing new when a delivery is repeated.
+    The totals remember the last ledger `entry` that they include, and add just the later ones.
     """
-    requests = store.table("live_request_codes", REQUEST)
-    ledger = store.table("live_score_ledger", schema=LEDGER)
-    totals = store.table("live_scores", schema=_experiment_scores(ledger.read()).schema)
+    winners = _winning_replies(calls, "codes", code_set("body"))
+    requests = store.table("live_request_codes", REQUEST, winners.schema, bucket_by="patient_id")
+    ledger = store.table(
+        "live_score_ledger", schema=f"experiment_id string, patient_id string, {BALANCES}", bucket_by="patient_id"
+    )
+    totals = store.table("live_scores", schema=f"experiment_id string, {BALANCES}")
+
+    def scored(sums: DataFrame) -> DataFrame:
+        return sums.withColumns(scores(MICRO_SCORES, TOTALS, rounded_ratio))
 
     def apply(delivery: DataFrame) -> None:
-        cases = requests.upsert(delivery).select(*CASE).distinct()
+        cases = materialize(requests.upsert(delivery).select(*CASE).distinct(), "cases")
         codes = requests.read(among=cases).selectExpr(*CASE, "explode(codes) AS icd10_code_normalized")
         earned = match_codes(codes, truth).selectExpr(*CASE, "1L", *COUNTS).toDF(*CASE, *SUMS)
-        withdrawn = ledger.read(among=cases).withColumns({name: -F.col(name) for name in SUMS})
-        ledger.append(_balance(earned.unionByName(withdrawn), CASE))
-        totals.replace(_experiment_scores(ledger.read()))
+        withdrawn = ledger.read(among=cases).select(*CASE, *((-F.col(name)).alias(name) for name in SUMS))
+        entry = ledger.next_version()
+        differences = _balance(earned.unionByName(withdrawn), CASE, entry)
+        ledger.append(differences.where(" OR ".join(f"{name} != 0" for name in SUMS)))
+
+        included = totals.read().agg(F.max("entry")).first()[0] or 0
+        unbooked = ledger.read(after=included).where(f"entry > {included}")
+        added = _balance(totals.read().unionByName(unbooked, allowMissingColumns=True), ["experiment_id"], entry)
+        totals.replace(scored(added))
+
+    def read() -> DataFrame:
+        return scored(totals.read().where("total_records > 0").drop("entry"))
 
-    return StreamJob("live_scores", store, _winning_replies(calls, "codes", code_set("body")), apply, totals.read)
+    return StreamJob("live_scores", store, winners, apply, read)

@@ -9,7 +9,7 @@ from chartloom.functions.dates import moment
 from chartloom.operators.turnaround import LOAD, first_answers
 from chartloom.sources.tables import Store
 from chartloom.streaming.job import StreamJob
-from chartloom.toolkit.skew import lookup
+from chartloom.toolkit.scratch import materialize
 
 TURNAROUND = (
     "patient_id string, batch_number bigint, loaded_at timestamp_ntz,"
@@ -26,17 +26,17 @@ def batch_turnaround(
     An outer join of two streams needs a watermark. So both streams are logged without their texts, and a delivery
     matches again just its own patients' rows that lie within a deadline of its timestamps.
     """
-    log = store.table("turnaround_arrivals")
     turnaround = store.table("batch_turnaround", LOAD, TURNAROUND)
     loads = batches.select(*LOAD).dropna()
     replies = calls.where(F.col("experiment_id") == experiment_id).where("raw_response IS NOT NULL").select(*REPLY)
     arrivals = loads.unionByName(replies, allowMissingColumns=True).selectExpr("*", "nvl(loaded_at, called_at) seen_at")
+    log = store.table("turnaround_arrivals", schema=arrivals.schema, bucket_by="patient_id")
 
     def apply(delivery: DataFrame) -> None:
         new = log.append(delivery)
         earliest, latest = map(moment, new.selectExpr("min(seen_at)", "max(seen_at)").first())
-        nearby = log.read().where(F.col("seen_at").between(earliest - deadline, latest + deadline))
-        affected = lookup(nearby, new.select("patient_id").distinct(), ["patient_id"], "left_semi")
+        own = log.read(among=new.select("patient_id").distinct())
+        affected = materialize(own.where(F.col("seen_at").between(earliest - deadline, latest + deadline)), "nearby")
         waiting = affected.where(F.col("loaded_at") <= latest).select(*LOAD)
         turnaround.upsert(first_answers(waiting, affected.where("called_at IS NOT NULL").select(*REPLY), deadline))
 

@@ -28,6 +28,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def touch(self) -> None:
         self._files.create(self._path, False).close()
 

@@ -95,17 +95,32 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, store):
     assert [Path(folder).name for folder in store.table("t").superseded()] == ["0000000001-full"]
 
 
-@pytest.mark.parametrize("max_changes", [64, 1])
-def test_upserts_replace_all_rows_of_their_keys(spark, store, monkeypatch, max_changes):
-    monkeypatch.setattr(tables, "MAX_CHANGES", max_changes)
-    table = store.table("t", keys=["key"])
-    table.upsert(frame(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
+@pytest.mark.parametrize(("changes_per_merge", "bucket_by"), [(8, None), (2, None), (2, "key")])
+def test_upserts_replace_all_rows_of_their_keys(spark, store, monkeypatch, changes_per_merge, bucket_by):
+    monkeypatch.setattr(tables, "CHANGES_PER_MERGE", changes_per_merge)
+    table = store.table("t", keys=["key"], bucket_by=bucket_by)
+    table.replace(frame(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
     table.upsert(frame(spark, ("a", 6), (None, 7)), clearing=frame(spark, ("b", 0)))
-    table.upsert(frame(spark, ("d", 8), ("d", 9)), clearing=frame(spark, ("d", 0)))
+    for _ in range(4):
+        table.upsert(frame(spark, ("d", 8), ("d", 9)), clearing=frame(spark, ("d", 0)))
     reader = Store(spark, store.path).table("t")
     assert tuples(reader.read()) == [("a", 6), ("c", 4), ("d", 8), ("d", 9), (None, 7)]
     assert tuples(reader.read(among=frame(spark, ("b", 0), (None, 0)).select("key"))) == [(None, 7)]
-    assert len(table.folders()) <= max_changes + 1
+    assert any("from" in folder for folder in table.folders()) == (changes_per_merge == 2)
+
+
+def test_small_changes_leave_the_large_one_alone_and_keep_the_folders_few(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "CHANGES_PER_MERGE", 3)
+    table = store.table("t", keys=["key"], bucket_by="key")
+    table.upsert(spark.range(0, 50_000, 1, 1).selectExpr("string(id) AS key", "0 AS value"))
+    (large,) = table.folders()
+    for value in range(1, 16):
+        table.upsert(spark.sql(f"SELECT '7' AS key, {value} AS value"))
+        store.retire()
+        assert table.folders()[0] == large and len(table.folders()) + len(table.superseded()) <= 8
+    found = table.read(among=spark.sql("SELECT '7' AS key"))
+    assert tuples(found) == [("7", 15)] and len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    assert table.read().count() == 50_000
 
 
 def test_dropping_removes_only_files_of_the_same_run(spark, store):

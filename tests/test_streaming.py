@@ -2,6 +2,8 @@
 
 import inspect
 from dataclasses import replace
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +16,20 @@ from chartloom.streaming.health import failure_bursts, hourly_health
 from chartloom.streaming.job import STATE_SETTINGS
 from chartloom.streaming.replies import live_codes, live_scores
 from chartloom.streaming.turnaround import batch_turnaround
-from tests.support import add_file, assert_same_rows, call, defined_rows, label, records, reply, write_tables
+from tests.support import (
+    START,
+    add_file,
+    assert_same_rows,
+    batch,
+    call,
+    defined_rows,
+    experiment,
+    label,
+    records,
+    reply,
+    tuples,
+    write_tables,
+)
 
 BUILDERS = {
     "stream_ready_groups": lambda inputs, store: ready_groups(inputs.batch_stream(), store),
@@ -27,6 +42,7 @@ BUILDERS = {
         inputs.batch_stream(), inputs.call_stream(), "exp_001", store
     ),
 }
+INSTANT = timedelta(microseconds=1)
 STREAMED = ("batched_events", "llm_responses")
 
 
@@ -70,14 +86,44 @@ def test_an_unparsable_newer_reply_withdraws_the_older_codes(spark, store, tmp_p
 def test_a_running_job_picks_up_new_files_and_survives_compaction(
     spark, store, tmp_path, awkward_rows, monkeypatch, name
 ):
-    monkeypatch.setattr(tables, "MAX_CHANGES", 1)
+    monkeypatch.setattr(tables, "CHANGES_PER_MERGE", 2)
     data = write_tables(tmp_path / "data", experiments=awkward_rows["experiments"])
     job = BUILDERS[name](Inputs(spark, data), store)
     query = job.start(every="100 milliseconds")
     try:
-        for part in range(3):
-            add_file(data, "llm_responses", awkward_rows["llm_responses"][part::3])
+        for part in range(4):
+            add_file(data, "llm_responses", awkward_rows["llm_responses"][part::4])
             query.processAllAvailable()
     finally:
         query.stop()
     assert_same_rows(records(job.read()), defined_rows(data, name))
+
+
+def test_totals_catch_up_after_a_crash_without_opening_older_ledger_entries(spark, store, tmp_path):
+    truth = [label("p", "A01"), label("q", "A01")]
+    data = write_tables(tmp_path / "data", llm_responses=[call("p", reply("A01"))], ground_truth=truth)
+    job = BUILDERS["stream_experiment_scores"](Inputs(spark, data), store)
+    job.catch_up()
+    # Deliberately corrupted, so that reading the first patient's entry would fail.
+    for file in Path(store.table("live_score_ledger").path).rglob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    delivery = spark.createDataFrame([("default", "q", "1-1", 99, ["B20"])], job.changes.schema)
+    job.apply(delivery)
+    (Path(store.table("live_scores").folders()[-1]) / "_SUCCESS").unlink()
+    job.apply(delivery)
+    assert tuples(job.read()) == [("default", 2, 1, 1, 1, 0.5, 0.5, 0.5)]
+
+
+def test_a_gap_of_exactly_ten_minutes_does_not_end_a_burst(spark, tmp_path):
+    gap = timedelta(minutes=10)
+    calls = [call("p", None, called_at=START + later) for later in (0 * gap, gap, 2 * gap, 3 * gap + INSTANT)]
+    data = write_tables(tmp_path, llm_responses=calls, experiments=[experiment("default")])
+    assert tuples(following.stream_failure_bursts(spark, data)) == [("model", START, START + 2 * gap, 3, 1)]
+
+
+def test_a_reply_after_exactly_36_hours_is_in_time(spark, tmp_path):
+    waits = {"a": -INSTANT, "b": timedelta(0), "c": timedelta(hours=36), "d": timedelta(hours=36) + INSTANT}
+    calls = [call(patient, "{}", experiment_id="exp_001", called_at=START + wait) for patient, wait in waits.items()]
+    data = write_tables(tmp_path, llm_responses=calls, batched_events=[batch(patient, 1) for patient in waits])
+    found = following.stream_batch_turnaround(spark, data)
+    assert tuples(found, "patient_id", "wait_seconds") == [("a", None), ("b", 0), ("c", 129_600), ("d", None)]
