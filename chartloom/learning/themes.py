@@ -1,9 +1,10 @@
 """Recurring themes in the reasons that a model gives for wrong codes."""
 
+from math import ceil
+
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,34 +16,51 @@ from chartloom.toolkit.ordering import first_per_key
 from chartloom.toolkit.scratch import materialize
 from chartloom.toolkit.skew import lookup
 
-# Rarer words name a particular drug or disease; the common ones say how the model reasoned.
-MIN_WORD_SHARE = 0.02
-FILLER_WORDS = ["a", "an", "and", "as", "by", "from", "it", "of", "the", "to", "was"]
+HASHED_WORDS = 2**14
+WORDINGS_PER_PARTITION = 200_000
 TERMS_PER_THEME = 6
 CODES_PER_THEME = 3
 SEED = 7
 
-# The theme of items with no justification, or none of the common words.
+# The theme of items whose justification is missing or has no word.
 NO_THEME = -1
 
 
-def _cluster(reasons: DataFrame, count: int) -> tuple[DataFrame, list[list[str]]]:
-    """Give each distinct justification a `theme`; also returns each theme's leading terms."""
-    worded = reasons.withColumn("words", F.array_except(words("justification"), F.lit(FILLER_WORDS)))
-    counter = CountVectorizer(inputCol="words", outputCol="counts", minDF=MIN_WORD_SHARE, binary=True)
-    encoder = Pipeline(stages=[counter, Normalizer(inputCol="counts", outputCol="features")]).fit(worded)
-    vocabulary = encoder.stages[0].vocabulary
-    if not vocabulary:
-        return reasons.withColumn("theme", F.lit(NO_THEME)), []
-    vectors = encoder.transform(worded.where(F.arrays_overlap("words", F.lit(vocabulary))))
-    vectors = materialize(vectors.select("justification", "features"), "justification-vectors")
+def _features(wordings: DataFrame) -> DataFrame:
+    """Unit vectors of all the words, each weighted by its IDF and by the logarithm of how many wordings share it.
+
+    IDF alone would stress the names of single drugs and diseases, which tell of nothing that recurs.
+    """
+    hashed = HashingTF(inputCol="words", outputCol="found", numFeatures=HASHED_WORDS, binary=True).transform(wordings)
+    counts = IDF(inputCol="found").fit(hashed)
+    sharing = (counts.numDocs + 1) * np.exp(-counts.idf.toArray())
+    weights = np.log1p(counts.numDocs / sharing) * np.log(sharing)
+    weighted = ElementwiseProduct(scalingVec=weights, inputCol="found", outputCol="weighted").transform(hashed)
+    return Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
+
+
+def _cluster(wordings: DataFrame, count: int) -> DataFrame:
+    """Give each distinct justification a `theme`; it weighs as much as its number of `uses`."""
+    total = wordings.count()
+    if not total:
+        return wordings.withColumn("theme", F.lit(NO_THEME))
+    # The starting centres are drawn by position, so the rows get a layout that depends on nothing but themselves.
+    laid_out = wordings.repartition(ceil(total / WORDINGS_PER_PARTITION), "justification")
+    vectors = _features(laid_out.sortWithinPartitions("justification"))
     # The block solver fails when there are fewer distinct wordings than themes.
-    model = KMeans(k=count, seed=SEED, maxIter=10, solver="row", predictionCol="theme").fit(vectors)
-    terms = [
-        [vocabulary[word] for word in np.argsort(-centre)[:TERMS_PER_THEME] if centre[word] > 0]
-        for centre in model.clusterCenters()
-    ]
-    return model.transform(vectors).drop("features"), terms
+    means = KMeans(k=count, seed=SEED, maxIter=10, solver="row", weightCol="uses", predictionCol="theme")
+    return materialize(means.fit(vectors).transform(vectors).select(*wordings.columns, "theme"), "themed-wordings")
+
+
+def _leading_terms(assigned: DataFrame) -> DataFrame:
+    """Name each theme by the words that are both frequent in it and rare outside it."""
+    telling = F.array_except("words", F.lit(StopWordsRemover.loadDefaultStopWords("english")))
+    own = assigned.withColumn("word", F.explode(telling)).groupBy("theme", "word").agg(F.sum("uses").alias("uses"))
+    rated = own.withColumn("merit", F.expr("uses * (uses / sum(uses) OVER (PARTITION BY word))"))
+    best = first_per_key(rated, ["theme"], [F.desc("merit"), "word"], TERMS_PER_THEME, "place")
+    listed = best.groupBy("theme").agg(F.expr("sort_array(collect_list(struct(place, word, merit))) AS terms"))
+    leading = "filter(terms, term -> 4 * term.merit >= terms[0].merit)"
+    return listed.selectExpr("theme", f"array_join({leading}.word, ' ') AS top_terms")
 
 
 def find_themes(codes: DataFrame, truth: DataFrame, count: int = 8) -> DataFrame:
@@ -54,8 +72,11 @@ def find_themes(codes: DataFrame, truth: DataFrame, count: int = 8) -> DataFrame
     labels = true_codes(truth)
     labelled = lookup(case_codes(codes, "justification"), labels.select("patient_id"), ["patient_id"], "left_semi")
     wrong = materialize(lookup(labelled, labels, CANDIDATE, "left_anti"), "wrong-codes")
-    assigned, terms = _cluster(wrong.select("justification").dropna().distinct(), count)
-    themed = materialize(lookup(wrong, assigned, ["justification"]).fillna({"theme": NO_THEME}), "themed-codes")
+    wordings = wrong.groupBy("justification").agg(F.count("*").alias("uses"))
+    wordings = wordings.withColumn("words", words("justification")).where("size(words) > 0")
+    assigned = _cluster(materialize(wordings, "wordings"), count)
+    themed = lookup(wrong, assigned.select("justification", "theme"), ["justification"])
+    themed = materialize(themed.fillna({"theme": NO_THEME}), "themed-codes")
 
     def most_frequent(column: str, top: int) -> DataFrame:
         counted = themed.groupBy("theme", column).count()
@@ -69,10 +90,10 @@ def find_themes(codes: DataFrame, truth: DataFrame, count: int = 8) -> DataFrame
     top_codes = most_frequent("icd10_code", CODES_PER_THEME).groupBy("theme").agg(
         F.expr("sort_array(collect_list(struct(place, icd10_code))).icd10_code AS top_codes")
     )
-    names = F.lit([" ".join(leading) for leading in terms]).cast("array<string>")
-    return reach.join(top_codes, "theme").join(most_frequent("justification", 1), "theme").select(
+    described = reach.join(top_codes, "theme").join(most_frequent("justification", 1), "theme")
+    return described.join(_leading_terms(assigned), "theme", "left").select(
         F.expr("bigint(theme) AS theme"),
-        F.get(names, "theme").alias("top_terms"),
+        "top_terms",
         "wrong_codes",
         "patients",
         "experiments",

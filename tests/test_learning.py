@@ -12,7 +12,7 @@ from chartloom.plans.training.jobs import (
     learned_code_prediction,
     learned_missing_codes,
 )
-from tests.support import call, defined_rows, label, reply, tuples, write_tables
+from tests.support import call, defined_rows, label, reply, setting, tuples, write_tables
 
 
 def is_held_out(patient):
@@ -118,6 +118,19 @@ def test_themes_gather_like_justifications_of_wrong_codes(spark, tmp_path):
     ]
 
 
+def test_a_rare_wording_that_recurs_is_a_theme_on_any_partitioning(spark, tmp_path):
+    reasons = [("B20", f"Deduced from drug d{n}.") for n in range(70)] + [("C33", "Misread room label.")] * 40
+    bodies = (json.dumps({"icd10_codes": [{"code": code, "justification": text}]}) for code, text in reasons)
+    calls, truth = [call(str(n), body) for n, body in enumerate(bodies)], [label(str(n), "A01") for n in range(110)]
+    data, found = write_tables(tmp_path, llm_responses=calls, ground_truth=truth), []
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        for partitions in (4, 7):
+            with setting(spark, "spark.sql.shuffle.partitions", partitions):
+                found.append(sorted(error_themes(spark, data, count=2).collect()))
+    assert found[0] == found[1]
+    assert {row.top_terms: row.wrong_codes for row in found[0]} == {"deduced drug": 70, "label misread room": 40}
+
+
 def test_every_wrong_item_falls_in_one_theme(spark, awkward_dir):
     truth = code_sets(defined_rows(awkward_dir, "true_codes"))
     items = [(row["patient_id"], row["icd10_code_normalized"]) for row in defined_rows(awkward_dir, "extracted_codes")]
