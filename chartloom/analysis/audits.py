@@ -7,6 +7,7 @@ from chartloom.functions.codes import NOT_NORMALIZED
 from chartloom.operators.coverage import BATCH
 from chartloom.toolkit.ordering import look_back
 from chartloom.toolkit.scratch import materialize
+from chartloom.toolkit.skew import lookup
 
 ID_CHECKS = {
     "null_member_id": "patient_id IS NULL",
@@ -50,22 +51,22 @@ def check_sources(batches: DataFrame, truth: DataFrame) -> DataFrame:
 
 def audit_sequences(batches: DataFrame) -> DataFrame:
     """Per patient: repeated rows, gaps in the numbering, numbers with differing texts, and numbers that came late."""
-    # Texts are compared by length and hash, so that none has to be shuffled.
-    digest = F.expr("nvl2(clinical_text, xxhash64(clinical_text), NULL)")
-    hashed = batches.dropna(subset=BATCH).withColumn("digest", digest)
-    numbers = hashed.groupBy(*BATCH).agg(
-        F.expr("count(*) AS copies"),
-        F.expr("min(loaded_at) AS arrival"),
-        F.expr("min(digest) != max(digest) OR min(text_length) != max(text_length) AS conflicting"),
-    )
+    numbered = batches.dropna(subset=BATCH)
+    numbers = numbered.groupBy(*BATCH).agg(F.expr("count(*) AS copies"), F.expr("min(loaded_at) AS arrival"))
+    numbers = materialize(numbers, "batch-numbers")
+    # Only the texts of repeated numbers need comparing.
+    repeated = materialize(numbers.where("copies > 1").select(*BATCH), "repeated-numbers")
+    texts = lookup(numbered, repeated, BATCH, "left_semi").select(*BATCH, "clinical_text").dropna().distinct()
+    conflicts = texts.groupBy(*BATCH).count().where("count > 1").selectExpr("patient_id", "true AS conflicting")
     compared = look_back(
-        materialize(numbers, "batch-numbers"),
+        numbers,
         ["patient_id"],
         [F.desc("batch_number")],
         minimums={"next_number": "batch_number", "first_higher_arrival": "arrival"},
     )
-    return compared.selectExpr("*", "coalesce(next_number - batch_number - 1, 0) AS gap").groupBy("patient_id").agg(
-        F.expr("count(*) AS batches"),
+    gaps = compared.selectExpr("*", "coalesce(next_number - batch_number - 1, 0) AS gap")
+    return gaps.unionByName(conflicts, allowMissingColumns=True).groupBy("patient_id").agg(
+        F.expr("count(batch_number) AS batches"),
         F.expr("sum(copies - 1) AS surplus_rows"),
         F.expr("sum(gap) AS missing_numbers"),
         F.expr("max(gap) AS longest_gap"),

@@ -7,11 +7,11 @@ these hold an experiment to account for the patients it lost, and don't punish i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.codes import normalize_code
+from chartloom.functions.codes import code_items, normalize_code
 from chartloom.functions.scores import COUNTS
-from chartloom.operators.codes import case_codes, current_codes
-from chartloom.sources.calls import CASE
-from chartloom.toolkit.skew import lookup
+from chartloom.operators.replies import parse_replies
+from chartloom.sources.calls import CALL, CASE, REQUEST, newest_first
+from chartloom.toolkit.ordering import first_per_key
 
 CASE_CODE = [*CASE, "icd10_code"]
 
@@ -19,11 +19,14 @@ CASE_CODE = [*CASE, "icd10_code"]
 OUTCOMES = ("tp", "fp", "fn")
 
 
+def _cleaned_codes(truth: DataFrame) -> DataFrame:
+    pieces = truth.where("patient_id IS NOT NULL").selectExpr("patient_id", "explode(expected_codes_array) AS piece")
+    return pieces.select("patient_id", normalize_code(F.col("piece")).alias("icd10_code")).where("icd10_code != ''")
+
+
 def true_codes(truth: DataFrame) -> DataFrame:
     """Each patient's distinct, normalised, non-empty expected codes, over all their truth rows."""
-    pieces = truth.where("patient_id IS NOT NULL").selectExpr("patient_id", "explode(expected_codes_array) AS piece")
-    codes = pieces.select("patient_id", normalize_code(F.col("piece")).alias("icd10_code"))
-    return codes.where("icd10_code != ''").distinct()
+    return _cleaned_codes(truth).distinct()
 
 
 def _outcome(extracted: str, true: str) -> Column:
@@ -31,12 +34,20 @@ def _outcome(extracted: str, true: str) -> Column:
 
 
 def judge_codes(calls: DataFrame, truth: DataFrame) -> DataFrame:
-    """One row per case and code that is extracted or true, with its outcome and its highest evidence_count."""
-    labels = true_codes(truth)
-    expected = calls.select(*CASE).distinct().join(labels, "patient_id")
-    extracted = case_codes(current_codes(calls, ["evidence_count"]), "evidence_count")
-    labelled = lookup(extracted, labels.select("patient_id"), ["patient_id"], "left_semi")
-    both = labelled.unionByName(expected, allowMissingColumns=True)
+    """One row per case and code that is extracted or true, with its outcome and its highest evidence_count.
+
+    Both tables are read once. Besides its codes every case gets one row without a code, which turns into its labels.
+    """
+    labels = _cleaned_codes(truth).groupBy("patient_id").agg(F.expr("collect_set(icd10_code) AS labels"))
+    parsed = parse_replies(calls).withColumn("items", code_items("body", ["evidence_count"]))
+    narrow = parsed.selectExpr(*CALL, "called_at", "raw_response IS NULL AS failed", "items")
+    latest = first_per_key(narrow, REQUEST, ["failed", *newest_first()], 1, "recency")
+    items = latest.selectExpr(*CASE, "explode_outer(array_append(items, NULL)) AS item")
+    codes = items.groupBy(*CASE, normalize_code(F.col("item.icd10_code")).alias("code")).agg(
+        F.expr("max(item.evidence_count) AS evidence_count")
+    )
+    labelled = codes.where("code IS DISTINCT FROM ''").join(labels, "patient_id")
+    both = labelled.withColumn("icd10_code", F.expr("explode(nvl2(code, array(code), labels))"))
     return both.groupBy(*CASE_CODE).agg(
         _outcome(extracted="evidence_count IS NOT NULL", true="evidence_count IS NULL"),
         F.expr("max(evidence_count) AS evidence_count"),
