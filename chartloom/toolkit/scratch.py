@@ -17,22 +17,27 @@ _tables_in_scope: ContextVar[list[Location] | None] = ContextVar("tables_in_scop
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="chartloom-")
+def _local_folder(spark: SparkSession) -> str:
+    folder = tempfile.mkdtemp(prefix="chartloom-")
+    Location(spark, folder).remove_at_exit()
+    return folder
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach. Only a single-machine session may leave it unset.
+
+    It then gets a temporary folder, which goes when the application ends.
+    """
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    return _local_folder()
+    return _local_folder(spark)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
