@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +34,14 @@ def _converter(default: object) -> Callable[[str], object]:
     return value if convert else str
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartloom", description="Extract and score diagnosis codes on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
-        command.add_argument("data_dir", help="the folder with the input tables, or catalog:DATABASE")
+        command.set_defaults(function=job)
+        command.add_argument("data_dir", help="the input tables: FOLDER or catalog:DATABASE, then maybe +store:FOLDER")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
         command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
@@ -61,15 +62,17 @@ def _backend(spark: SparkSession, name: str) -> Backend | None:
 
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    job = JOBS[arguments.job]
+    job = arguments.function
     options = {keyword.name: getattr(arguments, keyword.name) for keyword in _keywords(job)}
     if "backend" in options:
         options["backend"] = _backend(spark, options["backend"])
     return job(spark, arguments.data_dir, **options)
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Callable] = JOBS
+) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     settings = dict(each.split("=", 1) for each in arguments.conf)
     result = run_job(spark or build_session(settings=settings), arguments)
     if arguments.save:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartloom.functions.codes import mentions
+from chartloom.functions.json_values import value_at, with_json
 from chartloom.inference.clients import ANSWER, ModelClient, answer_chunks
 from chartloom.inference.prompts import SENDABLE
 from chartloom.sources.calls import newest_first
@@ -22,7 +23,7 @@ class Backend(Protocol):
         """Return every request once, without `messages` and with `raw_response` and `error_message`.
 
         A failed call has a null raw_response. A request whose user message is null must not be sent; it gets
-        two nulls.
+        two nulls. A backend may add `adapted_response`, which is parsed instead wherever it isn't null.
         """
 
 
@@ -69,14 +70,15 @@ class ClientBackend:
     """Calls a model client from the executors, with at most `concurrency` calls open in the whole cluster.
 
     Calls mostly wait, so each task keeps up to `calls_per_task` of them open. Transient errors are tried
-    `attempts` times in all, with pauses that double from `pause_seconds`. A task that is lost repeats its calls;
-    `chartloom.runs.waves` bounds how much work that can be. Answers also carry called_at and latency_ms.
+    `attempts` times in all, after any wait that the service asks for plus a pause that doubles from `pause_seconds`.
+    A task that is lost repeats its calls; `chartloom.runs.recording` bounds how many that can be. Answers also carry
+    called_at, latency_ms and adapted_response.
     """
 
     client: ModelClient
     concurrency: int = 32
     calls_per_task: int = 4
-    attempts: int = 4
+    attempts: int = 7
     pause_seconds: float = 1.0
 
     def __post_init__(self):
@@ -90,4 +92,16 @@ class ClientBackend:
         )
         kept = [field for field in requests.schema if field.name != "messages"]
         schema = StructType([*kept, *from_arrow_schema(ANSWER, prefer_timestamp_ntz=True)])
-        return requests.repartition(self.concurrency // threads).mapInArrow(answer, schema)
+        return _with_adapted_response(requests.repartition(self.concurrency // threads).mapInArrow(answer, schema))
+
+
+def _with_adapted_response(answers: DataFrame) -> DataFrame:
+    """Chat services wrap their text in a message object; add an envelope that has it where the parser looks.
+
+    A message without content is read as its refusal, and so counts as unparsable.
+    """
+    message = value_at("envelope", "choices[0].message", "struct<content: string, refusal: string>")
+    choice = F.struct(F.coalesce(message.content, message.refusal, F.lit("")).alias("message"))
+    adapted = F.struct(F.array(choice).alias("choices"), value_at("envelope", "usage", "variant").alias("usage"))
+    parsed = with_json(answers, "envelope", F.col("raw_response"))
+    return parsed.withColumn("adapted_response", F.when(message.isNotNull(), F.to_json(adapted))).drop("envelope")

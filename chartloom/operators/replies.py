@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.codes import CODES_FIELD, code_items, normalized_set
 from chartloom.functions.json_values import BARE_ARRAY, json_at, length_or_zero, text_at, value_at, with_json
 from chartloom.functions.text import strip_fences
-from chartloom.sources.calls import CALL, REQUEST, distinct_calls, newest_first
+from chartloom.sources.calls import CALL, REQUEST, distinct_calls, newest_first, readable_response
 from chartloom.toolkit.ordering import first_per_key
 
 # Where a service's envelope may hold the reply's text, in order of preference.
@@ -20,8 +20,8 @@ CODE_FIELD = r'"code"\s*:\s*"([^"\\]*)"'
 
 
 def with_envelope(calls: DataFrame) -> DataFrame:
-    """Add `envelope`, the parsed raw_response."""
-    return with_json(calls, "envelope", F.col("raw_response"))
+    """Add `envelope`, the parsed reply."""
+    return with_json(calls, "envelope", readable_response(calls))
 
 
 def parse_replies(calls: DataFrame) -> DataFrame:

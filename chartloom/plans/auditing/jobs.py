@@ -6,6 +6,7 @@ from chartloom.analysis import audits, evidence, grading, monitoring, validity
 from chartloom.inference.offline import offline_grader
 from chartloom.inference.service import service_or_dry_run
 from chartloom.operators.codes import current_codes
+from chartloom.runs.recording import REQUESTS_PER_WAVE, RecordingBackend
 from chartloom.sources.inputs import Inputs
 from chartloom.sources.tables import Store
 
@@ -104,15 +105,23 @@ def missed_documented_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_justifications(
-    spark: SparkSession, data_dir: str, *, model_name: str = "grader", concurrency: int = 32, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_name: str = "grader",
+    concurrency: int = 32,
+    requests_per_wave: int = REQUESTS_PER_WAVE,
+    output: str | None = None,
 ) -> DataFrame:
     """Have the configured model service grade each code against the chart entries it cites, and store the grades.
 
-    `model_name` is the grading model's name at that service. Without a configured service this is a dry run,
-    answered by offline rules and marked so in graded_by.
+    `model_name` is the grading model's name at that service. Its replies are logged untouched, wave by wave, and a
+    restart sends only what has no reply. Without a configured service this is a dry run, answered by offline rules and
+    marked so in graded_by.
     """
-    inputs = Inputs(spark, data_dir)
-    grader, backend = service_or_dry_run(spark, grading.grader(model_name), offline_grader, concurrency)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output)
+    grader, service = service_or_dry_run(spark, grading.grader(model_name), offline_grader, concurrency)
+    backend = RecordingBackend(service, store.table("grading_calls"), requests_per_wave=requests_per_wave)
     codes = current_codes(inputs.calls_to_parse, ["justification", "citations"])
     grades = grading.grade_codes(codes, evidence.chart_events(inputs.batches_to_search), grader, backend)
-    return Store(spark, output).table("justification_grades").replace(grades)
+    return store.table("justification_grades").replace(grades)

@@ -15,7 +15,7 @@ from chartloom.operators.extraction import extract_codes, log_run
 from chartloom.operators.replies import parse_replies, result_fields, salvage
 from chartloom.plans.defaults import BASELINE_EXPERIMENT, GROUP_SIZE, GROUPED_EXPERIMENT
 from chartloom.runs import full, outputs, recording
-from chartloom.sources.calls import CALL, distinct_calls
+from chartloom.sources.calls import CALL
 from chartloom.sources.inputs import Inputs
 from chartloom.sources.tables import Store
 
@@ -42,17 +42,18 @@ def live_model_extraction(
     *,
     experiment_id: str = GROUPED_EXPERIMENT,
     concurrency: int = 32,
-    waves: int = 2,
+    requests_per_wave: int = recording.REQUESTS_PER_WAVE,
     output: str | None = None,
 ) -> DataFrame:
     """Send every group's prompt to the configured model service, a bounded number at a time, and store the replies.
 
-    The calls are added to a table with the columns of the call log, so they can be replayed and analysed later.
+    The replies are logged untouched, wave by wave, and a restart sends only what has no reply. Other jobs score and
+    analyse them when "+store:<output>" follows their data folder.
     Without a configured service this is a dry run, answered by offline rules and marked so in model_name.
     """
     inputs = Inputs(spark, data_dir)
     experiment, backend = service_or_dry_run(spark, inputs.experiment(experiment_id), offline_coder, concurrency)
-    return recording.record_calls(inputs.batches, experiment, backend, Store(spark, output), waves)
+    return recording.record_calls(inputs.batches, experiment, backend, Store(spark, output), requests_per_wave)
 
 
 def call_log(
@@ -66,7 +67,8 @@ def call_log(
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unwrap and parse every logged call's reply, marking the failed and unparsable ones."""
-    parsed = parse_replies(distinct_calls(Inputs(spark, data_dir).calls))
+    # Copies of a call are exact, so hashing whole rows finds them without sorting any text.
+    parsed = parse_replies(Inputs(spark, data_dir).calls.select(*CALL, "raw_response").distinct())
     fields = result_fields()
     return parsed.withColumns(fields).select(*CALL, "status", "llm_response", *fields)
 

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from chartloom.plans.extracting import jobs as extracting
 from chartloom.plans.following import jobs as following
 from chartloom.plans.labelling import jobs as labelling
 from chartloom.plans.preparing import jobs as preparing
+from chartloom.plans.rehearsing import jobs as rehearsing
 from chartloom.plans.reporting import jobs as reporting
 from chartloom.plans.running import jobs as running
 from chartloom.plans.scoring import jobs as scoring
@@ -19,6 +21,7 @@ from chartloom.plans.training import jobs as training
 
 TOPICS = (
     running,
+    rehearsing,
     preparing,
     extracting,
     scoring,
@@ -31,9 +34,15 @@ TOPICS = (
     following,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for topic in TOPICS
-    for name, job in vars(topic).items()
-    if inspect.isfunction(job) and job.__module__ == topic.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*topics: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define."""
+    return {
+        name: job
+        for topic in topics
+        for name, job in vars(topic).items()
+        if inspect.isfunction(job) and job.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(*TOPICS)

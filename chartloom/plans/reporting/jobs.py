@@ -12,6 +12,7 @@ from chartloom.operators.codes import current_codes, with_experiment_names
 from chartloom.operators.extraction import recorded_results
 from chartloom.operators.scoring import match_codes, score_records, summarize
 from chartloom.plans.defaults import BASELINE_EXPERIMENT
+from chartloom.runs.history import RUN_SUMMARIES
 from chartloom.runs.outputs import CODES, MATCHES, RECORDS, RESULTS, SUMMARY
 from chartloom.sources.inputs import Inputs
 from chartloom.sources.staging import only_patients
@@ -89,7 +90,8 @@ def report_latest_summaries(
     """Show the headline scores of the newest experiments; recorded ones date from their last call."""
     inputs = Inputs(spark, data_dir)
     if output:
-        return reports.latest_summaries(_stored(inputs, output, SUMMARY), count)
+        kept = RUN_SUMMARIES if Store(spark, output).table(RUN_SUMMARIES).exists() else SUMMARY
+        return reports.latest_summaries(_stored(inputs, output, kept), count)
     summaries = summarize(_records(inputs, None)).drop("evaluated_at")
     last_calls = inputs.calls.groupBy("experiment_id").agg(F.expr("max(called_at) AS evaluated_at"))
     dated = with_experiment_names(summaries.join(last_calls, "experiment_id"), inputs.experiments)

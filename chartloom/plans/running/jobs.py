@@ -2,12 +2,10 @@
 
 from collections.abc import Iterable
 from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.dates import moment
 from chartloom.inference import Backend, ReplayBackend
 from chartloom.operators.batching import GROUP
 from chartloom.operators.codes import current_codes, flatten_results, with_code_list, with_experiment_names
@@ -23,8 +21,8 @@ from chartloom.sources.tables import Store
 def _finished_run(spark: SparkSession, data_dir: str) -> Store:
     """A new store that holds the six tables of the replayed baseline experiment."""
     inputs, store = Inputs(spark, data_dir), Store(spark)
-    backend = ReplayBackend(inputs.calls, BASELINE_EXPERIMENT)
-    full.run(inputs.batches, inputs.truth, inputs.experiment(BASELINE_EXPERIMENT), backend, store)
+    experiment = replace(inputs.experiment(BASELINE_EXPERIMENT), batch_group_size=None)
+    full.run(inputs.batches, inputs.truth, experiment, ReplayBackend(inputs.calls, BASELINE_EXPERIMENT), store)
     return store
 
 
@@ -35,19 +33,29 @@ def run_experiment(
     experiment_id: str = BASELINE_EXPERIMENT,
     experiment_name: str | None = None,
     model_name: str | None = None,
+    group_size: int = 0,
+    patients: Iterable[str] | DataFrame | None = None,
     backend: Backend | None = None,
     on_error: OnError = "record",
     output: str | None = None,
 ) -> DataFrame:
     """Run one experiment from clinical text to six stored tables, and return its scores.
 
-    Whatever isn't given comes from the experiments table; an id that it lacks needs at least a model. The backend
-    defaults to the recorded calls.
+    Charts are sent whole unless `group_size` is positive, and `patients` limits the run to those. Whatever else isn't
+    given comes from the experiments table; an id that it lacks needs at least a model. The backend defaults to the
+    recorded calls, which can't speak for another model. An `output` also keeps the summaries of earlier experiments.
     """
-    inputs = Inputs(spark, data_dir)
-    experiment = inputs.experiment(experiment_id, experiment_name, model_name)
-    backend = backend or ReplayBackend(inputs.calls, experiment_id)
-    return full.run(inputs.batches, inputs.truth, experiment, backend, Store(spark, output), on_error)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output)
+    experiment = replace(inputs.experiment(experiment_id, experiment_name, model_name), batch_group_size=group_size)
+    if backend is None:
+        if model_name is not None and model_name != inputs.experiment(experiment_id).model_name:
+            raise ValueError(f"The replies recorded for {experiment_id!r} aren't {model_name}'s; choose a backend.")
+        backend = ReplayBackend(inputs.calls, experiment_id)
+    batches = inputs.batches if patients is None else only_patients(inputs.batches, patients)
+    summary = full.run(batches, inputs.truth, experiment, backend, store, on_error)
+    if output:
+        history.remember_run(summary, store, experiment_id)
+    return summary
 
 
 def run_grouped_extraction(
@@ -110,24 +118,15 @@ def run_incremental_extraction(
     spark: SparkSession,
     data_dir: str,
     *,
-    backfill_before: datetime | None = datetime(2025, 4, 1, 6),
     experiment_id: str = BASELINE_EXPERIMENT,
     backend: Backend | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Bring stored results up to date by redoing only patients with new batches, and say what became of each.
-
-    An empty store is first filled from the rows loaded before `backfill_before`, unless that is None.
-    """
+    """Bring stored results up to date by redoing only patients with new batches, and say what became of each."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output)
-    experiment = replace(inputs.experiment(experiment_id), batch_group_size=None)
     backend = backend or ReplayBackend(inputs.calls, experiment_id)
-    earlier = incremental.progress(store, experiment_id)
-    if backfill_before and not earlier.runs:
-        backlog = inputs.batches.where(F.col("loaded_at") < moment(backfill_before))
-        earlier = incremental.refresh(backlog, experiment, backend, store)
-    incremental.refresh(inputs.batches, experiment, backend, store)
-    return incremental.results_since(store, experiment_id, earlier).selectExpr(
+    incremental.refresh(inputs.batches, inputs.experiment(experiment_id), backend, store)
+    return incremental.stored_results(store, experiment_id).selectExpr(
         "patient_id",
         "batch_group_range",
         "min_date",
@@ -144,23 +143,17 @@ def resume_extraction(
     spark: SparkSession,
     data_dir: str,
     *,
-    waves: int = 3,
-    pause_after: int | None = 1,
     experiment_id: str = GROUPED_EXPERIMENT,
     group_size: int = GROUP_SIZE,
+    groups_per_wave: int = resumable.GROUPS_PER_WAVE,
     backend: Backend | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Finish a grouped extraction from whatever its output holds, without sending stored groups again.
-
-    Unless `pause_after` is None, the run first stops after that many waves and then starts afresh, as a drill.
-    """
-    inputs, store = Inputs(spark, data_dir), Store(spark, output)
+    """Finish a grouped extraction from whatever its output holds, without sending stored groups again."""
+    inputs = Inputs(spark, data_dir)
     experiment = replace(inputs.experiment(experiment_id), batch_group_size=group_size)
     backend = backend or ReplayBackend(inputs.calls, experiment_id)
-    if pause_after:
-        resumable.extract_remaining(inputs.batches, experiment, backend, store, waves, stop_after=pause_after)
-    results = resumable.extract_remaining(inputs.batches, experiment, backend, Store(spark, store.path), waves)
+    results = resumable.extract_remaining(inputs.batches, experiment, backend, Store(spark, output), groups_per_wave)
     return with_code_list(results).select(
         *GROUP, "batch_group_range", "status", "num_codes_extracted", "codes", "attempt"
     )
@@ -177,46 +170,42 @@ def experiment_history(
     data_dir: str,
     *,
     experiment_id: str = BASELINE_EXPERIMENT,
-    backfill_before: datetime | None = datetime(2025, 5, 1),
+    run_number: int = 1,
     output: str | None = None,
 ) -> DataFrame:
-    """Score one experiment again into the shared history, leaving the other experiments' rows as they are.
-
-    An empty history is first filled from all experiments' calls before `backfill_before`, unless that is None.
-    """
-    inputs, store = Inputs(spark, data_dir), Store(spark, output)
-
-    def record(calls: DataFrame, rerun: list[str]) -> DataFrame:
-        codes = with_experiment_names(current_codes(calls), inputs.experiments)
-        return history.record_scores(codes, inputs.truth, store, rerun)
-
-    if backfill_before and not store.table(history.SUMMARIES).exists():
-        record(inputs.calls_to_parse.where(F.col("called_at") < moment(backfill_before)), [])
-    summaries = record(inputs.calls_to_parse.where(F.col("experiment_id") == experiment_id), [experiment_id])
+    """Score one experiment into the shared history as `run_number`, leaving the other experiments' rows as they are."""
+    inputs = Inputs(spark, data_dir)
+    calls = inputs.calls_to_parse.where(F.col("experiment_id") == experiment_id)
+    codes = with_experiment_names(current_codes(calls), inputs.experiments)
+    summaries = history.record_scores(codes, inputs.truth, Store(spark, output), run_number, [experiment_id])
     return summaries.select(
         "experiment_id", "experiment_name", "run_number", "total_records", *TOTALS, "micro_f1", "macro_f1"
     )
 
 
-def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the results of a whole-chart run and of a grouped run, and put both through the declared tests.
+def validate_results(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Put the results stored in `output` through the declared tests; without one, a whole-chart and a grouped run."""
 
-    `chartloom.runs.outputs.validate` tests a run that is already stored.
-    """
-    inputs = Inputs(spark, data_dir)
+    def tested(store: Store, experiment_id: str | None) -> DataFrame:
+        named = F.lit(experiment_id).cast("string").alias("experiment_id")
+        return outputs.validate(store).select(named, "*").drop("table_name")
 
-    def outcomes(experiment_id: str, group_size: int | None) -> DataFrame:
-        store = Store(spark)
+    def replayed(experiment_id: str, group_size: int | None) -> DataFrame:
+        inputs, store = Inputs(spark, data_dir), Store(spark)
         experiment = replace(inputs.experiment(experiment_id), batch_group_size=group_size)
         full.store_results(inputs.batches, experiment, ReplayBackend(inputs.calls, experiment_id), store)
-        return outputs.validate(store).select(F.lit(experiment_id).alias("experiment_id"), "*").drop("table_name")
+        return tested(store, experiment_id)
 
-    return outcomes(BASELINE_EXPERIMENT, None).unionByName(outcomes(GROUPED_EXPERIMENT, GROUP_SIZE))
+    if output:
+        store = Store(spark, output)
+        return tested(store, store.table(outputs.RESULTS).read().agg(F.max("experiment_id")).first()[0])
+    return replayed(BASELINE_EXPERIMENT, None).unionByName(replayed(GROUPED_EXPERIMENT, GROUP_SIZE))
 
 
 def output_table_counts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """List the tables stored in `output` with their row counts; without one, those of a fresh baseline run."""
-    return outputs.count_tables(Store(spark, output) if output else _finished_run(spark, data_dir))
+    """List the output tables found in `output` with their row counts; without one, those of a fresh baseline run."""
+    store = Store(spark, output) if output else _finished_run(spark, data_dir)
+    return outputs.count_tables(store, [name for name in store.names() if name in outputs.OUTPUT_TABLES])
 
 
 def reset_outputs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

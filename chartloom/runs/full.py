@@ -9,6 +9,7 @@ from chartloom.operators.codes import flatten_results
 from chartloom.operators.extraction import OnError, extract, log_run
 from chartloom.operators.scoring import match_codes, score_records, summarize
 from chartloom.runs.outputs import CALL_LOG, CODES, MATCHES, RECORDS, RESULTS, SUMMARY
+from chartloom.runs.recording import durable
 from chartloom.sources.tables import Store
 
 
@@ -17,10 +18,11 @@ def store_results(
 ) -> DataFrame:
     """Send each batch group to the backend once, replace the results table and return it.
 
-    Later steps read the stored rows, so none of them can cause another call.
+    Later steps read the stored rows, so none of them can cause another call. Paid replies are logged as they come,
+    and a rerun into the same store takes them from there.
     """
     groups = group_batches(batches, experiment.batch_group_size)
-    return store.table(RESULTS).replace(extract(groups, experiment, backend, on_error))
+    return store.table(RESULTS).replace(extract(groups, experiment, durable(backend, store), on_error))
 
 
 def store_scores(codes: DataFrame, truth: DataFrame, store: Store) -> DataFrame:

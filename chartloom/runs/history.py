@@ -10,18 +10,27 @@ from chartloom.sources.tables import Store
 
 RECORDS = "record_history"
 SUMMARIES = "summary_history"
+RUN_SUMMARIES = "run_summaries"
 
 
-def record_scores(codes: DataFrame, truth: DataFrame, store: Store, rerun: Sequence[str] = ()) -> DataFrame:
+def record_scores(
+    codes: DataFrame, truth: DataFrame, store: Store, run_number: int, rerun: Sequence[str] = ()
+) -> DataFrame:
     """Score `codes` and put the outcome in place of their experiments' history; returns all stored summaries.
 
-    Rows carry the `run_number` that wrote them. Experiments listed in `rerun` lose their old rows even if they no
-    longer yield a code.
+    Rows carry the caller's `run_number`, so repeating a run changes nothing. Experiments listed in `rerun` lose their
+    old rows even if they no longer yield a code.
     """
     records, summaries = (store.table(name, keys=["experiment_id"]) for name in (RECORDS, SUMMARIES))
-    run_number = F.lit(summaries.next_version()).cast("bigint")
+    number = F.lit(run_number).cast("bigint")
     cleared = store.spark.range(1).select(F.explode(F.lit(list(rerun)).cast("array<string>")).alias("experiment_id"))
     scored = score_records(match_codes(codes, truth))
-    stored = records.upsert(scored.withColumn("run_number", run_number), clearing=cleared)
-    summaries.upsert(summarize(stored).withColumn("run_number", run_number), clearing=cleared)
+    stored = records.upsert(scored.withColumn("run_number", number), clearing=cleared)
+    summaries.upsert(summarize(stored).withColumn("run_number", number), clearing=cleared)
     return summaries.read()
+
+
+def remember_run(summary: DataFrame, store: Store, experiment_id: str) -> None:
+    """Keep a whole run's summary beside those of other experiments, whose output tables the run has replaced."""
+    own = store.spark.range(1).select(F.lit(experiment_id).alias("experiment_id"))
+    store.table(RUN_SUMMARIES, keys=["experiment_id"]).upsert(summary, clearing=own)

@@ -1,16 +1,17 @@
-"""Daily extraction on a growing source: only patients with newly loaded batches are sent again."""
+"""Daily extraction on a growing source: only patients with newly loaded batches are sent again.
 
-from datetime import datetime
-from typing import NamedTuple
+Each result row says how many of its patient's source rows it was made from, and the latest time one was loaded. So a
+late file is noticed whatever its timestamps say, and no crash can store the progress without the results.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.experiment import Experiment
-from chartloom.functions.dates import moment
 from chartloom.inference import Backend
-from chartloom.operators.batching import group_batches
+from chartloom.operators.batching import whole_chart_groups
 from chartloom.operators.extraction import extract
+from chartloom.runs.recording import durable
 from chartloom.sources.calls import CASE
 from chartloom.sources.tables import Store
 from chartloom.toolkit.scratch import materialize
@@ -19,50 +20,44 @@ from chartloom.toolkit.skew import lookup
 RESULTS = "incremental_results"
 
 
-class Progress(NamedTuple):
-    """How many runs have stored something, and the latest loaded_at that they have seen."""
+def _own_rows(store: Store, experiment_id: str) -> DataFrame:
+    return store.table(RESULTS).read().where(F.col("experiment_id") == experiment_id)
 
-    runs: int = 0
-    loaded_through: datetime | None = None
 
+def last_run(store: Store, experiment_id: str) -> int:
+    """The number of the experiment's latest run that stored anything; 0 before the first."""
+    if not store.table(RESULTS).exists():
+        return 0
+    return _own_rows(store, experiment_id).agg(F.max("run_number")).first()[0] or 0
 
-def progress(store: Store, experiment_id: str) -> Progress:
-    """How far the source has been processed.
-
-    This is kept in the result rows themselves, so no crash can store the one without the other.
-    """
-    table = store.table(RESULTS)
-    if not table.exists():
-        return Progress()
-    own = table.read().where(F.col("experiment_id") == experiment_id)
-    return Progress(*own.selectExpr("coalesce(max(run_number), 0)", "max(loaded_through)").first())
 
+def refresh(
+    batches: DataFrame, experiment: Experiment, backend: Backend, store: Store, first_action: str = "inserted"
+) -> None:
+    """Extract the whole charts of the patients whose source rows aren't those of their result, and upsert them.
 
-def refresh(batches: DataFrame, experiment: Experiment, backend: Backend, store: Store) -> Progress:
-    """Regroup and extract the whole charts of patients with rows loaded since the last run, and upsert them."""
-    table = store.table(RESULTS, keys=CASE)
-    before = progress(store, experiment.experiment_id)
-    loaded_at = F.col("loaded_at").cast("timestamp_ntz")
-    fresh = batches.where(loaded_at > moment(before.loaded_through)) if before.runs else batches
-    newest = fresh.agg(F.max(loaded_at)).first()[0]
-    if newest is None and table.exists():
-        return before
-
-    if before.runs:
-        changed = materialize(fresh.select("patient_id").distinct(), "changed-patients")
+    `first_action` is the last_action of the rows that fill an empty table.
+    """
+    table, previous = store.table(RESULTS, keys=CASE), last_run(store, experiment.experiment_id)
+    charts = batches.groupBy("patient_id").agg(
+        F.expr("struct(count(*) AS source_rows, CAST(max(loaded_at) AS timestamp_ntz) AS loaded_through) AS progress")
+    )
+    if previous:
+        known = _own_rows(store, experiment.experiment_id).selectExpr("patient_id", "progress AS known")
+        changed = lookup(charts, known, ["patient_id"]).where("progress IS DISTINCT FROM known")
+        changed = changed.selectExpr("patient_id", "progress", "nvl2(known, 'updated', 'inserted') AS last_action")
+        changed = materialize(changed, "changed-patients")
+        if changed.isEmpty():
+            return
         # Grouping reads its input more than once, which shouldn't mean searching the whole source again.
         batches = materialize(lookup(batches, changed, ["patient_id"], "left_semi"), "changed-charts")
-    results = extract(group_batches(batches, experiment.batch_group_size), experiment, backend)
-    if before.runs:
-        known = table.read(among=changed).selectExpr(*CASE, "'updated' AS last_action").distinct()
-        results = lookup(results, known, CASE).fillna({"last_action": "inserted"})
     else:
-        results = results.withColumn("last_action", F.lit("inserted"))
-    table.upsert(results.withColumns({"run_number": F.lit(before.runs + 1), "loaded_through": moment(newest)}))
-    return Progress(before.runs + 1, newest) if newest else before
+        changed = charts.withColumn("last_action", F.lit(first_action))
+    results = extract(whole_chart_groups(batches), experiment, durable(backend, store))
+    table.upsert(lookup(results, changed, ["patient_id"]).withColumn("run_number", F.lit(previous + 1)))
 
 
-def results_since(store: Store, experiment_id: str, earlier: Progress) -> DataFrame:
-    """An experiment's stored results, with last_action 'kept' where no run after `earlier` has touched a row."""
-    action = F.expr(f"if(run_number > {earlier.runs}, last_action, 'kept')")
-    return store.table(RESULTS).read().where(F.col("experiment_id") == experiment_id).withColumn("last_action", action)
+def stored_results(store: Store, experiment_id: str) -> DataFrame:
+    """An experiment's results, with last_action 'kept' where the latest run that stored anything left a row alone."""
+    action = F.expr(f"if(run_number = {last_run(store, experiment_id)}, last_action, 'kept')")
+    return _own_rows(store, experiment_id).withColumn("last_action", action)

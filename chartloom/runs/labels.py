@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from chartloom.operators.labels import LABEL_COLUMNS, latest_labels, merge_labels, parse_uploads
+from chartloom.sources.inputs import STORED_AS
 from chartloom.sources.tables import Store
 from chartloom.toolkit.scratch import materialize
 
 ACCEPTED = "accepted_labels"
 QUARANTINE = "quarantined_label_lines"
-TRUTH = "merged_ground_truth"
+TRUTH = STORED_AS["ground_truth"]
 
 
 def load_uploads(uploads: DataFrame, store: Store) -> DataFrame:

@@ -1,5 +1,8 @@
 """Extraction that stores its results in waves, so that a stopped run doesn't pay twice."""
 
+from dataclasses import replace
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +10,19 @@ from chartloom.experiment import Experiment
 from chartloom.inference import Backend
 from chartloom.operators.batching import GROUP, group_batches
 from chartloom.operators.extraction import extract
+from chartloom.runs.recording import durable
 from chartloom.runs.waves import in_waves
 from chartloom.sources.tables import Store
+from chartloom.toolkit.scratch import working_scope
 from chartloom.toolkit.skew import lookup
 
 RESULTS = "resumable_results"
+GROUPS_PER_WAVE = 1_000_000
+
+
+def _settings_digest(experiment: Experiment) -> str:
+    """Stands for all that shapes a result: the model, the wording, the call options and the group size."""
+    return sha256(repr(replace(experiment, experiment_name="")).encode()).hexdigest()
 
 
 def extract_remaining(
@@ -19,25 +30,31 @@ def extract_remaining(
     experiment: Experiment,
     backend: Backend,
     store: Store,
-    waves: int = 16,
+    groups_per_wave: int = GROUPS_PER_WAVE,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Extract the groups that have no stored result yet, and return all of the experiment's results.
 
-    Each of the `waves` is stored whole or not at all. `stop_after` ends the run after that many of them, as when a
-    budget is spent. Stored failures count as done. `attempt` numbers the starts that stored anything.
+    Each wave is stored whole or not at all, and paid replies are logged in smaller waves within it. `stop_after` ends
+    the run after that many waves, as when a budget is spent. Stored failures count as done. `attempt` numbers the
+    starts that stored anything. A start with other settings than the stored results had is refused.
     """
     table = store.table(RESULTS, keys=["experiment_id", *GROUP])
-    groups = group_batches(batches, experiment.batch_group_size)
     own = F.col("experiment_id") == experiment.experiment_id
-    attempt = 1
+    attempt, settings = 1, _settings_digest(experiment)
+    groups = group_batches(batches, experiment.batch_group_size)
     if table.exists():
         stored = table.read().where(own)
-        attempt += stored.agg(F.max("attempt")).first()[0] or 0
+        last_attempt, last_settings = stored.agg(F.max("attempt"), F.max("settings")).first()
+        if last_settings not in (None, settings):
+            raise ValueError(f"{experiment.experiment_id!r} was begun with other settings; give it another output.")
+        attempt += last_attempt or 0
         same_group = [*GROUP, "batch_group_range"]
         groups = lookup(groups, stored.select(*same_group), same_group, "left_anti")
 
-    for wave in in_waves(groups, waves)[:stop_after]:
+    marks = {"attempt": F.lit(attempt).cast("bigint"), "settings": F.lit(settings)}
+    for wave in in_waves(groups, groups_per_wave)[:stop_after]:
         if not (wave.isEmpty() and table.exists()):
-            table.upsert(extract(wave, experiment, backend).withColumn("attempt", F.lit(attempt).cast("bigint")))
+            with working_scope():
+                table.upsert(extract(wave, experiment, durable(backend, store)).withColumns(marks))
     return table.read().where(own)

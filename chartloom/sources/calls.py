@@ -17,3 +17,8 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
 def newest_first() -> list[Column]:
     """The order in which one call supersedes another."""
     return [F.desc("called_at"), F.desc("response_id")]
+
+
+def readable_response(calls: DataFrame) -> Column:
+    """The reply to parse: the raw one, unless the calls bring a form of it that a backend has adapted."""
+    return F.coalesce(*(name for name in ("adapted_response", "raw_response") if name in calls.columns))

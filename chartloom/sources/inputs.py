@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.experiment import Experiment
+from chartloom.sources.calls import readable_response
 from chartloom.sources.schemas import SOURCE_COLUMNS, source_schema
 from chartloom.sources.staging import stage_batches, stage_truth
+from chartloom.sources.tables import Store
 from chartloom.toolkit.files import Location
 from chartloom.toolkit.skew import on_all_cores
 
 CATALOG_PREFIX = "catalog:"
+STORE_MARK = "+store:"
 FILES_PER_DELIVERY = 10_000
 
+# The inputs for which jobs store a successor, and the name that they store it under.
+STORED_AS = {"llm_responses": "llm_responses", "ground_truth": "merged_ground_truth"}
+
 
 class MissingColumnsError(ValueError):
     """An input table lacks declared columns, which Spark would otherwise fill with nulls."""
@@ -33,24 +39,40 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in SOURCE_COLUMNS[name].items()))
 
 
+def _stored_inputs(store: Store) -> dict[str, DataFrame]:
+    found = {name: store.table(table).read() for name, table in STORED_AS.items() if store.table(table).exists()}
+    if not found:
+        raise FileNotFoundError(f"{store.path} holds neither recorded calls nor merged labels.")
+    if (calls := found.get("llm_responses")) is not None:
+        found["llm_responses"] = calls.withColumn("raw_response", readable_response(calls))
+    return {name: conform(rows, name) for name, rows in found.items()}
+
+
 class Inputs:
     """Reads each input table with its declared schema, on first use.
 
-    `data_dir` is a folder, or names a database of Spark's catalog as "catalog:<database>".
+    `data_dir` is a folder, or names a database of Spark's catalog as "catalog:<database>". If "+store:<folder>"
+    follows, the call log and the merged labels that jobs have stored there are read in place of the source's.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, files_per_delivery: int = FILES_PER_DELIVERY):
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
+        source, _, stored = str(data_dir).partition(STORE_MARK)
+        self.data_dir = source.rstrip("/")
+        self.stored = _stored_inputs(Store(spark, stored)) if stored else {}
         self.files_per_delivery = files_per_delivery
 
     def read(self, name: str) -> DataFrame:
+        if name in self.stored:
+            return self.stored[name]
         if table := self._catalog_table(name):
             return conform(self.spark.read.table(table), name)
         return self.spark.read.schema(source_schema(name)).parquet(self._checked_path(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, including those added later."""
+        if name in self.stored:
+            raise ValueError(f"The stored {name} can't be read as a stream.")
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_delivery)
         if table := self._catalog_table(name):
             return conform(reader.table(table), name)

@@ -1,7 +1,9 @@
 import pytest
 
-from chartloom.cli import build_parser, main
+from chartloom.cli import build_parser, main, run_job
+from chartloom.inference.service import URL_SETTING
 from chartloom.plans.registry import JOBS
+from tests.support import START, batch, chat_service, experiment, label, reply, setting, tuples, write_tables
 
 
 def test_help_lists_every_job():
@@ -9,8 +11,8 @@ def test_help_lists_every_job():
 
 
 def test_options_take_the_type_of_their_default():
-    arguments = build_parser().parse_args(["resume_extraction", "data", "--waves", "5", "--pause-after", "none"])
-    assert (arguments.waves, arguments.pause_after, arguments.group_size) == (5, None, 8)
+    arguments = build_parser().parse_args("resume_extraction data --groups-per-wave 5 --group-size none".split())
+    assert (arguments.groups_per_wave, arguments.group_size, arguments.experiment_id) == (5, None, "exp_001")
 
 
 def test_run_then_report(spark, awkward_dir, store, tmp_path, capsys):
@@ -21,6 +23,31 @@ def test_run_then_report(spark, awkward_dir, store, tmp_path, capsys):
     assert [row.experiment_id for row in spark.read.parquet(str(tmp_path / "top")).collect()] == ["mine", "mine"]
 
 
+def test_recorded_calls_are_scored_against_merged_labels_validated_and_listed(spark, store, tmp_path):
+    def command(job, source, *options):
+        arguments = build_parser().parse_args([job, source, "--output", store.path, *options])
+        return run_job(spark, arguments)
+
+    upload = {"file_name": "labels.csv", "uploaded_at": START}
+    lines = enumerate(["member_id,expected_icd10_codes,notes", "p,A01,"], 1)
+    data = write_tables(
+        tmp_path / "data",
+        batched_events=[batch("p", 1, "B20")],
+        ground_truth=[label("p", "B20")],
+        experiments=[experiment("paid")],
+        coder_uploads=[upload | {"line_id": n, "line_number": n, "line_text": text} for n, text in lines],
+    )
+    with setting(spark, URL_SETTING, chat_service(content=reply("A01"))[1]):
+        command("live_model_extraction", data, "--experiment-id", "paid")
+    command("merge_truth_uploads", data)
+    layered = f"{data}+store:{store.path}"
+    command("run_experiment", layered, "--experiment-id", "paid")
+    assert tuples(command("validate_results", data), "experiment_id", "passed") == [("paid", True)] * 3
+    command("run_experiment", layered, "--experiment-id", "rule", "--model-name", "rule", "--backend", "rules")
+    listed = command("report_latest_summaries", data)
+    assert tuples(listed, "recency_rank", "experiment_id", "micro_f1") == [(1, "rule", 0.0), (2, "paid", 1.0)]
+
+
 def test_the_service_backend_needs_an_endpoint(spark, awkward_dir):
     with pytest.raises(SystemExit, match="model.url"):
         main(["run_experiment", awkward_dir, "--backend", "service"], spark)

@@ -4,13 +4,13 @@ import io
 import json
 import time
 import urllib.error
-import urllib.parse
 import urllib.request
+from types import SimpleNamespace
 
 import pytest
 
 from chartloom import Experiment
-from chartloom.inference import ChatClient, ClientBackend, ReplayBackend, RuleBackend, TransientError
+from chartloom.inference import ChatClient, ClientBackend, ReplayBackend, RuleBackend, TransientError, clients
 from chartloom.inference.clients import call_with_retries
 from chartloom.inference.offline import OFFLINE_MODEL, offline_coder
 from chartloom.inference.service import URL_SETTING, service_or_dry_run
@@ -18,9 +18,22 @@ from chartloom.operators.batching import whole_chart_groups
 from chartloom.operators.codes import current_codes, with_code_list
 from chartloom.operators.extraction import extract
 from chartloom.plans.auditing.jobs import judge_justifications
-from chartloom.plans.extracting.jobs import live_model_extraction
+from chartloom.plans.extracting.jobs import live_model_extraction, parse_responses
 from chartloom.runs.recording import CALLS
-from tests.support import batch, batches_of, call, calls_of, defined_rows, reply, setting, tuples, write_tables
+from tests.support import (
+    add_file,
+    batch,
+    batches_of,
+    call,
+    calls_of,
+    chat_service,
+    defined_rows,
+    experiment,
+    reply,
+    setting,
+    tuples,
+    write_tables,
+)
 
 EXPERIMENT = Experiment("default", "Test", "model-a", max_tokens=123)
 URL = "https://models.invalid/v1/chat/completions"
@@ -93,24 +106,22 @@ def test_only_transient_errors_are_retried(errors, calls, answered):
     assert (len(seen), "raw_response" in outcome, "error_message" in outcome) == (calls, answered, not answered)
 
 
-def test_the_chat_client_posts_json_and_lifts_the_content(monkeypatch):
-    posts = []
+def test_the_chat_client_posts_json_and_returns_the_reply_untouched(monkeypatch):
+    posts, (answer, _) = [], chat_service(content="{}")
 
     def respond(post, timeout):
         posts.append(post)
-        return io.BytesIO(b'{"choices": [{"message": {"role": "assistant", "content": "{}"}}], "usage": {}}')
+        return io.BytesIO(answer.encode())
 
     monkeypatch.setattr(urllib.request, "urlopen", respond)
     monkeypatch.setenv("MODEL_KEY", "made-up-key")
-    assert json.loads(ChatClient(URL, "MODEL_KEY")({"model": "m"})) == {"choices": [{"message": "{}"}], "usage": {}}
+    assert ChatClient(URL, "MODEL_KEY")({"model": "m"}) == answer
     assert (posts[0].full_url, posts[0].data) == (URL, b'{"model": "m"}')
     assert posts[0].get_header("Authorization") == "Bearer made-up-key"
 
 
 def test_the_chat_client_works_inside_tasks(groups):
-    # A data URL answers every request with its own content, and needs no server.
-    answer = json.dumps({"choices": [{"message": {"role": "assistant", "content": reply("A01")}}]})
-    backend = ClientBackend(ChatClient(f"data:application/json,{urllib.parse.quote(answer)}"))
+    backend = ClientBackend(ChatClient(chat_service(content=reply("A01"))[1]))
     results = with_code_list(extract(groups, EXPERIMENT, backend))
     assert tuples(results, "patient_id", "codes")[:2] == [("p", ["A01"]), ("q", ["A01"])]
 
@@ -125,6 +136,40 @@ def test_the_chat_client_tells_transient_from_lasting_errors(monkeypatch, status
         ChatClient(URL)({})
 
 
+@pytest.mark.parametrize(("header", "least"), [("60", 60), ("Fri, 01 Jan 2100 00:00:00 GMT", 3600), ("soon", 0)])
+def test_retries_wait_as_long_as_the_service_asks(monkeypatch, header, least):
+    def limit(post, timeout):
+        raise urllib.error.HTTPError(URL, 429, "slow down", {"Retry-After": header}, None)
+
+    pauses = []
+    monkeypatch.setattr(urllib.request, "urlopen", limit)
+    monkeypatch.setattr(clients, "time", SimpleNamespace(sleep=pauses.append, time=time.time, monotonic=time.monotonic))
+    call_with_retries(ChatClient(URL), {}, attempts=2, pause=1)
+    assert len(pauses) == 1 and least <= pauses[0] <= least + 1.5
+
+
+def test_a_refusal_is_stored_untouched_and_reads_as_unparsable(spark, store, tmp_path):
+    data = write_tables(tmp_path / "data", batched_events=[batch("p", 1)], experiments=[experiment("exp_001")])
+    answer, url = chat_service(content=None, refusal="I can't help with that.")
+    for service in (url, chat_service(content="{}")[1]):
+        with setting(spark, URL_SETTING, service):
+            log = live_model_extraction(spark, data, output=store.path)
+        assert tuples(log, "model_name", "raw_response") == [("model", answer)]
+    parsed = parse_responses(spark, f"{data}+store:{store.path}")
+    assert tuples(parsed, "status", "llm_response") == [("unparsable", "I can't help with that.")]
+
+
+def test_grading_by_a_service_pays_only_for_new_items_after_a_restart(spark, store, tmp_path):
+    def grades(**message):
+        with setting(spark, URL_SETTING, chat_service(**message)[1]):
+            return tuples(judge_justifications(spark, data, output=store.path), "patient_id", "grade", "graded_by")
+
+    data = write_tables(tmp_path / "data", llm_responses=[call("p", reply("A01"))])
+    assert grades(content='{"grade": "supported"}') == [("p", "supported", "grader")]
+    add_file(data, "llm_responses", [call("q", reply("B20"))])
+    assert grades(refusal="No.") == [("p", "supported", "grader"), ("q", "ungraded", "grader")]
+
+
 def test_a_configured_service_is_preferred_to_the_dry_run(spark):
     with setting(spark, URL_SETTING, URL):
         chosen = service_or_dry_run(spark, EXPERIMENT, offline_coder, 7)

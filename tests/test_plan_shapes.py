@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartloom import Inputs
 from chartloom.plans.registry import JOBS
 from chartloom.sources.staging import only_patients
-from tests.support import setting
+from chartloom.toolkit.skew import split_hot
+from tests.support import batch, setting, write_tables
 
 
 @pytest.fixture
@@ -49,3 +51,20 @@ def test_jobs_that_need_no_text_read_none(plan_of, name):
 def test_a_short_patient_list_reaches_the_scan(spark, sample_dir, capsys):
     only_patients(Inputs(spark, sample_dir).batches, ["1001", "1002"]).explain("formatted")
     assert "PushedFilters: [In(member_id, [1001,1002])]" in capsys.readouterr().out
+
+
+def test_outcomes_read_each_table_once(plan_of):
+    plan = plan_of("code_outcomes")
+    assert (plan.count("ReadSchema"), plan.count("hashpartitioning")) == (2, 4)
+
+
+def test_copies_of_calls_are_dropped_without_a_sort(plan_of):
+    assert "Sort" not in plan_of("parse_responses")
+
+
+def test_hot_patients_are_found_without_their_text_and_picked_out_by_the_scan(spark, many_hot_keys, tmp_path, capsys):
+    batches = Inputs(spark, write_tables(tmp_path, batched_events=[batch("hot", n) for n in range(9)])).batches
+    unreadable = batches.withColumn("clinical_text", F.raise_error(F.col("clinical_text")))
+    _, hot = split_hot(unreadable, ["patient_id"])
+    hot.explain("formatted")
+    assert "EqualTo(member_id,hot)" in capsys.readouterr().out

@@ -13,10 +13,23 @@ from chartloom import Experiment, Inputs, Store
 from chartloom.inference import ClientBackend, ReplayBackend, RuleBackend
 from chartloom.operators.codes import current_codes
 from chartloom.plans.labelling.jobs import load_truth_uploads, merge_truth_uploads
+from chartloom.plans.rehearsing.jobs import rehearse_daily_runs, rehearse_rescoring, rehearse_restart
 from chartloom.plans.reporting import jobs as reporting
-from chartloom.plans.running.jobs import resume_extraction, run_patient_subset
+from chartloom.plans.running.jobs import run_experiment, run_patient_subset
 from chartloom.runs import full, history, incremental, labels, outputs, recording, resumable, strict
-from tests.support import START, batch, batches_of, call, calls_of, label, reply, truth_of, tuples
+from tests.support import (
+    START,
+    batch,
+    batches_of,
+    call,
+    calls_of,
+    experiment,
+    label,
+    reply,
+    truth_of,
+    tuples,
+    write_tables,
+)
 
 EXPERIMENT = Experiment("trial", "Coder's trial", "model-a")
 
@@ -48,12 +61,28 @@ def charts(spark):
     return batches_of(spark, batch("p", 1, "A01"), batch("p", 2), batch("q", 1, "B20"), batch(None, 1))
 
 
-def test_a_run_calls_once_per_group_and_a_rerun_replaces_every_table(spark, store, spy, charts):
-    for _ in range(2):
+def test_a_run_pays_once_per_group_and_a_rerun_replaces_every_table(spark, store, spy, charts):
+    for calls in (["p 1-2", "q 1-1"], []):
         summary = full.run(charts, truth_of(spark, label("p", "A01")), EXPERIMENT, spy.backend, store)
         assert tuples(summary, "experiment_name", "micro_precision", "micro_recall") == [("Coder's trial", 0.5, 1.0)]
-        assert dict(outputs.count_tables(store).collect()) == dict(zip(outputs.OUTPUT_TABLES, (3, 2, 1, 2, 2, 1)))
-        assert spy.new_calls() == ["p 1-2", "q 1-1"]
+        expected = zip((*outputs.OUTPUT_TABLES, recording.CALLS), (3, 2, 1, 2, 2, 1, 2))
+        assert dict(outputs.count_tables(store).collect()) == dict(expected)
+        assert spy.new_calls() == calls
+    full.store_results(charts, replace(EXPERIMENT, prompt_intro="Other words."), spy.backend, store)
+    assert spy.new_calls() == ["p 1-2", "q 1-1"]
+
+
+def test_an_experiment_sends_whole_charts_of_chosen_patients_and_replays_only_its_own_model(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        batched_events=[batch("q", 1), *(batch("p", n) for n in range(1, 10))],
+        llm_responses=[call("p", reply("A01"), "1-9"), call("q", reply("B20"))],
+        ground_truth=[label("p", "A01")],
+        experiments=[experiment("default", batch_group_size=8)],
+    )
+    assert tuples(run_experiment(spark, data, patients=["p"]), "total_records", "micro_f1") == [(1, 1.0)]
+    with pytest.raises(ValueError, match="never-called"):
+        run_experiment(spark, data, model_name="never-called")
 
 
 def test_reports_and_tests_read_a_stored_run_and_reset_drops_only_its_tables(spark, store, charts):
@@ -92,21 +121,19 @@ def test_a_subset_sends_no_other_patient(spark, awkward_dir, spy, padding):
     assert [sent.split(" ")[0] for sent in spy.new_calls()] == ["1001", "1003"]
 
 
-def test_incremental_runs_send_only_changed_patients(spark, store, spy):
-    def refresh(*rows):
-        return incremental.refresh(batches_of(spark, *rows), EXPERIMENT, spy.backend, Store(spark, store.path))
+def test_incremental_runs_send_only_changed_patients_however_late_their_rows(spark, store, spy):
+    def calls_for(*rows):
+        incremental.refresh(batches_of(spark, *rows), EXPERIMENT, spy.backend, Store(spark, store.path))
+        return spy.new_calls()
 
-    later = START + timedelta(microseconds=1)
     old = [batch("kept", 1), batch("grown", 1), batch(None, 1)]
-    new = [batch(patient, 2, loaded_at=later) for patient in ("grown", "new", None)]
-    assert refresh() == incremental.Progress()
-    first = refresh(*old)
-    assert spy.new_calls() == ["grown 1-1", "kept 1-1"]
-    assert refresh(*old, *new) == (2, later)
-    assert spy.new_calls() == ["grown 1-2", "new 2-2"]
-    assert refresh(*old, *new) == (2, later)
-    assert spy.new_calls() == []
-    assert tuples(incremental.results_since(store, "trial", first), "patient_id", "last_action") == [
+    days = {"grown": 0, "new": -30, None: 1}
+    new = [batch(patient, 2, loaded_at=START + timedelta(days=later)) for patient, later in days.items()]
+    assert calls_for() == []
+    assert calls_for(*old) == ["grown 1-1", "kept 1-1"]
+    assert calls_for(*old, *new) == ["grown 1-2", "new 2-2"]
+    assert calls_for(*old, *new) == []
+    assert tuples(incremental.stored_results(store, "trial"), "patient_id", "last_action") == [
         ("grown", "updated"),
         ("kept", "kept"),
         ("new", "inserted"),
@@ -114,12 +141,20 @@ def test_incremental_runs_send_only_changed_patients(spark, store, spy):
     ]
 
 
-def test_a_restart_sends_only_what_was_not_stored_whole(spark, store, spy):
+@pytest.mark.parametrize("job", [rehearse_daily_runs, rehearse_restart, rehearse_rescoring])
+def test_a_second_call_on_the_same_output_returns_the_same_rows(spark, store, sample_dir, job):
+    first, second = (job(spark, sample_dir, output=store.path) for _ in range(2))
+    assert tuples(first) == tuples(second)
+    if job is rehearse_restart:
+        assert tuples(second.select("attempt").distinct()) == [(1,), (2,)]
+
+
+def test_a_restart_redoes_only_what_was_not_stored_whole(spark, store, spy):
     batches = batches_of(spark, *(batch(patient, n) for patient in [*"abcdefghij", None] for n in range(1, 4)))
 
-    def start(stop_after=None):
-        grouped = replace(EXPERIMENT, batch_group_size=2)
-        return resumable.extract_remaining(batches, grouped, spy.backend, Store(spark, store.path), 3, stop_after)
+    def start(stop_after=None, **changes):
+        grouped = replace(EXPERIMENT, **{"batch_group_size": 2} | changes)
+        return resumable.extract_remaining(batches, grouped, spy.backend, Store(spark, store.path), 11, stop_after)
 
     start(stop_after=1)
     stored = spy.new_calls()
@@ -129,10 +164,14 @@ def test_a_restart_sends_only_what_was_not_stored_whole(spark, store, spy):
     finished = tuples(start(), "patient_id", "group_number", "attempt")
     rest = spy.new_calls()
 
-    assert stored and half_written and set(half_written) <= set(rest)
-    assert sorted(stored + rest) == [f"{patient} {span}" for patient in "abcdefghij" for span in ("1-2", "3-3")]
+    # The half-written results are made again, from the replies that were logged before them.
+    assert stored and half_written and not rest
+    assert sorted(stored + half_written) == [f"{name} {span}" for name in "abcdefghij" for span in ("1-2", "3-3")]
     assert len(finished) == 22 and {attempt for _, _, attempt in finished} == {1, 2}
     assert tuples(start(), "patient_id", "group_number", "attempt") == finished
+    for change in ({"batch_group_size": 8}, {"model_name": "model-b"}, {"prompt_closing": "Be brief."}):
+        with pytest.raises(ValueError, match="other settings"):
+            start(**change)
     assert spy.new_calls() == []
 
 
@@ -142,16 +181,22 @@ def test_recording_again_retries_only_failed_requests(store, spy, charts):
             raise ValueError("busy")
         return "{}"
 
-    recording.record_calls(charts, EXPERIMENT, ClientBackend(overloaded), store, waves=2)
+    recording.record_calls(charts, EXPERIMENT, ClientBackend(overloaded), store)
     for expected in (["p 1-2"], []):
-        log = recording.record_calls(charts, EXPERIMENT, spy.backend, store, waves=2)
+        log = recording.record_calls(charts, EXPERIMENT, spy.backend, store)
         assert spy.new_calls() == expected
     assert tuples(log, "patient_id", "error_message") == [("p", "ValueError: busy"), ("p", None), ("q", None)]
     assert log.select("response_id").distinct().count() == 3
 
 
-def test_the_resume_drill_stores_rows_in_two_attempts(spark, sample_dir):
-    assert tuples(resume_extraction(spark, sample_dir).select("attempt").distinct()) == [(1,), (2,)]
+def test_a_crash_repeats_one_bounded_wave_at_most(spark, store, spy):
+    charts = batches_of(spark, *(batch(str(n), 1) for n in range(8)))
+    recording.record_calls(charts, EXPERIMENT, spy.backend, store, requests_per_wave=3)
+    waves = store.table(recording.CALLS).folders()
+    assert [spark.read.parquet(wave).count() for wave in waves] == [3, 3, 2] and len(spy.new_calls()) == 8
+    (Path(waves[-1]) / "_SUCCESS").unlink()
+    log = recording.record_calls(charts, EXPERIMENT, spy.backend, Store(spark, store.path), requests_per_wave=3)
+    assert (len(spy.new_calls()), log.count()) == (2, 8)
 
 
 def test_an_aborted_experiment_stores_nothing(spark, store, awkward_dir):
@@ -168,12 +213,12 @@ def test_an_aborted_experiment_stores_nothing(spark, store, awkward_dir):
 
 
 def test_a_rerun_replaces_only_its_own_history(spark, store):
-    def record(rerun, **codes):
+    def record(number, rerun, **codes):
         calls = calls_of(spark, *(call("p", reply(code), experiment_id=name) for name, code in codes.items()))
-        return history.record_scores(current_codes(calls), truth_of(spark, label("p", "A01")), store, rerun)
+        return history.record_scores(current_codes(calls), truth_of(spark, label("p", "A01")), store, number, rerun)
 
-    record([], a="B20", b="B20", c="B20")
-    summaries = record(["a", "c"], a="A01")
+    record(1, [], a="B20", b="B20", c="B20")
+    summaries = record(2, ["a", "c"], a="A01")
     assert tuples(summaries, "experiment_id", "run_number", "micro_f1") == [("a", 2, 1.0), ("b", 1, 0.0)]
     assert tuples(store.table(history.RECORDS).read(), "experiment_id", "f1_score") == [("a", 1.0), ("b", 0.0)]
 
