@@ -3,12 +3,15 @@
 A filter is a direction, and passes the vectors whose inner product with it exceeds a height. Close vectors are likely
 to pass a common one. The directions are the words of random product codes, so that the few which a vector passes can be
 listed without looking at the millions of others.
+
+A vector passes dozens of filters, so only a short sketch of it goes to each. The join on filters thus finds which cells
+of vectors have promising pairs, and the vectors themselves travel only to verify those.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log
-from typing import NamedTuple
+from itertools import pairwise
+from math import acos, ceil, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +19,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.blocks import slices
+from chartloom.llm.columns import with_fields
 from chartloom.llm.links import spanning_links, with_group_minimum
-from chartloom.llm.postings import PostingLists
+from chartloom.llm.postings import PostingLists, entry_pairs
 from chartloom.llm.vectors import commonest_length, unit_rows, usable_vectors
 from chartloom.toolkit.scratch import materialize
 from chartloom.toolkit.skew import lookup, shuffle_width
 
 # Shorter vectors are embedded in a space of this dimension, in which small caps still overlap.
 LEAST_DIMENSION = 64
-MOST_BLOCK_WORDS = 512
-FILTERS_PER_CODE = 4
-# The number of unrelated vectors that a vector is expected to meet in one filter.
-CROWDING = 0.05
+MOST_BLOCK_WORDS = 1024
+# The number of unrelated vectors that a vector is expected to meet in one filter, and in its cell.
+FILTER_CROWDING = 4.0
+CELL_CROWDING = 0.1
 TRIAL_PAIRS = 2000
-VECTORS_PER_STEP = 1024
+TRIAL_CATCHES = 400
+SKETCH_FIELDS = tuple(f"sketch_{word}" for word in range(4))
+SKETCH_BITS = 64 * len(SKETCH_FIELDS)
+VECTORS_PER_STEP = 512
 VALUES_PER_STEP = 1 << 20
-TILE_SIZE = 512
+TILE_SIZE = 256
 
 
 @dataclass(frozen=True)
@@ -43,14 +50,14 @@ class ProductCode:
 
     @classmethod
     def random(cls, length: int, filters: float, random: np.random.Generator) -> "ProductCode":
-        """A code with at least that many `filters`, of which a vector passes `FILTERS_PER_CODE` on average."""
+        """A code with at least that many `filters`, of which a vector passes one on average."""
         count = max(ceil(log(filters, MOST_BLOCK_WORDS)), 2)
         size, width = ceil(filters ** (1 / count)), ceil(max(length, LEAST_DIMENSION) / count)
         words = random.standard_normal((count, width, size))
         words /= np.linalg.norm(words, axis=1, keepdims=True) * np.sqrt(count)
         rotation = np.linalg.qr(random.standard_normal((count * width, length)))[0]
         blocks = rotation.reshape(count, width, length).transpose(0, 2, 1) @ words
-        return cls(blocks, _cap_height(count * width, FILTERS_PER_CODE / size**count))
+        return cls(blocks, _cap_height(count * width, 1 / size**count))
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (row, filter) in which a unit vector reaches the height, by extending only sums that still can."""
@@ -64,6 +71,11 @@ class ProductCode:
             filters, sums = filters[kept] * block.shape[1] + words, sums[kept] + block[rows, words]
         return rows, filters
 
+    def nearest(self, vectors: np.ndarray) -> np.ndarray:
+        """The filter that each vector is closest to, whether or not it passes."""
+        count, _, size = self.blocks.shape
+        return np.ravel_multi_index((vectors @ self.blocks).argmax(axis=2), (size,) * count)
+
 
 def _cap_height(dimension: int, share: float) -> float:
     """The height of the cap that covers that share of the unit sphere."""
@@ -72,25 +84,38 @@ def _cap_height(dimension: int, share: float) -> float:
     return float(heights[np.searchsorted(covered, share * covered[-1])])
 
 
-def draw_codes(length: int, total: int, threshold: float, miss: float, seed: int = 0) -> list[ProductCode]:
-    """Enough codes for `total` vectors that a pair at the very threshold shares no filter with the chance `miss`.
+def _chance_to_meet(dimension: int, filters: float, threshold: float, random: np.random.Generator) -> float:
+    """A cautious estimate of the chance that a pair at the threshold shares a filter of one code.
 
     The codes are randomly rotated, so the chance measured on random pairs holds for any pair at that angle.
     """
-    random, filters = np.random.default_rng(seed), FILTERS_PER_CODE * max(total, 100) / CROWDING
-    dimension = max(length, LEAST_DIMENSION)
-    one, across = np.linalg.qr(random.standard_normal((TRIAL_PAIRS, dimension, 2)))[0].transpose(2, 0, 1)
-    other = threshold * one + np.sqrt(1 - threshold**2) * across
-    trial = ProductCode.random(dimension, filters, random)
-    shared = set(zip(*trial.decode(one))) & set(zip(*trial.decode(other)))
-    caught = max(len({row for row, _ in shared}), 1) / (TRIAL_PAIRS + 1)
-    return [ProductCode.random(length, filters, random) for _ in range(ceil(log(miss) / log(1 - caught)))]
+    caught = tried = 0
+    while caught < TRIAL_CATCHES:
+        one, across = np.linalg.qr(random.standard_normal((TRIAL_PAIRS, dimension, 2)))[0].transpose(2, 0, 1)
+        other = threshold * one + sqrt(1 - threshold**2) * across
+        code = ProductCode.random(dimension, filters, random)
+        caught += len({row for row, _ in set(zip(*code.decode(one))) & set(zip(*code.decode(other)))})
+        tried += TRIAL_PAIRS
+    return (caught - 2 * sqrt(caught)) / tried
+
 
+def draw_codes(length: int, total: int, threshold: float, miss: float) -> list[ProductCode]:
+    """Enough codes for `total` vectors that a pair at the very threshold shares no filter with the chance `miss`."""
+    random, filters = np.random.default_rng(0), max(total, 1000) / FILTER_CROWDING
+    chance = _chance_to_meet(max(length, LEAST_DIMENSION), filters, threshold, random)
+    return [ProductCode.random(length, filters, random) for _ in range(ceil(log(miss) / log(1 - chance)))]
 
-def _filters(vector: str, codes: list[ProductCode]) -> Column:
-    """The filters of all the codes that a vector passes."""
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _described(vector: str, length: int, total: int, codes: list[ProductCode]) -> Column:
+    """A vector's `filters` in all the codes, its `cell`, which is its nearest filter in a finer code, and its sketch.
+
+    The sketch says on which side of some random hyperplanes the vector lies.
+    """
+    random = np.random.default_rng(1)
+    planes = random.standard_normal((length, SKETCH_BITS))
+    cells = ProductCode.random(length, max(total, 1000) / CELL_CROWDING, random)
+
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for first in range(0, len(batch), VECTORS_PER_STEP):
                 vectors = unit_rows(batch[first : first + VECTORS_PER_STEP])
@@ -98,73 +123,73 @@ def _filters(vector: str, codes: list[ProductCode]) -> Column:
                 rows = np.concatenate([rows for rows, _ in passed])
                 filters = np.concatenate([own * len(codes) + number for number, (_, own) in enumerate(passed)])
                 order = np.argsort(rows, kind="stable")
-                yield pa.ListArray.from_arrays(np.searchsorted(rows[order], range(len(vectors) + 1)), filters[order])
-
-    return F.arrow_udf(decode, "array<bigint>")(vector)
-
-
-class _Members(NamedTuple):
-    """The vectors in one posting list; `filters` are all their filters, and `owners` says whose each is."""
-
-    nodes: np.ndarray
-    copies: np.ndarray
-    vectors: np.ndarray
-    owners: np.ndarray
-    filters: np.ndarray
-
-    def passes(self, filters: np.ndarray) -> np.ndarray:
-        """A row per member, with a 1 for each of the sorted `filters` that it passes."""
-        table, listed = np.zeros((len(self.nodes), len(filters)), np.float32), np.isin(self.filters, filters)
-        table[self.owners[listed], np.searchsorted(filters, self.filters[listed])] = 1
-        return table
-
-
-def _members(lists: pa.ListArray) -> Iterator[_Members]:
-    nodes, copies, vectors, filters = lists.flatten().flatten()
-    nodes, copies, vectors = nodes.to_numpy(), copies.to_numpy(), unit_rows(vectors)
-    owners, filters = np.repeat(np.arange(len(nodes)), filters.value_lengths()), filters.flatten().to_numpy()
-    ends = np.append(0, np.cumsum(lists.value_lengths()))
-    filter_ends = np.searchsorted(owners, ends)
-    for start, end, first, last in zip(ends, ends[1:], filter_ends, filter_ends[1:]):
-        own = slice(start, end)
-        yield _Members(nodes[own], copies[own], vectors[own], owners[first:last] - start, filters[first:last])
-
-
-def _links(key: int, own: _Members, others: _Members, same: bool, threshold: float) -> np.ndarray:
-    """Rows of (node, root, links) for the close pairs whose lowest common filter is `key`, which counts each once."""
-    close = own.vectors @ others.vectors.T >= threshold
-    if same:
-        close &= own.nodes[:, None] < others.nodes
-    if not close.any():
-        return np.zeros((0, 3), np.int64)
-    lower = np.intersect1d(own.filters[own.filters < key], others.filters)
-    one, other = np.nonzero(close & (own.passes(lower) @ others.passes(lower).T == 0))
-    nodes, roots = spanning_links(own.nodes[one], others.nodes[other])
+                lists = pa.ListArray.from_arrays(np.searchsorted(rows[order], range(len(vectors) + 1)), filters[order])
+                sketches = np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
+                columns = [lists, cells.nearest(vectors), *sketches.T]
+                yield pa.StructArray.from_arrays(columns, ["filters", "cell", *SKETCH_FIELDS])
+
+    numbers = ", ".join(f"{name} bigint" for name in ("cell", *SKETCH_FIELDS))
+    return F.arrow_udf(describe, f"filters array<bigint>, {numbers}")(vector)
+
+
+def _candidate_cells(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """The pairs of cells, as `key` and `wanted`, that have two vectors with a common filter and similar sketches."""
+    # A pair at the threshold exceeds this distance less than once in a million times.
+    expected = SKETCH_BITS * acos(threshold) / pi
+    widest = expected + 5 * sqrt(expected * (1 - expected / SKETCH_BITS)) + 2
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, others = (np.array(batch[side].flatten().flatten()) for side in ("own", "others"))
+            for one, other in entry_pairs(batch["own"], batch["others"]):
+                words = (mine[one] ^ theirs[other] for mine, theirs in zip(own[2:], others[2:]))
+                near = sum(np.bitwise_count(word.view(np.uint64)).astype(np.int16) for word in words) <= widest
+                near &= own[0][one] != others[0][other]
+                cells = own[1][one[near]], others[1][other[near]]
+                pairs = pa.table({"key": np.minimum(*cells), "wanted": np.maximum(*cells)})
+                yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
+
+    entry = F.struct("node", "cell", *SKETCH_FIELDS).alias("entry")
+    index = PostingLists(nodes.select(F.explode("filters").alias("key"), "node", entry), tile_size, least=2)
+    return materialize(index.meet_within_keys().mapInArrow(screen, "key bigint, wanted bigint").distinct(), "cells")
+
+
+def _members(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The nodes, their numbers of copies and their unit vectors in each list."""
+    nodes, copies, vectors = lists.flatten().flatten()
+    columns = nodes.to_numpy(), copies.to_numpy(), unit_rows(vectors)
+    for start, end in pairwise([0, *np.cumsum(lists.value_lengths())]):
+        yield tuple(column[start:end] for column in columns)
+
+
+def _links(own: tuple, others: tuple, same: bool, threshold: float) -> np.ndarray:
+    """Rows of (node, root, links) that count the close pairs between two lists, and connect the same nodes."""
+    (own_nodes, own_copies, own_vectors), (other_nodes, other_copies, other_vectors) = own, others
+    close = own_vectors @ other_vectors.T >= threshold
+    one, other = np.nonzero(close & (own_nodes[:, None] < other_nodes) if same else close)
+    nodes, roots = spanning_links(own_nodes[one], other_nodes[other])
     links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, np.searchsorted(nodes, own.nodes[one]), others.copies[other])
-    np.add.at(links, np.searchsorted(nodes, others.nodes[other]), own.copies[one])
+    np.add.at(links, np.searchsorted(nodes, own_nodes[one]), other_copies[other])
+    np.add.at(links, np.searchsorted(nodes, other_nodes[other]), own_copies[one])
     return np.column_stack([nodes, roots, links])
 
 
-def _verified(nodes: DataFrame, length: int, threshold: float, tile_size: int) -> DataFrame:
-    """Join distinct vectors on their filters and compare them; only those that share a filter are moved for it."""
-    passing = nodes.select("node", F.explode("filters").alias("key"))
-    shared = passing.groupBy("key").count().where("count > 1").select("key")
-    in_company = lookup(passing, shared, ["key"], "left_semi").groupBy("node")
-    members = nodes.drop("filters").join(in_company.agg(F.collect_list("key").alias("filters")), "node")
-    entry = F.struct("node", "copies", "vector", "filters").alias("entry")
-    entries = materialize(members, "filter-members").select(F.explode("filters").alias("key"), "node", entry)
-    index = PostingLists(entries, tile_size)
+def _verified(nodes: DataFrame, candidates: DataFrame, length: int, threshold: float, tile_size: int) -> DataFrame:
+    """Compare the vectors of the candidate cells. Each vector has one cell, so no pair is counted twice."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for step in slices(batch["own"].value_lengths().to_numpy() * length, VALUES_PER_STEP):
-                keys, own, others, same = batch[step].columns
-                meetings = zip(keys.to_pylist(), _members(own), _members(others), same.to_pylist())
+            sizes = sum(batch[side].value_lengths().to_numpy() for side in ("own", "others"))
+            for step in slices(sizes * length, VALUES_PER_STEP):
+                own, others, same = batch[step].columns
+                meetings = zip(_members(own), _members(others), same.to_pylist())
                 found = np.vstack([_links(*meeting, threshold) for meeting in meetings])
                 yield pa.record_batch(list(found.T), ["node", "root", "links"])
 
-    met = index.meet(index.lists.withColumn("wanted", F.col("key")))
+    entries = nodes.select(F.col("cell").alias("key"), "node", F.struct("node", "copies", "vector").alias("entry"))
+    involved = candidates.selectExpr("explode(array(key, wanted)) AS key").distinct()
+    cells = PostingLists(lookup(entries, involved, ["key"], "left_semi"), tile_size)
+    met = cells.meet(cells.lists.join(candidates, "key"))
     return materialize(met.mapInArrow(verify, "node bigint, root bigint, links bigint"), "vector-links")
 
 
@@ -189,16 +214,15 @@ def group_similar_vectors(
         raise ValueError("The threshold and the chance to miss must lie between 0 and 1.")
     vectors = usable_vectors(rows, id_column, vector)
     length, total = commonest_length(vectors)
-    digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
+    digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     vectors = vectors.withColumn("digest", F.when(F.size("vector") == length, digest))
 
     distinct = vectors.dropna(subset="digest").groupBy("digest", "vector").agg(F.count("*").alias("copies"))
     # Decoding costs far more than the bytes suggest, so the partitions aren't left to be merged by size.
-    decoded = distinct.repartition(shuffle_width(rows), "digest").withColumns(
-        {"filters": _filters("vector", draw_codes(length, total, threshold, miss))}
-    )
+    spread = distinct.repartition(shuffle_width(rows), "digest")
+    decoded = with_fields(spread, _described("vector", length, total, draw_codes(length, total, threshold, miss)))
     nodes = materialize(decoded.withColumn("node", F.monotonically_increasing_id()), "filtered-vectors")
-    found = _verified(nodes, length, threshold, tile_size)
+    found = _verified(nodes, _candidate_cells(nodes, threshold, tile_size), length, threshold, tile_size)
 
     counted = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     counted = counted.selectExpr("digest", "node", "copies - 1 + nvl(links, 0) AS n_links")

@@ -1,37 +1,57 @@
 """An inverted index whose lists have a bounded length, so that joins on it never bring a hot key into one task."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.llm.blocks import ranges, slices
 from chartloom.toolkit.scratch import materialize
 from chartloom.toolkit.skew import lookup
 
+PAIRS_PER_STEP = 1 << 19
+
 
 class PostingLists:
     """Indexes rows of (key, node, entry), in which `node` tells a key's entries apart.
 
     A key's entries are dealt into as many tiles of about `tile_size` as they need. `lists` has a row of
-    (key, tile, tiles, entries) for each.
+    (key, tile, tiles, entries) for each, except for keys with fewer than `least` entries.
     """
 
-    def __init__(self, rows: DataFrame, tile_size: int):
+    def __init__(self, rows: DataFrame, tile_size: int, least: int = 1):
         sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
         self._crowded = materialize(sizes.where("tiles > 1"), "crowded-keys")
         dealt = self._with_tiles(rows).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
         lists = dealt.groupBy("key", "tile", "tiles").agg(F.collect_list("entry").alias("entries"))
-        self.lists = materialize(lists, "posting-lists")
+        self.lists = materialize(lists.where(f"tiles > 1 OR size(entries) >= {least}"), "posting-lists")
 
     def meet(self, probes: DataFrame) -> DataFrame:
         """Bring rows of `lists`, each with a `wanted` key added, together with every list of that key.
 
-        Gives the `key` that was wanted, the two lists as `own` and `others`, and whether they are the `same` one. Two
-        tiles of one key meet once.
+        Gives the two lists as `own` and `others`, and whether they are the `same` one. Two tiles of a key meet once.
         """
         asking = probes.selectExpr("key AS own_key", "tile AS own_tile", "entries AS own", "wanted AS key")
         tiles = F.expr("explode(sequence(if(key = own_key, own_tile, 0), tiles - 1))")
         spread = self._with_tiles(asking).withColumn("tile", tiles).drop("tiles")
         met = spread.join(self.lists, ["key", "tile"])
-        return met.selectExpr("key", "own", "entries AS others", "key = own_key AND tile = own_tile AS same")
+        return met.selectExpr("own", "entries AS others", "key = own_key AND tile = own_tile AS same")
+
+    def meet_within_keys(self) -> DataFrame:
+        """Like `meet` with every list wanting its own key. The lists that hold a whole key needn't move for that."""
+        whole = self.lists.where("tiles = 1").selectExpr("entries AS own", "entries AS others", "true AS same")
+        return whole.union(self.meet(self.lists.where("tiles > 1").withColumn("wanted", F.col("key"))))
 
     def _with_tiles(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self._crowded, ["key"]).fillna({"tiles": 1})
+
+
+def entry_pairs(own: pa.ListArray, others: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of entries that met lists make, as places in the two flattened columns, a bounded number at a time."""
+    own_sizes, other_sizes = (lists.value_lengths().to_numpy() for lists in (own, others))
+    partners = np.repeat(other_sizes, own_sizes)
+    firsts = np.repeat(np.cumsum(other_sizes) - other_sizes, own_sizes)
+    for step in slices(partners, PAIRS_PER_STEP):
+        yield np.repeat(np.arange(step.start, step.stop), partners[step]), ranges(firsts[step], partners[step])

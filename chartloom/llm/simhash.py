@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from chartloom.llm.blocks import map_blocks, ranges, slices
+from chartloom.llm.blocks import map_blocks
 from chartloom.llm.columns import or_empty
 from chartloom.llm.links import spanning_links, with_group_minimum
-from chartloom.llm.postings import PostingLists
+from chartloom.llm.postings import PostingLists, entry_pairs
 from chartloom.toolkit.ordering import first_per_key
 from chartloom.toolkit.scratch import materialize
 
@@ -29,7 +29,6 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 WORDS_PER_STEP = 1 << 18
 TILE_SIZE = 256
-PAIRS_PER_STEP = 1 << 19
 # How many fingerprints can be compared for the cost of shuffling one probe.
 COMPARISONS_PER_PROBE = 30
 
@@ -95,12 +94,9 @@ def cheapest_segments(fingerprints: int, max_distance: int) -> list[Segment]:
 
 def _close_pairs(own: pa.ListArray, others: pa.ListArray, max_distance: int) -> Iterator[pa.RecordBatch]:
     """Compare each row's two lists of fingerprints in full, and link the close ones."""
-    own_sizes, other_sizes = (lists.value_lengths().to_numpy() for lists in (own, others))
-    for step in slices(own_sizes * other_sizes, PAIRS_PER_STEP):
-        sizes = other_sizes[step]
-        partners, firsts = np.repeat(sizes, own_sizes[step]), np.repeat(np.cumsum(sizes) - sizes, own_sizes[step])
-        one = np.repeat(own[step].flatten().to_numpy(), partners)
-        other = others[step].flatten().to_numpy()[ranges(firsts, partners)]
+    own_prints, other_prints = own.flatten().to_numpy(), others.flatten().to_numpy()
+    for own_places, other_places in entry_pairs(own, others):
+        one, other = own_prints[own_places], other_prints[other_places]
         close = (one != other) & (np.bitwise_count((one ^ other).view(np.uint64)) <= max_distance)
         yield pa.record_batch(list(spanning_links(one[close], other[close])), ["node", "root"])
 

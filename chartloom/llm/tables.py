@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Embeddings keep the precision that they are stored in.
 COLUMNS = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
-    "embeddings": {"vec_id": "bigint", "embedding": "array<double>", "label": "int"},
+    "embeddings": {"vec_id": "bigint", "embedding": None, "label": "int"},
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
@@ -15,7 +16,8 @@ COLUMNS = {
 def own_columns(rows: DataFrame, name: str) -> DataFrame:
     """Those columns of `rows` that the table `name` declares, in their declared order and types."""
     found = {column.lower() for column in rows.columns}
-    return rows.select(*(F.col(column).cast(kind) for column, kind in COLUMNS[name].items() if column in found))
+    declared = {column: kind for column, kind in COLUMNS[name].items() if column in found}
+    return rows.select(*(F.col(column).cast(kind) if kind else column for column, kind in declared.items()))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

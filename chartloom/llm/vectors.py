@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 def usable_vectors(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     """Each row's `id` and `vector`, which is null if it is zero or holds a null or non-finite component."""
-    values = F.col(vector).cast("array<double>")
+    single = rows.select(vector).dtypes[0][1] == "array<float>"
+    values = F.col(vector) if single else F.col(vector).cast("array<double>")
     # NaN ranks above infinity, so the extremes show both. A search for a value that isn't there is null among nulls.
-    largest = F.greatest(F.array_max(values), -F.array_min(values))
-    usable = (largest > 0) & (largest < float("inf")) & ~F.array_contains(values, float("inf"))
+    largest, infinity = F.greatest(F.array_max(values), -F.array_min(values)), F.expr("float('Infinity')")
+    usable = (largest > 0) & (largest < infinity) & ~F.array_contains(values, infinity)
     return rows.select(F.col(id_column).cast("bigint").alias("id"), F.when(usable, values).alias("vector"))
 
 
@@ -24,7 +25,7 @@ def commonest_length(vectors: DataFrame) -> tuple[int, int]:
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Usable vectors of one length as the rows of a matrix in double precision, each scaled to length 1."""
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    matrix = lists.flatten().to_numpy().reshape(len(lists), -1)
+    matrix = lists.flatten().to_numpy().astype(float).reshape(len(lists), -1)
     # Scaling by a power of two is exact, and keeps the squares of extreme values within range.
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))

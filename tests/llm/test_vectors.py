@@ -3,6 +3,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from chartloom.llm import cap_filters
 from chartloom.llm.cap_filters import ProductCode, draw_codes, group_similar_vectors
 from chartloom.llm.neighbours import BinaryCoder, MultiIndex, nearest_neighbours
 from tests.llm.plain import cosines, least_reachable
@@ -50,7 +51,8 @@ def test_ties_repeats_and_unusable_vectors_in_a_search(spark):
     assert tuples(found) == [(0, 1, 1, 1), (0, 2, 2, 1), (0, 3, 3, -1), (3, 1, 0, -1), (3, 2, 1, -1), (3, 3, 2, -1)]
 
 
-def test_list_decoding_gives_exactly_the_filters_that_a_vector_passes():
+def test_list_decoding_gives_exactly_the_filters_that_a_vector_passes(monkeypatch):
+    monkeypatch.setattr(cap_filters, "MOST_BLOCK_WORDS", 100)
     rng = np.random.default_rng(2)
     code, vectors = ProductCode.random(64, 300_000, rng), unit(rng.standard_normal((30, 64)))
     first, second, third = vectors @ code.blocks
