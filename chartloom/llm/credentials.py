@@ -5,6 +5,7 @@ they match. Weak ones would flood the report with user names and checksums, so t
 finds a complementary part close by in the same paragraph.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -158,12 +159,17 @@ def find_secrets(
 
 def redacted(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
     """`text` with `mask` in place of each run of overlapping `spans`, which are ordered by start. Null stays null."""
-
-    def part(gap: Column) -> Column:
-        return F.substring(text, gap.start + 1, F.coalesce(gap.end, F.length(text)) - gap.start)
-
     # With starts and ends sorted apart, text is uncovered exactly where a start isn't before the previous end.
     ends = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
-    between = F.arrays_zip(ends.alias("start"), spans["start"].alias("end"))
-    gaps = F.filter(between, lambda gap: gap.end.isNull() | (gap.start <= gap.end))
-    return F.when(F.size(spans) > 0, F.array_join(F.transform(gaps, part), mask)).otherwise(text)
+    starts = F.concat(spans["start"], F.array(F.length(text)))
+    gaps = F.filter(F.arrays_zip(ends.alias("start"), starts.alias("end")), lambda gap: gap.start <= gap.end)
+
+    def masked(wide: Column) -> Column:
+        def part(gap: Column) -> Column:
+            piece = F.substring(wide, 4 * gap.start + 1, 4 * (gap.end - gap.start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
+
+        return F.array_join(F.transform(gaps, part), mask)
+
+    # The text is encoded once at a fixed width, since in UTF-8 every cut would have to count from its beginning.
+    return F.when(F.size(spans) > 0, F.transform(F.array(F.encode(text, "UTF-32")), masked)[0]).otherwise(text)

@@ -15,7 +15,8 @@ HEX = "0123456789abcdef" * 2
 
 
 def test_strong_spans_equal_a_plain_search(spark):
-    parts = ["token", "API_KEY", "Secret", "=", " : ", '"', " ", "\n\n", "é😀", "abc", "AKIA", ACCESS, HEX, HEX[:23], "to\u212aen="]
+    parts = ["token", "API_KEY", "Secret", "=", " : ", '"', " ", "\n\n", "é😀", "abc", "to\u212aen="]
+    parts += ["AKIA", ACCESS, HEX, HEX[:23]]
     rng = random.Random(3)
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(300)]
     texts += ["secret=token : abcdefg", f"x {HEX} " * 5000, HEX, HEX, *ODD_TEXTS]
@@ -52,6 +53,7 @@ def test_redaction_masks_each_run_of_spans_and_nothing_else(spark):
         HEX: "#",
         f'é😀 token = "{HEX}" and {ACCESS}, {KEY}.': 'é😀 #" and #, #.',
         f"token={HEX}.{HEX}.z end": "# end",
+        f"\ufeff{HEX}\ufeff " * 50_000: "\ufeff#\ufeff " * 50_000,
     }
     found = find_secrets(documents(spark, list(expected)))
     assert dict(found.select("text", redacted(F.col("text"), F.col("secret_spans"), "#")).collect()) == expected
