@@ -37,7 +37,8 @@ def _measured(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Dat
     """Each turn with its `position`, the tokens before it as `start`, and its conversation's `system` turn."""
     plain = turns.withColumns({"role": or_empty("role"), "text": or_empty("text")})
     tokens = F.greatest(count_tokens(escape(F.col("text"))), F.lit(0)).cast("bigint") + MARKUP_TOKENS
-    sized = plain.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", "role", "text", tokens.alias("tokens"))
+    unnumbered = F.isnull("turn").alias("unnumbered")
+    sized = plain.select("conv_id", unnumbered, "turn", "role", "text", tokens.alias("tokens"))
     opening = F.expr("struct(unnumbered, turn, role, if(role = 'system', struct(text, tokens), NULL) AS system)")
     summed = look_back(
         sized.withColumns({"one": F.lit(1), "opening": opening}),
@@ -55,7 +56,7 @@ def _placed(turns: DataFrame, budget: int, history: int) -> DataFrame:
     """Give each turn the `slot` of the window in which it is new, from its prefix sum alone.
 
     The token line is cut into cells that leave `overlap` tokens of a window free. A turn goes to the cell it ends in
-    (slot 2 * cell), unless it reaches back beyond that allowance; then it gets the odd slot after the cell it starts in.
+    (slot 2 * cell), unless it reaches back further than that; then it gets the odd slot after the cell it starts in.
     """
 
     def cell(token: str) -> str:

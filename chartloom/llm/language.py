@@ -77,7 +77,7 @@ class NgramMatrix:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, the landmarks' n-grams, and the landmarks' presence vectors times the regressions' coefficients."""
+    """The languages, the landmarks' n-grams, and their presence vectors times the regressions' coefficients."""
 
     languages: tuple[str, ...]
     vocabulary: np.ndarray

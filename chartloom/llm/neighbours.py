@@ -35,7 +35,7 @@ class BinaryCoder:
 
     @classmethod
     def fit(cls, sample: np.ndarray, seed: int = 0) -> "BinaryCoder":
-        """Rotate so that the sample lies close to the corners of the cube. It isn't centred, which would bend angles."""
+        """Rotate the sample close to the corners of the cube. It isn't centred, which would bend its angles."""
         directions = np.linalg.eigh(sample.T @ sample)[1][:, -BITS:]
         reduced = sample @ directions
         target = np.random.default_rng(seed).standard_normal((reduced.shape[1], BITS))
@@ -150,7 +150,7 @@ def nearest_neighbours(
         """Deal distinct rows into parts of their own kind, and send each part to all parts of the other kind."""
         dealt = frame.distinct().withColumn("query", F.xxhash64("id", "vector"))
         dealt = dealt.withColumn(own, F.pmod("query", F.lit(own_count)).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))).groupBy("shard", "block")
+        return dealt.withColumn(other, F.expr(f"explode(sequence(0, {other_count - 1}))")).groupBy("shard", "block")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, coder, count, covered)

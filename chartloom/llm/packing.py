@@ -68,7 +68,7 @@ def pack_pieces(
 
     `documents` is about how many the pieces come from, and only sets the number of groups. Every row is placed once,
     also a repeated one or one with a null id; equal lengths go in order of id and start. A length that is null or not
-    from 1 to `capacity` is an error. Other columns, such as the ids, travel along, except those named like the new ones.
+    from 1 to `capacity` is an error. Other columns, such as the ids, travel along unless named like the new ones.
     """
     groups = max(ceil(documents / documents_per_group), 1)
     pieces = pieces.drop("sequence_id", "offset")

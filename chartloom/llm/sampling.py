@@ -26,7 +26,7 @@ def label_counts(rows: DataFrame) -> dict:
 
 
 def sample_evenly(rows: DataFrame, value: str, counts: dict, size: int) -> DataFrame:
-    """Distinct pairs of a non-null `value` and `label`: an equal share of `size` for each label in `counts`, at most."""
+    """Distinct non-null pairs of `value` and `label`: at most an equal share of `size` per label in `counts`."""
     pairs = rows.select(value, "label").dropna()
     if not counts:
         return pairs.limit(0)

@@ -48,13 +48,13 @@ def fit_svm(features: np.ndarray, positive: np.ndarray, costs: np.ndarray) -> tu
     return _newton(features, 1.0, loss)
 
 
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
+def fit_logistic(
+    features: np.ndarray, positive: np.ndarray, costs: np.ndarray, ridge: float
+) -> tuple[np.ndarray, float]:
+    """Logistic regression with a cost per row."""
 
-
-def fit_logistic(features: np.ndarray, positive: np.ndarray, costs: np.ndarray, ridge: float) -> tuple[np.ndarray, float]:
     def loss(outputs: np.ndarray):
-        chance = sigmoid(outputs)
+        chance = np.exp(-np.logaddexp(0, -outputs))
         total = costs @ (np.logaddexp(0, outputs) - positive * outputs)
         return total, costs * (chance - positive), costs * chance * (1 - chance)
 

@@ -50,7 +50,8 @@ def _encoder(definition: str) -> WordMemo:
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    return plain and not tokenizer.normalizer and not any(" " in each.content or each.lstrip or each.rstrip for each in added)
+    spaced = any(" " in token.content or token.lstrip or token.rstrip for token in added)
+    return plain and not spaced and not tokenizer.normalizer
 
 
 def tokenize(docs: DataFrame, tokenizer_path: Path | str, text: str = "text", end_id: int = 0) -> DataFrame:

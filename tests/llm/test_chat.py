@@ -76,7 +76,7 @@ def test_odd_conversations_read_back_exactly(spark):
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in chat)
         loss = "".join(text for *_, role, text in chat if role == "assistant")
         expected[number] = (len(chat), sha256(lines.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
-    windows = format_chats(cluttered(turns(spark, rows), "start", "position", "window", "tokens"), budget=60, history=20)
+    windows = format_chats(cluttered(turns(spark, rows), "start", "position", "window", "tokens"), 60, history=20)
     assert {row[0]: row[1:5] for row in digest_chats(windows).collect()} == expected
 
 

@@ -51,7 +51,8 @@ def test_held_out_documents_get_their_language(spark, corpus_dir, corpus):
 
 
 def test_odd_texts_have_defined_results(spark, model):
-    texts = [None, "", "12 !?", "the other house", "the other house", "日本語", "1 " * 300_000 + "schön ist das", *ODD_TEXTS]
+    texts = [None, "", "12 !?", "the other house", "the other house", "日本語"]
+    texts += ["1 " * 300_000 + "schön ist das", *ODD_TEXTS]
     rated = identify_language(cluttered(documents(spark, texts), "score", "lang_pred"), model)
     rows = tuples(rated, "doc_id", "lang_pred", "score", "_spare_0")
     assert model.languages == ("de", "en")

@@ -71,7 +71,8 @@ def test_ties_repeats_and_null_ids_pack_alike_on_any_partitioning(spark):
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
-    docs = table(spark, "doc_id bigint, token_ids binary", [(1, packed(*[1] * 13)), (2, packed(*[2] * 4)), (3, packed(3))])
+    rows = [(1, packed(*[1] * 13)), (2, packed(*[2] * 4)), (3, packed(3))]
+    docs = table(spark, "doc_id bigint, token_ids binary", rows)
     sequences = assemble_sequences(pack_pieces(cut_pieces(docs, 8), 3, 8), 8, pad_id=9)
     assert [row[1:] for row in tuples(sequences)] == [
         (packed(*[1] * 8), [1], [8]),

@@ -49,7 +49,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, corpu
     assert tuples(docs, "doc_id", "text", "n_chars") == expected
 
     packing = corpus_pipeline.STAGES[-1][1](spark, cluttered(docs, "token_ids", "start"), corpus_dir)
-    pieces, tokenizer = tuples(packing, "doc_id", "start", "token_ids"), Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER)))
+    pieces = tuples(packing, "doc_id", "start", "token_ids")
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER)))
     for number, text, _ in expected:
         assert b"".join(ids for own, _, ids in pieces if own == number) == packed(*tokenizer.encode(text).ids, 0)
 

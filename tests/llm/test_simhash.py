@@ -48,7 +48,8 @@ def test_groups_equal_those_of_all_pairs(spark, corpus):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    rows = [(3, "A b c"), (2, "a b  c"), (2, "a b  c"), (None, "a b c"), (2, "other"), (None, "x"), (None, "x"), (9, None), (8, "")]
+    rows = [(3, "A b c"), (2, "a b  c"), (2, "a b  c"), (None, "a b c"), (2, "other")]
+    rows += [(None, "x"), (None, "x"), (9, None), (8, "")]
     docs = cluttered(table(spark, "doc_id bigint, text string", rows), "identity", "row", "copy")
     kept = drop_near_duplicates(docs)
     assert tuples(kept, "doc_id", "text") == [(2, "a b  c"), (2, "other"), (8, ""), (None, "x")]

@@ -15,7 +15,7 @@ from chartloom.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, cluttered, documents, table
 from tests.support import tuples
 
-PLAIN_WORDS = "you are a the fine kind person today student idea morning studio radio more clever friend what an".split()
+HARMLESS = "you are a the fine kind person today student idea morning studio radio more clever friend what an".split()
 INSULTS = ("idiot", "stupid", "moron")
 
 
@@ -27,7 +27,7 @@ def labels(spark, rows):
 def model(spark):
     rng, texts = random.Random(1), []
     for number in range(240):
-        words = rng.choices(PLAIN_WORDS, k=8) + [rng.choice(INSULTS)] * (number % 4 == 0)
+        words = rng.choices(HARMLESS, k=8) + [rng.choice(INSULTS)] * (number % 4 == 0)
         texts.append(" ".join(rng.sample(words, len(words))) + ".")
     marks = [(number, int(number % 4 == 0)) for number in range(241)] + [(0, 1), (None, 1), (5, None), (999, 1)]
     return fit_toxicity(cluttered(documents(spark, [*texts, None]), "label"), labels(spark, marks))

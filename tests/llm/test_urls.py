@@ -15,6 +15,7 @@ def pages(spark, urls):
 
 
 def test_odd_urls_have_defined_results(spark):
+    long_host, long_path = "a." * 5000 + "com", "/de/\n" + "x" * 9000
     expected = [
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
@@ -26,7 +27,7 @@ def test_odd_urls_have_defined_results(spark):
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
         ("http://a.com:80/de/", "a.com:80", "/de/", None, "allow"),
         ("http://com#/de/", "com", "", None, "allow"),
-        ("://" + "a." * 5000 + "com/de/\n" + "x" * 9000, "a." * 5000 + "com", "/de/\n" + "x" * 9000, "com/de/", "block"),
+        (f"://{long_host}{long_path}", long_host, long_path, "com/de/", "block"),
     ]
     rows = cluttered(pages(spark, [row[0] for row in expected]), "host", "rule", "verdict", "place")
     judged = judge_urls(rows, rule_table(spark, URL_RULES))
