@@ -6,10 +6,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -38,10 +38,17 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def map_blocks(values: Column, start: Callable[[], Callable[[pa.Array], pa.Array]], return_type: str) -> Column:
-    """Apply a function to a column of strings or binaries, a few megabytes at a time. Each task gets it from `start`."""
+    """Apply a function to a column of strings or binaries, a few megabytes at a time.
+
+    Each Python worker gets the function from `start` once, so that whatever it has memoised serves later tasks too.
+    """
+    # A worker keeps its copy of a broadcast value for as long as its tasks need it, and then lets go of it.
+    slot = SparkSession.active().sparkContext.broadcast([])
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = start()
+        if not slot.value:
+            slot.value.append(start())
+        (function,) = slot.value
         for batch in batches:
             for block in slices(pc.binary_length(batch).fill_null(0).to_numpy(), BLOCK_BYTES):
                 yield function(batch[block])

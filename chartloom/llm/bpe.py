@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.blocks import byte_view, map_blocks
-from chartloom.llm.columns import or_empty
+from chartloom.llm.columns import or_empty, with_fields
 from chartloom.llm.tokens import ID_TYPE, WordMemo
 from chartloom.llm.transducer import Transducer
 from chartloom.llm.utf8 import Utf8Decoder
@@ -85,3 +85,13 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids",
     """
     present = F.coalesce(F.col(ids), F.lit(b""))
     return rows.withColumn(output, map_blocks(present, lambda: _Decoder(vocabulary), "string"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add `token_ids` and their `decoded` text as the two functions above would, with one Python worker for both."""
+
+    def start():
+        encode, decode = _encoder(vocabulary), _Decoder(vocabulary)
+        return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), decode(ids)], ["token_ids", "decoded"])
+
+    return with_fields(docs, map_blocks(or_empty(text), start, "token_ids binary, decoded string"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.llm.bpe import Vocabulary, decode_ids, encode_texts
+from chartloom.llm.bpe import Vocabulary, encode_and_decode
 from chartloom.llm.cap_filters import group_similar_vectors
 from chartloom.llm.chat import format_chats
 from chartloom.llm.credentials import PATTERNS, find_secrets
@@ -86,7 +86,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, *, every: int = 50,
 def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode its ids again, and give digests by which both can be verified."""
     vocabulary = Vocabulary.read(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
-    return decode_ids(encode_texts(_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return encode_and_decode(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         token_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -14,7 +14,7 @@ from chartloom.llm.blocks import byte_view, cut_bytes
 
 ID_TYPE = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 32 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -54,7 +54,10 @@ class WordMemo:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self.words.nbytes + self.ids.nbytes > MEMO_BYTES:
             self.words = self.ids = pa.array([], pa.large_binary())
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        # The memo is looked up in the block, not the other way round, which keeps the hash table small.
+        wanted = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         fresh = words.filter(places < 0)
         if len(fresh):
             places[places < 0] = len(self.words) + np.arange(len(fresh))

@@ -10,7 +10,7 @@ from os.path import commonprefix
 
 from chartloom.llm.tokens import ID_TYPE
 
-MOST_TRANSITIONS = 400_000
+MOST_TRANSITIONS = 600_000
 END = 256
 
 
@@ -22,7 +22,8 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int], most_transitions: int = MOST_TRANSITIONS):
         self.ranks = ranks
-        self.ids = {token: rank.to_bytes(ID_TYPE.itemsize, "little") for token, rank in ranks.items() if token}
+        self.widths = {rank: len(token) for token, rank in ranks.items()}
+        self.ids = {rank: rank.to_bytes(ID_TYPE.itemsize, "little") for rank in ranks.values()}
         self.beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
         self.most_transitions = most_transitions
         self.table: dict[int, tuple[bytes, int]] = {}
@@ -30,8 +31,8 @@ class Transducer:
 
     def encode(self, piece: bytes) -> bytes:
         """The packed ids of one piece. A piece that is a token is taken as it is."""
-        if piece in self.ids:
-            return self.ids[piece]
+        if piece in self.ranks:
+            return self.ids[self.ranks[piece]]
         known, state, ids = self.table.get, 0, []
         for byte in piece:
             emitted, state = known(state + byte) or self._determinise(state, byte)
@@ -53,8 +54,9 @@ class Transducer:
             certain = self._merge(data)
         else:
             data += bytes([symbol])
-            certain = commonprefix([self._merge(data[:cut]) for cut in range(len(data)) if data[cut:] in self.beginnings])
-        step = b"".join(map(self.ids.get, certain)), self._state(data[sum(map(len, certain)) :])
+            cuts = [cut for cut in range(len(data)) if data[cut:] in self.beginnings]
+            certain = commonprefix([self._merge(data[:cut]) for cut in cuts]) if cuts[0] else ()
+        step = b"".join(map(self.ids.get, certain)), self._state(data[sum(map(self.widths.get, certain)) :])
         self.table[state + symbol] = step
         return step
 
@@ -63,8 +65,8 @@ class Transducer:
         self.pending[state] = pending
         return state
 
-    def _merge(self, data: bytes) -> tuple[bytes, ...]:
-        """The tokens of a few pending bytes, if nothing were to follow them."""
+    def _merge(self, data: bytes) -> tuple[int, ...]:
+        """The ids of a few pending bytes, if nothing were to follow them."""
         if data not in self.merged:
             tokens, never = [data[place : place + 1] for place in range(len(data))], float("inf")
             while len(tokens) > 1:
@@ -73,5 +75,5 @@ class Transducer:
                     break
                 place = ranks.index(lowest)
                 tokens[place] += tokens.pop(place + 1)
-            self.merged[data] = tuple(tokens)
+            self.merged[data] = tuple(map(self.ranks.get, tokens))
         return self.merged[data]
