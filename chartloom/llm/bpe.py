@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.blocks import byte_view, map_blocks
-from chartloom.llm.columns import or_empty, with_fields
+from chartloom.llm.columns import valid_text, with_fields
 from chartloom.llm.tokens import ID_TYPE, WordMemo
 from chartloom.llm.transducer import Transducer
 from chartloom.llm.utf8 import Utf8Decoder
@@ -75,7 +75,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ou
     A null or empty text has no ids. Repeated rows are each encoded. Other columns pass through, except one named like
     `output`. Nothing is shuffled.
     """
-    return docs.withColumn(output, map_blocks(or_empty(text), lambda: _encoder(vocabulary), "binary"))
+    return docs.withColumn(output, map_blocks(valid_text(text), lambda: _encoder(vocabulary), "binary"))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
@@ -94,4 +94,4 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text
         encode, decode = _encoder(vocabulary), _Decoder(vocabulary)
         return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), decode(ids)], ["token_ids", "decoded"])
 
-    return with_fields(docs, map_blocks(or_empty(text), start, "token_ids binary, decoded string"))
+    return with_fields(docs, map_blocks(valid_text(text), start, "token_ids binary, decoded string"))

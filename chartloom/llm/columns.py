@@ -11,6 +11,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def valid_text(name: str) -> Column:
+    """Like `or_empty`, with U+FFFD for bytes that are no UTF-8. Spark lets such strings through, but Python doesn't."""
+    return F.make_valid_utf8(or_empty(name))
+
+
 def spare_name(rows: DataFrame) -> str:
     """A column name that `rows` doesn't use."""
     taken = {name.lower() for name in rows.columns}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.blocks import map_blocks, slices
-from chartloom.llm.columns import or_empty, with_fields
+from chartloom.llm.columns import valid_text, with_fields
 from chartloom.llm.sampling import draw, label_counts, sample_evenly
 from chartloom.llm.solvers import nystrom_basis
 
@@ -159,4 +159,4 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
         return rate
 
-    return with_fields(docs, map_blocks(or_empty(text), start, "lang_pred string, score double"))
+    return with_fields(docs, map_blocks(valid_text(text), start, "lang_pred string, score double"))

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from chartloom.llm.blocks import cut_bytes, map_blocks
-from chartloom.llm.columns import or_empty
+from chartloom.llm.columns import valid_text
 from chartloom.llm.tokens import ID_TYPE, WordMemo, packed
 
 WORDS_PER_CALL = 64
@@ -63,5 +63,5 @@ def tokenize(docs: DataFrame, tokenizer_path: Path | str, text: str = "text", en
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if not _splits_at_words(Tokenizer.from_str(definition)):
         raise ValueError(f"{tokenizer_path} is no plain byte-level tokenizer.")
-    ids = map_blocks(or_empty(text), lambda: _encoder(definition), "binary")
+    ids = map_blocks(valid_text(text), lambda: _encoder(definition), "binary")
     return docs.withColumn("token_ids", F.concat(ids, F.lit(packed(end_id))))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.blocks import map_blocks
-from chartloom.llm.columns import or_empty, with_fields
+from chartloom.llm.columns import valid_text, with_fields
 from chartloom.llm.sampling import draw, label_counts, sample_evenly
 from chartloom.llm.solvers import fit_logistic, fit_svm, nystrom_basis
 from chartloom.llm.subsequences import HASH_BITS, feature_blocks, kernel, project, sparse_features, split_words
@@ -188,7 +188,7 @@ def fit_toxicity(
     bounded = sentences.orderBy(draw("sentence"), "sentence", "label").limit(most_sentences)
     model = fit_sentences(bounded.toArrow(), landmarks)
 
-    measured = sample.select("label", _flags(F.col("text"), model).alias("flags")).select("label", "flags.*")
+    measured = sample.select("label", _flags(valid_text("text"), model).alias("flags")).select("label", "flags.*")
     points = np.array(sorted(measured.collect())).reshape(-1, 3)
     if not len(points):
         return model
@@ -210,4 +210,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         score = 1 / (1 + F.exp(-(model.intercept + model.slopes[0] * flags.number + model.slopes[1] * flags.share)))
         return F.struct(score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
-    return with_fields(docs, verdict(_flags(or_empty(text), model)))
+    return with_fields(docs, verdict(_flags(valid_text(text), model)))

@@ -8,7 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chartloom.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts
+from chartloom.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_and_decode, encode_texts
 from chartloom.llm.jobs import MULTILINGUAL_RANKS, token_round_trip
 from chartloom.llm.tables import read_table
 from chartloom.llm.tokens import ID_TYPE, packed, tokenizer_file
@@ -77,6 +77,12 @@ def test_broken_ids_and_empty_tables(spark, vocabulary):
     assert encode_texts(documents(spark, []), vocabulary).collect() == []
 
 
+def test_bytes_that_are_no_utf8_read_as_the_replacement_character(spark, vocabulary):
+    # Deliberately corrupted.
+    docs = spark.sql("SELECT string(X'61FF62') AS text")
+    assert tuples(encode_and_decode(docs, vocabulary), "decoded") == [("a\ufffdb",)]
+
+
 def test_the_job_digests_ids_and_decoded_bytes(spark, sample_dir, vocabulary):
     encode = library(vocabulary.ranks).encode_ordinary
     expected = [
