@@ -3,6 +3,7 @@
 import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from hashlib import sha256
 
 import pytest
 
@@ -34,9 +35,19 @@ def scored_tables():
             call("q", None, "1-2", experiment_id="new"),
         ],
         "experiments": [experiment("default", 1), experiment("new")],
+        "coder_uploads": [
+            dict(zip(SOURCE_COLUMNS["coder_uploads"], (number, "labels.csv", START, number, text)))
+            for number, text in enumerate(["member_id,expected_icd10_codes,notes", 'p,"A01,B20.2",'], 1)
+        ],
     }
 
 
+def drawn(experiment_id, outcome, errors):
+    """A stratum so small that all its errors are drawn, in the order of their digests."""
+    ordered = sorted(errors, key=lambda error: sha256("|".join([experiment_id, *error]).encode()).hexdigest())
+    return [(experiment_id, *error, outcome, rank, len(errors), 1.0) for rank, error in enumerate(ordered, 1)]
+
+
 SCORED = {
     "code_outcomes": [
         *(
@@ -101,6 +112,14 @@ SCORED = {
         ("p", "A01", 2, 2, True),
         *((patient, code, 1, 1, code == "A01") for patient in "qr" for code in ("A01", "B20.2")),
     ],
+    "rescore_after_truth_update": [("default", 1, 3, 3, 3, 4, 0.5, 0.6667), ("new", 1, 1, 1, 1, 1, 0.5, 0.5)],
+    "review_sample": sorted(
+        [
+            *drawn("default", "fn", [(patient, "B20.1") for patient in "pqr"]),
+            *drawn("default", "fp", [(patient, "B20.2") for patient in "pqr"]),
+            *drawn("new", "fn", [("q", "A01"), ("q", "B20.1")]),
+        ]
+    ),
     "missed_documented_codes": [("default", "q", "1-1", "B20.1", 1, 1)],
     "pending_groups": [("default", "q", "2-2", 0, True), ("new", "q", "1-2", 1, False)],
     "run_size_forecast": [("default", 3, 41 / 4, 17 / 4, 0, 300), ("new", 2, 33 / 4, 22 / 4, 0, 200)],
