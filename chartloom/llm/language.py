@@ -121,7 +121,9 @@ def fit_languages(
     nothing; if there are no others, the model knows no language.
     """
     labelled = docs.select(F.col(text).cast("string").alias("text"), F.col(label).cast("string").alias("label"))
-    sample = sample_evenly(labelled, "text", label_counts(labelled), sample_size).withColumn("draw", draw("text"))
+    sample = sample_evenly(labelled, "text", label_counts(labelled), sample_size)
+    # The sample consists of the texts with the lowest draws, so the place of their passages needs a draw of its own.
+    sample = sample.withColumn("draw", draw("text", "label"))
     cut = [f"substring(text, 1 + int(draw * greatest(length(text) - {size}, 0)), {size})" for size in PASSAGE_CHARS]
     rows = sorted(sample.where(F.col("text").rlike(r"\p{L}")).selectExpr("draw", "label", *cut).collect())
     if not rows:

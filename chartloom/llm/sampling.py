@@ -10,9 +10,9 @@ from chartloom.toolkit.skew import collect_few
 SURPLUS = 2
 
 
-def draw(value: str) -> Column:
-    """A number from 0 to 1 that is fixed by a column's value."""
-    return F.shiftrightunsigned(F.xxhash64(value), 11) / 2.0**53
+def draw(*columns: str) -> Column:
+    """A number from 0 to 1 that is fixed by the columns' values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
 
 
 def in_fold(folds: int, fold: int) -> Column:
