@@ -24,9 +24,10 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or resemble none of the labelled languages."""
+    """Drop the documents that have no letter or resemble no labelled language; without any labels, keep all."""
     model = fit_languages(read_table(spark, sf_dir, "documents"))
-    return own_columns(identify_language(docs, model).where(F.col("score") >= LEAST_LANGUAGE_SCORE), "documents")
+    least = LEAST_LANGUAGE_SCORE if model.languages else 0
+    return own_columns(identify_language(docs, model).where(F.col("score") >= least), "documents")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
