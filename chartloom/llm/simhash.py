@@ -157,6 +157,8 @@ def drop_near_duplicates(
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(or_empty(text)).alias("text_hash"))
     firsts = _with_first(docs, identity, text, shingle_words, max_distance).where("identity = first")
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
+    # With exactly the stored type, the join reuses the window's partitioning, and the texts are shuffled once.
+    stored_type = firsts.schema["identity"].dataType
+    rows = docs.select(identity.cast(stored_type).alias("identity"), F.struct("*").alias("row"))
     once = first_per_key(rows, ["identity"], [F.xxhash64(F.col("row").cast("string"))], 1, "copy")
     return once.join(firsts.select("identity").distinct(), "identity", "left_semi").select("row.*")
