@@ -61,6 +61,8 @@ def _sightings(sentences: pa.Table) -> tuple[pa.Array, np.ndarray]:
     and near copies nor a word that one text repeats can thus look telling.
     """
     owners, words = split_words(sentences["sentence"].combine_chunks())
+    # Arrow would keep the memory of the intermediate texts, which numpy can't use.
+    pa.default_memory_pool().release_unused()
     codes, size = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
     cells = sentences["label"].to_numpy()[owners] * size + codes
 
