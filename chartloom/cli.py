@@ -14,6 +14,7 @@ from chartloom.session import build_session
 
 SPECIAL_OPTIONS = {
     "backend": {"choices": ["replay", "rules", "service"], "default": "replay"},
+    "cues": {"nargs": "+"},
     "on_error": {"choices": ["record", "raise"]},
     "patients": {"nargs": "+"},
 }

@@ -8,11 +8,11 @@ from chartloom.functions.json_values import integer_at
 from chartloom.functions.ranges import range_label
 from chartloom.functions.text import CHARS_PER_TOKEN
 from chartloom.inference.prompts import SENDABLE
-from chartloom.operators.batching import chart_order
+from chartloom.operators.batching import chart_order, chart_outlines
 from chartloom.operators.coverage import BATCH, join_covered, split_often_resent
 from chartloom.operators.replies import with_envelope
-from chartloom.sources.calls import CALL, CASE, REQUEST, distinct_calls
-from chartloom.toolkit.ordering import look_back, with_position
+from chartloom.sources.calls import CALL, CASE, REQUEST, distinct_calls, newest_first
+from chartloom.toolkit.ordering import first_per_key, look_back, with_position
 from chartloom.toolkit.scratch import materialize
 from chartloom.toolkit.skew import collect_few, lookup
 
@@ -39,15 +39,19 @@ def _planned_groups(rows: DataFrame, order: list[str], experiments: DataFrame, *
     return with_position(identified, ["patient_id"], chart_order(order), then=cut).where(SENDABLE)
 
 
+def _planned_ranges(batches: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Each patient's ranges per group size. Rows that share a number are interchangeable, so no text is read."""
+    groups = _planned_groups(batches.select("patient_id", "batch_number"), ["batch_number"], experiments)
+    return groups.drop("group_number").distinct()
+
+
 def pending_requests(batches: DataFrame, calls: DataFrame, experiments: DataFrame) -> DataFrame:
     """The requests that each experiment has no reply to yet, with how often they have failed.
 
     `patient_has_reply` marks patients whom the experiment has a reply for under another range.
     """
     experiments = _with_group_size(experiments)
-    # Rows that share a number are interchangeable as far as ranges go, so no text is read.
-    groups = _planned_groups(batches.select("patient_id", "batch_number"), ["batch_number"], experiments)
-    requests = groups.drop("group_number").distinct().join(experiments, "group_size").select(*REQUEST)
+    requests = _planned_ranges(batches, experiments).join(experiments, "group_size").select(*REQUEST)
     tries = calls.groupBy(*REQUEST).agg(
         F.expr("count(DISTINCT response_id) AS failed_calls"), F.expr("count(raw_response) > 0 AS answered")
     )
@@ -57,6 +61,32 @@ def pending_requests(batches: DataFrame, calls: DataFrame, experiments: DataFram
     return lookup(waiting, replied, CASE).fillna({"failed_calls": 0, "patient_has_reply": False})
 
 
+def stale_replies(batches: DataFrame, calls: DataFrame, experiments: DataFrame) -> DataFrame:
+    """The current replies of listed experiments whose range the patient's chart no longer has.
+
+    `status` is 'no_chart' if the chart has no range at all, 'replaced' if each of its ranges has a reply, and else
+    'pending'. A text that changed under the same range isn't noticed.
+    """
+    sizes = _with_group_size(experiments).select("experiment_id", "group_size")
+    chart = ["patient_id", "group_size"]
+    ranges = materialize(_planned_ranges(batches, sizes).withColumn("present", F.lit(True)), "ranges")
+    answered = calls.where("raw_response IS NOT NULL").select(*CALL, "called_at")
+    replies = first_per_key(answered, REQUEST, newest_first(), 1, "recency").join(sizes, "experiment_id")
+    marked = materialize(replies.join(ranges, [*chart, "batch_group_range"], "left"), "replies")
+
+    needed = ranges.groupBy(*chart).agg(F.expr("count(*) AS needed"))
+    done = marked.where("present").groupBy(*CASE).agg(F.expr("count(*) AS done"))
+    spans = chart_outlines(batches).selectExpr("patient_id", "batch_group_range AS chart_range")
+    stale = lookup(lookup(marked.where("present IS NULL"), needed, chart), done, CASE)
+    return lookup(stale, spans, ["patient_id"]).selectExpr(
+        *REQUEST,
+        "response_id",
+        "called_at",
+        "chart_range",
+        "CASE WHEN needed IS NULL THEN 'no_chart' WHEN done = needed THEN 'replaced' ELSE 'pending' END AS status",
+    )
+
+
 def forecast_runs(batches: DataFrame, experiments: DataFrame, prompt_limit_tokens: int) -> DataFrame:
     """Each experiment's calls, estimated prompt tokens, prompts above the limit and ceiling on reply tokens."""
     plans = _with_group_size(experiments).selectExpr(

@@ -1,14 +1,15 @@
 """What the jobs return, stated in plain DuckDB SQL with no regard for scale. The tests hold the jobs to these.
 
 Each .sql file lies beside its job. It is one SELECT over the input tables, and may name other files as if they were
-tables. A first line "-- Reads x in place of y." has those files work on the rows of x instead of the input table y.
+tables. A first line "-- Reads x in place of y." has those files work on the rows of x instead of the input table y;
+it may name several such pairs.
 """
 
 import re
 from importlib.resources import files
 
 TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
-STAND_IN = re.compile(r"-- Reads (\w+) in place of (\w+)\.")
+STAND_IN = re.compile(r"(\w+) in place of (\w+)")
 
 SQL_FILES = {
     file.name.removesuffix(".sql"): file
@@ -35,8 +36,8 @@ def _with_sources(name: str) -> dict[str, str]:
 def definition(name: str) -> str:
     """One self-contained statement for the file of that name."""
     texts = _with_sources(name)
-    if swap := STAND_IN.match(texts[name]):
-        stand_in, table = swap.groups()
-        texts = _with_sources(stand_in) | {part: text.replace(table, stand_in) for part, text in texts.items()}
+    for stand_in, table in STAND_IN.findall(texts[name].partition("\n")[0]):
+        swapped = {part: re.sub(rf"\b{table}\b", stand_in, text) for part, text in texts.items()}
+        texts = _with_sources(stand_in) | swapped
     tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in texts.items())
     return f"WITH {tables}\nSELECT * FROM {name}"

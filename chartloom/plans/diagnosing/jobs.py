@@ -1,8 +1,10 @@
 """Jobs that analyse each experiment's errors against cleaned labels."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.analysis import bootstrap, breakdowns, confusions, hierarchy
+from chartloom.analysis import bootstrap, breakdowns, confusions, denials, hierarchy
 from chartloom.analysis.outcomes import judge_codes
 from chartloom.sources.inputs import Inputs
 
@@ -55,6 +57,11 @@ def explicit_vs_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.by_basis(code_outcomes(spark, data_dir), Inputs(spark, data_dir).batches_to_search)
 
 
+def denied_mentions(spark: SparkSession, data_dir: str, *, cues: Sequence[str] = denials.DENIAL_CUES) -> DataFrame:
+    """Find the wrong codes that a chart mentions only to deny them, as after "ruled out"."""
+    return denials.wrong_and_denied(code_outcomes(spark, data_dir), Inputs(spark, data_dir).batches_to_search, cues)
+
+
 def code_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the wrong codes that tend to appear where a true code is missed."""
     return confusions.confused_pairs(code_outcomes(spark, data_dir))

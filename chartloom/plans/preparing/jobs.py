@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.inference.prompts import coding_requests
 from chartloom.operators.batching import GROUP, fixed_size_groups, group_batches
 from chartloom.operators.packing import budget_groups
-from chartloom.operators.planning import fit_tokens_per_char, forecast_runs, pending_requests, token_quantiles
+from chartloom.operators.planning import (
+    fit_tokens_per_char,
+    forecast_runs,
+    pending_requests,
+    stale_replies,
+    token_quantiles,
+)
 from chartloom.plans.defaults import GROUP_SIZE, GROUPED_EXPERIMENT
 from chartloom.sources.inputs import Inputs
 
@@ -49,6 +55,12 @@ def pending_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_requests(inputs.batches, inputs.calls, inputs.experiments)
 
 
+def stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the replies whose batch range no longer fits the patient's chart, and say if newer ones replace them."""
+    inputs = Inputs(spark, data_dir)
+    return stale_replies(inputs.batches, inputs.calls, inputs.experiments)
+
+
 def run_size_forecast(spark: SparkSession, data_dir: str, *, prompt_limit_tokens: int = 8000) -> DataFrame:
     """Forecast how many calls and tokens each experiment would take, and how many prompts would be too long."""
     inputs = Inputs(spark, data_dir)

@@ -37,3 +37,8 @@ def experiment_summary(
     """Store each experiment's totals, micro and macro scores, and the spread of its F1."""
     summaries = summarize(score_records(_named_matches(Inputs(spark, data_dir), normalize_expected)))
     return Store(spark, output).table(outputs.SUMMARY).replace(summaries)
+
+
+def cleaned_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each experiment with the expected codes normalised like extracted ones, so that typing costs no score."""
+    return summarize(score_records(_named_matches(Inputs(spark, data_dir), normalize_expected=True)))
