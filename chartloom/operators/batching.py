@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.ranges import range_label
-from chartloom.toolkit.ordering import ordered_slices, with_position
+from chartloom.toolkit.ordering import first_per_key, ordered_slices, with_position
 from chartloom.toolkit.skew import split_hot
 
 # What stands between two batch texts in a prompt.
@@ -101,6 +101,12 @@ def group_batches(batches: DataFrame, size: int | None) -> DataFrame:
     return fixed_size_groups(batches, size) if size and size > 0 else whole_chart_groups(batches)
 
 
+def once_per_range(groups: DataFrame) -> DataFrame:
+    """The first group of each known patient and range. Groups share a range only where one batch was often resent."""
+    request = ["patient_id", "batch_group_range"]
+    return first_per_key(groups.dropna(subset=request), request, ["group_number"], 1, "copy").drop("copy")
+
+
 def chart_outlines(batches: DataFrame) -> DataFrame:
     """The range and dates of each whole chart, for jobs that need no text and so shouldn't read any."""
     return batches.groupBy("patient_id").agg(

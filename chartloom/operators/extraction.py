@@ -26,6 +26,7 @@ RESULT_COLUMNS = [
     "clinical_text",
     "status",
     "error_message",
+    "raw_response",
     "llm_response",
     "icd10_codes_json",
     "batch_group_summary",

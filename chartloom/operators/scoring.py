@@ -22,6 +22,8 @@ from chartloom.toolkit.skew import left_join_many
 
 TOTALS = tuple(f"total_{count}" for count in COUNTS)
 MACRO_SCORES = ("macro_precision", "macro_recall", "macro_f1")
+HEADLINE_TOTALS = ("total_records", "total_extracted_codes", "total_expected_codes", *TOTALS)
+HEADLINE_SCORES = (*MICRO_SCORES, "macro_f1")
 
 
 def _experiment_columns(rows: DataFrame) -> list[str]:

@@ -33,7 +33,7 @@ def extraction_results(
     experiment = replace(inputs.experiment(experiment_id), batch_group_size=None)
     backend = backend or ReplayBackend(inputs.calls, experiment_id)
     results = full.store_results(inputs.batches, experiment, backend, Store(spark, output))
-    return results.drop("group_number", "status", "error_message")
+    return results.drop("group_number", "status", "error_message", "raw_response")
 
 
 def live_model_extraction(

@@ -6,17 +6,29 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.experiment import Experiment
 from chartloom.inference import Backend, ReplayBackend
 from chartloom.operators.batching import GROUP
 from chartloom.operators.codes import current_codes, flatten_results, with_code_list, with_experiment_names
 from chartloom.operators.extraction import OnError
-from chartloom.operators.scoring import TOTALS
+from chartloom.operators.scoring import HEADLINE_SCORES, HEADLINE_TOTALS, TOTALS
 from chartloom.plans.defaults import BASELINE_EXPERIMENT, GROUP_SIZE, GROUPED_EXPERIMENT
-from chartloom.runs import full, history, incremental, outputs, resumable, strict
+from chartloom.plans.labelling.jobs import merge_truth_uploads
+from chartloom.runs import evaluation, fallback, full, history, incremental, outputs, resumable, series, strict
+from chartloom.runs.recording import log_free_replies
 from chartloom.sources.inputs import Inputs
 from chartloom.sources.staging import only_patients
 from chartloom.sources.tables import Store
 
+RUN_LISTING = {
+    "recency_rank": "bigint",
+    "experiment_id": "string",
+    "experiment_name": "string",
+    **dict.fromkeys(("requests", "answered_requests", *HEADLINE_TOTALS), "bigint"),
+    **dict.fromkeys(HEADLINE_SCORES, "double"),
+    "evaluated_at": "timestamp",
+}
+
 
 def _finished_run(spark: SparkSession, data_dir: str) -> Store:
     """A new store that holds the six tables of the replayed baseline experiment."""
@@ -54,10 +66,35 @@ def run_experiment(
     batches = inputs.batches if patients is None else only_patients(inputs.batches, patients)
     summary = full.run(batches, inputs.truth, experiment, backend, store, on_error)
     if output:
-        history.remember_run(summary, store, experiment_id)
+        history.remember(summary, store, history.RUN_SUMMARIES, experiment_id)
     return summary
 
 
+def run_all_experiments(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patients: Iterable[str] | DataFrame | None = None,
+    backend: Backend | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Run every listed experiment from clinical text to scores into one history, and list the runs newest first.
+
+    Each has its own prompt, model, options and group size, and `patients` limits all to those. The backend defaults to
+    each experiment's recorded calls. A run that extracts no code is logged, but has no summary to list.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, output)
+
+    def backend_for(experiment: Experiment) -> Backend:
+        return backend or ReplayBackend(inputs.calls, experiment.experiment_id)
+
+    batches = inputs.batches if patients is None else only_patients(inputs.batches, patients)
+    series.run_in_turn(batches, inputs.truth, inputs.all_experiments(), backend_for, store)
+    if not store.table(history.RUN_LOG).exists():
+        return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in RUN_LISTING.items()))
+    return series.newest_runs(store).select(*RUN_LISTING)
+
+
 def run_grouped_extraction(
     spark: SparkSession,
     data_dir: str,
@@ -67,11 +104,15 @@ def run_grouped_extraction(
     backend: Backend | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Extract codes from small groups of batches, recording failed calls instead of stopping at them."""
+    """Extract codes from small groups of batches, recording failed calls instead of stopping at them.
+
+    Whatever the backend, its raw replies also go to the output's call log, where "+store:<output>" finds them.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, output)
     experiment = replace(inputs.experiment(experiment_id), batch_group_size=group_size)
     backend = backend or ReplayBackend(inputs.calls, experiment_id)
     results = full.store_results(inputs.batches, experiment, backend, store)
+    log_free_replies(results, backend, store)
     store.table(outputs.CODES).replace(flatten_results(results))
     return with_code_list(results).select(
         *GROUP,
@@ -86,6 +127,28 @@ def run_grouped_extraction(
     )
 
 
+def run_fallback_extraction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment_id: str = BASELINE_EXPERIMENT,
+    fallback_id: str = GROUPED_EXPERIMENT,
+    group_size: int = GROUP_SIZE,
+    backend: Backend | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Code each chart whole and, where that fails or can't be parsed, again in small groups; one row per patient."""
+    inputs = Inputs(spark, data_dir)
+    return fallback.extract_with_fallback(
+        inputs.batches,
+        inputs.experiment(experiment_id),
+        backend or ReplayBackend(inputs.calls, experiment_id),
+        replace(inputs.experiment(fallback_id), batch_group_size=group_size),
+        backend or ReplayBackend(inputs.calls, fallback_id),
+        Store(spark, output),
+    )
+
+
 def run_patient_subset(
     spark: SparkSession,
     data_dir: str,
@@ -202,6 +265,19 @@ def validate_results(spark: SparkSession, data_dir: str, *, output: str | None =
     return replayed(BASELINE_EXPERIMENT, None).unionByName(replayed(GROUPED_EXPERIMENT, GROUP_SIZE))
 
 
+def evaluate_stored_run(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Test the run stored in `output` and score it against the merged labels there, without calling the model.
+
+    Without `output`, a grouped run and the merged labels are first stored in a new one.
+    """
+    if output:
+        return evaluation.evaluate(Store(spark, output))
+    store = Store(spark)
+    run_grouped_extraction(spark, data_dir, output=store.path)
+    merge_truth_uploads(spark, data_dir, output=store.path)
+    return evaluation.evaluate(store).fillna({"experiment_id": GROUPED_EXPERIMENT})
+
+
 def output_table_counts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """List the output tables found in `output` with their row counts; without one, those of a fresh baseline run."""
     store = Store(spark, output) if output else _finished_run(spark, data_dir)

@@ -10,6 +10,8 @@ from chartloom.sources.tables import Store
 
 RECORDS = "record_history"
 SUMMARIES = "summary_history"
+RUN_LOG = "run_log"
+RUN_RECORDS = "run_records"
 RUN_SUMMARIES = "run_summaries"
 
 
@@ -30,7 +32,7 @@ def record_scores(
     return summaries.read()
 
 
-def remember_run(summary: DataFrame, store: Store, experiment_id: str) -> None:
-    """Keep a whole run's summary beside those of other experiments, whose output tables the run has replaced."""
-    own = store.spark.range(1).select(F.lit(experiment_id).alias("experiment_id"))
-    store.table(RUN_SUMMARIES, keys=["experiment_id"]).upsert(summary, clearing=own)
+def remember(rows: DataFrame, store: Store, table: str, experiment_id: str) -> DataFrame:
+    """Put a whole run's rows, even if there are none, in place of its experiment's; returns them read back."""
+    own = store.spark.range(1, numPartitions=1).select(F.lit(experiment_id).alias("experiment_id"))
+    return store.table(table, keys=["experiment_id"]).upsert(rows, clearing=own)

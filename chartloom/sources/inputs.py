@@ -12,7 +12,7 @@ from chartloom.sources.schemas import SOURCE_COLUMNS, source_schema
 from chartloom.sources.staging import stage_batches, stage_truth
 from chartloom.sources.tables import Store
 from chartloom.toolkit.files import Location
-from chartloom.toolkit.skew import on_all_cores
+from chartloom.toolkit.skew import collect_few, on_all_cores
 
 CATALOG_PREFIX = "catalog:"
 STORE_MARK = "+store:"
@@ -101,6 +101,12 @@ class Inputs:
         changes = {"experiment_name": name, "model_name": model_name}
         return replace(listed, **{field: value for field, value in changes.items() if value is not None})
 
+    def all_experiments(self) -> list[Experiment]:
+        """Every listed experiment, in the order of their first scheduled runs and then of their ids."""
+        ordered = self.experiments.orderBy("started_at", "experiment_id")
+        rows = collect_few(ordered.select(*(field.name for field in fields(Experiment))), "experiments")
+        return [Experiment(**row.asDict()) for row in rows]
+
     @cached_property
     def batches(self) -> DataFrame:
         """The staged batches of clinical text."""

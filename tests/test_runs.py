@@ -1,7 +1,5 @@
 """What runs store, and whom they send to the model."""
 
-import re
-import uuid
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
@@ -19,6 +17,7 @@ from chartloom.plans.running.jobs import run_experiment, run_patient_subset
 from chartloom.runs import full, history, incremental, labels, outputs, recording, resumable, strict
 from tests.support import (
     START,
+    Spy,
     batch,
     batches_of,
     call,
@@ -34,23 +33,6 @@ from tests.support import (
 EXPERIMENT = Experiment("trial", "Coder's trial", "model-a")
 
 
-class Spy:
-    """A backend whose client, on whichever executor, leaves a file for every call."""
-
-    def __init__(self, folder):
-        def client(request):
-            named = re.search("PATIENT ID: (.*)\nBATCH GROUP RANGE: (.*)", request["messages"][1]["content"])
-            (folder / uuid.uuid4().hex).write_text(" ".join(named.groups()))
-            return '{"icd10_codes": [{"code": "A01"}]}'
-
-        self.folder, self.seen, self.backend = folder, set(), ClientBackend(client, concurrency=8)
-
-    def new_calls(self):
-        fresh = set(self.folder.iterdir()) - self.seen
-        self.seen |= fresh
-        return sorted(path.read_text() for path in fresh)
-
-
 @pytest.fixture
 def spy(tmp_path_factory):
     return Spy(tmp_path_factory.mktemp("calls"))
