@@ -1,7 +1,9 @@
 """Byte-level BPE encoding by a lazily determinised transducer, and streaming decoding."""
 
+import sys
 from base64 import b64decode
 from dataclasses import dataclass
+from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -10,6 +12,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from chartloom.llm.blocks import byte_view, map_blocks
 from chartloom.llm.columns import valid_text, with_fields
@@ -39,8 +43,23 @@ class Vocabulary:
         return cls(dict(zip(map(b64decode, fields[::2]), map(int, fields[1::2]))))
 
 
-def _encoder(vocabulary: Vocabulary) -> WordMemo:
-    encode_piece, split = Transducer(vocabulary.ranks).encode, regex.compile(SPLIT_PATTERN).findall
+@cache
+def _recent_characters() -> str:
+    """The letters and digits so new to Unicode that tokenizer libraries, unlike `regex`, take them for symbols."""
+    alphanumeric = r"[\p{L}\p{N}]+"
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    return Replace(Regex(alphanumeric), "").normalize_str("".join(regex.findall(alphanumeric, everything)))
+
+
+def _encoder(vocabulary: Vocabulary, symbols: str) -> WordMemo:
+    """An encoder that splits texts as if the characters in `symbols` were punctuation."""
+    encode_piece, pattern = Transducer(vocabulary.ranks).encode, regex.compile(SPLIT_PATTERN)
+    mask = dict.fromkeys(map(ord, symbols), "#")
+
+    def split(word: str) -> list[str]:
+        if word.isascii():
+            return pattern.findall(word)
+        return [word[match.start() : match.end()] for match in pattern.finditer(word.translate(mask))]
 
     def encode_words(words: list[str]) -> pa.Array:
         ids = [b"".join([encode_piece(piece.encode()) for piece in split(word)]) for word in words]
@@ -75,7 +94,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ou
     A null or empty text has no ids. Repeated rows are each encoded. Other columns pass through, except one named like
     `output`. Nothing is shuffled.
     """
-    return docs.withColumn(output, map_blocks(valid_text(text), lambda: _encoder(vocabulary), "binary"))
+    start = partial(_encoder, vocabulary, _recent_characters())
+    return docs.withColumn(output, map_blocks(valid_text(text), start, "binary"))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
@@ -89,9 +109,10 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids",
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add `token_ids` and their `decoded` text as the two functions above would, with one Python worker for both."""
+    symbols = _recent_characters()
 
     def start():
-        encode, decode = _encoder(vocabulary), _Decoder(vocabulary)
+        encode, decode = _encoder(vocabulary, symbols), _Decoder(vocabulary)
         return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), decode(ids)], ["token_ids", "decoded"])
 
     return with_fields(docs, map_blocks(valid_text(text), start, "token_ids binary, decoded string"))

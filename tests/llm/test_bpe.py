@@ -70,6 +70,14 @@ def test_odd_texts_encode_like_the_library_and_decode_to_themselves(spark, vocab
     assert "Exchange" not in plan_of(result)
 
 
+def test_characters_from_all_over_unicode_split_like_the_library(spark, vocabulary):
+    # After a letter or digit "'s" is one piece, while a symbol takes the apostrophe with it.
+    points = [point for point in range(0x80, 0x40000, 13) if not 0xD800 <= point < 0xE000]
+    text = " ".join(f"{chr(point)}'s" for point in points)
+    expected = packed(*library(vocabulary.ranks).encode_ordinary(text))
+    assert tuples(encode_texts(documents(spark, [text]), vocabulary), "token_ids") == [(expected,)]
+
+
 def test_broken_ids_and_empty_tables(spark, vocabulary):
     lead, letter = vocabulary.ranks[b"\xe2"], vocabulary.ranks[b"a"]
     rows = table(spark, "n int, token_ids binary", enumerate([None, packed(letter, lead), packed(10**9, letter)]))
