@@ -34,8 +34,12 @@ def _with_serial(rows: DataFrame) -> DataFrame:
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Like `orderBy`, but rows that tie on the order may go to different tasks."""
-    return _with_serial(rows).orderBy(*order, "_serial").drop("_serial")
+    """Like `orderBy`, but rows that tie on the order may go to different tasks.
+
+    Ties are told apart by the partition they come from, so no more of them must stay together than one task has
+    already held. That number doesn't depend on the order in which a retried task meets its rows.
+    """
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
 def ordered_slices(rows: DataFrame, order: Order) -> DataFrame:

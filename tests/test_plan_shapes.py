@@ -62,6 +62,11 @@ def test_copies_of_calls_are_dropped_without_a_sort(plan_of):
     assert "Sort" not in plan_of("parse_responses")
 
 
+@pytest.mark.parametrize("name", ["report_source_preview", "report_ground_truth"])
+def test_listings_are_sorted_once(plan_of, name):
+    assert len(re.findall(r"\(\d+\) Sort", plan_of(name))) == 1
+
+
 def test_hot_patients_are_found_without_their_text_and_picked_out_by_the_scan(spark, many_hot_keys, tmp_path, capsys):
     batches = Inputs(spark, write_tables(tmp_path, batched_events=[batch("hot", n) for n in range(9)])).batches
     unreadable = batches.withColumn("clinical_text", F.raise_error(F.col("clinical_text")))

@@ -31,7 +31,7 @@ def test_look_back_matches_a_scan(spark, pairs):
 
 
 def test_sorting_spreads_ties(spark):
-    rows = spark.range(8000).selectExpr("least(id, 5) AS key")
+    rows = spark.range(8000, numPartitions=8).selectExpr("least(id, 5) AS key")
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         parts = sort_evenly(rows, "key").rdd.glom().collect()
     assert [row.key for part in parts for row in part] == [0, 1, 2, 3, 4] + [5] * 7995
