@@ -1,8 +1,10 @@
 """Tokenising documents with a byte-level tokenizer file of the tokenizers library."""
 
+import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,19 +15,21 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from chartloom.llm.blocks import cut_bytes, map_blocks
 from chartloom.llm.columns import valid_text
-from chartloom.llm.tokens import ID_TYPE, WordMemo, packed
+from chartloom.llm.tokens import CLAUSE_MARKS, ID_TYPE, WordMemo, packed
 
-WORDS_PER_CALL = 64
+# The library needs some 200 bytes for each byte of a text, so it gets a long one in parts.
+CHARS_PER_CALL = 512
+# Where a match surely ends: at white space, or at a mark after an ASCII letter or digit, a hiragana or a Han character.
+SAFE_CUT = rf'(?<=\S)(?=[\t-\r ])|(?<=[0-9A-Za-zぁ-ゖ一-龥])(?=[{CLAUSE_MARKS}"+、。，])'
+CALL = re.compile(rf"(?s).{{{CHARS_PER_CALL},}}?(?:{SAFE_CUT})|.+")
 
 
-def _runs(words: list[str]) -> Iterator[str]:
-    """Join words to save calls, but only where a text would be cut between them again."""
-    start = 0
-    for end in range(1, len(words)):
-        if end - start == WORDS_PER_CALL or words[end][0] != " " or not " " < words[end - 1][-1] <= "~":
-            yield "".join(words[start:end])
-            start = end
-    yield "".join(words[start:])
+def _calls(words: list[str]) -> Iterator[str]:
+    """The words as texts of a handy size: joined where a text would be cut between them again, and long ones parted."""
+    joinable = (word[0] in whitespace and not before[-1].isspace() for before, word in pairwise(words))
+    breaks = [place for place, joins in enumerate(joinable, 1) if not joins]
+    for start, end in pairwise([0, *breaks, len(words)]):
+        yield from CALL.findall("".join(words[start:end]))
 
 
 def _encoder(definition: str) -> WordMemo:
@@ -38,7 +42,7 @@ def _encoder(definition: str) -> WordMemo:
     token_bytes = np.bincount(list(widths), list(widths.values())).astype(int)
 
     def encode_words(words: list[str]) -> pa.Array:
-        encoded = (tokenizer.encode(run, add_special_tokens=False).ids for run in _runs(words))
+        encoded = (tokenizer.encode(part, add_special_tokens=False).ids for part in _calls(words))
         ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
         word_ends = np.cumsum([0, *map(len, map(str.encode, words))])
         offsets = np.searchsorted(np.cumsum(token_bytes[ids]), word_ends, "right")
@@ -51,7 +55,8 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     spaced = any(" " in token.content or token.lstrip or token.rstrip for token in added)
-    return plain and not spaced and not tokenizer.normalizer
+    parted = any(re.search(SAFE_CUT, token.content) for token in added)
+    return plain and not spaced and not parted and not tokenizer.normalizer
 
 
 def tokenize(docs: DataFrame, tokenizer_path: Path | str, text: str = "text", end_id: int = 0) -> DataFrame:

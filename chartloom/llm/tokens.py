@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters, digits, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,13 @@ ID_TYPE = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MEMO_BYTES = 32 << 20
 
+CLAUSE_MARKS = ",.;:!?"
+IS_BLANK, IS_MARK, IS_ALPHANUMERIC = (
+    np.isin(np.arange(256), list(members.encode())) for members in (whitespace, CLAUSE_MARKS, ascii_letters + digits)
+)
+# The last two bytes of each white-space character beyond ASCII, of which U+3000 is the highest.
+WIDE_BLANK_ENDS = [int.from_bytes(each.encode()[-2:]) for each in map(chr, range(0x80, 0x3001)) if each.isspace()]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in `folder`, by default the one that TOKENIZER_DIR names. Executors needn't have it."""
@@ -30,12 +38,20 @@ def token_count(ids: Column | str) -> Column:
     return (F.octet_length(ids) / ID_TYPE.itemsize).cast("bigint")
 
 
-class WordMemo:
-    """Encodes texts word by word, and each distinct word only once for as long as the memo has room.
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 bytes at which the usual byte-level split pattern always begins a match and never looks across.
 
-    Texts are cut before every space that follows a visible ASCII character. The usual byte-level split pattern always
-    begins a match there and never looks across, so the words' ids add up to those of the whole text.
+    These are ASCII white space after a visible character of any script, and a clause mark after an ASCII letter or
+    digit. The ids of the words between such places thus add up to those of the whole text.
     """
+    places = np.flatnonzero((IS_BLANK | IS_MARK)[data[1:]]) + 1
+    before = data[places - 1]
+    visible = (before > ord(" ")) & ~np.isin(data[places - 2].astype(np.uint16) << 8 | before, WIDE_BLANK_ENDS)
+    return places[np.where(IS_BLANK[data[places]], visible, IS_ALPHANUMERIC[before])]
+
+
+class WordMemo:
+    """Encodes texts word by word, and each distinct word only once for as long as the memo has room."""
 
     def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
         self.encode_words = encode_words
@@ -44,8 +60,7 @@ class WordMemo:
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = byte_view(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
-        is_cut[offsets] = True
+        is_cut[word_starts(data)] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
         ids, ends = byte_view(self._ids_of(words.dictionary).take(words.indices))

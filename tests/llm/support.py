@@ -21,6 +21,13 @@ ODD_TEXTS = [
 ]
 
 
+def texts_with_every_cut():
+    """Each character up to the kana, and some beyond, before white space and marks."""
+    points = [*range(0x3100), *range(0x3100, 0xD800, 97), *range(0xE000, 0x20000, 97)]
+    cases = ["{0}  a{0}\n\nb {0} \t{0}.'s{0},.7;{0}".format(chr(point)) for point in points]
+    return ["".join(cases[first : first + 100]) for first in range(0, len(cases), 100)]
+
+
 def table(spark, schema, rows):
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in rows]

@@ -14,7 +14,7 @@ from chartloom.llm.tables import read_table
 from chartloom.llm.tokens import ID_TYPE, packed, tokenizer_file
 from chartloom.llm.transducer import Transducer
 from chartloom.llm.utf8 import Utf8Decoder
-from tests.llm.support import ODD_TEXTS, cluttered, documents, plan_of, table
+from tests.llm.support import ODD_TEXTS, cluttered, documents, plan_of, table, texts_with_every_cut
 from tests.support import tuples
 
 MANY = settings(max_examples=200, deadline=None, derandomize=True, database=None)
@@ -70,6 +70,12 @@ def test_odd_texts_encode_like_the_library_and_decode_to_themselves(spark, vocab
     assert "Exchange" not in plan_of(result)
 
 
+def test_cuts_after_any_character_keep_the_ids_of_the_library(spark, vocabulary):
+    texts, expected = texts_with_every_cut(), library(vocabulary.ranks)
+    encoded = tuples(encode_texts(documents(spark, texts), vocabulary), "doc_id", "token_ids")
+    assert [ids for _, ids in encoded] == [packed(*expected.encode_ordinary(text)) for text in texts]
+
+
 def test_characters_from_all_over_unicode_split_like_the_library(spark, vocabulary):
     # After a letter or digit "'s" is one piece, while a symbol takes the apostrophe with it.
     points = [point for point in range(0x80, 0x40000, 13) if not 0xD800 <= point < 0xE000]

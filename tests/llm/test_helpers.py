@@ -9,7 +9,7 @@ from chartloom.llm import jobs, tokens
 from chartloom.llm.links import spanning_links
 from chartloom.llm.postings import PostingLists
 from chartloom.llm.sampling import label_counts, sample_evenly
-from chartloom.llm.tokens import WordMemo
+from chartloom.llm.tokens import WordMemo, word_starts
 from chartloom.plans.registry import jobs_of
 from tests.llm.plain import least_reachable
 from tests.support import tuples
@@ -50,6 +50,12 @@ def test_the_memo_encodes_a_word_once_until_it_is_full(monkeypatch):
     assert memo(pa.array(["a b"])).to_pylist() == [b"A B"] and asked[4:] == ["a", " b"]
 
 
+def test_words_of_any_script_are_cut_apart_but_runs_of_white_space_are_not():
+    words = ["один", " два", "\n三", " end", ".", "\r\n   x　\ny", "?!"]
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    assert [part.tobytes().decode() for part in np.split(data, word_starts(data))] == words
+
+
 def test_jobs_run_from_the_command_line(spark, sample_dir, tmp_path):
     main(["chat_windows", sample_dir, "--budget", "200", "--save", str(tmp_path / "windows")], spark, jobs_of(jobs))
     windows = spark.read.parquet(str(tmp_path / "windows")).collect()

@@ -8,9 +8,9 @@ from tokenizers import Tokenizer
 
 from chartloom.llm.jobs import PACKING_TOKENIZER, packing_plan
 from chartloom.llm.packing import TournamentTree, assemble_sequences, cut_pieces, pack_pieces
-from chartloom.llm.tokenizing import tokenize
+from chartloom.llm.tokenizing import CALL, CHARS_PER_CALL, tokenize
 from chartloom.llm.tokens import ID_TYPE, packed, tokenizer_file
-from tests.llm.support import ODD_TEXTS, cluttered, documents, table
+from tests.llm.support import ODD_TEXTS, cluttered, documents, table, texts_with_every_cut
 from tests.support import tuples
 
 
@@ -46,6 +46,27 @@ def test_odd_texts_get_the_ids_of_the_library(spark, ids_of):
     assert [ids for _, ids in tuples(tokenized, "doc_id", "token_ids")] == [packed(*ids_of(text)) for text in texts]
 
 
+def test_cuts_after_any_character_keep_the_ids_of_the_library(spark, ids_of):
+    texts = texts_with_every_cut()
+    tokenized = tokenize(documents(spark, texts), tokenizer_file(PACKING_TOKENIZER))
+    assert [ids for _, ids in tuples(tokenized, "doc_id", "token_ids")] == [packed(*ids_of(text)) for text in texts]
+
+
+def test_long_texts_without_white_space_reach_the_library_in_small_parts(spark, ids_of):
+    texts = [unit * 3000 for unit in ("这是一句话，", "これは文です。", '{"a":[1,2]}', "QUJD+REVG/", "<|endoftext|>x!")]
+    assert max(len(part) for text in texts for part in CALL.findall(text)) < 2 * CHARS_PER_CALL
+    tokenized = tokenize(documents(spark, texts), tokenizer_file(PACKING_TOKENIZER))
+    assert [ids for _, ids in tuples(tokenized, "doc_id", "token_ids")] == [packed(*ids_of(text)) for text in texts]
+
+
+def test_a_tokenizer_with_an_added_token_that_a_cut_would_part_is_refused(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER)))
+    tokenizer.add_tokens(["<note:end>"])
+    tokenizer.save(str(tmp_path / "added.json"))
+    with pytest.raises(ValueError, match="byte-level"):
+        tokenize(documents(spark, []), tmp_path / "added.json")
+
+
 def test_a_tokenizer_that_is_not_byte_level_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         tokenize(documents(spark, []), tokenizer_file("word_bpe_49k.json"))
