@@ -16,8 +16,10 @@ from chartloom.llm.tokens import ID_TYPE, packed, token_count
 
 SEQUENCE_TOKENS = 1024
 DOCUMENTS_PER_GROUP = 2048
-# A very long document goes to another group after every so many pieces.
+# A document brings at most so many full pieces to its group. Each further stretch of them leaves no room for others,
+# and goes to one of so many spare groups that it is almost always alone.
 PIECES_PER_STRETCH = 16
+SPARE_GROUPS = 1 << 32
 
 
 def cut_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -66,20 +68,19 @@ def pack_pieces(
 ) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with (doc_id, start, length); a sequence's pieces leave no gap from 0.
 
-    `documents` is about how many the pieces come from, and only sets the number of groups. Every row is placed once,
-    also a repeated one or one with a null id; equal lengths go in order of id and start. A length that is null or not
-    from 1 to `capacity` is an error. Other columns, such as the ids, travel along unless named like the new ones.
+    `documents` is about how many the pieces come from, and only sets the number of groups, which stay small however
+    long the documents are. Sequences aren't numbered consecutively. Every row is placed once, also a repeated one or
+    one with a null id; equal lengths go in order of id and start. A length that is null or not from 1 to `capacity` is
+    an error. Other columns, such as the ids, travel along unless named like the new ones.
     """
     groups = max(ceil(documents / documents_per_group), 1)
     pieces = pieces.drop("sequence_id", "offset")
     content = F.xxhash64(F.struct("*").cast("string"))
     owner = F.coalesce(F.col("doc_id").cast("string"), content.cast("string"))
-    stretch = F.floor(F.col("start") / (capacity * PIECES_PER_STRETCH))
-    dealt = pieces.select(
-        F.pmod(F.xxhash64(F.lit(seed), owner, stretch), F.lit(groups)).alias("group"),
-        content.alias("content"),
-        F.struct("*").alias("piece"),
-    )
+    stretch = F.expr(f"if(length = {capacity}, start div {capacity * PIECES_PER_STRETCH}, 0)")
+    lot = F.xxhash64(F.lit(seed), owner, stretch)
+    home = F.when(stretch > 0, groups + F.pmod(lot, F.lit(SPARE_GROUPS))).otherwise(F.pmod(lot, F.lit(groups)))
+    dealt = pieces.select(home.alias("group"), content.alias("content"), F.struct("*").alias("piece"))
 
     def pack(group: pa.Table) -> pa.Table:
         order = [(("piece", "length"), "descending"), *((("piece", name), "ascending") for name in ("doc_id", "start"))]
@@ -88,7 +89,8 @@ def pack_pieces(
         if not 1 <= min(lengths) <= max(lengths) <= capacity:
             raise ValueError(f"Pieces must have from 1 to {capacity} tokens.")
         bins, offsets = np.array(list(map(TournamentTree(len(lengths), capacity).place, lengths))).T
-        return pa.table({"piece": ordered, "sequence_id": bins * groups + group["group"][0].as_py(), "offset": offsets})
+        sequences = bins * (groups + SPARE_GROUPS) + group["group"][0].as_py()
+        return pa.table({"piece": ordered, "sequence_id": sequences, "offset": offsets})
 
     placed = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy("group").applyInArrow(pack, placed).select("piece.*", "sequence_id", "offset")

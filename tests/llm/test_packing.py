@@ -1,11 +1,12 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from chartloom.llm import packing
 from chartloom.llm.jobs import PACKING_TOKENIZER, packing_plan
 from chartloom.llm.packing import TournamentTree, assemble_sequences, cut_pieces, pack_pieces
 from chartloom.llm.tokenizing import CALL, CHARS_PER_CALL, tokenize
@@ -91,6 +92,14 @@ def test_ties_repeats_and_null_ids_pack_alike_on_any_partitioning(spark):
     assert sum(filled(one.collect(), 8)) == sum(len(ids or b"") // ID_TYPE.itemsize for _, ids in rows)
 
 
+def test_a_few_very_long_documents_are_spread_over_small_groups_and_still_share_a_sequence(spark):
+    docs = table(spark, "doc_id bigint, token_ids binary", [(number, packed(*range(8004))) for number in (1, 2)])
+    pieces = pack_pieces(cut_pieces(docs, 8), 2, 8).collect()
+    assert filled(pieces, 8) == [8] * 2001
+    group_sizes = Counter(piece.sequence_id % (1 + packing.SPARE_GROUPS) for piece in pieces)
+    assert max(group_sizes.values()) == 2 * (packing.PIECES_PER_STRETCH + 1)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     rows = [(1, packed(*[1] * 13)), (2, packed(*[2] * 4)), (3, packed(3))]
     docs = table(spark, "doc_id bigint, token_ids binary", rows)
