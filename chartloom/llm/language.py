@@ -7,6 +7,8 @@ approximation given by a set of landmark passages.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -138,9 +140,30 @@ def fit_languages(
     return _solve([passage for passage, _ in examples], [label for _, label in examples], chosen, ridge)
 
 
+def _passages(text: str) -> list[str]:
+    """A whole text as consecutive, evenly long passages of a trained length, except for those without a letter."""
+    count = max(ceil(len(text) / max(PASSAGE_CHARS)), 1)
+    cuts = (len(text) * number // count for number in range(count + 1))
+    return [passage for start, end in pairwise(cuts) if any(map(str.isalpha, passage := text[start:end]))]
+
+
+def _mean_ratings(weights: NgramMatrix, texts: list[list[str]]) -> np.ndarray:
+    """For each text, given as its passages, the mean of their ratings, weighted by length.
+
+    Rated in one piece, a text would sink as it grows, for it gains ever more n-grams that no landmark has.
+    """
+    passages = [passage for own in texts for passage in own]
+    owners, sizes = np.repeat(np.arange(len(texts)), list(map(len, texts))), np.array(list(map(len, passages)))
+    shares = sizes / np.bincount(owners, sizes)[owners]
+    return np.column_stack([np.bincount(owners, shares * ratings) for ratings in weights.product(passages).T])
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add `lang_pred`, the language whose regression rates the whole text highest, and that rating as `score`.
 
+    A text longer than the training passages is rated passage by passage, from its start to its end, and gets the mean
+    over those that have a letter. Its score thus doesn't depend on its length.
+
     The score is held to the range from 0 to 1, and is low for text in none of the languages. Ties go to the first
     language in sorted order. Texts that are null or have no letter get "und" and 0, as do all texts if the model knows
     no language. Repeated rows are each rated. Other columns pass through, except those named like the two new ones.
@@ -151,11 +174,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
         weights = NgramMatrix(model.vocabulary, model.weights)
 
         def rate(block: pa.Array) -> pa.Array:
-            texts = block.to_pylist()
+            texts = [_passages(each) for each in block.to_pylist()]
             best, score = np.full(len(texts), -1), np.zeros(len(texts))
-            lettered = [index for index, each in enumerate(texts) if any(map(str.isalpha, each))]
+            lettered = [index for index, passages in enumerate(texts) if passages]
             if lettered and model.languages:
-                ratings = weights.product([texts[index] for index in lettered])
+                ratings = _mean_ratings(weights, [texts[index] for index in lettered])
                 best[lettered], score[lettered] = ratings.argmax(axis=1), ratings.max(axis=1).clip(0, 1)
             return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), score], ["lang_pred", "score"])
 

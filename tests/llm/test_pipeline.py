@@ -1,10 +1,13 @@
 """The planted documents here, with their insults and their secret, are made up for the tests."""
 
+import random
+
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from chartloom.llm.jobs import PACKING_TOKENIZER
+from chartloom.llm.language import fit_languages, identify_language
 from chartloom.llm.tables import COLUMNS, read_table
 from chartloom.llm.tokens import packed, tokenizer_file
 from chartloom.toolkit.scratch import materialize
@@ -55,6 +58,20 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, corpu
         assert b"".join(ids for own, _, ids in pieces if own == number) == packed(*tokenizer.encode(text).ids, 0)
 
 
+def test_length_does_not_decide_whether_a_language_is_known(spark, corpus_dir, corpus):
+    rng = random.Random(5)
+    words = [word for _, row in sorted(corpus.items()) if row.lang == "en" for word in (row.text or "").split()]
+    # Made-up prose of several MB that never repeats, with a serial number in each paragraph.
+    known = "\n".join(f"{' '.join(rng.choices(words, k=60))} {rng.getrandbits(48):x}" for _ in range(15_000))
+    foreign = known[:5000] + "".join(map(chr, rng.choices(range(0x3041, 0x3097), k=200_000)))
+    texts = [known[:40_000], known, foreign]
+    docs = table(spark, DOCUMENTS, [(number, text, None, None, -1) for number, text in enumerate(texts)])
+    model = fit_languages(read_table(spark, corpus_dir, "documents"))
+    scores = dict(tuples(identify_language(docs, model), "doc_id", "score"))
+    assert len(known) > 4_000_000 and scores[1] == pytest.approx(scores[0], abs=0.05)
+    assert tuples(corpus_pipeline.keep_known_languages(spark, docs, corpus_dir), "doc_id") == [(0,), (1,)]
+
+
 def test_empty_tables_pass_through_all_stages(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, corpus_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
