@@ -86,16 +86,21 @@ def project(words: pa.Array, direction: np.ndarray) -> np.ndarray:
     return products
 
 
-def kernel(words: pa.Array, landmarks: pa.Array) -> np.ndarray:
-    """The kernel's value for every word (rows) and landmark (columns), found by joining their subsequences."""
+def kernel(words: pa.Array, landmarks: pa.Array, pools: np.ndarray | None = None) -> np.ndarray:
+    """The kernel's value for every word (rows) and landmark (columns), found by joining their subsequences.
+
+    `pools` gives each landmark's column; the values of landmarks that share one are added up.
+    """
+    pools = np.arange(len(landmarks)) if pools is None else pools
     features = sparse_features(landmarks)
-    columns, known, known_weights = (part[np.argsort(features[1], kind="stable")] for part in features)
+    owners, known, known_weights = (part[np.argsort(features[1], kind="stable")] for part in features)
+    columns, width = pools[owners], pools.max() + 1
     rows, hashes, weights = sparse_features(words)
     first = np.searchsorted(known, hashes)
     counts = np.searchsorted(known, hashes, "right") - first
-    values = np.zeros(len(words) * len(landmarks))
+    values = np.zeros(len(words) * width)
     for step in slices(counts, PRODUCTS_PER_STEP):
         partners = ranges(first[step], counts[step])
-        cells = np.repeat(rows[step] * len(landmarks), counts[step]) + columns[partners]
+        cells = np.repeat(rows[step] * width, counts[step]) + columns[partners]
         np.add.at(values, cells, np.repeat(weights[step], counts[step]) * known_weights[partners])
-    return values.reshape(len(words), len(landmarks))
+    return values.reshape(len(words), width)

@@ -30,7 +30,6 @@ SUBSEQUENCE_LIFT = 20
 TELLING_SHARE = 0.1
 SIGHTINGS_PER_DOCUMENT = 3
 MINING_PASSES = 3
-MOST_WITNESSES = 1000
 NEGATIVES_PER_PASS = 700
 COST = 4.0
 
@@ -98,7 +97,7 @@ def _witnesses(words: pa.Array, seen: np.ndarray) -> np.ndarray:
     for indices, hashes, _ in feature_blocks(words):
         telling[indices] = singled_out.take(hashes).mean(axis=0)
     found = np.flatnonzero(_evidence(seen, INSULT_LIFT) > convincing * np.maximum(1 - telling / TELLING_SHARE, 0))
-    return found[np.argsort(-seen[1, found], kind="stable")][:MOST_WITNESSES]
+    return found[np.argsort(-seen[1, found], kind="stable")]
 
 
 def _disguised(word: str) -> list[str]:
@@ -106,22 +105,30 @@ def _disguised(word: str) -> list[str]:
     return [f"{word[:place]}*{word[place:]}" for place in (len(word) // 4, len(word) // 2, 3 * len(word) // 4)]
 
 
-def _machine(examples: pa.Array, positive: np.ndarray, costs: np.ndarray, landmarks: pa.Array) -> ToxicityModel:
-    """Solve the machine on Nyström features, and fold its landmarks into one weight per subsequence."""
-    basis = nystrom_basis(kernel(landmarks, landmarks))
+def _machine(
+    examples: pa.Array, positive: np.ndarray, costs: np.ndarray, members: pa.Array, pools: np.ndarray
+) -> ToxicityModel:
+    """Solve the machine on Nyström features, and fold its landmarks into one weight per subsequence.
+
+    A landmark is the sum, in feature space, of the words among `members` that have its number in `pools`.
+    """
+    between = np.zeros((pools.max() + 1,) * 2)
+    np.add.at(between, pools, kernel(members, members, pools))
+    basis = nystrom_basis(between)
     # A last, weighty example without features says that a word which resembles no landmark is clean.
-    features = np.vstack([kernel(examples, landmarks) @ basis, np.zeros(basis.shape[1])])
+    features = np.vstack([kernel(examples, members, pools) @ basis, np.zeros(basis.shape[1])])
     weights, bias = fit_svm(features, np.append(positive, False), np.append(costs, costs.sum()))
-    owners, hashes, values = sparse_features(landmarks)
+    owners, hashes, values = sparse_features(members)
     hashes, places = np.unique(hashes, return_inverse=True)
-    return ToxicityModel(hashes, np.bincount(places, values * (basis @ weights)[owners]), bias)
+    return ToxicityModel(hashes, np.bincount(places, values * (basis @ weights)[pools[owners]]), bias)
 
 
 def fit_sentences(sentences: pa.Table, landmarks: int = 640) -> ToxicityModel:
     """Train the machine, uncalibrated, on rows of a `sentence`, its `label` of 0 or 1 and the `document` it is from.
 
     Clean words are too many to solve for at once, so each pass adds those that the machine so far rates highest. The
-    landmarks are the commonest witnesses and the clean words closest to the margin.
+    landmarks are all the witnesses and the clean words closest to the margin. An insult that resembles no landmark
+    can't be learned, so witnesses share landmarks where they outnumber their half of them.
     """
     words, seen = _sightings(sentences)
     witnesses = _witnesses(words, seen) if seen.any(axis=1).all() else []
@@ -134,15 +141,18 @@ def fit_sentences(sentences: pa.Table, landmarks: int = 640) -> ToxicityModel:
     _, hashes, values = sparse_features(words.take(witnesses))
     ratings = project(words, np.bincount(hashes, values, 1 << HASH_BITS))
     clean, negatives = np.setdiff1d(np.flatnonzero(seen[0]), witnesses), np.zeros(0, int)
+    insult_pools = np.arange(len(witnesses)) % max(landmarks // 2, 1)
     for remaining in reversed(range(MINING_PASSES)):
         unused = np.setdiff1d(clean, negatives)
         negatives = np.append(negatives, unused[np.argsort(-ratings[unused], kind="stable")[:NEGATIVES_PER_PASS]])
         negatives = negatives[np.argsort(-ratings[negatives], kind="stable")]
+        clean_pools = np.arange(insult_pools.max() + 1, landmarks)[: len(negatives)]
         model = _machine(
             pa.concat_arrays([positives, words.take(negatives)]),
             np.arange(len(positives) + len(negatives)) < len(positives),
             COST * np.concatenate([positive_costs, seen[0, negatives]]),
-            words.take(np.append(witnesses[: landmarks // 2], negatives)[:landmarks]),
+            words.take(np.append(witnesses, negatives[: len(clean_pools)])),
+            np.append(insult_pools, clean_pools),
         )
         if remaining:
             ratings = project(words, model.direction())

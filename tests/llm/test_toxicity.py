@@ -3,15 +3,16 @@
 import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from chartloom.llm.jobs import toxicity_scores
-from chartloom.llm.subsequences import DECAY, kernel, split_words
+from chartloom.llm.subsequences import DECAY, kernel, project, split_words
 from chartloom.llm.tables import read_table
-from chartloom.llm.toxicity import fit_toxicity, score_toxicity
+from chartloom.llm.toxicity import fit_sentences, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, cluttered, documents, table
 from tests.support import tuples
 
@@ -63,6 +64,18 @@ def test_gapped_and_padded_insults_are_caught_and_lookalikes_are_not(spark, mode
     assert [flag for _, flag in tuples(scored, "doc_id", "predicted")] == [1] * len(toxic) + [0] * len(clean)
 
 
+def test_every_insult_is_learned_however_many_there_are():
+    rng = random.Random(2)
+    words = ["".join(rng.choices(ascii_lowercase, k=7)) for _ in range(2000)]
+    insults, harmless = words[:1500], words[1500:]
+    toxic = [f"{before} {insult}" for insult in insults for before in rng.sample(harmless, 8)]
+    clean = [" ".join(rng.choices(harmless, k=30)) for _ in range(6000)] + insults[::10]
+    marks = [1] * len(toxic) + [0] * len(clean)
+    fitted = fit_sentences(pa.table({"sentence": toxic + clean, "label": marks, "document": range(len(marks))}))
+    flagged = project(pa.array(words), fitted.direction()) + fitted.bias > 0
+    assert (flagged[:1500].sum(), flagged[1500:].sum()) == (1500, 0)
+
+
 def test_odd_texts_have_defined_results(spark, model):
     texts = ["a fine morning. " * 9000 + "stupid idiot. " * 900, "moron", "moron", *ODD_TEXTS]
     scored = score_toxicity(cluttered(documents(spark, texts), "score", "predicted", "flags"), model)
