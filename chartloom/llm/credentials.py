@@ -40,6 +40,7 @@ IS = r"""["']?\x20*[:=]\x20*["']?"""
 VALUE = r"""[^\s"'<>,;]"""
 ASSIGNED = r"""(?i)[:=](?<=(?:pass|password|passwd|passphrase|pwd|pin|secret|token|key|["'\x20])[:=])"""
 LONG_RUN = r"[\w+/]{20}"
+ACCOUNTS = r"user(?:_?name)?|login|(?:client|key|app)_?id"
 SERVICES = r"(?:postgres(?:ql)?|mysql|mongodb(?:\+srv)?|redis|amqps?|s?ftp|ssh|s3)://|https?://api\."
 MIXED = "".join(rf"(?=[\w+/]*[{characters}])" for characters in ("A-Z", "a-z", "0-9"))
 
@@ -55,7 +56,7 @@ PATTERNS = (
     ),
     Pattern("access", "identifier", r"AKIA[A-Z0-9]{16,}", LONG_RUN, strong=True),
     Pattern("hex", "secret", r"[0-9a-f]{24,}", LONG_RUN, strong=True),
-    Pattern("account", "identifier", rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|(?:client|key)_?id){IS}[\w.@-]{{3,}}"),
+    Pattern("account", "identifier", rf"(?i)(?<![a-z])(?:{ACCOUNTS}){IS}[\w.@-]{{3,}}"),
     Pattern("passphrase", "secret", rf"(?i)(?<![a-z])(?:pass(?:phrase)?|pwd|pin){IS}{VALUE}{{4,}}", ASSIGNED),
     Pattern("key", "secret", rf"(?<![\w+/])(?=[\w+/]{{32}}){MIXED}[\w+/]+={{0,2}}", LONG_RUN),
     Pattern("server", "endpoint", rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){IS}{VALUE}{{3,}}"),

@@ -46,6 +46,13 @@ def test_weak_parts_count_only_beside_a_complementary_one(spark):
     assert dict(tuples(find_secrets(documents(spark, list(expected))), "text", "secret_spans.kind")) == expected
 
 
+def test_every_kind_of_account_is_linked_to_its_secret_and_masked(spark):
+    names = ["user", "user_name", "login", "client_id", "keyid", "app_id", "appid", "APP_ID"]
+    expected = {f"{name}=madeup pwd=made-up": "# #" for name in names} | {"app_id=madeup": "app_id=madeup"}
+    found = find_secrets(documents(spark, list(expected)))
+    assert dict(found.select("text", redacted(F.col("text"), F.col("secret_spans"), "#")).collect()) == expected
+
+
 def test_redaction_masks_each_run_of_spans_and_nothing_else(spark):
     expected = {
         None: None,
