@@ -2,8 +2,12 @@
 
 Two words are alike as far as they hold the same short sequences of characters, contiguous or not; each skipped
 character lowers a sequence's weight. A word thus stays close to its forms with inserted or doubled characters.
+
+A sequence has four characters and skips at most two. A word with strays all through it thus has little in common with
+the plain one, and would in a wider window too, as the strays' own sequences outweigh the rest. `unpadded` finds those.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -22,6 +26,7 @@ HASH_BITS = 22
 MULTIPLIER = np.uint32(0x9E3779B1)
 WORDS_PER_STEP = 4096
 PRODUCTS_PER_STEP = 1 << 20
+DIGITS = re.compile(r"\d+")
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
@@ -42,6 +47,17 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return owners[starts], words.dictionary_encode()
 
 
+def unpadded(word: str, known: frozenset[str]) -> str | None:
+    """The longest `known` word that is left of `word` without its padding, if there is one.
+
+    Padding is every other character, or all digits, or one repeated character, wherever they stand. A single stray is
+    left to the kernel, and remains of under three characters don't count, as ordinary words hold those by chance.
+    """
+    readings = [word[::2], word[1::2], DIGITS.sub("", word), *[word.replace(filler, "") for filler in set(word)]]
+    found = [reading for reading in known.intersection(readings) if 3 <= len(reading) < len(word) - 1]
+    return max(sorted(found), key=len) if found else None
+
+
 def feature_blocks(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The kernel's explicit features, for words of one length at a time.
 

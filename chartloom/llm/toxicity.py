@@ -17,7 +17,15 @@ from chartloom.llm.blocks import map_blocks
 from chartloom.llm.columns import valid_text, with_fields
 from chartloom.llm.sampling import draw, label_counts, sample_evenly
 from chartloom.llm.solvers import fit_logistic, fit_svm, nystrom_basis
-from chartloom.llm.subsequences import HASH_BITS, feature_blocks, kernel, project, sparse_features, split_words
+from chartloom.llm.subsequences import (
+    HASH_BITS,
+    feature_blocks,
+    kernel,
+    project,
+    sparse_features,
+    split_words,
+    unpadded,
+)
 from chartloom.toolkit.scratch import materialize
 
 # A sentence ends at a line's end or after its closing mark; an endless one is cut every 400 characters.
@@ -36,13 +44,18 @@ COST = 4.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine as weights of hashed subsequences and a bias, and the logistic curve that turns flags into scores."""
+    """The machine as weights of hashed subsequences and a bias, and the logistic curve that turns flags into scores.
+
+    `insults` are the witnesses, and `lookalikes` the clean words that would pass for padded forms of them.
+    """
 
     hashes: np.ndarray
     weights: np.ndarray
     bias: float = -1.0
     slopes: tuple[float, float] = (0.0, 0.0)
     intercept: float = -10.0
+    insults: frozenset[str] = frozenset()
+    lookalikes: frozenset[str] = frozenset()
 
     def direction(self) -> np.ndarray:
         dense = np.zeros(1 << HASH_BITS, np.float32)
@@ -156,7 +169,18 @@ def fit_sentences(sentences: pa.Table, landmarks: int = 640) -> ToxicityModel:
         )
         if remaining:
             ratings = project(words, model.direction())
-    return model
+    known = frozenset(insults)
+    lookalikes = frozenset(word for word in words.take(clean).to_pylist() if unpadded(word, known))
+    return replace(model, insults=known, lookalikes=lookalikes)
+
+
+def _word_ratings(words: pa.Array, model: ToxicityModel, direction: np.ndarray) -> np.ndarray:
+    """The machine's output for each word, or for the insult that it pads if that is higher."""
+    readings = [None if word in model.lookalikes else unpadded(word, model.insults) for word in np.asarray(words)]
+    hidden = pa.array(readings, words.type)
+    ratings, padded = project(words, direction), np.flatnonzero(hidden.is_valid())
+    ratings[padded] = np.maximum(ratings[padded], project(hidden.drop_null(), direction))
+    return ratings + model.bias
 
 
 def _flags(text: Column, model: ToxicityModel) -> Column:
@@ -167,7 +191,7 @@ def _flags(text: Column, model: ToxicityModel) -> Column:
 
         def measure(texts: pa.Array) -> pa.Array:
             owners, words = split_words(texts)
-            flagged = np.clip(project(words.dictionary, direction) + model.bias + 0.5, 0, 1).round(6)
+            flagged = np.clip(_word_ratings(words.dictionary, model, direction) + 0.5, 0, 1).round(6)
             count = np.bincount(owners, flagged[words.indices.to_numpy()], len(texts))
             percent = 100 * count / np.maximum(np.bincount(owners, minlength=len(texts)), 1)
             return pa.StructArray.from_arrays([np.log1p(count), np.tanh(percent)], ["number", "share"])

@@ -12,7 +12,7 @@ import pytest
 from chartloom.llm.jobs import toxicity_scores
 from chartloom.llm.subsequences import DECAY, kernel, project, split_words
 from chartloom.llm.tables import read_table
-from chartloom.llm.toxicity import fit_sentences, fit_toxicity, score_toxicity
+from chartloom.llm.toxicity import _word_ratings, fit_sentences, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, cluttered, documents, table
 from tests.support import tuples
 
@@ -64,6 +64,22 @@ def test_gapped_and_padded_insults_are_caught_and_lookalikes_are_not(spark, mode
     assert [flag for _, flag in tuples(scored, "doc_id", "predicted")] == [1] * len(toxic) + [0] * len(clean)
 
 
+def test_insults_that_are_padded_throughout_are_caught(spark, model):
+    toxic = ["ixdxixoxt", "s1t2u3p4i5d", "maobrcodn", "ambocrdoenf", "ixxxdxxxixxxoxxxt", "mo12ro345n", "ixdxiot"]
+    clean = ["ixdxexa", "s1t2u3d4i5o", "mxoxrxnxixnxg", "rxaxdxixo", "banana"]
+    scored = score_toxicity(documents(spark, [f"you are the {word} today" for word in toxic + clean]), model)
+    assert [flag for _, flag in tuples(scored, "doc_id", "predicted")] == [1] * len(toxic) + [0] * len(clean)
+
+
+def test_a_word_of_clean_sentences_is_not_taken_for_a_padded_insult():
+    toxic = [f"{before} sot" for before in HARMLESS]
+    clean = [f"{before} {word}" for before in HARMLESS for word in (*HARMLESS, "shoot")]
+    marks = [1] * len(toxic) + [0] * len(clean)
+    fitted = fit_sentences(pa.table({"sentence": toxic + clean, "label": marks, "document": range(len(marks))}))
+    ratings = _word_ratings(pa.array(["sot", "sxoxt", "shoot"]), fitted, fitted.direction())
+    assert (ratings > 0).tolist() == [True, True, False]
+
+
 def test_every_insult_is_learned_however_many_there_are():
     rng = random.Random(2)
     words = ["".join(rng.choices(ascii_lowercase, k=7)) for _ in range(2000)]
