@@ -10,6 +10,7 @@ of vectors have promising pairs, and the vectors themselves travel only to verif
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from math import acos, ceil, log, pi, sqrt
 
@@ -22,7 +23,7 @@ from chartloom.llm.blocks import slices
 from chartloom.llm.columns import with_fields
 from chartloom.llm.links import spanning_links, with_group_minimum
 from chartloom.llm.postings import PostingLists, entry_pairs
-from chartloom.llm.vectors import commonest_length, unit_rows, usable_vectors
+from chartloom.llm.vectors import length_counts, unit_rows, usable_vectors
 from chartloom.toolkit.scratch import materialize
 from chartloom.toolkit.skew import lookup, shuffle_width
 
@@ -193,6 +194,25 @@ def _verified(nodes: DataFrame, candidates: DataFrame, length: int, threshold: f
     return materialize(met.mapInArrow(verify, "node bigint, root bigint, links bigint"), "vector-links")
 
 
+def _groups(vectors: DataFrame, length: int, total: int, threshold: float, miss: float, tile_size: int) -> DataFrame:
+    """Link and group the `total` vectors that have that `length`."""
+    digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
+    vectors = vectors.where(F.size("vector") == length).withColumn("digest", digest)
+
+    distinct = vectors.groupBy("digest", "vector").agg(F.count("*").alias("copies"))
+    # Decoding costs far more than the bytes suggest, so the partitions aren't left to be merged by size.
+    spread = distinct.repartition(shuffle_width(vectors), "digest")
+    decoded = with_fields(spread, _described("vector", length, total, draw_codes(length, total, threshold, miss)))
+    nodes = materialize(decoded.withColumn("node", F.monotonically_increasing_id()), "filtered-vectors")
+    found = _verified(nodes, _candidate_cells(nodes, threshold, tile_size), length, threshold, tile_size)
+
+    counted = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    counted = counted.selectExpr("digest", "node", "copies - 1 + nvl(links, 0) AS n_links")
+    placed = lookup(vectors.select("id", "digest"), counted, ["digest"]).drop("digest")
+    grouped = with_group_minimum(placed, found.select("node", "root"), "id", "least")
+    return grouped.selectExpr("id AS vec_id", "n_links", "least AS component_id", "id <=> least AS kept")
+
+
 def group_similar_vectors(
     rows: DataFrame,
     threshold: float = 0.9,
@@ -207,30 +227,15 @@ def group_similar_vectors(
     `threshold`. Such a pair is overlooked with the chance `miss` at the threshold itself, and far less above it. Equal
     vectors are compared once and always linked, so a repeated row links to its repeats.
 
-    A vector links with nothing if it is null, zero, not finite, holds a null or isn't of the commonest length. A null
-    id is no group's least unless it has no other. Other columns are ignored.
+    Only vectors of equal length have a cosine, so each length is linked in a pass of its own. A vector links with
+    nothing if it is null, zero, not finite or holds a null. A null id is no group's least unless it has no other.
+    Other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < miss < 1):
         raise ValueError("The threshold and the chance to miss must lie between 0 and 1.")
     vectors = usable_vectors(rows, id_column, vector)
-    length, total = commonest_length(vectors)
-    digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
-    vectors = vectors.withColumn("digest", F.when(F.size("vector") == length, digest))
-
-    distinct = vectors.dropna(subset="digest").groupBy("digest", "vector").agg(F.count("*").alias("copies"))
-    # Decoding costs far more than the bytes suggest, so the partitions aren't left to be merged by size.
-    spread = distinct.repartition(shuffle_width(rows), "digest")
-    decoded = with_fields(spread, _described("vector", length, total, draw_codes(length, total, threshold, miss)))
-    nodes = materialize(decoded.withColumn("node", F.monotonically_increasing_id()), "filtered-vectors")
-    found = _verified(nodes, _candidate_cells(nodes, threshold, tile_size), length, threshold, tile_size)
-
-    counted = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    counted = counted.selectExpr("digest", "node", "copies - 1 + nvl(links, 0) AS n_links")
-    placed = lookup(vectors.select("id", "digest"), counted, ["digest"]).drop("digest")
-    grouped = with_group_minimum(placed, found.select("node", "root"), "id", "least")
-    return grouped.selectExpr(
-        "id AS vec_id",
-        "nvl(n_links, 0) AS n_links",
-        "if(node IS NULL, id, least) AS component_id",
-        "node IS NULL OR id <=> least AS kept",
-    )
+    totals = {length: total for length, total in length_counts(vectors).items() if total > 1}
+    alone = vectors.where(F.isnull("vector") | ~F.size("vector").isin(*totals))
+    unlinked = alone.selectExpr("id AS vec_id", "bigint(0) AS n_links", "id AS component_id", "true AS kept")
+    groups = (_groups(vectors, length, total, threshold, miss, tile_size) for length, total in totals.items())
+    return reduce(DataFrame.union, groups, unlinked)

@@ -6,6 +6,7 @@ every code within a Hamming radius of it; those rows are then ranked by their tr
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, comb
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chartloom.llm.blocks import ranges
 from chartloom.llm.sampling import SURPLUS, draw
-from chartloom.llm.vectors import commonest_length, unit_rows, usable_vectors
+from chartloom.llm.vectors import length_counts, unit_rows, usable_vectors
 from chartloom.toolkit.ordering import first_per_key
 
 BITS = 64
@@ -135,16 +136,13 @@ def nearest_neighbours(
     aimed at for finding the last of the true neighbours; nearer ones are likelier still. The rotation is learned on at
     most `sample_size` candidates, and all are indexed, in shards of bounded size that each meet the queries in blocks.
 
-    A candidate with the query's own id is passed over. Rows take no part if their id is null, or their vector is null,
-    zero, not finite, holds a null or isn't of the candidates' commonest length. Repeated rows count once. Other columns
-    are ignored.
+    Only vectors of equal length have a cosine, so each length is searched in a pass of its own. A candidate with the
+    query's own id is passed over. Rows take no part if their id is null, or their vector is null, zero, not finite or
+    holds a null. Repeated rows count once. Other columns are ignored.
     """
     rows, asking = (usable_vectors(each, id_column, vector).dropna() for each in (candidates, queries))
-    length, total = commonest_length(rows)
-    rows, asking = (each.where(F.size("vector") == length) for each in (rows, asking))
-    coder, covered = _fit_coder(rows, length, total, sample_size), covered_cosines(recall)
-    shards = max(ceil(total * length / values_per_shard), 1)
-    blocks = max(ceil(asking.count() / queries_per_block), 1)
+    totals, asked, covered = length_counts(rows), length_counts(asking), covered_cosines(recall)
+    nothing = rows.sparkSession.createDataFrame(FOUND.empty_table())
 
     def cells(frame: DataFrame, own: str, own_count: int, other: str, other_count: int):
         """Deal distinct rows into parts of their own kind, and send each part to all parts of the other kind."""
@@ -152,10 +150,17 @@ def nearest_neighbours(
         dealt = dealt.withColumn(own, F.pmod("query", F.lit(own_count)).cast("int"))
         return dealt.withColumn(other, F.expr(f"explode(sequence(0, {other_count - 1}))")).groupBy("shard", "block")
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, coder, count, covered)
+    def of_length(length: int) -> DataFrame:
+        own, others = (each.where(F.size("vector") == length) for each in (asking, rows))
+        coder = _fit_coder(others, length, totals[length], sample_size)
+        shards, blocks = ceil(totals[length] * length / values_per_shard), ceil(asked[length] / queries_per_block)
 
-    paired = cells(asking, "block", blocks, "shard", shards).cogroup(cells(rows, "shard", shards, "block", blocks))
-    found = paired.applyInArrow(search, "query bigint, query_id bigint, vec_id bigint, score double")
+        def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+            return _search_shard(block, shard, coder, count, covered)
+
+        paired = cells(own, "block", blocks, "shard", shards).cogroup(cells(others, "shard", shards, "block", blocks))
+        return paired.applyInArrow(search, nothing.schema)
+
+    found = reduce(DataFrame.union, (of_length(length) for length in asked if length in totals), nothing)
     ranked = first_per_key(found, ["query_id", "query"], [F.desc("score"), "vec_id"], count, "rank")
     return ranked.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")

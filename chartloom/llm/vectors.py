@@ -16,10 +16,10 @@ def usable_vectors(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return rows.select(F.col(id_column).cast("bigint").alias("id"), F.when(usable, values).alias("vector"))
 
 
-def commonest_length(vectors: DataFrame) -> tuple[int, int]:
-    """The length that most non-null vectors have (the greater on a tie), and how many have it; (1, 0) without any."""
+def length_counts(vectors: DataFrame) -> dict[int, int]:
+    """How many non-null vectors there are of each length, shortest first."""
     lengths = vectors.dropna(subset="vector").groupBy(F.size("vector").alias("length")).count()
-    return tuple(lengths.orderBy(F.desc("count"), F.desc("length")).first() or (1, 0))
+    return dict(sorted(lengths.collect()))
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -11,6 +11,7 @@ from tests.llm.support import cluttered, embeddings
 from tests.support import tuples
 
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 0.0, 0.0]]
+MIXED_LENGTHS = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [-1.0, 0.0], *[[1.0, 0.0, 0.0]] * 2, [1.0, 0.0, 0.1], [1.0]]
 
 
 def unit(vectors):
@@ -90,6 +91,18 @@ def test_repeats_and_unusable_vectors_in_groups(spark):
     assert tuples(group_similar_vectors(rows)) == [(1, 2, 1, True), (1, 2, 1, True), *alone, (None, 2, 1, False)]
 
 
+def test_vectors_of_every_length_are_searched(spark):
+    rows = embeddings(spark, MIXED_LENGTHS)
+    found = tuples(nearest_neighbours(rows, rows, count=1), "query_id", "vec_id")
+    assert found == [(0, 1), (1, 0), (2, 1), (3, 2), (4, 5), (5, 4), (6, 4)]
+
+
+def test_vectors_of_every_length_are_grouped(spark):
+    found = tuples(group_similar_vectors(embeddings(spark, MIXED_LENGTHS)))
+    links, least = [1, 1, 0, 0, 2, 2, 2, 0], [0, 0, 2, 3, 4, 4, 4, 7]
+    assert found == [(number, links[number], least[number], least[number] == number) for number in range(8)]
+
+
 def test_empty_tables_give_nothing(spark):
     nothing = embeddings(spark, [])
     assert nearest_neighbours(embeddings(spark, [[1.0]]), nothing).collect() == []
