@@ -12,6 +12,7 @@ from chartloom.functions.scores import COUNTS
 from chartloom.operators.replies import parse_replies
 from chartloom.sources.calls import CALL, CASE, REQUEST, newest_first
 from chartloom.toolkit.ordering import first_per_key
+from chartloom.toolkit.skew import shuffled
 
 CASE_CODE = [*CASE, "icd10_code"]
 
@@ -46,7 +47,7 @@ def judge_codes(calls: DataFrame, truth: DataFrame) -> DataFrame:
     codes = items.groupBy(*CASE, normalize_code(F.col("item.icd10_code")).alias("code")).agg(
         F.expr("max(item.evidence_count) AS evidence_count")
     )
-    labelled = codes.where("code IS DISTINCT FROM ''").join(labels, "patient_id")
+    labelled = codes.where("code IS DISTINCT FROM ''").join(shuffled(labels), "patient_id")
     both = labelled.withColumn("icd10_code", F.expr("explode(nvl2(code, array(code), labels))"))
     return both.groupBy(*CASE_CODE).agg(
         _outcome(extracted="evidence_count IS NOT NULL", true="evidence_count IS NULL"),

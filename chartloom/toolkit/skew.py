@@ -66,6 +66,15 @@ def split_hot(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> tuple[Da
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the input, so that its next join is a shuffle and never a broadcast.
+
+    Spark first plans a join by the size of compressed files, and counts no row that an explode adds. Millions of
+    narrow rows can thus pass for a small table, which the driver would have to hold whole.
+    """
+    return table.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` with few rows per key. Null keys match each other.
 
