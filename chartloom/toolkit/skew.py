@@ -93,11 +93,11 @@ def tiled_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> Dat
     dealt into tiles, and each tile meets the key's rows on a task of its own.
     """
     counts = partners.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {PARTNERS_PER_TILE}) AS _tiles"))
-    counts = materialize(counts, "tile-counts")
+    counts = shuffled(materialize(counts, "tile-counts"))
     dealt = lookup(partners, counts, keys).withColumn("_tile", F.pmod(F.xxhash64(*partners.columns), F.col("_tiles")))
     copied = lookup(rows, counts, keys, "inner").withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))"))
     tile = [*keys, "_tile"]
-    return copied.repartition(shuffle_width(rows), *tile).join(dealt, tile).drop("_tile", "_tiles")
+    return copied.repartition(shuffle_width(rows), *tile).join(shuffled(dealt), tile).drop("_tile", "_tiles")
 
 
 def left_join_many(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:

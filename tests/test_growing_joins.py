@@ -9,6 +9,7 @@ from chartloom.plans.registry import JOBS
 
 ERROR_ANALYSES = [
     "code_outcomes",
+    "code_confusions",
 ]
 
 
