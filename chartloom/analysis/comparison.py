@@ -12,7 +12,7 @@ from chartloom.operators.scoring import match_code_sets, patient_code_sets, scor
 from chartloom.sources.calls import CALL, CASE, REQUEST, distinct_calls
 from chartloom.sources.staging import stage_truth
 from chartloom.toolkit.scratch import materialize
-from chartloom.toolkit.skew import lookup
+from chartloom.toolkit.skew import lookup, shuffled
 
 
 def against_baseline(outcomes: DataFrame, baseline: str) -> DataFrame:
@@ -36,8 +36,8 @@ def changed_codes(outcomes: DataFrame, baseline: str) -> DataFrame:
     marked = outcomes.select(*CASE_CODE, "outcome", (F.col("experiment_id") == baseline).alias("is_baseline"))
     marked = materialize(marked, "outcomes")
     base, others = marked.where("is_baseline").drop("experiment_id"), marked.where("NOT is_baseline")
-    own = others.join(base.select("patient_id"), "patient_id", "left_semi")
-    inherited = others.select(*CASE).distinct().join(base, "patient_id")
+    own = others.join(shuffled(base.select("patient_id").distinct()), "patient_id", "left_semi")
+    inherited = others.select(*CASE).distinct().join(shuffled(base), "patient_id")
     extracted = own.unionByName(inherited).where("outcome != 'fn'").groupBy(*CASE_CODE).agg(
         F.expr("count(*) AS sides"),
         F.expr("bool_or(is_baseline) AS lost"),

@@ -10,6 +10,7 @@ from chartloom.plans.registry import JOBS
 ERROR_ANALYSES = [
     "code_outcomes",
     "code_confusions",
+    "code_regressions",
 ]
 
 
