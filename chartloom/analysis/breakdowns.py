@@ -10,7 +10,7 @@ from chartloom.operators.baselines import written_codes
 from chartloom.sources.calls import CASE
 from chartloom.toolkit.ordering import first_per_key, with_overall_position, with_position
 from chartloom.toolkit.scratch import materialize
-from chartloom.toolkit.skew import lookup
+from chartloom.toolkit.skew import lookup, shuffled
 
 PRODUCTION_TARGET = 0.8
 
@@ -70,7 +70,7 @@ def by_chart_size(outcomes: DataFrame, batches: DataFrame) -> DataFrame:
     sizes = materialize(charts.agg(F.expr("coalesce(sum(text_length), 0) AS chars")), "chart-sizes")
     ranked = with_overall_position(sizes, ["chars", "patient_id"])
     deciles = ranked.selectExpr("patient_id", f"10 * position div {max(sizes.count(), 1)} + 1 AS size_decile")
-    cases = tally(outcomes, CASE).join(deciles, "patient_id", "left").fillna({"size_decile": 0})
+    cases = tally(outcomes, CASE).join(shuffled(deciles), "patient_id", "left").fillna({"size_decile": 0})
     totals = cases.groupBy("experiment_id", "size_decile").agg(F.expr("count(*) AS cases"), *summed_counts())
     return totals.withColumns(scores(MICRO_SCORES))
 

@@ -11,6 +11,7 @@ ERROR_ANALYSES = [
     "code_outcomes",
     "code_confusions",
     "code_regressions",
+    "scores_by_chart_size",
 ]
 
 
