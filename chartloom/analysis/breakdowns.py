@@ -78,7 +78,7 @@ def by_chart_size(outcomes: DataFrame, batches: DataFrame) -> DataFrame:
 def by_basis(outcomes: DataFrame, batches: DataFrame) -> DataFrame:
     """Precision and recall on codes that the chart spells out ('explicit') and on the others ('inferred')."""
     written = written_codes(batches).distinct().withColumn("basis", F.lit("explicit"))
-    marked = lookup(outcomes, written, ["patient_id", "icd10_code"]).fillna({"basis": "inferred"})
+    marked = lookup(outcomes, shuffled(written), ["patient_id", "icd10_code"]).fillna({"basis": "inferred"})
     return tally(marked, ["experiment_id", "basis"]).withColumns(scores(MICRO_SCORES)).drop("micro_f1")
 
 

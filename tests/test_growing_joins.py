@@ -12,6 +12,7 @@ ERROR_ANALYSES = [
     "code_confusions",
     "code_regressions",
     "scores_by_chart_size",
+    "explicit_vs_inferred",
 ]
 
 
