@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chartloom.analysis.outcomes import CASE_CODE
 from chartloom.functions.codes import CODE_SHAPE, mentions
+from chartloom.toolkit.skew import shuffled
 
 # Phrases after which a sentence's codes aren't the patient's own diagnoses.
 DENIAL_CUES = ("ruled out", "no sign of", "family history of", "screened for")
@@ -49,5 +50,6 @@ def denied_codes(batches: DataFrame, cues: Iterable[str] = DENIAL_CUES) -> DataF
 
 def wrong_and_denied(outcomes: DataFrame, batches: DataFrame, cues: Iterable[str] = DENIAL_CUES) -> DataFrame:
     """The wrongly extracted codes that are among their patient's `denied_codes`."""
-    wrong = outcomes.where("outcome = 'fp'").join(denied_codes(batches, cues), ["patient_id", "icd10_code"])
+    denied = shuffled(denied_codes(batches, cues))
+    wrong = outcomes.where("outcome = 'fp'").join(denied, ["patient_id", "icd10_code"])
     return wrong.select(*CASE_CODE, "mentions", "first_batch", "cues")

@@ -13,6 +13,7 @@ ERROR_ANALYSES = [
     "code_regressions",
     "scores_by_chart_size",
     "explicit_vs_inferred",
+    "denied_mentions",
 ]
 
 
