@@ -18,6 +18,7 @@ ERROR_ANALYSES = [
     "catalog_rollup",
     "category_level_summary",
     "evidence_threshold_sweep",
+    "experiment_comparison",
 ]
 
 
