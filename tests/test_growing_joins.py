@@ -20,6 +20,7 @@ ERROR_ANALYSES = [
     "evidence_threshold_sweep",
     "experiment_comparison",
     "production_readiness",
+    "review_sample",
 ]
 
 
