@@ -21,6 +21,7 @@ ERROR_ANALYSES = [
     "experiment_comparison",
     "production_readiness",
     "review_sample",
+    "confusion_families",
 ]
 
 
