@@ -22,6 +22,7 @@ ERROR_ANALYSES = [
     "production_readiness",
     "review_sample",
     "confusion_families",
+    "per_code_metrics",
 ]
 
 
