@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from threading import Semaphore
 
 import pytest
 
@@ -181,6 +182,28 @@ def test_a_crash_repeats_one_bounded_wave_at_most(spark, store, spy):
     assert (len(spy.new_calls()), log.count()) == (2, 8)
 
 
+def test_the_next_wave_is_planned_but_not_sent_while_one_is_logged(spark, store, spy, monkeypatch):
+    log, planned = store.table(recording.CALLS), Semaphore(0)
+    complete, append = ClientBackend.complete, log.append
+
+    def complete_and_count(backend, wave):
+        calls = complete(backend, wave)
+        planned.release()
+        return calls
+
+    def append_and_crash(calls):
+        append(calls)
+        assert planned.acquire(timeout=20) and planned.acquire(timeout=20)
+        raise OSError("disk full")
+
+    monkeypatch.setattr(ClientBackend, "complete", complete_and_count)
+    monkeypatch.setattr(log, "append", append_and_crash)
+    charts = batches_of(spark, *(batch(str(n), 1) for n in range(8)))
+    with pytest.raises(OSError, match="disk full"):
+        recording.record_calls(charts, EXPERIMENT, spy.backend, store, requests_per_wave=3)
+    assert (len(spy.new_calls()), log.read().count(), planned.acquire(blocking=False)) == (3, 3, False)
+
+
 def test_an_aborted_experiment_stores_nothing(spark, store, awkward_dir):
     calls = calls_of(
         spark,
